@@ -1,0 +1,24 @@
+"""The outputs of training jobs. Each goes into a new folder; nothing is ever overwritten."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from comeback.session import small_table
+from comeback.sources.csv_files import write_csv
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store a table of any size as Parquet, and return it as read from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_report(df: DataFrame, path: str) -> None:
+    """Store a table that people will open as CSV, in as few files as its size allows."""
+    write_csv(df.hint("rebalance"), path)
+
+
+def write_column_list(spark: SparkSession, columns: Sequence[str], path: str) -> None:
+    """Store an ordered list of columns as ``position`` and ``feature``."""
+    write_report(small_table(spark, enumerate(columns), "position INT, feature STRING"), path)

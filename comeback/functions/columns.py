@@ -43,10 +43,6 @@ def recode(column: Column | str, groups: Mapping[str, Sequence[str]]) -> Column:
     return group_name(column, groups, default=as_column(column))
 
 
-def sort_key(*columns: Column | str) -> Column:
-    """One comparable value that orders like the columns do, ascending with nulls last."""
-    fields = {}
-    for place, column in enumerate(map(as_column, columns)):
-        fields[f"missing_{place}"] = column.isNull()
-        fields[f"value_{place}"] = column
-    return F.struct(*aliased(fields))
+def nulls_last(*names: str) -> list[Column]:
+    """Fields for a struct that orders like the columns do, ascending with nulls last."""
+    return [field for name in names for field in (as_column(name).isNull().alias(f"_no_{name}"), as_column(name))]

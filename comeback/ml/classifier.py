@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import indicator, or_zero
 from comeback.ml.stage import Stage, param
-from comeback.operators.splits import add_balanced_weights, label_counts
+from comeback.operators.splits import balanced_weight
 from comeback.session import cached, materialize
 
 THRESHOLD = 0.5
 
+ROWS_PER_CROWD = 64
 SMALLEST_PARTITION = 8_000
 LARGEST_PARTITION = 500_000
 
 # Declaring both labels saves MLlib a pass and keeps two probabilities even if one label is absent.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class Examples(NamedTuple):
-    """Training rows with ``features``, ``label`` and a class-balancing ``weight``."""
+    """Training rows with ``features``, ``label`` and ``weight``, and each label's number of users."""
 
     rows: DataFrame
-    n_rows: int
+    users: dict[int, int]
 
 
 def input_vector(inputs: Sequence[str]) -> Column:
@@ -43,24 +44,39 @@ def _partitions_for(n_rows: int) -> int:
 
 
 @contextmanager
-def training_examples(train: DataFrame, inputs: Sequence[str]) -> Iterator[Examples]:
-    """The labelled users of ``train`` as cached examples.
+def training_examples(
+    train: DataFrame, inputs: Sequence[str], resampled: bool = False, balanced: bool = False
+) -> Iterator[Examples]:
+    """The labelled users of ``train`` as cached, weighted examples.
+
+    Most users share their inputs and label with thousands of others. They are merged into one row that
+    weighs as much as all of them, so the many passes of a fit grow with the variety of behaviour and
+    not with the number of users. If the fit is ``resampled`` for each tree, a crowd becomes several
+    rows, so that no draw can lose it whole. With ``balanced``, both labels get the same total weight.
 
     MLlib's random draws follow the partitions and the order of the rows in them. Both are made to
-    depend on the users' ids alone, so the same users give the same model on any cluster.
+    depend on the rows' values alone, so the same users give the same model on any cluster.
     """
     if "y" in inputs:
         raise ValueError("The label y cannot be an input")
-    counts = label_counts(train)
-    n_rows = sum(counts.values())
-    if not n_rows:
+    alike = train.where(F.col("y").isin(0, 1)).groupBy("y", *(or_zero(name).alias(name) for name in inputs))
+    parts = F.least(F.count("*"), F.lit(ROWS_PER_CROWD if resampled else 1))
+    crowds = materialize(alike.agg(F.count("*").alias("_users"), parts.alias("_parts")))
+    sizes = crowds.groupBy("y").agg(F.sum("_users").alias("users"), F.sum("_parts").alias("rows")).collect()
+    if not sizes:
         raise ValueError("There are no labelled training users to learn from")
-    users = train.where(F.col("y").isin(0, 1)).select("user_id", "y", *inputs)
-    arranged = users.repartition(_partitions_for(n_rows), "user_id").sortWithinPartitions("user_id")
-    label = F.col("y").cast("double").alias("label", metadata=BINARY_LABEL)
-    rows = add_balanced_weights(arranged, counts).select(input_vector(inputs), label, "weight")
+
+    users = {size.y: size.users for size in sizes}
+    weight = F.col("_users") / F.col("_parts") * (balanced_weight(users) if balanced else 1)
+    identity = ["y", *inputs, "_part"]
+    rows = (
+        crowds.withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
+        .repartition(_partitions_for(sum(size.rows for size in sizes)), *identity)
+        .sortWithinPartitions(identity)
+        .select(input_vector(inputs), F.col("y").cast("double").alias("label", metadata=BINARY), weight.alias("weight"))
+    )
     with cached(materialize(rows)) as kept:
-        yield Examples(kept, n_rows)
+        yield Examples(kept, users)
 
 
 def predicted_label(probability: Column) -> Column:

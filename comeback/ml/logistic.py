@@ -1,5 +1,6 @@
 """A sparse logistic model, fitted by MLlib."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.numeric import dot, log_loss, sigmoid
-from comeback.ml.classifier import Classifier, training_examples
+from comeback.ml.classifier import Classifier, Examples, training_examples
 from comeback.ml.scaling import find_ranges, scaled
 from comeback.ml.stage import param
 from comeback.session import small_table
@@ -34,16 +35,8 @@ class SparseLogistic(Classifier):
         """Learn the scaling and the weights from the labelled users."""
         ranges = find_ranges(train, inputs)
         with training_examples(train.withColumns(scaled(ranges)), inputs) as examples:
-            # MLlib penalises the mean loss, so the penalty is divided by the number of rows.
-            estimator = LogisticRegression(
-                elasticNetParam=1.0,
-                regParam=1 / (c * examples.n_rows),
-                standardization=False,
-                maxIter=MAX_ITERATIONS,
-            )
-            model = estimator.fit(examples.rows)
-        weights = model.coefficients.toArray().tolist()
-        return cls(inputs=list(inputs), ranges=ranges, weights=weights, intercept=model.intercept, c=c)
+            weights, intercept = _minimise(examples, len(inputs), c)
+        return cls(inputs=list(inputs), ranges=ranges, weights=weights, intercept=intercept, c=c)
 
     def log_odds(self) -> Column:
         """The log odds of ``y`` being 1, from a row's unscaled inputs."""
@@ -60,3 +53,20 @@ class SparseLogistic(Classifier):
         terms = [*zip(self["inputs"], self["weights"], strict=True), ("intercept", self["intercept"])]
         rows = [(name, weight, objective, n_rows) for name, weight in terms]
         return small_table(train.sparkSession, rows, WEIGHT_TABLE)
+
+
+def _minimise(examples: Examples, n_inputs: int, c: float) -> tuple[list[float], float]:
+    """The best weights and intercept."""
+    if len(examples.users) == 1:
+        # The only label is certain. MLlib, told that there are two, would always take it for 1.
+        return [0.0] * n_inputs, math.inf if 1 in examples.users else -math.inf
+    # MLlib penalises the mean loss, so the penalty is divided by the number of users.
+    estimator = LogisticRegression(
+        elasticNetParam=1.0,
+        regParam=1 / (c * sum(examples.users.values())),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        weightCol="weight",
+    )
+    model = estimator.fit(examples.rows)
+    return model.coefficients.toArray().tolist(), model.intercept

@@ -103,5 +103,6 @@ def nearest_in_cell(seekers: pa.Table, donors: pa.Table, k: int) -> pa.Table:
                 within = gaps <= reach[rows]
                 found.append((rows[within], nearest[within], gaps[within]))
     rows, nearest, gaps = map(np.concatenate, zip(*found, strict=True))
+    seeking = seekers["point"].take(rows).cast(donors["point"].type)
     chosen = donors.drop_columns("point").take(nearest)
-    return chosen.append_column("point", seekers["point"].take(rows)).append_column("gap", pa.array(gaps))
+    return chosen.append_column("point", seeking).append_column("gap", pa.array(gaps))

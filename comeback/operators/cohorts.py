@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.config import FIRST_LOGIN, KEY
-from comeback.functions.columns import sort_key
+from comeback.functions.columns import nulls_last
 from comeback.operators.relational import add_totals, flag_matches
 
 
@@ -35,7 +35,7 @@ def earliest_cohorts(events: DataFrame) -> DataFrame:
         .distinct()
         .groupBy(KEY)
         .agg(
-            F.min_by("event_id", sort_key("ts", "event_id")).alias("event_id"),
+            F.min(F.struct(*nulls_last("ts"), "event_id"))["event_id"].alias("event_id"),
             F.count("*").alias("n_logins"),
         )
     )

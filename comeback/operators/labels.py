@@ -35,14 +35,15 @@ def add_label(
 ) -> DataFrame:
     """Add ``y`` to rows that have the cohort key.
 
-    ``events`` is the whole log. If the cohort is known to lie within ``days``, only the matching
-    return days of the log are read in full.
+    ``events`` is the whole log. If the cohort is known to lie within ``days``, users are read from
+    the matching return days only, and the days before those not at all.
     """
     _check_horizons(horizon)
-    return_days = events.where(days.shifted(horizon).covers("event_date"))
-    returns = return_days.select("user_id", F.date_sub("event_date", horizon).alias("cohort_date"))
-    flagged = flag_matches(cohort, returns, KEY, "y")
-    return flagged.withColumn("y", once_known(F.col("y"), horizon, last_logged_day(events)))
+    return_days = days.shifted(horizon)
+    returns = events.where(return_days.covers("event_date"))
+    flagged = flag_matches(cohort, returns.withColumn("cohort_date", F.date_sub("event_date", horizon)), KEY, "y")
+    last_day = last_logged_day(events.where(DayRange(return_days.first).covers("event_date")))
+    return flagged.withColumn("y", once_known(F.col("y"), horizon, last_day))
 
 
 def mature_rows(cohort: DataFrame, events: DataFrame, horizon: int = HORIZON) -> DataFrame:

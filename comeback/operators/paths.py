@@ -15,10 +15,35 @@ from comeback.session import materialize
 
 Paths = Mapping[str, Sequence[str]]
 
-# Tokens are spelled with one character each, from here up, where none means anything in a pattern.
+# From this code point up, no character means anything in a pattern.
 FIRST_LETTER = 0x100
 
 
+class PathMatcher:
+    """Spells each token with one letter, so that a path is a short text to search for."""
+
+    def __init__(self, paths: Paths):
+        if not paths or not all(paths.values()):
+            raise ValueError("Give at least one path, and each path at least one step")
+        tokens = sorted({token for path in paths.values() for token in path})
+        self._letters = {token: chr(FIRST_LETTER + place) for place, token in enumerate(tokens)}
+        self._words = {name: "".join(map(self._letters.get, path)) for name, path in paths.items()}
+        self.lead_in = max(map(len, paths.values())) - 1
+
+    def letter(self, token: Column) -> Column:
+        """The token's letter. All tokens that are on no path share one."""
+        return group_name(token, {letter: [name] for name, letter in self._letters.items()}, F.lit("-"))
+
+    def add_counts(self, pieces: DataFrame, letters: Column) -> DataFrame:
+        """Add per path the walks that end in the piece, from the ``letters`` of its lead-in and tokens."""
+        walk = F.col("walk")
+        lead_in = F.left(walk, F.size("before"))
+        # Only the first step is consumed, so walks that overlap are all counted.
+        patterns = {name: F.lit(f"{word[0]}(?={word[1:]})") for name, word in self._words.items()}
+        counts = {name: F.regexp_count(walk, path) - F.regexp_count(lead_in, path) for name, path in patterns.items()}
+        return pieces.withColumn("walk", F.array_join(letters, "")).withColumns(counts)
+
+
 def count_paths(
     cohort: DataFrame,
     steps: DataFrame,
@@ -36,8 +61,10 @@ def count_paths(
 
 def add_navigation(cohort: DataFrame, steps: DataFrame, paths: Paths = KEY_PATHS) -> DataFrame:
     """Add the text of the day's ``actions`` and the path counts, all null for a row without steps."""
-    pieces = _count_in_pieces(cohort.select(KEY), steps, paths, False, PIECE_SIZE)
-    navigation = pieces.groupBy(KEY).agg(joined_actions().alias("actions"), *_path_totals(paths))
+    matcher = PathMatcher(paths)
+    pieces = sequence_pieces(cohort.select(KEY), steps, matcher.lead_in)
+    counted = matcher.add_counts(pieces, F.transform(F.concat("before", "tokens"), matcher.letter))
+    navigation = counted.groupBy(KEY).agg(joined_actions().alias("actions"), *_path_totals(paths))
     return cohort.join(navigation, KEY, "left")
 
 
@@ -99,22 +126,8 @@ def _path_totals(paths: Paths) -> list[Column]:
 def _count_in_pieces(
     cohort: DataFrame, steps: DataFrame, paths: Paths, allow_repeats: bool, piece_size: int
 ) -> DataFrame:
-    """The sequences' pieces, with a column per path that counts the walks ending in the piece."""
-    if not paths or not all(paths.values()):
-        raise ValueError("Give at least one path, and each path at least one step")
-    tokens = sorted({token for path in paths.values() for token in path})
-    letters = {token: chr(FIRST_LETTER + place) for place, token in enumerate(tokens)}
-    spelling = {letter: [token] for token, letter in letters.items()}
-
-    def occurrences(text: Column, path: Sequence[str]) -> Column:
-        first, *rest = (letters[token] for token in path)
-        return F.regexp_count(text, F.lit(f"{first}(?={''.join(rest)})"))
-
-    lead_in = max(map(len, paths.values())) - 1
-    pieces = sequence_pieces(cohort, steps, lead_in, allow_repeats, piece_size)
-    spelled = F.transform(F.concat("before", "tokens"), lambda token: group_name(token, spelling, F.lit("-")))
-    walk = F.col("walk")
-    counted_before = F.left(walk, F.size("before"))
-    return pieces.withColumn("walk", F.array_join(spelled, "")).withColumns(
-        {name: occurrences(walk, path) - occurrences(counted_before, path) for name, path in paths.items()}
-    )
+    """The sequences' pieces with their path counts. Only one letter per step crosses the shuffle."""
+    matcher = PathMatcher(paths)
+    spelled = steps.withColumn("token", matcher.letter(F.col("token")))
+    pieces = sequence_pieces(cohort, spelled, matcher.lead_in, allow_repeats, piece_size)
+    return matcher.add_counts(pieces, F.concat("before", "tokens"))

@@ -1,9 +1,10 @@
 """Quantiles, exact and approximate.
 
-Spark's exact ``percentile`` gathers every distinct value of a column in one task. The exact
-quantiles here come from histograms with a bounded number of bins instead. The first histogram
-is logarithmic and gives every count below 256 a bin of its own, so for counts it is usually the
-only pass. If a wanted rank falls into a bin with several values, that bin alone is split again.
+Spark's exact ``percentile`` gathers every distinct value of a column in one task, and
+``percentile_approx`` sorts every value into its sketch. The quantiles here come from histograms with
+a bounded number of bins instead. The first histogram is logarithmic and gives every count below 256
+a bin of its own, so for counts it is usually the only pass. If a wanted rank falls into a bin with
+several values, that bin alone is split again.
 """
 
 import math
@@ -51,16 +52,16 @@ class Distribution:
         below, above = self.value_at(math.floor(position)), self.value_at(math.ceil(position))
         return below if below == above else below + (above - below) * (position % 1)
 
-    def value_at(self, rank: int) -> float:
-        """The value at a position of the sorted values, counted from 0."""
+    def value_at(self, rank: int, leeway: int = 0) -> float:
+        """The value at a position of the sorted values, counted from 0, or up to ``leeway`` beside it."""
         bins = iter(self._bins)
         while True:
             entry = next(bins)
             if rank >= entry.size:
                 rank -= entry.size
-            elif rank == 0 or entry.low == entry.high:
+            elif rank <= leeway or entry.low == entry.high:
                 return entry.low
-            elif rank == entry.size - 1:
+            elif rank >= entry.size - 1 - leeway:
                 return entry.high
             else:
                 bins = iter(self._split(entry))
@@ -101,19 +102,21 @@ def distributions(df: DataFrame, columns: Sequence[str], weight: str | None = No
 
 
 def estimate_quantiles(
-    df: DataFrame, columns: Sequence[str], per_mille: Sequence[int], accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str], per_mille: Sequence[int], rank_error: float = 0.0001
 ) -> DataFrame:
-    """Per column and level, one of the column's values within ``1 / accuracy`` of the true rank."""
-    levels = [level / 1000 for level in per_mille]
-    sketches = (
-        df.unpivot([], list(columns), "feature", "value")
-        .groupBy("feature")
-        .agg(F.count("value").alias("n_values"), F.percentile_approx("value", levels, accuracy).alias("at"))
-    )
-    features = small_table(df.sparkSession, [(name,) for name in columns], "feature STRING")
-    return (
-        features.join(sketches, "feature", "left")
-        .fillna({"n_values": 0})
-        .select("*", F.posexplode(F.lit(list(per_mille))).alias("place", "per_mille"))
-        .select("feature", "per_mille", "n_values", F.get("at", "place").alias("estimate"))
-    )
+    """Per whole-number column and level, one of its values whose rank is off by ``rank_error`` at most.
+
+    The error is a share of the column's values. It saves the extra passes that thin tails would need.
+    """
+
+    def estimate(values: Distribution, level: int) -> int | None:
+        if not values.n_values:
+            return None
+        return int(values.value_at(level * (values.n_values - 1) // 1000, int(rank_error * values.n_values)))
+
+    rows = [
+        (name, level, values.n_values, estimate(values, level))
+        for name, values in distributions(df, columns).items()
+        for level in per_mille
+    ]
+    return small_table(df.sparkSession, rows, "feature STRING, per_mille INT, n_values LONG, estimate LONG")

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comeback.functions.columns import aliased, or_zero, sort_key
+from comeback.functions.columns import aliased, as_column, nulls_last, or_zero
 from comeback.session import materialize, small_table
 
 # Narrow rows up to this number are a few tens of megabytes, which every executor can hold.
@@ -20,8 +20,9 @@ ROW_BITS = 33
 def keep_first(df: DataFrame, keys: list[str], order_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the first by ``order_by``, ascending with nulls last."""
     others = [name for name in df.columns if name not in keys]
-    first = F.min_by(F.struct(*others), sort_key(*order_by))
-    return df.groupBy(keys).agg(first.alias("first")).select(*keys, "first.*")
+    row = F.struct(*nulls_last(*order_by), *(as_column(name) for name in others if name not in order_by))
+    firsts = df.groupBy(keys).agg(F.min(row).alias("_first"))
+    return firsts.select(*keys, *(F.col("_first")[name].alias(name) for name in others))
 
 
 def first_rows(df: DataFrame, keys: list[str], order_by: Sequence[Column | str], n: int) -> DataFrame:
@@ -50,11 +51,6 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def rows_not_in(df: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of ``df`` that ``known`` lacks. Nulls count as equal."""
-    return df.distinct().subtract(known.select(df.columns))
-
-
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     """The materialized ``table`` as the lookup side of a join whose other side may be skewed.
 

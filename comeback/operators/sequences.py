@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.config import FAVORITE, KEY, NAVIGATION_EVENTS, NAVIGATION_SCREENS
+from comeback.functions.columns import nulls_last
 from comeback.operators.cohorts import by_user_day
 from comeback.operators.relational import broadcast_if_small
 from comeback.session import materialize
 
-PIECE_SIZE = 100_000
+PIECE_SIZE = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def action_texts(pieces: DataFrame) -> DataFrame:
 
 
 def _gather(steps: DataFrame) -> DataFrame:
-    step = F.struct(F.col("ts").isNull().alias("untimed"), "ts", "event_id", "token")
+    step = F.struct(*nulls_last("ts"), "event_id", "token")
     return steps.groupBy(*KEY, "piece").agg(F.sort_array(F.collect_list(step))["token"].alias("tokens"))
 
 

@@ -1,6 +1,8 @@
 """Train and test users, cross-validation folds and class weights."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.hashing import uniform_draw
@@ -30,14 +32,14 @@ def add_folds(users: DataFrame, n_folds: int) -> DataFrame:
     return lined_up.withColumn("fold", (F.col("fold") % n_folds).cast("int"))
 
 
-def label_counts(df: DataFrame) -> dict[int, int]:
-    """The number of rows for each of the labels 0 and 1 that occurs."""
-    return dict(df.where(F.col("y").isin(0, 1)).groupBy("y").count().collect())
+def balanced_weight(label_counts: Mapping[int, int]) -> Column:
+    """A row's weight such that every label has the same total, and all rows their number."""
+    per_label = sum(label_counts.values()) / max(len(label_counts), 1)
+    weights = [F.when(F.col("y") == label, per_label / size) for label, size in label_counts.items()]
+    return F.coalesce(*weights, F.lit(None).cast("double"))
 
 
-def add_balanced_weights(df: DataFrame, counts: dict[int, int] | None = None) -> DataFrame:
-    """Add a ``weight`` with which every label has the same total, and all rows their number."""
-    counts = label_counts(df) if counts is None else counts
-    per_label = sum(counts.values()) / max(len(counts), 1)
-    weights = [F.when(F.col("y") == label, per_label / size) for label, size in counts.items()]
-    return df.withColumn("weight", F.coalesce(*weights, F.lit(None).cast("double")))
+def add_balanced_weights(df: DataFrame) -> DataFrame:
+    """Add the :func:`balanced_weight` for the labels 0 and 1 as ``weight``."""
+    label_counts = dict(df.where(F.col("y").isin(0, 1)).groupBy("y").count().collect())
+    return df.withColumn("weight", balanced_weight(label_counts))

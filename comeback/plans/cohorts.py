@@ -16,12 +16,6 @@ from comeback.sources.tables import read_table
 LISTED_COHORTS = declare(COHORTS, n_lines=LONG)
 
 
-def supplied_lines(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
-    """The parsed lines of the files in ``list_dirs``, or else of those archived in ``input_lines``."""
-    lines = id_lists.read_lines(spark, list_dirs) if list_dirs else read_table(spark, data_dir, "input_lines")
-    return id_lists.parse_lines(lines)
-
-
 def cohort_files_export(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +50,7 @@ def load_cohort_files(spark: SparkSession, list_dirs: Sequence[str], output_dir:
 
 def cohort_files_audit(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
     """Per day of supplied lists: repeated ids, ids also on other days, strangers and missing new users."""
-    listed = id_lists.listed_cohort(supplied_lines(spark, data_dir, list_dirs))
+    listed = id_lists.supplied_cohort(spark, data_dir, list_dirs)
     return cohorts.audit_lists(listed, cohorts.new_user_cohort(read_table(spark, data_dir, "app_events")))
 
 

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.config import CATEGORIES, CLEAN_MEASURES
+from comeback.ml.retention_model import Prepared, clean_users
 from comeback.operators.relational import keep_first
 from comeback.operators.splits import add_split, train_rows
-from comeback.sources.tables import read_table
+from comeback.sources.tables import read_table, read_value_lists
 
 
 def _first_lines(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,3 +42,9 @@ def labelled_users(spark: SparkSession, data_dir: str, columns: Sequence[str]) -
 def labelled_train_users(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """The training side of :func:`labelled_users`."""
     return train_rows(labelled_users(spark, data_dir, columns))
+
+
+def cleaned_extract(spark: SparkSession, data_dir: str) -> Prepared:
+    """The extracts after the training recipe, with the fitted cleaning stages."""
+    users = user_features(spark, data_dir, ["row_id", *CATEGORIES, *CLEAN_MEASURES])
+    return clean_users(users, user_labels(spark, data_dir), read_value_lists(spark, data_dir))

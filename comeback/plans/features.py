@@ -9,11 +9,10 @@ from comeback.config import KEY
 from comeback.functions.dates import Day, DayRange
 from comeback.operators import campaigns, channels, features, orders
 from comeback.operators.cohorts import new_user_cohort
-from comeback.plans.cohorts import supplied_lines
 from comeback.session import concurrently, materialize, output_folder
 from comeback.sources.csv_files import export_days
 from comeback.sources.day_tables import DayTable, distinct_days
-from comeback.sources.id_lists import listed_cohort
+from comeback.sources.id_lists import supplied_cohort
 from comeback.sources.progress import Progress
 from comeback.sources.schemas import FEATURES
 from comeback.sources.tables import read_feature_logs, read_table, read_value_lists
@@ -61,7 +60,7 @@ def first_day_feature_table(
 
 def listed_user_features(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
     """The feature table for the users of supplied id lists who registered on their list's day."""
-    cohort = listed_cohort(supplied_lines(spark, data_dir, list_dirs))
+    cohort = supplied_cohort(spark, data_dir, list_dirs)
     return features.feature_table(cohort, read_feature_logs(spark, data_dir), read_value_lists(spark, data_dir))
 
 

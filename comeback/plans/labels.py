@@ -8,12 +8,11 @@ from comeback.config import HORIZON, HORIZONS, KEY
 from comeback.functions.dates import Day, DayRange
 from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.labels import add_label, label_horizons, mature_rows
-from comeback.operators.relational import rows_not_in, union_by_name
-from comeback.plans.cohorts import supplied_lines
-from comeback.session import concurrently, materialize, output_folder, small_table
+from comeback.operators.relational import union_by_name
+from comeback.session import concurrently, materialize, output_folder
 from comeback.sources.csv_files import export_days
-from comeback.sources.folders import list_names
-from comeback.sources.id_lists import listed_cohort, publish_lists
+from comeback.sources.id_lists import publish_lists, supplied_cohort
+from comeback.sources.outputs import append_new_rows
 from comeback.sources.schemas import LABELS
 from comeback.sources.tables import read_table
 
@@ -54,7 +53,7 @@ def cohort_file_labels(
 
     Without ``list_dirs``, the lists archived in the table ``input_lines`` are taken.
     """
-    cohort = listed_cohort(supplied_lines(spark, data_dir, list_dirs)).select(KEY)
+    cohort = supplied_cohort(spark, data_dir, list_dirs).select(KEY)
     labels = materialize(add_label(cohort, read_table(spark, data_dir, "app_events"), horizon))
     export_days(labels, f"{output_folder(spark, output_dir, 'listed-labels')}/labels_csv")
     return labels
@@ -66,23 +65,9 @@ def retention_horizons(spark: SparkSession, data_dir: str, horizons: Sequence[in
     return label_horizons(new_user_cohort(events), events, horizons)
 
 
-def append_label_history(spark: SparkSession, path: str, *batches: DataFrame) -> DataFrame:
-    """Add the batches' rows that the history at ``path`` lacks, and return the history.
-
-    Columns are matched by name, and one that a batch lacks is null. Adding a batch again adds nothing.
-    """
-    empty = small_table(spark, [], LABELS)
-    history = spark.read.schema(LABELS).parquet(path) if list_names(spark, path) else empty
-    rows_not_in(union_by_name(empty, *batches).select(LABELS.names), history).write.mode("append").parquet(path)
-    return spark.read.schema(LABELS).parquet(path)
-
-
 def label_history_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the handed-over labels, which have no day, with the log's known ones in ``label_history``."""
     events = read_table(spark, data_dir, "app_events")
-    return append_label_history(
-        spark,
-        f"{output_folder(spark, output_dir, 'label-history')}/label_history",
-        read_table(spark, data_dir, "label_extract"),
-        mature_rows(new_user_cohort(events), events),
-    )
+    batches = union_by_name(read_table(spark, data_dir, "label_extract"), mature_rows(new_user_cohort(events), events))
+    folder = output_folder(spark, output_dir, "label-history")
+    return append_new_rows(batches.select(LABELS.names), f"{folder}/label_history")

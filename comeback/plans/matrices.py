@@ -13,7 +13,7 @@ from comeback.operators.splits import TEST, TRAIN, add_split, train_rows
 from comeback.plans.extracts import split_users, user_labels
 from comeback.plans.preparation import quick_clean
 from comeback.session import concurrently, materialize, output_folder, small_table
-from comeback.sources.reports import write_report, write_table
+from comeback.sources.outputs import write_report, write_table
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,22 +6,13 @@ from pyspark.sql import functions as F
 
 from comeback.config import CATEGORIES, CLEAN_MEASURES, TAIL_LEVELS
 from comeback.ml.imputation import GenderImputer, MeasureCleaner
-from comeback.ml.retention_model import Prepared, clean_users
 from comeback.operators import cleaning, splits
 from comeback.operators.profiling import summarise_numbers, summarise_texts
-from comeback.plans.extracts import split_users, user_features, user_labels
+from comeback.plans.extracts import cleaned_extract, split_users, user_features, user_labels
 from comeback.session import concurrently, materialize, output_folder, small_table
-from comeback.sources.reports import write_column_list, write_report, write_table
+from comeback.sources.outputs import write_column_list, write_report, write_table
 from comeback.sources.tables import read_table, read_value_lists
 
-RAW_COLUMNS = ["row_id", *CATEGORIES, *CLEAN_MEASURES]
-
-
-def cleaned_extract(spark: SparkSession, data_dir: str) -> Prepared:
-    """The extracts after the training recipe, with the fitted cleaning stages."""
-    users, labels = user_features(spark, data_dir, RAW_COLUMNS), user_labels(spark, data_dir)
-    return clean_users(users, labels, read_value_lists(spark, data_dir))
-
 
 def training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, split, impute and encode the extracts into the table that the models train on.

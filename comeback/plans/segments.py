@@ -12,7 +12,7 @@ from comeback.operators.retention import retention_rates
 from comeback.operators.splits import train_rows
 from comeback.plans.extracts import split_users, user_labels
 from comeback.session import concurrently, materialize, output_folder
-from comeback.sources.reports import write_report
+from comeback.sources.outputs import write_report
 
 N_SEGMENTS = 4
 SWEEP_SIZES = tuple(range(2, 12))

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and helpers for running work in it."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
@@ -55,7 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """The folder that the caller asked for, or else a new one under the shared folder."""
-    return requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logger.info("Writing %s to %s", job, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -64,6 +69,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A materialized table in at least as many partitions as there are cores, for costly work per row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the passes of one fit, and release it afterwards."""

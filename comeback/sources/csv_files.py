@@ -15,6 +15,8 @@ from comeback.sources.day_tables import partition_writer
 DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, this is the NUL character, which the reader would then drop from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",

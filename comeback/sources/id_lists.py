@@ -13,6 +13,7 @@ from comeback.config import KEY
 from comeback.functions.text import parse_list_day, parse_user_id, strip_padding
 from comeback.sources.day_tables import DayTable
 from comeback.sources.schemas import COHORTS
+from comeback.sources.tables import read_table
 
 # Only a line feed ends a line; a stray carriage return is padding.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -61,6 +62,12 @@ def listed_cohort(parsed: DataFrame) -> DataFrame:
     return valid_lines(parsed).groupBy(KEY).agg(F.count("*").alias("n_lines"))
 
 
+def supplied_cohort(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
+    """The :func:`listed_cohort` of the files in ``list_dirs``, or else of those archived in ``input_lines``."""
+    lines = read_lines(spark, list_dirs) if list_dirs else read_table(spark, data_dir, "input_lines")
+    return listed_cohort(parse_lines(lines))
+
+
 def published_lists(spark: SparkSession, path: str) -> DayTable:
     """The published lists in ``path``, as a cohort table."""
     return DayTable(spark, path, COHORTS, file_format="text")

@@ -1,4 +1,4 @@
-"""The outputs of training jobs. Each goes into a new folder; nothing is ever overwritten."""
+"""Outputs that are not kept by day. None of them is ever overwritten."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.session import small_table
 from comeback.sources.csv_files import write_csv
+from comeback.sources.folders import exists
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -14,6 +15,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_new_rows(df: DataFrame, path: str) -> DataFrame:
+    """Add the distinct rows that the Parquet table at ``path`` lacks, and return that table.
+
+    Nulls count as equal, so adding the same rows again, also after a failure, adds nothing.
+    """
+    reader = df.sparkSession.read.schema(df.schema)
+    new_rows = df.distinct().subtract(reader.parquet(path)) if exists(df.sparkSession, path) else df.distinct()
+    new_rows.write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Store a table that people will open as CSV, in as few files as its size allows."""
     write_csv(df.hint("rebalance"), path)

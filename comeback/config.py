@@ -95,17 +95,28 @@ CLEAN_MEASURES = [name for name in MEASURES if name not in RARE_PATHS]
 REJECTED_MEASURES = ["completed_info", "default_buyer", "favorite"]
 MODEL_MEASURES = [name for name in CLEAN_MEASURES if name not in REJECTED_MEASURES]
 
-# The category flags that feature screening kept: flag name -> (cleaned column, value).
-MODEL_FLAGS = {
-    "os_ios": ("os", "iOS"),
-    "city_others": ("city", "others"),
-    "city_second": ("city", "second"),
-    "gender_female": ("gender", "female"),
-    "gender_male": ("gender", "male"),
-    "status_student": ("status", "student"),
-    "status_worker": ("status", "worker"),
-    "fromchannel_goodchannel": ("fromchannel", "goodchannel"),
+# The values that cleaning gives the categories, and a flag for each: flag name -> (column, value).
+CLEAN_CATEGORIES = {
+    "os": ("Android", "iOS"),
+    "city": ("first", "others", "second"),
+    "gender": ("female", "male"),
+    "status": ("student", "worker"),
+    "fromchannel": ("badchannel", "goodchannel", "iOS_plat", "normal", "op_channel"),
 }
+CLEAN_FLAGS = {
+    f"{column}_{value}".lower(): (column, value) for column, values in CLEAN_CATEGORIES.items() for value in values
+}
+
+# Flags that feature screening rejected.
+REJECTED_FLAGS = [
+    "os_android",
+    "city_first",
+    "fromchannel_badchannel",
+    "fromchannel_ios_plat",
+    "fromchannel_normal",
+    "fromchannel_op_channel",
+]
+MODEL_FLAGS = {name: flag for name, flag in CLEAN_FLAGS.items() if name not in REJECTED_FLAGS}
 MODEL_INPUTS = [*MODEL_MEASURES, *MODEL_FLAGS]
 
 # The quantile above which a count marks an outlier, in the order in which the cuts are taken.

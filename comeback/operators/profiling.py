@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from comeback.functions.columns import aliased, as_column, or_zero
+from comeback.functions.columns import aliased, as_column
 from comeback.operators.quantiles import distributions
 from comeback.session import small_table
 

@@ -9,13 +9,16 @@ from comeback.config import KEY
 from comeback.functions.dates import Day, DayRange
 from comeback.operators import campaigns, channels, features, orders
 from comeback.operators.cohorts import new_user_cohort
+from comeback.operators.labels import add_label
+from comeback.operators.relational import number_rows
 from comeback.session import concurrently, materialize, output_folder
 from comeback.sources.csv_files import export_days
 from comeback.sources.day_tables import DayTable, distinct_days
 from comeback.sources.id_lists import supplied_cohort
+from comeback.sources.outputs import write_table
 from comeback.sources.progress import Progress
-from comeback.sources.schemas import FEATURES
-from comeback.sources.tables import read_feature_logs, read_table, read_value_lists
+from comeback.sources.schemas import FEATURES, TABLES
+from comeback.sources.tables import read_feature_logs, read_table, read_value_lists, table_path
 
 DAYS_PER_COMMIT = 28
 
@@ -58,6 +61,38 @@ def first_day_feature_table(
     return stored
 
 
+def training_extract_from_logs(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: Day = None,
+    last_day: Day = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make fresh training extracts from the logs of a window of days, so that models can be retrained.
+
+    The result is the feature rows whose label is known, with ``y``. ``row_id`` follows the days, so a
+    user in several cohorts is trained on the earliest. ``output_dir`` gets ``feature_extract``,
+    ``label_extract`` and ``value_lists``, and so serves as the data folder of the training jobs.
+    """
+    days = DayRange.of(first_day, last_day)
+    folder = output_folder(spark, output_dir, "training-extract")
+    logs = read_feature_logs(spark, data_dir, days)
+    table = features.feature_table(new_user_cohort(logs.app_events), logs, read_value_lists(spark, data_dir))
+    labelled = add_label(table, read_table(spark, data_dir, "app_events"), days=days).dropna(subset="y")
+    extract = number_rows(materialize(labelled), ["cohort_date", "user_id"], "row_id")
+
+    def store(name: str, rows: DataFrame) -> None:
+        write_table(rows.select(TABLES[name].names), table_path(folder, name))
+
+    concurrently(
+        spark,
+        lambda: store("feature_extract", extract),
+        lambda: store("label_extract", extract),
+        lambda: store("value_lists", read_table(spark, data_dir, "value_lists")),
+    )
+    return extract.select("row_id", *FEATURES.names, "y")
+
+
 def listed_user_features(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
     """The feature table for the users of supplied id lists who registered on their list's day."""
     cohort = supplied_cohort(spark, data_dir, list_dirs)

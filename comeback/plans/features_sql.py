@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of :mod:`comeback.plans.features`."""
 
 from comeback.plans.cohorts_sql import COHORT, LISTED_COHORT
+from comeback.plans.labels_sql import MATURE_LABELS
 from comeback.plans.navigation_sql import ACTION_SEQUENCES, KEY_PATH_COUNTS
 
 
@@ -99,6 +100,11 @@ LEFT JOIN ({ACTION_SEQUENCES}) USING (user_id, cohort_date)
 LEFT JOIN ({KEY_PATH_COUNTS}) USING (user_id, cohort_date)
 """
 
+TRAINING_EXTRACT_FROM_LOGS = f"""
+SELECT row_number() OVER (ORDER BY cohort_date, user_id) - 1 AS row_id, f.*, y
+FROM ({FIRST_DAY_FEATURE_TABLE}) f JOIN ({MATURE_LABELS}) USING (user_id, cohort_date)
+"""
+
 LISTED_USER_FEATURES = FIRST_DAY_FEATURE_TABLE.replace(COHORT, LISTED_COHORT)
 
 CHANNEL_PAIR_OVERLAP = f"""

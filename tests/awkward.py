@@ -11,6 +11,7 @@ from tests.support import at, day
 N_DAYS = 9
 HEX_IDS = [f"{number:024x}" for number in range(10, 22)]
 USERS = [*HEX_IDS, "", " ", "Ab", "ab", "a,b", 'q"uote', "two\nlines", "é", "é", "￮", "😀", None]
+EVENTS = [*config.NAVIGATION_EVENTS, *["$AppViewScreen"] * 4, "firstLogin", "share", "payOrder", None]
 TITLES = ["Sale", "sale", "Sale ", " ", "", "跳转中", 'a "b",\nc', "a.`b`", "é", "é", "x" * 3000, None]
 SYSTEMS = ["Android", "iOS", "ios", "", None]
 CITIES = ["Alpha", "Both", "Gamma", "alpha", "missing", "", None]
@@ -77,7 +78,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "user_id": user(),
             "event_date": maybe(day(offset)),
             "ts": maybe(at(offset + pick([0, 0, 0, -1]), random.randrange(4))),
-            "event": pick([*config.NAVIGATION_EVENTS, *["$AppViewScreen"] * 4, "firstLogin", "share", "payOrder", None]),
+            "event": pick(EVENTS),
             "action_type": pick([*[None] * 9, "关注", "关注", "取关", "", "首页", "首页文章详情页"]),
             "os": pick(SYSTEMS),
             "city": pick(CITIES),
@@ -104,7 +105,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def lines(folder: str, name: str, texts: list[str]) -> list[dict]:
         numbered = enumerate(texts, start=1)
-        return [{"folder": folder, "file_name": name, "line_no": number, "line_text": text} for number, text in numbered]
+        return [{"folder": folder, "file_name": name, "line_no": n, "line_text": text} for n, text in numbered]
 
     events = [event(number) for number in random.sample(range(10_000), 2500)]
     feature_rows = [features(row_id) for row_id in random.sample(range(1000), 400)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.config import KEY
 from comeback.operators import campaigns
 from comeback.plans import features, labels, refresh
 from comeback.plans.features_sql import CAMPAIGN_PAGE_VIEWS, FIRST_DAY_FEATURE_TABLE
@@ -94,8 +95,8 @@ def test_the_page_pivot_holds_every_view_and_zeros_elsewhere(spark, awkward_data
     wide = features.campaign_page_pivot(spark, awkward_data)
     titles = {field.name: field.metadata["title"] for field in wide.schema[2:]}
     assert len({name.lower() for name in titles}) == len(titles)
-    assert rows(wide, "user_id", "cohort_date") == rows(features.member_features(spark, awkward_data), *wide.columns[:2])
-    cells = wide.unpivot(["user_id", "cohort_date"], list(titles), "title", "views").replace(titles, subset="title")
+    assert rows(wide, *KEY) == rows(features.member_features(spark, awkward_data), *KEY)
+    cells = wide.unpivot(KEY, list(titles), "title", "views").replace(titles, subset="title")
     assert_matches_sql(cells.where(~F.col("views").eqNullSafe(0)), CAMPAIGN_PAGE_VIEWS, awkward_data)
 
 

@@ -36,7 +36,7 @@ EAGER = [
 
 
 def test_all_stated_results_are_found():
-    assert len(STATED) >= 56
+    assert len(STATED) >= 57
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])

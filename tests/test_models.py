@@ -90,9 +90,10 @@ def test_the_label_is_never_an_input_and_training_needs_users(planted):
 
 def test_the_first_trees_of_a_forest_are_the_smaller_forest(planted):
     noisy = planted.withColumn("y", (F.xxhash64("user_id") > 0).cast("int"))
-    nested = Forest.fit(noisy, ["read", "noise"], 5, [3]).predict_by_size(noisy, [3, 5])
-    smaller = Forest.fit(noisy.repartition(4), ["read", "noise"], 3).transform(noisy)
-    assert rows(nested.where("n_trees = 3"), "user_id", "prediction") == rows(smaller, "user_id", "prediction")
+    forests = {size: Forest.fit(noisy.repartition(size), ["read", "noise"], size, grove_size=3) for size in (3, 6, 8)}
+    nested = rows(forests[8].predict_by_size(noisy, [3, 5, 6, 8]), "n_trees", "user_id", "prediction")
+    for size, forest in forests.items():
+        assert [row[1:] for row in nested if row[0] == size] == rows(forest.transform(noisy), "user_id", "prediction")
 
 
 KINDS = [(Forest, {"n_trees": 5}), (BoostedTrees, {"n_trees": 3}), (SparseLogistic, {})]
@@ -123,7 +124,17 @@ def test_the_forest_search_shares_its_folds_and_saves_the_best(spark, tmp_path,
     np.testing.assert_allclose(search["mean_f1"], candidates["weighted_f1"].transform("mean"))
     best = candidates["weighted_f1"].mean().idxmax()
     assert list(search.loc[search["best"], "n_trees"]) == [best] * 3
-    assert read_report(tmp_path / "choice")["n_trees"].item() == sum(Forest.load(str(tmp_path / "forest"))["sizes"]) == best
+    assert read_report(tmp_path / "choice")["n_trees"].item() == best
+    assert sum(Forest.load(str(tmp_path / "forest"))["sizes"]) == best
+
+
+def test_the_boosting_search_finds_the_depth_that_a_rule_needs(spark, tmp_path):
+    users = [{"row_id": n, "user_id": str(n), "read": n % 2, "sub": n % 3} for n in range(300)]
+    labels = [user | {"y": int(user["read"] > 0 and user["sub"] > 0)} for user in users]
+    data = write_tables(tmp_path, feature_extract=users, label_extract=labels)
+    search = models.boosted_grid_search(spark, data, sizes=[1], rates=[0.2], depths=[1, 2], n_folds=2)
+    assert rows(search.where("best"), "depth", "fold", "weighted_f1") == [(2, 0, 1.0), (2, 1, 1.0)]
+    assert search.where("depth = 1 AND mean_f1 < 1").count() == 2
 
 
 def test_a_tie_goes_to_the_earlier_candidate():

@@ -83,7 +83,8 @@ def test_the_smallest_of_the_most_frequent_values_wins(spark):
 
 def test_correlation_is_stable_far_from_zero_and_null_for_constants(spark):
     records = [(1e12 + n, -2.0 * n, 0.1, None if n else 1.0) for n in range(50)]
-    moments = pair_moments(small_table(spark, records, "a DOUBLE, b DOUBLE, flat DOUBLE, once DOUBLE"), ["a", "b", "flat", "once"])
+    table = small_table(spark, records, "a DOUBLE, b DOUBLE, flat DOUBLE, once DOUBLE")
+    moments = pair_moments(table, table.columns)
     assert moments["a", "b"].correlation == pytest.approx(-1, abs=1e-4)
     assert moments["b", "a"].mean_a == pytest.approx(-49)
     assert moments["a", "flat"].correlation is None
@@ -91,7 +92,8 @@ def test_correlation_is_stable_far_from_zero_and_null_for_constants(spark):
 
 
 def test_the_first_row_is_kept_whole_with_nulls_last(spark):
-    table = small_table(spark, [("a", None, "x"), ("a", 2, "y"), ("a", 1, None), ("b", None, "z")], "k STRING, o INT, v STRING")
+    records = [("a", None, "x"), ("a", 2, "y"), ("a", 1, None), ("b", None, "z")]
+    table = small_table(spark, records, "k STRING, o INT, v STRING")
     assert rows(relational.keep_first(table, ["k"], ["o"])) == [("a", 1, None), ("b", None, "z")]
 
 

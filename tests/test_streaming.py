@@ -119,6 +119,7 @@ def test_streamed_rows_score_as_in_a_batch(spark, tmp_path, awkward_data):
     train_random_forest(spark, awkward_data, 3, str(tmp_path))
     forest_dir, extract = str(tmp_path / "forest"), run_sql("FROM feature_extract", awkward_data).to_pylist()
     for files in ([extract[:50]], [extract[50:200], extract[200:]], []):
-        scores = jobs.follow_scores(spark, land(tmp_path / "in", "feature_extract", *files), forest_dir, str(tmp_path), 1)
+        landed = land(tmp_path / "in", "feature_extract", *files)
+        scores = jobs.follow_scores(spark, landed, forest_dir, str(tmp_path), files_per_batch=1)
     expected = Forest.load(forest_dir).transform(read_table(spark, awkward_data, "feature_extract"))
     assert rows(scores) == rows(expected, *scores.columns)

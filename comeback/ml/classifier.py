@@ -17,7 +17,6 @@ from comeback.session import cached, materialize
 
 THRESHOLD = 0.5
 
-ROWS_PER_CROWD = 64
 SMALLEST_PARTITION = 8_000
 LARGEST_PARTITION = 500_000
 
@@ -32,10 +31,14 @@ class Examples(NamedTuple):
     users: dict[int, int]
 
 
+def input_values(inputs: Sequence[str]) -> Column:
+    """A row's inputs as an array, with null as 0."""
+    return F.array(*(or_zero(name).cast("double") for name in inputs))
+
+
 def input_vector(inputs: Sequence[str]) -> Column:
-    """The ``features`` vector of a row, with null as 0."""
-    vector = array_to_vector(F.array(*(or_zero(name).cast("double") for name in inputs)))
-    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
+    """A row's inputs as MLlib's ``features``."""
+    return array_to_vector(input_values(inputs)).alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
 def _partitions_for(n_rows: int) -> int:
@@ -45,14 +48,13 @@ def _partitions_for(n_rows: int) -> int:
 
 @contextmanager
 def training_examples(
-    train: DataFrame, inputs: Sequence[str], resampled: bool = False, balanced: bool = False
+    train: DataFrame, inputs: Sequence[str], rows_per_crowd: int = 1, balanced: bool = False
 ) -> Iterator[Examples]:
     """The labelled users of ``train`` as cached, weighted examples.
 
-    Most users share their inputs and label with thousands of others. They are merged into one row that
-    weighs as much as all of them, so the many passes of a fit grow with the variety of behaviour and
-    not with the number of users. If the fit is ``resampled`` for each tree, a crowd becomes several
-    rows, so that no draw can lose it whole. With ``balanced``, both labels get the same total weight.
+    Most users share their inputs and label with thousands of others. Such a crowd is merged into
+    ``rows_per_crowd`` rows that weigh as much as all its users, so everyone counts, but the many passes
+    of a fit grow with the variety of behaviour alone. With ``balanced``, both labels get the same total.
 
     MLlib's random draws follow the partitions and the order of the rows in them. Both are made to
     depend on the rows' values alone, so the same users give the same model on any cluster.
@@ -60,7 +62,7 @@ def training_examples(
     if "y" in inputs:
         raise ValueError("The label y cannot be an input")
     alike = train.where(F.col("y").isin(0, 1)).groupBy("y", *(or_zero(name).alias(name) for name in inputs))
-    parts = F.least(F.count("*"), F.lit(ROWS_PER_CROWD if resampled else 1))
+    parts = F.least(F.count("*"), F.lit(rows_per_crowd))
     crowds = materialize(alike.agg(F.count("*").alias("_users"), parts.alias("_parts")))
     sizes = crowds.groupBy("y").agg(F.sum("_users").alias("users"), F.sum("_parts").alias("rows")).collect()
     if not sizes:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from comeback import config
 from comeback.config import KEY
-from comeback.functions.columns import recode
+from comeback.functions.columns import aliased, nulls_last, recode
 from comeback.functions.dates import is_weekend
 from comeback.operators.channels import add_default_channel_counts
 from comeback.operators.cohorts import by_user_day
 from comeback.operators.paths import add_navigation
 from comeback.operators.relational import add_totals, flag_matches, keep_first
-from comeback.operators.sequences import navigation_steps
+from comeback.operators.sequences import APP_NAVIGATION, PIECE_SIZE, navigation_steps
+from comeback.session import materialize
 from comeback.sources.schemas import FEATURES
 from comeback.sources.tables import FeatureLogs, ValueLists
 
@@ -33,13 +34,16 @@ ACTIONS = {
 }
 
 
-def is_action(name: str) -> Column:
-    """Whether an event is the action that the column ``name`` counts."""
-    event, action_type = ACTIONS[name]
+def _is_action(event: str, action_type: str | None) -> Column:
     matches = F.col("event") == event
     return matches & (F.col("action_type") == action_type) if action_type else matches
 
 
+def action_counts(actions: Sequence[str] = tuple(ACTIONS)) -> dict[str, Column]:
+    """The aggregates over events that count the actions."""
+    return {name: F.count_if(_is_action(*ACTIONS[name])) for name in actions}
+
+
 def action_events(actions: Sequence[str] = tuple(ACTIONS)) -> list[str]:
     """The names of the events behind the actions."""
     return sorted({ACTIONS[name][0] for name in actions})
@@ -50,13 +54,31 @@ def add_action_counts(
 ) -> DataFrame:
     """Add how often the user did each action. Repeated log rows count each time."""
     relevant = by_user_day(events.where(F.col("event").isin(action_events(actions))), "event_date")
-    return add_totals(cohort, relevant, KEY, {name: F.count_if(is_action(name)) for name in actions})
+    return add_totals(cohort, relevant, KEY, action_counts(actions))
+
+
+def _first_device() -> dict[str, Column]:
+    first_event = F.min(F.struct(*nulls_last("ts"), "event_id", "os", "city"))
+    return {"os": first_event["os"], "city": first_event["city"]}
 
 
 def add_device(cohort: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``os`` and ``city``, both from the day's first event."""
-    rows = by_user_day(events, "event_date").select(*KEY, "ts", "event_id", "os", "city")
-    return cohort.join(keep_first(rows, KEY, ["ts", "event_id"]).drop("ts", "event_id"), KEY, "left")
+    return cohort.join(by_user_day(events, "event_date").groupBy(KEY).agg(*aliased(_first_device())), KEY, "left")
+
+
+def add_event_features(cohort: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the device, the action counts and the navigation.
+
+    The event log dwarfs all others, so one pass takes everything from it that is a plain aggregate,
+    including the sizes of the days, which the second pass needs to put their steps in order.
+    """
+    totals = {**_first_device(), **action_counts(), "n_steps": F.count_if(APP_NAVIGATION.is_step())}
+    days = by_user_day(events, "event_date").groupBy(KEY).agg(*aliased(totals))
+    days = cohort.withColumn("in_cohort", F.lit(True)).join(days, KEY, "full")
+    days = materialize(days.where(F.col("in_cohort") | (F.col("n_steps") > PIECE_SIZE)))
+    members = days.where("in_cohort").drop("in_cohort", "n_steps").fillna(0, list(ACTIONS))
+    return add_navigation(members, navigation_steps(events), day_sizes=days)
 
 
 def registrations(accounts: DataFrame) -> DataFrame:
@@ -99,12 +121,10 @@ def feature_table(cohort: DataFrame, logs: FeatureLogs, lists: ValueLists) -> Da
     """All first-day features of the cohort's truly new users, for any number of days in one plan."""
     return (
         cohort.select(KEY)
-        .transform(add_navigation, navigation_steps(logs.app_events))
+        .transform(add_event_features, logs.app_events)
         .transform(with_new_account, logs.accounts, lists)
-        .transform(add_device, logs.app_events)
         .transform(add_loyalty, logs.points_logs, logs.checkin_logs)
         .transform(add_arrival_reasons, logs.coin_links, logs.invite_logs)
-        .transform(add_action_counts, logs.app_events)
         .transform(add_default_channel_counts, logs.channel_logs)
         .select(FEATURES.names)
     )

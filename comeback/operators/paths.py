@@ -59,10 +59,12 @@ def count_paths(
     return pieces.groupBy(KEY).agg(*_path_totals(paths))
 
 
-def add_navigation(cohort: DataFrame, steps: DataFrame, paths: Paths = KEY_PATHS) -> DataFrame:
+def add_navigation(
+    cohort: DataFrame, steps: DataFrame, paths: Paths = KEY_PATHS, day_sizes: DataFrame | None = None
+) -> DataFrame:
     """Add the text of the day's ``actions`` and the path counts, all null for a row without steps."""
     matcher = PathMatcher(paths)
-    pieces = sequence_pieces(cohort.select(KEY), steps, matcher.lead_in)
+    pieces = sequence_pieces(cohort.select(KEY), steps, matcher.lead_in, day_sizes=day_sizes)
     counted = matcher.add_counts(pieces, F.transform(F.concat("before", "tokens"), matcher.letter))
     navigation = counted.groupBy(KEY).agg(joined_actions().alias("actions"), *_path_totals(paths))
     return cohort.join(navigation, KEY, "left")

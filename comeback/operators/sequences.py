@@ -52,14 +52,19 @@ def sequence_pieces(
     lead_in: int = 0,
     merge_repeats: bool = False,
     piece_size: int = PIECE_SIZE,
+    day_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The sequence of every cohort row that has steps, ordered by ``ts`` (nulls last) and ``event_id``.
 
     Rows have the cohort key, ``piece`` (ascending along the sequence), at most ``piece_size``
     ``tokens``, and in ``before`` up to ``lead_in`` tokens that come directly before them. With
     ``merge_repeats`` a run of equal neighbours is one token, also where it spans pieces.
+
+    A caller that has counted ``n_steps`` per user and day already saves a pass with ``day_sizes``.
     """
-    hot_days = materialize(steps.groupBy(KEY).count().where(F.col("count") > piece_size).select(KEY))
+    if day_sizes is None:
+        day_sizes = steps.groupBy(KEY).agg(F.count("*").alias("n_steps"))
+    hot_days = materialize(day_sizes.where(F.col("n_steps") > piece_size).select(KEY))
     n_hot = hot_days.count()
     if not n_hot:
         return _whole_days(steps.join(cohort, KEY, "left_semi"), merge_repeats)

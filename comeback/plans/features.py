@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.config import KEY
 from comeback.functions.dates import Day, DayRange
 from comeback.operators import campaigns, channels, features, orders
-from comeback.operators.cohorts import new_user_cohort
+from comeback.operators.cohorts import is_first_login, new_user_cohort
 from comeback.operators.labels import add_label
 from comeback.operators.relational import number_rows
 from comeback.session import concurrently, materialize, output_folder
@@ -48,7 +48,7 @@ def first_day_feature_table(
     progress = Progress(spark, f"{folder}/progress/{days}")
     lists = read_value_lists(spark, data_dir)
 
-    cohort_days = distinct_days(new_user_cohort(read_table(spark, data_dir, "app_events", days)))
+    cohort_days = distinct_days(read_table(spark, data_dir, "app_events", days).where(is_first_login()), "event_date")
     for group in batched((day for day in cohort_days if not progress.is_done(day)), days_per_commit):
         span = DayRange(group[0], group[-1])
         logs = read_feature_logs(spark, data_dir, span)

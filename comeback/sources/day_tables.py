@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from comeback.functions.dates import ALL_DAYS
 from comeback.session import small_table
-from comeback.sources.folders import list_names
+from comeback.sources.folders import folders_holding, list_names
 
 
 def distinct_days(df: DataFrame, day_column: str = "cohort_date") -> list[date]:
@@ -45,11 +45,11 @@ class DayTable:
     day_column: str = "cohort_date"
     file_format: str = "parquet"
 
-    def days(self) -> list[date]:
-        """The stored days, ascending."""
+    def days(self, holding: str | None = None) -> list[date]:
+        """The stored days, ascending; with ``holding``, only those that have a sub-partition of that name."""
+        names = folders_holding(self.spark, self.path, holding) if holding else list_names(self.spark, self.path)
         prefix = f"{self.day_column}="
-        names = [name for name in list_names(self.spark, self.path) if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def day_path(self, day: date) -> str:
         """The folder of one day."""

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from comeback.config import KEY
 from comeback.operators.relational import union_by_name
 from comeback.sources.day_tables import DayTable, partition_writer
-from comeback.sources.folders import exists, list_names
+from comeback.sources.folders import list_names
 from comeback.sources.schemas import BOOLEAN, COHORTS, LONG, declare
 from comeback.streaming.landing import run_stream
 
@@ -70,7 +70,8 @@ class LiveTable(ABC):
         """Journal one micro-batch and upsert the rows that it changes."""
         entries = self.reduce(batch).select(self.journal_schema.names)
         record_batch(entries, batch_id, self.journal.path, "cohort_date")
-        touched = {day - timedelta(offset) for day in self._days_of(batch_id) for offset in self.day_offsets}
+        arrived = self.journal.days(holding=f"batch={batch_id}")
+        touched = {day - timedelta(offset) for day in arrived for offset in self.day_offsets}
         # A day that is not stored is derived whole. That also restores one lost in a failed commit.
         whole = touched.difference(self.table.days()) | self.outdated_days(batch_id)
         if not touched | whole:
@@ -90,10 +91,6 @@ class LiveTable(ABC):
                 return day
         return None
 
-    def _days_of(self, batch_id: int) -> list[date]:
-        days = self.journal.days()
-        return [day for day in days if exists(self.spark, f"{self.journal.day_path(day)}/batch={batch_id}")]
-
     def _entries_for(self, days: Collection[date]) -> DataFrame:
         def at(offset: int) -> DataFrame:
             entries = self.journal.read({day + timedelta(offset) for day in days}).dropna(subset="user_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from comeback.config import FIRST_LOGIN, HORIZON, KEY, KEY_PATHS
 from comeback.functions.columns import aliased
 from comeback.operators.cohorts import by_user_day, is_first_login, new_user_cohort
-from comeback.operators.features import ACTIONS, action_events, is_action
+from comeback.operators.features import ACTIONS, action_counts, action_events
 from comeback.operators.labels import once_known
 from comeback.operators.paths import count_paths
 from comeback.operators.relational import add_totals, flag_matches, union_by_name
@@ -99,8 +99,7 @@ class LiveActionCounts(LiveTable):
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         relevant = by_user_day(batch.where(F.col("event").isin(FIRST_LOGIN, *action_events())), "event_date")
-        counts = {name: F.count_if(is_action(name)) for name in ACTIONS}
-        return relevant.groupBy(KEY).agg(F.bool_or(is_first_login()).alias("joins_cohort"), *aliased(counts))
+        return relevant.groupBy(KEY).agg(F.bool_or(is_first_login()).alias("joins_cohort"), *aliased(action_counts()))
 
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
         return add_totals(cohort, entries, KEY, {name: F.sum(name) for name in ACTIONS})

@@ -16,7 +16,7 @@ from comeback.ml.tuning import Candidate, FoldScore, Search
 from comeback.plans import models
 from comeback.plans.extracts_sql import LABELLED_USERS
 from comeback.session import small_table
-from tests.support import read_report, roc_area, rows, run_sql
+from tests.support import read_report, roc_area, rows, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,7 @@ def test_merged_examples_weigh_as_much_as_their_users(planted):
     with training_examples(planted, ["read"]) as merged:
         assert merged.rows.count() == 7 and dict(rows(merged.rows.groupBy("label").sum("weight"))) == merged.users
         assert sum(merged.users.values()) == 1500
-    with training_examples(planted, ["read"], resampled=True, balanced=True) as balanced:
+    with training_examples(planted, ["read"], rows_per_crowd=64, balanced=True) as balanced:
         assert dict(rows(balanced.rows.groupBy("label").sum("weight"))) == pytest.approx({0: 750, 1: 750})
 
 

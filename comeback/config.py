@@ -29,15 +29,6 @@ NEWEST_CURATORS = "最新买手列表页"
 CURATOR_CATEGORIES = "买手分类列表页"
 DISCOVER_CURATORS = "发现买手"
 CAMPAIGN = "活动页"
-NAVIGATION_SCREENS = (
-    HOME,
-    ARTICLE,
-    CURATOR,
-    TOP_CURATORS,
-    NEWEST_CURATORS,
-    CURATOR_CATEGORIES,
-    DISCOVER_CURATORS,
-)
 
 # Titles that a campaign screen shows before its page has loaded: none, and "redirecting".
 PLACEHOLDER_TITLES = ("", "跳转中")
@@ -52,6 +43,9 @@ KEY_PATHS = {
     "path6": (DISCOVER_CURATORS, CURATOR, FOLLOW),
 }
 
+# Navigation is followed on exactly the screens that these paths cross.
+NAVIGATION_SCREENS = tuple(dict.fromkeys(step for path in KEY_PATHS.values() for step in path if step != FOLLOW))
+
 # Values in the loyalty, channel, order and account tables.
 PROFILE_TASK = "completeUserInfo"
 CHANNEL_SUBSCRIBE = "CHANNEL_SUBSCRIBE"

@@ -1,5 +1,7 @@
 """Getting data in and out, and checking it on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +68,16 @@ def warehouse_query(
     sql: str = EVENTS_BY_NAME,
     namespace: str = EVENT_NAMESPACE,
     parameters: dict | None = None,
+    other_tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Run SQL against the event log, by default listing the events of one name in a range of days.
+    """Run SQL against the warehouse, by default listing the events of one name in a range of days.
 
-    The log is available as ``<namespace>.app_events``. The text may use the markers ``:event``,
-    ``:first_day`` and ``:last_day``, whose days default to the log's own, and those in ``parameters``.
+    ``app_events`` and the ``other_tables`` are available in ``namespace``. The text may use the markers
+    ``:event``, ``:first_day`` and ``:last_day``, whose days default to the log's own, and those in
+    ``parameters``.
     """
-    register_table(spark, namespace, "app_events", table_path(data_dir, "app_events"))
+    for name in ("app_events", *other_tables):
+        register_table(spark, namespace, name, table_path(data_dir, name))
     first_day, last_day = as_date(first_day), as_date(last_day)
     if not (first_day and last_day):
         span = run_sql(spark, "SELECT min(event_date), max(event_date) FROM app_events", namespace).first()

@@ -69,12 +69,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """A materialized table in at least as many partitions as there are cores, for costly work per row."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the passes of one fit, and release it afterwards."""

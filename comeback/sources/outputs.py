@@ -26,9 +26,12 @@ def append_new_rows(df: DataFrame, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Store a table that people will open as CSV, in as few files as its size allows."""
-    write_csv(df.hint("rebalance"), path)
+def write_report(df: DataFrame, path: str, order_by: str | None = None) -> None:
+    """Store a table that people will open as CSV, in as few files as its size allows.
+
+    Rows are sorted by ``order_by``, or else by their columns from left to right.
+    """
+    write_csv(df.hint("rebalance").sortWithinPartitions(order_by or df.columns), path)
 
 
 def write_column_list(spark: SparkSession, columns: Sequence[str], path: str) -> None:

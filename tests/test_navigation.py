@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.config import ARTICLE, CURATOR, HOME, KEY
-from comeback.operators import paths
-from comeback.operators.sequences import action_texts, sequence_pieces
+from comeback.operators import paths, relational
+from comeback.operators.sequences import PIECE_SIZE, action_texts, sequence_pieces
 from comeback.plans import navigation
+from comeback.plans.features import first_day_feature_table
+from comeback.plans.features_sql import FIRST_DAY_FEATURE_TABLE
 from comeback.session import materialize, small_table
-from tests.support import DAY, at, event, rows, write_tables
+from tests.support import DAY, assert_matches_sql, at, event, rows, write_tables
 
 STEPS = "user_id STRING, cohort_date DATE, ts TIMESTAMP_NTZ, event_id LONG, token STRING"
 PATHS = {"one": "a", "two": "ab", "overlapping": "aba", "doubled": "aab", "long": "abcab"}
@@ -26,6 +28,20 @@ def test_a_repeated_step_breaks_a_path_unless_repeats_are_allowed(spark, tmp_pat
     assert rows(navigation.key_path_counts_with_repeats(spark, data), "path1", "path2") == [(1, 1)]
 
 
+def test_bots_get_their_whole_day_into_the_feature_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    random = Random(6)
+    lengths = {"bot": 3 * PIECE_SIZE, "bot without login": PIECE_SIZE + 1, "person": 20}
+    views = [
+        event(user, 0, "$AppViewScreen", screen_name=random.choice([HOME, ARTICLE, CURATOR]), ts=at(0, number % 50))
+        for user, length in lengths.items()
+        for number in range(length)
+    ]
+    accounts = [{"user_id": user, "ts": at(0)} for user in lengths]
+    data = write_tables(tmp_path, app_events=[event("bot"), event("person"), *views], accounts=accounts)
+    assert_matches_sql(first_day_feature_table(spark, data), FIRST_DAY_FEATURE_TABLE, data)
+
+
 @pytest.fixture(scope="module")
 def walks(spark):
     """A cohort, its steps in disorder, and each user's true sequence."""

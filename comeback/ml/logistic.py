@@ -15,6 +15,7 @@ from comeback.session import small_table
 
 LOSS_WEIGHT = 2.0
 MAX_ITERATIONS = 500
+TOLERANCE = 1e-4
 WEIGHT_TABLE = "feature STRING, weight DOUBLE, objective DOUBLE, n_rows LONG"
 
 
@@ -66,6 +67,7 @@ def _minimise(examples: Examples, n_inputs: int, c: float) -> tuple[list[float],
         regParam=1 / (c * sum(examples.users.values())),
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
         weightCol="weight",
     )
     model = estimator.fit(examples.rows)

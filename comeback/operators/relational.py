@@ -51,13 +51,18 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def is_small(n_rows: int) -> bool:
+    """Whether a narrow table with this counted size may be broadcast."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     """The materialized ``table`` as the lookup side of a join whose other side may be skewed.
 
     It is broadcast if ``n_rows``, its counted size, allows. Otherwise both sides are plainly
     shuffled, the shape in which adaptive execution splits a hot key over many tasks.
     """
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(n_rows) else table
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Daily id lists: text files without a header and with one user id per line.
 
-Analysts supply lists named ``userid_YYYY-MM-DD``, kept by hand and so not to be trusted. The
-lists that the jobs publish lie in one folder per day, which lets many tasks write a large day.
+Analysts supply lists named ``userid_YYYY-MM-DD``, kept by hand and so not to be trusted; a large
+one may be a folder of that name with ``part-`` files. The lists that the jobs publish lie in one
+``cohort_date=`` folder per day, which lets many tasks write a large day.
 """
 
 from collections.abc import Sequence
@@ -20,10 +21,16 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """The rows of a text source, batch or stream, as ``folder``, ``file_name`` and ``line_text``."""
+    """The rows of a text source, batch or stream, as ``folder``, ``file_name`` and ``line_text``.
+
+    A folder of ``part-`` files counts as one file with the folder's name.
+    """
+    path = F.col("_metadata.file_path")
+    is_part = F.col("_metadata.file_name").startswith("part-")
+    tail = F.when(is_part, F.substring_index(path, "/", -2)).otherwise(F.substring_index(path, "/", -1))
     return text.select(
-        F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "").alias("folder"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.left(path, F.length(path) - F.length(tail) - 1).alias("folder"),
+        F.substring_index(tail, "/", 1).alias("file_name"),
         F.col("value").alias("line_text"),
     )
 

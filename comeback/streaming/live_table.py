@@ -3,14 +3,15 @@
 Events count however late they come, so no watermark could ever expire streaming state, and it would
 grow with every user-day for ever. The state is kept in files instead: each batch is reduced and
 added to a *journal* partitioned by day. The cohort rows that the batch touched are then derived
-anew from the journal and replace their stored versions. Days that it did not touch are not read.
+anew from the journal and replace their stored versions. Days that it did not touch are not read,
+and only days with a changed row are rewritten.
 
 Both writes replace partitions with rows that follow from the journal alone, so a batch that is
 replayed after a failure, at whatever point, ends in the same table.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.config import KEY
-from comeback.operators.relational import union_by_name
+from comeback.operators.relational import flag_matches, is_small, union_by_name
+from comeback.session import materialize
 from comeback.sources.day_tables import DayTable, partition_writer
 from comeback.sources.folders import list_names
 from comeback.sources.schemas import BOOLEAN, COHORTS, LONG, declare
@@ -28,9 +30,9 @@ from comeback.streaming.landing import run_stream
 JOURNAL = declare(COHORTS, joins_cohort=BOOLEAN)
 
 
-def record_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:
+def record_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str, order_by: Sequence[str] = ()) -> None:
     """Store a batch's rows in partitions of their own, which a replay of the batch replaces."""
-    partition_writer(rows.withColumn("batch", F.lit(batch_id)), *partition_by, "batch").parquet(path)
+    partition_writer(rows.withColumn("batch", F.lit(batch_id)), *partition_by, "batch", order_by=order_by).parquet(path)
 
 
 class LiveTable(ABC):
@@ -58,7 +60,7 @@ class LiveTable(ABC):
         """The table's rows for ``cohort``, from all their entries, keyed like them, with ``day_offset``."""
 
     def outdated_days(self, batch_id: int) -> set[date]:
-        """Stored days whose rows all change with this batch, even those that it has no entries for."""
+        """The days whose rows all change with this batch, even those that it has no entries for."""
         return set()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
@@ -69,19 +71,18 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Journal one micro-batch and upsert the rows that it changes."""
         entries = self.reduce(batch).select(self.journal_schema.names)
-        record_batch(entries, batch_id, self.journal.path, "cohort_date")
-        arrived = self.journal.days(holding=f"batch={batch_id}")
-        touched = {day - timedelta(offset) for day in arrived for offset in self.day_offsets}
-        # A day that is not stored is derived whole. That also restores one lost in a failed commit.
-        whole = touched.difference(self.table.days()) | self.outdated_days(batch_id)
-        if not touched | whole:
-            return
+        # In this order, the few entries that make members can be read without all the others.
+        record_batch(entries, batch_id, self.journal.path, "cohort_date", order_by=["joins_cohort", "user_id"])
 
-        entries = self._entries_for(touched | whole)
-        is_member = F.bool_or(F.col("joins_cohort") & (F.col("day_offset") == 0))
-        has_changed = F.bool_or((F.col("batch") == batch_id) | F.col("cohort_date").isin(sorted(whole)))
-        changed = entries.groupBy(KEY).agg((is_member & has_changed).alias("due")).where("due").select(KEY)
-        unchanged = self.table.read(touched - whole).join(changed, KEY, "left_anti")
+        changed = materialize(self._changed_rows(batch_id))
+        changes_per_day = dict(changed.groupBy("cohort_date").count().collect())
+        if not changes_per_day:
+            return
+        entries = self._entries_for(changes_per_day)
+        if is_small(sum(changes_per_day.values())):
+            # Only a shortcut: without it, ``derive`` aggregates all users' entries and then joins.
+            entries = entries.join(F.broadcast(changed), KEY, "left_semi")
+        unchanged = self.table.read(changes_per_day).join(changed, KEY, "left_anti")
         self.table.replace_days(unchanged.unionByName(self.derive(changed, entries)))
 
     def latest_day_before(self, batch_id: int) -> date | None:
@@ -91,6 +92,18 @@ class LiveTable(ABC):
                 return day
         return None
 
+    def _changed_rows(self, batch_id: int) -> DataFrame:
+        """The keys of the cohort rows that the batch has entries for, and of all those on outdated days."""
+        arrived = self.journal.days(holding=f"batch={batch_id}")
+        touched = {day - timedelta(offset) for day in arrived for offset in self.day_offsets}
+        # A day that is not stored is derived whole. That also restores one lost in a failed commit.
+        outdated = touched.difference(self.table.days()) | self.outdated_days(batch_id)
+        current = touched - outdated
+        members = self.journal.read(outdated | current).where("joins_cohort").select(KEY).dropna().distinct()
+        news = self._entries_for(current).where(F.col("batch") == batch_id)
+        flagged = flag_matches(members, news, KEY, "has_news")
+        return flagged.where((F.col("has_news") == 1) | ~F.col("cohort_date").isin(sorted(current))).select(KEY)
+
     def _entries_for(self, days: Collection[date]) -> DataFrame:
         def at(offset: int) -> DataFrame:
             entries = self.journal.read({day + timedelta(offset) for day in days}).dropna(subset="user_id")

@@ -19,7 +19,7 @@ from comeback.sources.day_tables import DayTable
 from comeback.sources.schemas import COHORTS, DATE, INT, LABELS, LOCAL_TIME, LONG, TEXT, declare
 from comeback.streaming.live_table import JOURNAL, LiveTable, record_batch
 
-LIST_TOTALS = declare(cohort_date=DATE, n_files=LONG, n_lines=LONG)
+LANDED_LISTS = declare(cohort_date=DATE, folder=TEXT, n_lines=LONG)
 
 
 def _as_members(cohort: DataFrame) -> DataFrame:
@@ -42,29 +42,29 @@ class LiveCohorts(LiveTable):
 class LiveListedCohorts(LiveCohorts):
     """The daily cohorts, from a stream of the parsed lines of id lists.
 
-    Beside the table it keeps the ``quarantine`` of rejected lines and each day's ``list_totals``.
+    Beside the table it keeps the ``quarantine`` of rejected lines and a record of the ``landed_lists``.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.totals = DayTable(spark, f"{output_dir}/list_totals", LIST_TOTALS)
+        self.landed = DayTable(spark, f"{output_dir}/landed_lists", LANDED_LISTS)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _as_members(id_lists.listed_cohort(batch))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as lines:
-            files = id_lists.valid_lines(lines).groupBy("cohort_date", "folder", "file_name").count()
-            totals = files.groupBy("cohort_date").agg(F.count("*").alias("n_files"), F.sum("count").alias("n_lines"))
-            record_batch(totals, batch_id, self.totals.path, "cohort_date")
+            lists = id_lists.valid_lines(lines).groupBy("cohort_date", "folder").agg(F.count("*").alias("n_lines"))
+            record_batch(lists, batch_id, self.landed.path, "cohort_date")
             record_batch(id_lists.rejected_lines(lines), batch_id, f"{self.output_dir}/quarantine")
             super().apply(lines, batch_id)
 
     def summary(self) -> DataFrame:
-        """Per day, the files and valid lines that have landed and the distinct users that are stored."""
-        # A file belongs to exactly one batch, so the batches' totals add up.
-        landed = self.totals.read().groupBy("cohort_date").agg(*aliased({n: F.sum(n) for n in ("n_files", "n_lines")}))
-        return add_totals(landed, self.table.read(), ["cohort_date"], {"n_users": F.count("*")})
+        """Per day, the lists and valid lines that have landed and the distinct users that are stored."""
+        # A folder holds one list per day, whose parts may have come in different batches.
+        totals = {"n_files": F.count_distinct("folder"), "n_lines": F.sum("n_lines")}
+        days = self.landed.read().groupBy("cohort_date").agg(*aliased(totals))
+        return add_totals(days, self.table.read(), ["cohort_date"], {"n_users": F.count("*")})
 
 
 class LiveRegisteredLogins(LiveTable):
@@ -126,8 +126,8 @@ class LiveLabels(LiveTable):
         reached = self.latest_day_before(batch_id)
         if reached is None:
             return set()
-        reaches, wait = self.journal.days()[-1], timedelta(self.horizon)
-        return {day for day in self.table.days() if reached < day + wait <= reaches}
+        days = self.journal.days()
+        return {day for day in days if reached < day + timedelta(self.horizon) <= days[-1]}
 
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
         flagged = flag_matches(cohort, entries.where(F.col("day_offset") == self.horizon), KEY, "y")

@@ -1,5 +1,6 @@
 """The live tables end as their batch counterparts do, however the rows arrive."""
 
+import shutil
 from pathlib import Path
 from random import Random
 
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from comeback.config import ARTICLE, CURATOR, HOME
 from comeback.ml.trees import Forest
+from comeback.operators import relational
 from comeback.plans.cohorts_sql import COHORT
 from comeback.plans.features_sql import ACTION_COUNTS
 from comeback.plans.labels_sql import RETENTION_LABEL_JOB
@@ -38,10 +40,12 @@ def land(folder: Path, table: str, *files: list[dict]) -> str:
     ],
     ids=["cohorts", "counts", "labels", "paths"],
 )
-def test_shuffled_events_and_a_restart_give_the_batch_result(spark, tmp_path, awkward_data, job, sql):
+def test_shuffled_events_and_a_restart_give_the_batch_result(spark, tmp_path, awkward_data, monkeypatch, job, sql):
     events = run_sql("FROM app_events", awkward_data).to_pylist()
     Random(4).shuffle(events)
     job(spark, land(tmp_path / "in", "app_events", events[:300]), str(tmp_path / "out"))
+    # The large batch now changes too many rows for a broadcast, and the small one does not.
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 40)
     landed = land(tmp_path / "in", "app_events", events[300:-20], [], events[-20:])
     assert_matches_sql(job(spark, landed, str(tmp_path / "out"), files_per_batch=1), sql, awkward_data)
 
@@ -63,6 +67,30 @@ def test_a_batch_that_fails_while_writing_is_counted_once(spark, tmp_path, monke
     assert rows(run(), "user_id", "share") == [("a", 2), ("b", 0), ("c", 1)]
 
 
+def test_days_that_a_failed_commit_lost_are_restored(spark, tmp_path, monkeypatch):
+    def run(*files):
+        return jobs.follow_retention_labels(spark, land(tmp_path / "in", "app_events", *files), str(tmp_path / "out"))
+
+    def fail_between_removing_old_files_and_adding_new_ones(table, new_rows):
+        for stored in table.days():
+            shutil.rmtree(table.day_path(stored))
+        raise InterruptedError
+
+    run([event("matures"), event("untouched", 2)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DayTable, "replace_days", fail_between_removing_old_files_and_adding_new_ones)
+        run([event("new", 2), event(None, 3, None)])
+    assert rows(run(), "user_id", "y") == [("matures", 0), ("new", None), ("untouched", None)]
+
+
+def test_events_of_old_users_rewrite_nothing(spark, tmp_path):
+    def files_after(*events):
+        jobs.follow_first_day_counts(spark, land(tmp_path / "in", "app_events", list(events)), str(tmp_path / "out"))
+        return data_files(tmp_path / "out" / "first_day_counts")
+
+    assert files_after(event("new")) == files_after(event("old", 0, "share"), event("new", 1, "share"))
+
+
 def test_labels_mature_with_the_log_and_late_activity_corrects_them(spark, tmp_path):
     def labels_after(*events):
         landed = land(tmp_path / "in", "app_events", list(events))
@@ -103,13 +131,14 @@ def test_lists_are_merged_as_they_land_and_counted_once(spark, tmp_path):
         for name, content in files.items():
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / name).write_text(content)
-        return rows(jobs.follow_cohort_files(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+        return rows(jobs.follow_cohort_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1))
 
     # Made-up lists, damaged on purpose.
     ann, bob, *_ = HEX_IDS
     name = f"userid_{day(0)}"
     assert totals_after({f"a/{name}": f"{ann}\nb'{ann}'\nNone\n", "a/notes": f"{bob}\n"}) == [(day(0), 1, 2, 1)]
-    assert totals_after({f"b/{name}": f"{ann}\n{bob}\n", f"c/{name}": "\n"}) == [(day(0), 2, 4, 2)]
+    in_parts = {f"b/{name}/part-0": f"{ann}\n", f"b/{name}/part-1": f"{bob}\n"}
+    assert totals_after({**in_parts, f"c/{name}": "\n"}) == [(day(0), 2, 4, 2)]
     assert totals_after({}) == [(day(0), 2, 4, 2)]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert rows(quarantine, "reason") == [("blank line",), ("invalid id",), ("misnamed file",)]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PADDING = r"\A[ \t\r]+|[ \t\r]+\z"
+PADDING = " \t\r"
 NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 BYTES_WRAPPER = r"\Ab'(.*)'\z"
@@ -13,7 +13,7 @@ ID_LIST_NAME = r"\Auserid_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 def strip_padding(text: Column | str) -> Column:
     """The text without spaces, tabs and carriage returns at its ends."""
-    return F.regexp_replace(text, PADDING, "")
+    return F.btrim(text, F.lit(PADDING))
 
 
 def parse_number(text: Column) -> Column:
@@ -40,4 +40,4 @@ def parse_user_id(line: Column | str) -> Column:
 
 def parse_list_day(file_name: Column | str) -> Column:
     """The day in a file name of the form ``userid_YYYY-MM-DD``."""
-    return F.regexp_extract(file_name, ID_LIST_NAME, 1).try_cast("date")
+    return F.nullif(F.regexp_extract(file_name, ID_LIST_NAME, 1), F.lit("")).try_cast("date")

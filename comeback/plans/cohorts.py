@@ -27,7 +27,7 @@ def cohort_files_export(
     days = DayRange.of(first_day, last_day)
     cohort = cohorts.new_user_cohort(read_table(spark, data_dir, "app_events", days))
     folder = output_folder(spark, output_dir, "cohort-lists")
-    return id_lists.publish_lists(cohort, f"{folder}/cohort_lists").read(days)
+    return id_lists.publish_lists(cohort, f"{folder}/cohort_lists", days).read(days)
 
 
 def load_cohort_files(spark: SparkSession, list_dirs: Sequence[str], output_dir: str | None = None) -> DataFrame:

@@ -49,10 +49,12 @@ def first_day_feature_table(
     lists = read_value_lists(spark, data_dir)
 
     cohort_days = distinct_days(read_table(spark, data_dir, "app_events", days).where(is_first_login()), "event_date")
-    for group in batched((day for day in cohort_days if not progress.is_done(day)), days_per_commit):
+    pending = sorted(day for day in {*cohort_days, *table.days()} if day in days and not progress.is_done(day))
+    for group in batched(pending, days_per_commit):
         span = DayRange(group[0], group[-1])
         logs = read_feature_logs(spark, data_dir, span)
-        table.replace_days(features.feature_table(new_user_cohort(logs.app_events), logs, lists))
+        with table.rerun_of(span):
+            table.replace_days(features.feature_table(new_user_cohort(logs.app_events), logs, lists))
         progress.mark_done(span)
 
     stored = table.read(days)

@@ -51,11 +51,12 @@ def event_log_load(
     table = DayTable(spark, table_path(folder, "app_events"), TABLES["app_events"], "event_date")
     order = ["user_id", F.col("ts").asc_nulls_last(), "event_id"]
     set_aside = events.withColumn("reason", reason).dropna(subset="reason")
-    concurrently(
-        spark,
-        lambda: table.replace_days(events.where(reason.isNull()), order_by=order),
-        lambda: partition_writer(set_aside, "event_date").parquet(f"{folder}/quarantine"),
-    )
+    with table.rerun_of(days):
+        concurrently(
+            spark,
+            lambda: table.replace_days(events.where(reason.isNull()), order_by=order),
+            lambda: partition_writer(set_aside, "event_date").parquet(f"{folder}/quarantine"),
+        )
     return daily_volumes(table.read(days))
 
 

@@ -36,7 +36,7 @@ def retention_label_job(
     labels = materialize(add_label(cohort, events, horizon, days))
     concurrently(
         spark,
-        lambda: publish_lists(labels, f"{folder}/cohort_lists"),
+        lambda: publish_lists(labels, f"{folder}/cohort_lists", days),
         lambda: export_days(labels, f"{folder}/labels_csv"),
     )
     return labels

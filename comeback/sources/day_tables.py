@@ -4,7 +4,9 @@ Days are written with Spark's dynamic partition overwrite: a write replaces the
 rows for and touches nothing else, which makes every daily job safe to repeat.
 """
 
-from collections.abc import Container, Sequence
+import logging
+from collections.abc import Container, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +18,8 @@ from comeback.functions.dates import ALL_DAYS
 from comeback.session import small_table
 from comeback.sources.folders import folders_holding, list_names
 
+logger = logging.getLogger(__name__)
+
 
 def distinct_days(df: DataFrame, day_column: str = "cohort_date") -> list[date]:
     """The days that occur in a column, ascending. The calendar bounds their number."""
@@ -68,6 +72,15 @@ class DayTable:
         writer = partition_writer(rows.select(self.schema.names), self.day_column, order_by=order_by)
         writer.save(self.path, self.file_format)
 
+    @contextmanager
+    def rerun_of(self, days: Container[date]) -> Iterator[None]:
+        """Warn of stored ``days`` that the enclosed write has no rows for, as they keep their old files."""
+        before = {day: list_names(self.spark, self.day_path(day)) for day in self.days() if day in days}
+        yield
+        for day, files in before.items():
+            if list_names(self.spark, self.day_path(day)) == files:
+                logger.warning("%s has no rows any more, but keeps those of an earlier run", self.day_path(day))
+
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert ``rows`` in place of stored rows with the same keys, which must include the day.
 

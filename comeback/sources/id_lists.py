@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.config import KEY
+from comeback.functions.dates import DayRange
 from comeback.functions.text import parse_list_day, parse_user_id, strip_padding
 from comeback.sources.day_tables import DayTable
 from comeback.sources.schemas import COHORTS
@@ -80,8 +81,9 @@ def published_lists(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, COHORTS, file_format="text")
 
 
-def publish_lists(cohort: DataFrame, path: str) -> DayTable:
-    """Write each day's ids, leaving out those that do not make exactly one line of text."""
+def publish_lists(cohort: DataFrame, path: str, days: DayRange) -> DayTable:
+    """Write the ids of each of ``days``, leaving out those that do not make exactly one line of text."""
     lists = published_lists(cohort.sparkSession, path)
-    lists.replace_days(cohort.where(F.col("user_id").rlike(r"\A[^\r\n]+\z")), order_by=["user_id"])
+    with lists.rerun_of(days):
+        lists.replace_days(cohort.where(F.col("user_id").rlike(r"\A[^\r\n]+\z")), order_by=["user_id"])
     return lists

@@ -53,6 +53,13 @@ def test_boosted_trees_predict_held_out_users(spark, tmp_path, medium_data, user
     assert not read_report(tmp_path / "boosted_quality")["one_label"].any()
 
 
+def test_test_users_never_affect_the_model(spark, tmp_path, small_data):
+    train = run_sql(f"FROM ({LABELLED_USERS}) WHERE split = 'train'", small_data).to_pylist()
+    without_test_users = write_tables(tmp_path, feature_extract=train, label_extract=train)
+    with_them, without = (models.train_random_forest(spark, data, 3) for data in (small_data, without_test_users))
+    assert rows(with_them.where("split = 'train'")) == rows(without)
+
+
 def test_logistic_weights_reach_the_optimum(spark, medium_data, users):
     train = users[users["split"] == "train"]
     inputs = train[MODEL_MEASURES].astype(float)

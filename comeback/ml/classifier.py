@@ -20,6 +20,9 @@ THRESHOLD = 0.5
 SMALLEST_PARTITION = 8_000
 LARGEST_PARTITION = 500_000
 
+# Multiples of this add up exactly, so the order in which tasks finish cannot decide between equal splits.
+WEIGHT_STEP = 2.0**-20
+
 # Declaring both labels saves MLlib a pass and keeps two probabilities even if one label is absent.
 BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -57,7 +60,7 @@ def training_examples(
     of a fit grow with the variety of behaviour alone. With ``balanced``, both labels get the same total.
 
     MLlib's random draws follow the partitions and the order of the rows in them. Both are made to
-    depend on the rows' values alone, so the same users give the same model on any cluster.
+    depend on the rows' values alone, so the same users get the same draws on any cluster.
     """
     if "y" in inputs:
         raise ValueError("The label y cannot be an input")
@@ -70,6 +73,7 @@ def training_examples(
 
     users = {size.y: size.users for size in sizes}
     weight = F.col("_users") / F.col("_parts") * (balanced_weight(users) if balanced else 1)
+    weight = F.rint(weight / WEIGHT_STEP) * WEIGHT_STEP
     identity = ["y", *inputs, "_part"]
     rows = (
         crowds.withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))

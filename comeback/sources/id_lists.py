@@ -37,7 +37,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folders: Sequence[str] | str) -> DataFrame:
-    """Every line of every file in or below the folders."""
+    """The lines of all files in or below the folders. Spark skips names that start with ``.`` or ``_``."""
     paths = [folders] if isinstance(folders, str) else list(folders)
     return with_origin(spark.read.text(paths, **TEXT_OPTIONS))
 

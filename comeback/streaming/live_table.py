@@ -7,7 +7,7 @@ anew from the journal and replace their stored versions. Days that it did not to
 and only days with a changed row are rewritten.
 
 Both writes replace partitions with rows that follow from the journal alone, so a batch that is
-replayed after a failure, at whatever point, ends in the same table.
+replayed after a failure ends in the same table, given a file system that moves folders atomically.
 """
 
 from abc import ABC, abstractmethod

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from comeback.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_table, run_sql
 
 
 def stated_results() -> dict[str, tuple]:
@@ -39,12 +40,25 @@ def test_all_stated_results_are_found():
     assert len(STATED) >= 57
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def running_jobs(spark, request):
+    """A data folder and the results of the selected jobs on it, which are computed side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "running_jobs" in test.fixturenames}
+
+    def compute(name: str):
+        job, _ = STATED[name]
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(compute, name) for name in STATED if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, data):
-    job, sql = STATED[name]
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_sql(running_jobs, name):
+    data_dir, results = running_jobs
+    _, sql = STATED[name]
+    assert_same_table(results[name].result(), run_sql(sql, data_dir))
 
 
 @pytest.mark.parametrize("name", EAGER)

@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from comeback.functions.dates import DayRange
+from comeback.operators import relational
 from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.features import feature_table
 from comeback.operators.labels import add_label
+from comeback.operators.orders import group_orders
 from comeback.plans import exploration, features, navigation, reports
 from comeback.plans.ingest import event_log_load
 from comeback.sources.tables import read_feature_logs, read_table, read_value_lists
-from tests.support import day
+from tests.support import DAY, day
 
 
 @pytest.fixture(autouse=True)
@@ -20,6 +23,8 @@ def as_if_tables_were_large(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.optimizer.dynamicPartitionPruning.enabled": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.maxMetadataStringLength": 1000,
     }
     for name, value in settings.items():
@@ -80,3 +85,20 @@ def test_labelling_one_day_reads_that_day_and_its_return_day(spark, tmp_path, aw
 
 def test_a_preview_is_limited_before_its_shuffle(spark, small_data, plan_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plan_of(exploration.daily_feature_preview(spark, small_data)))
+
+
+def test_a_hot_buyer_is_split_when_the_cohort_is_too_large_to_broadcast(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    number = F.col("id")
+    cohort = spark.range(100).select(number.cast("string").alias("user_id"), F.lit(DAY).alias("cohort_date"))
+    orders = spark.range(20_000, numPartitions=8).withColumns(
+        {
+            "user_id": F.when(number < 100, number).otherwise(0).cast("string"),
+            "ts": F.timestamp_add("second", number, F.lit(DAY).cast("timestamp_ntz")),
+            "paid": F.lit(True),
+            **dict.fromkeys(["group_id", "groupstate", "state"], F.lit("open")),
+        }
+    )
+    result = group_orders(cohort.distinct(), orders)
+    assert len(result.collect()) == 20_000
+    assert "skew=true" in plan_of(result)

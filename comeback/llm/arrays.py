@@ -3,7 +3,7 @@
 A ragged array is a pair of flat ``values`` and ``offsets``; row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -78,14 +78,19 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """The hash of every ``n`` consecutive items, by doubling the length that is covered."""
+def fold_windows(values: np.ndarray, n: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every ``n`` consecutive values, by doubling the length that is covered. The last halves may overlap."""
     covered = 1
     while covered < n:
         step = min(covered, n - covered)
-        hashes = chain_hashes(hashes[:-step], hashes[step:])
+        values = combine(values[:-step], values[step:])
         covered += step
-    return hashes
+    return values
+
+
+def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` consecutive hashed things."""
+    return fold_windows(hashes, n, chain_hashes)
 
 
 @dataclass(frozen=True)

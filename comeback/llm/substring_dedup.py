@@ -1,7 +1,8 @@
 """Removing repeated passages with prefix-partitioned suffix trees (after Mansour et al., 2011).
 
 1. Most suffixes become leaves near the root and are left out: a window can only be repeated if every
-   short run of words in it is. What remains are *passages*, and equal passages enter the tree once.
+   short run of words in it is. What remains are *passages*. Equal passages enter the tree once,
+   and only if their windows can occur anywhere else.
 2. Suffixes are grouped by their first word. A prefix with too many suffixes is replaced by longer ones,
    until all groups fit in memory. A prefix that is still too frequent at the full window is a repeat itself.
 3. Each group builds its subtree from the words themselves. Internal nodes at least a window deep are the
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.arrays import Words, gram_hashes, rows_of, run_offsets, text_slices
+from comeback.llm.arrays import Words, fold_windows, gram_hashes, rows_of, run_offsets, text_slices
 from comeback.llm.census import Frequencies, map_with_frequencies
 from comeback.llm.expressions import keep_words, merge_spans, span, total, with_fields, words_of
 from comeback.llm.frames import grand_total, parts_needed, settle, share
@@ -78,14 +79,15 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         texts,
         lambda block: _seeds(Words.split(block["text"]), seed)[1],
         partial(_passages, seed=seed, window=window),
-        "row_key BINARY, first_word INT, n_words INT, text STRING",
+        "row_key BINARY, first_word INT, n_words INT, most_occurrences LONG, text STRING",
     )
     found = settle(found.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    alike = [F.any_value(name).alias(name) for name in ("n_words", "text")]
-    passages = found.groupBy("digest").agg(*alike, (F.count("*") > 1).alias("is_copied"))
-    passages = settle(passages.withColumn("passage", F.monotonically_increasing_id()))
+    alike = [F.any_value(name).alias(name) for name in ("n_words", "most_occurrences", "text")]
+    passages = found.groupBy("digest").agg(*alike, F.count("*").alias("copies"))
+    passages = passages.withColumns({"passage": F.monotonically_increasing_id(), "is_copied": F.col("copies") > 1})
+    passages = settle(passages)
 
-    repeats = _tree_repeats(passages, window).groupBy("passage")
+    repeats = _tree_repeats(passages.where(F.col("most_occurrences") != F.col("copies")), window).groupBy("passage")
     repeats = repeats.agg(merge_spans(F.collect_list(span(F.col("start"), F.col("end")))).alias("spans"))
     spans = F.when(F.col("is_copied"), F.array(span(F.lit(0), F.col("n_words")))).otherwise(F.col("spans"))
     covered = passages.join(repeats, "passage", "left").select("digest", spans.alias("spans"))
@@ -101,10 +103,15 @@ def _seeds(words: Words, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(block: pa.Table, frequencies: Frequencies, seed: int, window: int) -> pa.Table:
-    """The longest stretches, of a window or more, in which no run of ``seed`` words is unique."""
+    """The longest stretches, of a window or more, in which no run of ``seed`` words is unique.
+
+    No window occurs more often than its rarest run, which gives a bound on the ``most_occurrences`` of any.
+    """
     words = Words.split(block["text"])
     starts, hashes = _seeds(words, seed)
-    starts = starts[frequencies(hashes) > 1]
+    counts = np.zeros(len(words.codes), np.int64)
+    counts[starts] = frequencies(hashes)
+    starts = np.flatnonzero(counts > 1)
     rows = np.searchsorted(words.offsets, starts, side="right") - 1
     runs = run_offsets(starts + rows - np.arange(len(starts)))
     firsts, stops, rows = starts[runs[:-1]], starts[runs[1:] - 1] + seed, rows[runs[:-1]]
@@ -115,6 +122,7 @@ def _passages(block: pa.Table, frequencies: Frequencies, seed: int, window: int)
             "row_key": block["row_key"].take(rows),
             "first_word": (firsts - words.offsets[rows]).astype(np.int32),
             "n_words": (stops - firsts).astype(np.int32),
+            "most_occurrences": np.maximum.reduceat(fold_windows(counts, window - seed + 1, np.minimum), firsts),
             "text": words.joined(firsts, stops),
         }
     )

@@ -1,25 +1,48 @@
 """Token ids of texts, by a tokenizer of the ``tokenizers`` library."""
 
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from comeback.llm.arrays import Words, from_binary, offsets_of, to_binary
+from comeback.llm.arrays import Words, from_binary, hash_strings, offsets_of, to_binary
 
 TOKEN = np.dtype("<u4")
 
-# The words whose ids a worker remembers, at some 150 bytes each.
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 40
+# A worker remembers the ids of the first words that it meets, until they fill this much memory.
+REMEMBERED_BYTES = 32 << 20
 
 WORDS_PER_CALL = 200
 PROBE = " One,  two's\tthree\r\n\n4 5. "
 
 
+class WordMemory:
+    """A binary value for each word, found by the word's 64-bit hash. It takes a fifth of the space of a dict."""
+
+    def __init__(self):
+        # The hashes are sorted, and closed by one that stands for no word.
+        self._hashes, self._slots = np.array([np.iinfo(np.uint64).max], np.uint64), np.array([-1], np.int32)
+        self._values = pa.array([], pa.binary())
+
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The values of distinct words. Those not remembered are computed."""
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        slots = np.where(self._hashes[at] == hashes[order], self._slots[at], -1)
+        known, new = order[slots >= 0], order[slots < 0]
+        known_values, new_values = self._values.take(slots[slots >= 0]), compute(words.take(new))
+        if self._hashes.nbytes + self._slots.nbytes + self._values.nbytes < REMEMBERED_BYTES:
+            self._hashes = np.insert(self._hashes, at[slots < 0], hashes[new])
+            self._slots = np.insert(self._slots, at[slots < 0], len(self._values) + np.arange(len(new)))
+            self._values = pa.concat_arrays([self._values, new_values])
+        return pa.concat_arrays([known_values, new_values]).take(np.argsort(np.append(known, new)))
+
+
 class Encoder:
     """Encodes texts without adding special tokens.
 
@@ -29,7 +52,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._memory = WordMemory()
 
     @classmethod
     def from_file(cls, path: str) -> "Encoder":
@@ -39,10 +62,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each whole text, as a ragged array."""
         if self._line_break_id is None:
-            encoded = self._encode(texts.to_pylist())
+            encoded = list(self._encode(texts.to_pylist()))
             return np.fromiter(chain.from_iterable(encoded), TOKEN), offsets_of([len(ids) for ids in encoded])
-        words = Words.split(texts)
-        ids, word_offsets = from_binary(self._word_ids(words.vocabulary.to_pylist()).take(words.codes), TOKEN)
+        words = Words.split(texts.cast(pa.string()))
+        word_ids = self._memory.look_up(words.vocabulary, self._word_ids)
+        ids, word_offsets = from_binary(word_ids.take(words.codes), TOKEN)
         return ids, word_offsets[words.offsets]
 
     @cached_property
@@ -61,20 +85,12 @@ class Encoder:
         self._tokenizer.add_special_tokens(["\n"])
         return self._tokenizer.token_to_id("\n")
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """One text at a time, because a task has one core and an encoding is far larger than its ids."""
+        return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
-    def _word_ids(self, words: list[str]) -> pa.Array:
-        known = pa.array(list(map(self._remembered.get, words)), pa.binary())
-        is_new = known.is_null().to_numpy(zero_copy_only=False)
-        new_words = [words[at] for at in np.flatnonzero(is_new).tolist()]
-        lines = ["\n".join(some) + "\n" for some in batched(new_words, WORDS_PER_CALL)]
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        lines = ("\n".join(some) + "\n" for some in batched(words.to_pylist(), WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(self._encode(lines)), TOKEN)
         breaks = np.flatnonzero(ids == self._line_break_id)
-        new_ids = to_binary(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks))))
-
-        pairs = zip(new_words, new_ids.to_pylist(), strict=True)
-        short = ((word, ids) for word, ids in pairs if len(word) <= MAX_REMEMBERED_LENGTH)
-        self._remembered.update(islice(short, MAX_REMEMBERED_WORDS - len(self._remembered)))
-        places = np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words)))
-        return pa.concat_arrays([known, new_ids]).take(places)
+        return to_binary(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks))))

@@ -25,7 +25,7 @@ def encode():
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 300)
     parts = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u0301ΣİeA1'!字\U0001f600", "'s", "<|endoftext|>", "word", "x" * 50]
     draw, encoder = random.Random(1), tokenizing.Encoder.from_file(tokenizer_path(name))
     plain = Tokenizer.from_file(tokenizer_path(name))

@@ -3,7 +3,7 @@
 import math
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import indicator, or_zero
 from comeback.ml.stage import Stage, param
+from comeback.operators.relational import number_rows
 from comeback.operators.splits import balanced_weight
 from comeback.session import cached, materialize
 
 THRESHOLD = 0.5
 
+# The most labelled users that a tree ensemble is fitted on. Deep trees grow with their rows, and the model
+# is held in one process and shipped to every scoring task, so this also bounds its size.
+MAX_FIT_ROWS = 100_000
+
 SMALLEST_PARTITION = 8_000
 LARGEST_PARTITION = 500_000
 
@@ -44,44 +49,66 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(input_values(inputs)).alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
-def _partitions_for(n_rows: int) -> int:
-    """Each partition adds a fixed cost to every iteration, so their number grows slower than the data."""
-    return math.ceil(max(math.sqrt(n_rows / SMALLEST_PARTITION), n_rows / LARGEST_PARTITION))
+def repeatably_dealt(rows: DataFrame, identity: Sequence[str], n_rows: int) -> DataFrame:
+    """The rows in partitions, and in an order, that depend on their ``identity`` alone.
 
+    MLlib's random draws follow both, so the same rows then get the same draws on any cluster. Each
+    partition adds a fixed cost to every iteration, so their number grows slower than the data.
+    """
+    n_partitions = math.ceil(max(math.sqrt(n_rows / SMALLEST_PARTITION), n_rows / LARGEST_PARTITION))
+    return rows.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
 
-@contextmanager
-def training_examples(
-    train: DataFrame, inputs: Sequence[str], rows_per_crowd: int = 1, balanced: bool = False
-) -> Iterator[Examples]:
-    """The labelled users of ``train`` as cached, weighted examples.
 
-    Most users share their inputs and label with thousands of others. Such a crowd is merged into
-    ``rows_per_crowd`` rows that weigh as much as all its users, so everyone counts, but the many passes
-    of a fit grow with the variety of behaviour alone. With ``balanced``, both labels get the same total.
+def merged_examples(train: DataFrame, inputs: Sequence[str]) -> AbstractContextManager[Examples]:
+    """All labelled users, those with equal inputs and label merged into one row that weighs as much.
 
-    MLlib's random draws follow the partitions and the order of the rows in them. Both are made to
-    depend on the rows' values alone, so the same users get the same draws on any cluster.
+    That is exact for a fit that draws no rows, whose passes then grow with the variety of behaviour alone.
     """
+    crowds = materialize(_labelled(train, inputs).groupBy("y", *inputs).agg(F.count("*").alias("_users")))
+    return _examples(crowds, inputs, _label_sizes(crowds, F.sum("_users")), crowds.count(), F.col("_users"))
+
+
+def user_examples(
+    train: DataFrame, inputs: Sequence[str], max_rows: int = MAX_FIT_ROWS, balanced: bool = False
+) -> AbstractContextManager[Examples]:
+    """One row per labelled user. With ``balanced``, both labels get the same total weight.
+
+    Of more than ``max_rows`` users, each label keeps its share of that many: those whose ids hash lowest.
+    """
+    rows = materialize(_labelled(train, inputs))
+    users = _label_sizes(rows, F.count("*"))
+    n_users = sum(users.values())
+    if n_users > max_rows:
+        ranked = number_rows(rows, ["y", F.xxhash64("user_id"), "user_id"], "_rank")
+        rank_in_label = F.col("_rank") - F.col("y") * users.get(0, 0)
+        users = {y: max(1, size * max_rows // n_users) for y, size in users.items()}
+        rows = ranked.where(rank_in_label < F.lit([users.get(0, 0), users.get(1, 0)])[F.col("y")]).drop("_rank")
+    return _examples(rows, inputs, users, sum(users.values()), balanced_weight(users) if balanced else F.lit(1))
+
+
+def _labelled(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     if "y" in inputs:
         raise ValueError("The label y cannot be an input")
-    alike = train.where(F.col("y").isin(0, 1)).groupBy("y", *(or_zero(name).alias(name) for name in inputs))
-    parts = F.least(F.count("*"), F.lit(rows_per_crowd))
-    crowds = materialize(alike.agg(F.count("*").alias("_users"), parts.alias("_parts")))
-    sizes = crowds.groupBy("y").agg(F.sum("_users").alias("users"), F.sum("_parts").alias("rows")).collect()
-    if not sizes:
+    return train.where(F.col("y").isin(0, 1)).select("y", *(or_zero(name).alias(name) for name in inputs), "user_id")
+
+
+def _label_sizes(rows: DataFrame, size: Column) -> dict[int, int]:
+    users = dict(rows.groupBy("y").agg(size).collect())
+    if not users:
         raise ValueError("There are no labelled training users to learn from")
+    return users
 
-    users = {size.y: size.users for size in sizes}
-    weight = F.col("_users") / F.col("_parts") * (balanced_weight(users) if balanced else 1)
-    weight = F.rint(weight / WEIGHT_STEP) * WEIGHT_STEP
-    identity = ["y", *inputs, "_part"]
-    rows = (
-        crowds.withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
-        .repartition(_partitions_for(sum(size.rows for size in sizes)), *identity)
-        .sortWithinPartitions(identity)
-        .select(input_vector(inputs), F.col("y").cast("double").alias("label", metadata=BINARY), weight.alias("weight"))
+
+@contextmanager
+def _examples(
+    rows: DataFrame, inputs: Sequence[str], users: dict[int, int], n_rows: int, weight: Column
+) -> Iterator[Examples]:
+    examples = repeatably_dealt(rows, rows.columns, n_rows).select(
+        input_vector(inputs),
+        F.col("y").cast("double").alias("label", metadata=BINARY),
+        (F.rint(weight / WEIGHT_STEP) * WEIGHT_STEP).alias("weight"),
     )
-    with cached(materialize(rows)) as kept:
+    with cached(materialize(examples)) as kept:
         yield Examples(kept, users)
 
 

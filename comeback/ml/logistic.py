@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.numeric import dot, log_loss, sigmoid
-from comeback.ml.classifier import Classifier, Examples, training_examples
+from comeback.ml.classifier import Classifier, Examples, merged_examples
 from comeback.ml.scaling import find_ranges, scaled
 from comeback.ml.stage import param
 from comeback.session import small_table
@@ -35,7 +35,7 @@ class SparseLogistic(Classifier):
     def fit(cls, train: DataFrame, inputs: Sequence[str], c: float = LOSS_WEIGHT) -> "SparseLogistic":
         """Learn the scaling and the weights from the labelled users."""
         ranges = find_ranges(train, inputs)
-        with training_examples(train.withColumns(scaled(ranges)), inputs) as examples:
+        with merged_examples(train.withColumns(scaled(ranges)), inputs) as examples:
             weights, intercept = _minimise(examples, len(inputs), c)
         return cls(inputs=list(inputs), ranges=ranges, weights=weights, intercept=intercept, c=c)
 

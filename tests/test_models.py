@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comeback.config import MODEL_MEASURES
 from comeback.ml import metrics
-from comeback.ml.classifier import training_examples
+from comeback.ml.classifier import merged_examples, user_examples
 from comeback.ml.logistic import SparseLogistic
 from comeback.ml.trees import BoostedTrees, Forest
 from comeback.ml.tuning import Candidate, FoldScore, Search
@@ -81,13 +81,28 @@ def test_logistic_weights_reach_the_optimum(spark, medium_data, users):
 
 
 def test_merged_examples_weigh_as_much_as_their_users(planted):
-    with training_examples(planted, ["read"]) as merged:
+    with merged_examples(planted, ["read"]) as merged:
         assert merged.rows.count() == 7 and dict(rows(merged.rows.groupBy("label").sum("weight"))) == merged.users
         assert sum(merged.users.values()) == 1500
-    with training_examples(planted, ["read"], rows_per_crowd=64, balanced=True) as balanced:
+
+
+def test_trees_get_one_row_per_user_up_to_the_bound(planted):
+    with user_examples(planted, ["read"], max_rows=1500, balanced=True) as balanced:
+        assert balanced.rows.count() == 1500
         assert dict(rows(balanced.rows.groupBy("label").sum("weight"))) == pytest.approx({0: 750, 1: 750})
 
 
+def test_beyond_the_bound_trees_get_a_repeatable_sample_of_each_label_and_still_score_everyone(planted):
+    samples = []
+    for users in (planted, planted.repartition(5)):
+        with user_examples(users, ["read", "noise"], max_rows=150) as examples:
+            samples.append(examples.rows.collect())
+    assert samples[0] == samples[1] and 148 < len(samples[0]) <= 150
+    assert sum(row.label for row in samples[0]) == planted.where("y = 1").count() // 10
+    figures = metrics.quality(Forest.fit(planted, ["read"], 3, max_rows=150).transform(planted)).first()
+    assert (figures.users, figures.accuracy) == (1500, 1)
+
+
 def test_the_label_is_never_an_input_and_training_needs_users(planted):
     with pytest.raises(ValueError, match="cannot be an input"):
         Forest.fit(planted, ["read", "y"])
@@ -103,6 +118,14 @@ def test_the_first_trees_of_a_forest_are_the_smaller_forest(planted):
         assert [row[1:] for row in nested if row[0] == size] == rows(forest.transform(noisy), "user_id", "prediction")
 
 
+def test_the_first_boosted_trees_are_the_smaller_ensemble(planted):
+    noisy = planted.withColumn("y", (F.xxhash64("user_id") > 0).cast("int"))
+    ensembles = {size: BoostedTrees.fit(noisy, ["read", "noise"], size) for size in (1, 6)}
+    nested = rows(ensembles[6].predict_by_size(noisy, [1, 6]), "n_trees", "user_id", "prediction")
+    for size, boosted in ensembles.items():
+        assert [row[1:] for row in nested if row[0] == size] == rows(boosted.transform(noisy), "user_id", "prediction")
+
+
 KINDS = [(Forest, {"n_trees": 5}), (BoostedTrees, {"n_trees": 3}), (SparseLogistic, {})]
 
 
@@ -139,9 +162,11 @@ def test_the_boosting_search_finds_the_depth_that_a_rule_needs(spark, tmp_path):
     users = [{"row_id": n, "user_id": str(n), "read": n % 2, "sub": n % 3} for n in range(300)]
     labels = [user | {"y": int(user["read"] > 0 and user["sub"] > 0)} for user in users]
     data = write_tables(tmp_path, feature_extract=users, label_extract=labels)
-    search = models.boosted_grid_search(spark, data, sizes=[1], rates=[0.2], depths=[1, 2], n_folds=2)
+    search = models.boosted_grid_search(spark, data, [1, 2], [0.1, 0.2], [1, 2], 2, str(tmp_path / "out"))
     assert rows(search.where("best"), "depth", "fold", "weighted_f1") == [(2, 0, 1.0), (2, 1, 1.0)]
-    assert search.where("depth = 1 AND mean_f1 < 1").count() == 2
+    assert search.count() == 16 and search.where("depth = 1 AND n_trees = 1 AND mean_f1 < 1").count() == 4
+    best = BoostedTrees.load(str(tmp_path / "out" / "boosted")).model
+    assert (best.getNumTrees, best.getMaxDepth(), best.getStepSize()) == (1, 2, 0.1)
 
 
 def test_a_tie_goes_to_the_earlier_candidate():

@@ -1,5 +1,7 @@
 """Principal components and segments against NumPy and MLlib."""
 
+from random import Random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from comeback.plans import segments
 from comeback.plans.extracts_sql import USER_LABELS, USERS
 from comeback.plans.matrices_sql import MINMAX_SCALE
 from comeback.session import small_table
-from tests.support import read_report, rows, run_sql
+from tests.support import read_report, rows, run_sql, write_tables
 
 
 def by_user(frame: pd.DataFrame) -> pd.DataFrame:
@@ -92,13 +94,28 @@ def test_the_sweep_is_at_least_as_good_as_mllib(spark, medium_data, train):
         assert sweep.loc[k, "cost"] <= 1.01 * model.summary.trainingCost
 
 
-def test_a_poor_sample_is_corrected_on_the_whole_data(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE_SIZE", 10)
+def test_a_line_is_halved(spark):
     line = small_table(spark, [(n / 1000,) for n in range(1001)], "x DOUBLE").repartition(3)
     best = kmeans.best_clusterings(line, [2], n_starts=3, max_iterations=100, seed=1)[2]
     np.testing.assert_allclose(best.centres.ravel(), [0.25, 0.75], atol=0.005)
 
 
+def test_small_distant_groups_get_centres_of_their_own(spark, tmp_path):
+    draw, measures = Random(1), {"read": 10, "sub": 4, "share": 3}
+    users = pd.DataFrame([{name: draw.randrange(end) for name, end in measures.items()} for _ in range(60_000)])
+    for group, name in enumerate(measures):
+        users.loc[20 * group : 20 * group + 19, name] = 1000
+    users = users.assign(row_id=users.index, user_id=users.index.astype(str))
+    data = write_tables(tmp_path, feature_extract=users.to_dict("records"))
+
+    train = segments.kmeans_segments(spark, data).where("split = 'train'").toPandas().merge(users)
+    points = train[list(measures)] / 1000
+    planted = points - points.groupby((train["row_id"] // 20).clip(upper=3)).transform("mean")
+    lowest = (planted**2).to_numpy().sum()
+    assert (train["distance"] ** 2).sum() <= 1.1 * lowest
+    assert segments.kmeans_sweep(spark, data, [4]).first().cost <= 1.2 * lowest
+
+
 def test_fewer_distinct_users_than_segments(spark):
     users = small_table(spark, [(0,), (0,), (5,)], "read LONG")
     assigned = Segmenter.fit(users, ["read"], n_starts=3).transform(users)

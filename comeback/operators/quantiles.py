@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from comeback.functions.columns import as_column
 from comeback.session import small_table
@@ -50,7 +51,7 @@ class Distribution:
             return None
         position = level * (self.n_values - 1)
         below, above = self.value_at(math.floor(position)), self.value_at(math.ceil(position))
-        return below if below == above else below + (above - below) * (position % 1)
+        return float(below) if below == above else below + (above - below) * (position % 1)
 
     def value_at(self, rank: int, leeway: int = 0) -> float:
         """The value at a position of the sorted values, counted from 0, or up to ``leeway`` beside it."""
@@ -93,8 +94,14 @@ def _histograms(values: DataFrame, bin_number: Column) -> dict[int, list[Bin]]:
 
 
 def distributions(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Distribution]:
-    """The distribution of each column, from one pass. A row counts ``weight`` times, by default once."""
-    numbers = [F.nanvl(as_column(name).cast("double"), F.lit(None)) for name in columns]
+    """The distribution of each column, from one pass. A row counts ``weight`` times, by default once.
+
+    If all columns hold whole numbers, their values stay exact beyond the 53 bits of a double.
+    """
+    if all(isinstance(df.schema[name].dataType, IntegralType) for name in columns):
+        numbers = [as_column(name).cast("long") for name in columns]
+    else:
+        numbers = [F.nanvl(as_column(name).cast("double"), F.lit(None)) for name in columns]
     times = F.col(weight) if weight else F.lit(1)
     values = df.select(F.posexplode(F.array(*numbers)).alias("place", "value"), times.alias("weight"))
     bins = _histograms(values, F.rint(F.signum("value") * F.log1p(F.abs("value")) * LOG_RESOLUTION))

@@ -126,3 +126,9 @@ def test_occupation_draws_are_fair_and_unrelated_to_the_split(spark):
     assert sizes["test", "worker"] == pytest.approx(1500, abs=120)
     assert sizes["train", "worker"] == pytest.approx(3500, abs=150)
     assert cleaning.fill_occupation(users, per_user=False).select("status").distinct().count() == 1
+
+
+def test_an_estimate_is_one_of_the_values_even_beyond_the_precision_of_doubles(spark):
+    values = [2**53 + 1, 2**53 + 3, 2**53 + 5, 2**63 - 1]
+    estimates = quantiles.estimate_quantiles(column(spark, values), ["x"], [0, 334, 667, 1000])
+    assert rows(estimates, "estimate") == [(value,) for value in values]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions.text import parse_number, parse_percentage, parse_sheet_date, strip_padding
+from comeback.session import materialize
 from comeback.sources.schemas import TEXT, declare
 
 SHEET_NAME = "check_pay.csv"
@@ -13,20 +14,18 @@ SHEET = declare(user_time=TEXT, transform_rate=TEXT, churn_rate=TEXT)
 
 
 def read_sheets(spark: SparkSession, sheets_dir: str) -> DataFrame:
-    """The cells of every sheet below ``sheets_dir``, with the name of the folder that holds it."""
-    cells = spark.read.csv(
-        sheets_dir,
-        SHEET,
-        header=True,
-        quote="",
-        lineSep="\n",
-        mode="PERMISSIVE",
-        pathGlobFilter=SHEET_NAME,
-        recursiveFileLookup=True,
-    )
-    escaped_folder = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*\z", 1)
+    """The cells of every sheet below ``sheets_dir``, with the name of the folder that holds it.
+
+    The first line is the header even if it is blank, where Spark's CSV reader would drop the line after it.
+    """
+    text = spark.read.text(sheets_dir, lineSep="\n", pathGlobFilter=SHEET_NAME, recursiveFileLookup=True)
+    place = F.monotonically_increasing_id().alias("place")
+    lines = materialize(text.select("value", "_metadata.file_path", "_metadata.file_block_start", place))
+    headers = lines.where(F.col("file_block_start") == 0).groupBy("file_path").agg(F.min("place").alias("place"))
+    escaped_folder = F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1)
     folder = F.url_decode(F.replace(escaped_folder, F.lit("+"), F.lit("%2B")))
-    return cells.select(folder.alias("folder"), *SHEET.names)
+    cells = [F.get(F.split("value", ","), number).alias(name) for number, name in enumerate(SHEET.names)]
+    return lines.join(headers.select("place"), "place", "left_anti").select(folder.alias("folder"), *cells)
 
 
 def clean_sheets(cells: DataFrame) -> DataFrame:

@@ -6,9 +6,14 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from comeback.sources.id_lists import TEXT_OPTIONS, with_origin
 from comeback.sources.schemas import TABLES
 
+# Spark skips files that are a week older than the newest, as one that was moved in may well be. With this
+# age none expires, at the price of remembering the name of every file.
+NEVER_TOO_OLD = "365000d"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,37 +2,38 @@
 
 Events count however late they come, so no watermark could ever expire streaming state, and it would
 grow with every user-day for ever. The state is kept in files instead: each batch is reduced and
-added to a *journal* partitioned by day. The cohort rows that the batch touched are then derived
+folded into a *journal* kept by day. The cohort rows that the batch touched are then derived
 anew from the journal and replace their stored versions. Days that it did not touch are not read,
 and only days with a changed row are rewritten.
 
-Both writes replace partitions with rows that follow from the journal alone, so a batch that is
-replayed after a failure ends in the same table, given a file system that moves folders atomically.
+The table's rows follow from the journal alone, so a batch that is replayed after a failure ends in
+the same table, given a file system that moves folders atomically.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.config import KEY
+from comeback.functions.columns import aliased
 from comeback.operators.relational import flag_matches, is_small, union_by_name
 from comeback.session import materialize
 from comeback.sources.day_tables import DayTable, partition_writer
-from comeback.sources.folders import list_names
-from comeback.sources.schemas import BOOLEAN, COHORTS, LONG, declare
+from comeback.sources.schemas import BOOLEAN, COHORTS, declare
+from comeback.streaming.journal import Journal
 from comeback.streaming.landing import run_stream
 
 # Every journal entry says whether it makes its user a member of its day's cohort.
 JOURNAL = declare(COHORTS, joins_cohort=BOOLEAN)
 
 
-def record_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str, order_by: Sequence[str] = ()) -> None:
+def record_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:
     """Store a batch's rows in partitions of their own, which a replay of the batch replaces."""
-    partition_writer(rows.withColumn("batch", F.lit(batch_id)), *partition_by, "batch", order_by=order_by).parquet(path)
+    partition_writer(rows.withColumn("batch", F.lit(batch_id)), *partition_by, "batch").parquet(path)
 
 
 class LiveTable(ABC):
@@ -49,7 +50,7 @@ class LiveTable(ABC):
         self.spark = spark
         self.output_dir = output_dir
         self.table = DayTable(spark, f"{output_dir}/{self.name}", self.schema)
-        self.journal = DayTable(spark, f"{output_dir}/journal", declare(self.journal_schema, batch=LONG))
+        self.journal = Journal(spark, f"{output_dir}/journal", self.journal_schema)
 
     @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -59,6 +60,15 @@ class LiveTable(ABC):
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
         """The table's rows for ``cohort``, from all their entries, keyed like them, with ``day_offset``."""
 
+    def totals(self) -> dict[str, Column]:
+        """The aggregates that merge the table's own columns of the journal."""
+        return {}
+
+    def fold(self, entries: DataFrame) -> DataFrame:
+        """Merge earlier and new journal entries into one per user and day."""
+        merged = {"joins_cohort": F.bool_or("joins_cohort"), **self.totals(), "batch": F.max("batch")}
+        return entries.groupBy(KEY).agg(*aliased(merged))
+
     def outdated_days(self, batch_id: int) -> set[date]:
         """The days whose rows all change with this batch, even those that it has no entries for."""
         return set()
@@ -70,11 +80,8 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Journal one micro-batch and upsert the rows that it changes."""
-        entries = self.reduce(batch).select(self.journal_schema.names)
-        # In this order, the few entries that make members can be read without all the others.
-        record_batch(entries, batch_id, self.journal.path, "cohort_date", order_by=["joins_cohort", "user_id"])
-
-        changed = materialize(self._changed_rows(batch_id))
+        arrived = self.journal.merge(self.reduce(batch).select(self.journal_schema.names), batch_id, self.fold)
+        changed = materialize(self._changed_rows(arrived, batch_id))
         changes_per_day = dict(changed.groupBy("cohort_date").count().collect())
         if not changes_per_day:
             return
@@ -85,16 +92,8 @@ class LiveTable(ABC):
         unchanged = self.table.read(changes_per_day).join(changed, KEY, "left_anti")
         self.table.replace_days(unchanged.unionByName(self.derive(changed, entries)))
 
-    def latest_day_before(self, batch_id: int) -> date | None:
-        """The latest day that the batches before this one had entries for."""
-        for day in reversed(self.journal.days()):
-            if set(list_names(self.spark, self.journal.day_path(day))) - {f"batch={batch_id}"}:
-                return day
-        return None
-
-    def _changed_rows(self, batch_id: int) -> DataFrame:
+    def _changed_rows(self, arrived: Collection[date], batch_id: int) -> DataFrame:
         """The keys of the cohort rows that the batch has entries for, and of all those on outdated days."""
-        arrived = self.journal.days(holding=f"batch={batch_id}")
         touched = {day - timedelta(offset) for day in arrived for offset in self.day_offsets}
         # A day that is not stored is derived whole. That also restores one lost in a failed commit.
         outdated = touched.difference(self.table.days()) | self.outdated_days(batch_id)

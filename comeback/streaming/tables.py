@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.config import FIRST_LOGIN, HORIZON, KEY, KEY_PATHS
@@ -85,9 +85,11 @@ class LiveRegisteredLogins(LiveTable):
             F.bool_or("joins_cohort").alias("joins_cohort"), F.min("ts").alias("registered_at")
         )
 
+    def totals(self) -> dict[str, Column]:
+        return {"registered_at": F.min("registered_at")}
+
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
-        registrations = entries.dropna(subset="registered_at").groupBy(KEY)
-        return cohort.join(registrations.agg(F.min("registered_at").alias("registered_at")), KEY)
+        return cohort.join(entries.dropna(subset="registered_at"), KEY).select(self.schema.names)
 
 
 class LiveActionCounts(LiveTable):
@@ -101,8 +103,11 @@ class LiveActionCounts(LiveTable):
         relevant = by_user_day(batch.where(F.col("event").isin(FIRST_LOGIN, *action_events())), "event_date")
         return relevant.groupBy(KEY).agg(F.bool_or(is_first_login()).alias("joins_cohort"), *aliased(action_counts()))
 
+    def totals(self) -> dict[str, Column]:
+        return {name: F.sum(name) for name in ACTIONS}
+
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
-        return add_totals(cohort, entries, KEY, {name: F.sum(name) for name in ACTIONS})
+        return cohort.join(entries, KEY).select(self.schema.names)
 
 
 class LiveLabels(LiveTable):
@@ -123,7 +128,7 @@ class LiveLabels(LiveTable):
 
     def outdated_days(self, batch_id: int) -> set[date]:
         """The days whose outcome the log reaches for the first time."""
-        reached = self.latest_day_before(batch_id)
+        reached = self.journal.latest_day(before_batch=batch_id)
         if reached is None:
             return set()
         days = self.journal.days()
@@ -148,5 +153,8 @@ class LivePathCounts(LiveTable):
     def reduce(self, batch: DataFrame) -> DataFrame:
         return union_by_name(_as_members(new_user_cohort(batch)), navigation_steps(batch))
 
+    def fold(self, entries: DataFrame) -> DataFrame:
+        return entries
+
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
         return count_paths(cohort, entries.dropna(subset="token").select(*KEY, "ts", "event_id", "token"))

@@ -1,6 +1,8 @@
 """The live tables end as their batch counterparts do, however the rows arrive."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 from random import Random
 
@@ -17,7 +19,7 @@ from comeback.plans.models import train_random_forest
 from comeback.plans.navigation_sql import KEY_PATH_COUNTS
 from comeback.sources.day_tables import DayTable
 from comeback.sources.tables import read_table
-from comeback.streaming import jobs
+from comeback.streaming import jobs, journal
 from tests.awkward import HEX_IDS
 from tests.support import assert_matches_sql, at, data_files, day, event, rows, run_sql, write_rows
 
@@ -83,6 +85,47 @@ def test_days_that_a_failed_commit_lost_are_restored(spark, tmp_path, monkeypatc
     assert rows(run(), "user_id", "y") == [("matures", 0), ("new", None), ("untouched", None)]
 
 
+def test_a_batch_that_fails_before_its_journal_is_stamped_is_counted_once(spark, tmp_path, monkeypatch):
+    def run(*files):
+        return jobs.follow_first_day_counts(spark, land(tmp_path / "in", "app_events", *files), str(tmp_path / "out"))
+
+    def stamp_one_day_and_fail(*arguments):
+        create_marker(*arguments)
+        raise InterruptedError
+
+    run([event("a"), event("b", 1), event("b", 1, "share")])
+    create_marker = journal.create_marker
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(journal, "create_marker", stamp_one_day_and_fail)
+        run([event("a", 0, "share"), event("b", 1, "share")])
+    assert rows(run(), "user_id", "share") == [("a", 1), ("b", 2)]
+
+
+def test_a_batch_reads_one_file_of_its_day_however_many_came_before(spark, tmp_path, monkeypatch):
+    def read_and_count(*arguments):
+        state = read(*arguments)
+        files_read.append(len(state.inputFiles()))
+        return state
+
+    read, files_read = journal.Journal.read, []
+    monkeypatch.setattr(journal.Journal, "read", read_and_count)
+    landed = land(tmp_path / "in", "app_events", *([event("a"), event("a", 0, "share")] for _ in range(20)))
+    assert rows(jobs.follow_first_day_counts(spark, landed, str(tmp_path / "out"), 1), "share") == [(20,)]
+    assert max(files_read) == 1 and spark.read.parquet(str(tmp_path / "out" / "journal")).count() == 2
+
+
+def test_files_that_look_a_month_old_when_they_land_are_counted_once(spark, tmp_path):
+    (tmp_path / "lists").mkdir()
+    for number, age_in_days in enumerate([0, 30, 0]):
+        land(tmp_path / "events", "app_events", [event("a"), event("a", 0, "share")])
+        (tmp_path / "lists" / f"userid_{day(number)}").write_text(HEX_IDS[0])
+        for path in (tmp_path / "events" / f"{number}.parquet", tmp_path / "lists" / f"userid_{day(number)}"):
+            os.utime(path, (time.time() - age_in_days * 86_400,) * 2)
+        counts = jobs.follow_first_day_counts(spark, str(tmp_path / "events"), str(tmp_path / "counted"))
+        lists = jobs.follow_cohort_files(spark, str(tmp_path / "lists"), str(tmp_path / "listed"))
+        assert rows(counts, "share") == [(number + 1,)] and rows(lists, "n_lines") == [(1,)] * (number + 1)
+
+
 def test_events_of_old_users_rewrite_nothing(spark, tmp_path):
     def files_after(*events):
         jobs.follow_first_day_counts(spark, land(tmp_path / "in", "app_events", list(events)), str(tmp_path / "out"))

@@ -15,10 +15,10 @@ from comeback.config import KEY
 from comeback.functions.columns import aliased, nulls_last, recode
 from comeback.functions.dates import is_weekend
 from comeback.operators.channels import add_default_channel_counts
-from comeback.operators.cohorts import by_user_day
+from comeback.operators.cohorts import by_user_day, likely_of_cohort
 from comeback.operators.paths import add_navigation
 from comeback.operators.relational import add_totals, flag_matches, keep_first
-from comeback.operators.sequences import APP_NAVIGATION, PIECE_SIZE, navigation_steps
+from comeback.operators.sequences import APP_NAVIGATION, navigation_steps
 from comeback.session import materialize
 from comeback.sources.schemas import FEATURES
 from comeback.sources.tables import FeatureLogs, ValueLists
@@ -64,21 +64,22 @@ def _first_device() -> dict[str, Column]:
 
 def add_device(cohort: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``os`` and ``city``, both from the day's first event."""
-    return cohort.join(by_user_day(events, "event_date").groupBy(KEY).agg(*aliased(_first_device())), KEY, "left")
+    own_events = likely_of_cohort(by_user_day(events, "event_date"), cohort)
+    return cohort.join(own_events.groupBy(KEY).agg(*aliased(_first_device())), KEY, "left")
 
 
 def add_event_features(cohort: DataFrame, events: DataFrame) -> DataFrame:
     """Add the device, the action counts and the navigation.
 
-    The event log dwarfs all others, so one pass takes everything from it that is a plain aggregate,
-    including the sizes of the days, which the second pass needs to put their steps in order.
+    The event log dwarfs all others, so it is cut down to the cohort as it is read. One pass then takes all
+    plain aggregates, including the sizes of the days, which the second needs to put their steps in order.
     """
+    cohort = materialize(cohort)
+    own_events = likely_of_cohort(by_user_day(events, "event_date"), cohort)
     totals = {**_first_device(), **action_counts(), "n_steps": F.count_if(APP_NAVIGATION.is_step())}
-    days = by_user_day(events, "event_date").groupBy(KEY).agg(*aliased(totals))
-    days = cohort.withColumn("in_cohort", F.lit(True)).join(days, KEY, "full")
-    days = materialize(days.where(F.col("in_cohort") | (F.col("n_steps") > PIECE_SIZE)))
-    members = days.where("in_cohort").drop("in_cohort", "n_steps").fillna(0, list(ACTIONS))
-    return add_navigation(members, navigation_steps(events), day_sizes=days)
+    days = materialize(own_events.groupBy(KEY).agg(*aliased(totals)))
+    navigated = add_navigation(cohort, navigation_steps(own_events), day_sizes=days)
+    return navigated.join(days.drop("n_steps"), KEY, "left").fillna(0, list(ACTIONS))
 
 
 def registrations(accounts: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from comeback.plans import (
     preparation,
     refresh,
     reports,
+    scoring,
     screening,
     segments,
     training,
@@ -43,6 +44,7 @@ JOB_MODULES = (
     segments,
     models,
     training,
+    scoring,
     streams,
 )
 

@@ -81,7 +81,7 @@ MEASURES = [
     *KEY_PATHS,
 ]
 
-# Paths walked too rarely to learn from; cleaning drops them.
+# Paths walked too rarely to learn from; the standard recipe leaves them out.
 RARE_PATHS = ["path3", "path4", "path5", "path6"]
 CLEAN_MEASURES = [name for name in MEASURES if name not in RARE_PATHS]
 
@@ -113,6 +113,17 @@ REJECTED_FLAGS = [
 MODEL_FLAGS = {name: flag for name, flag in CLEAN_FLAGS.items() if name not in REJECTED_FLAGS}
 MODEL_INPUTS = [*MODEL_MEASURES, *MODEL_FLAGS]
 
+# What retraining leaves out unless told otherwise. A flag is named after its column and its exact value.
+DROPPED_INPUTS = (
+    "favorite",
+    "completed_info",
+    "os_Android",
+    "city_first",
+    "fromchannel_op_channel",
+    "fromchannel_iOS_plat",
+    "fromchannel_badchannel",
+)
+
 # The quantile above which a count marks an outlier, in the order in which the cuts are taken.
 TAIL_LEVELS = {
     "signin": 0.999,

@@ -2,9 +2,12 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 PADDING = " \t\r"
 NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+WHOLE_NUMBER = r"\A(-?[0-9]+)(\.0*)?\z"
+ISO_DATE = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"
 MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 BYTES_WRAPPER = r"\Ab'(.*)'\z"
 USER_ID = r"\A[0-9a-f]{24}\z"
@@ -21,6 +24,16 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
+def parse_whole_number(text: Column, kind: DataType) -> Column:
+    """A whole number of the given type, exact to its last digit. It may end in ``.0``."""
+    return F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast(kind)
+
+
+def parse_iso_date(text: Column) -> Column:
+    """A date written as ``YYYY-MM-DD``."""
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+
+
 def parse_percentage(text: Column) -> Column:
     """A number with or without one closing percent sign: ``4.50%`` gives 4.5."""
     return parse_number(F.regexp_replace(text, r"%\z", ""))

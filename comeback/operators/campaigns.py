@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from comeback.functions.columns import or_zero
 from comeback.operators.cohorts import by_user_day
 from comeback.operators.relational import add_totals
 
-# Beyond this many columns a wide table is of no use to anyone; the long form has no limit.
-MAX_PAGE_COLUMNS = 10_000
+# The page columns of one table. More pages make more tables.
+PAGES_PER_GROUP = 2_000
 LABEL_LENGTH = 32
 
 
@@ -44,22 +44,22 @@ def page_column(title: str) -> str:
     return f"views_{label}_{hashlib.blake2b(title.encode(), digest_size=6).hexdigest()}"
 
 
-def page_titles(views: DataFrame) -> list[str]:
-    """The distinct titles in ``views``, in order; fails if they are too many to be columns."""
-    titles = views.select("title").distinct().take(MAX_PAGE_COLUMNS + 1)
-    if len(titles) > MAX_PAGE_COLUMNS:
-        raise ValueError(f"Over {MAX_PAGE_COLUMNS} campaign pages: name the titles or use the long form")
-    return sorted(title for (title,) in titles)
+def page_titles(views: DataFrame) -> Iterator[str]:
+    """The distinct titles in ``views``, in order, fetched one partition at a time."""
+    return (title for (title,) in views.select("title").distinct().orderBy("title").toLocalIterator())
+
+
+def add_page_map(cohort: DataFrame, views: DataFrame, name: str) -> DataFrame:
+    """Add a map from title to views, null for a row without any."""
+    seen = F.map_from_entries(F.collect_list(F.struct("title", "views")))
+    return cohort.join(views.groupBy(KEY).agg(seen.alias(name)), KEY, "left")
 
 
 def add_page_columns(cohort: DataFrame, views: DataFrame, titles: Sequence[str]) -> DataFrame:
     """Add a zero-filled count column per title. Its metadata holds the exact ``title``."""
-    wanted = views.where(F.col("title").isin(list(titles)))
-    seen = F.map_from_entries(F.collect_list(F.struct("title", "views")))
     counts = [
         or_zero(F.try_element_at("seen", F.lit(title))).alias(page_column(title), metadata={"title": title})
         for title in titles
     ]
     # One small map per row crosses the shuffle; the many zeros are only made after the join.
-    rows = cohort.join(wanted.groupBy(KEY).agg(seen.alias("seen")), KEY, "left")
-    return rows.select(*cohort.columns, *counts)
+    return add_page_map(cohort, views.where(F.col("title").isin(list(titles))), "seen").select(*cohort.columns, *counts)

@@ -3,11 +3,11 @@
 Both handed-over files repeat users, at times with different values. The first line counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.config import CATEGORIES, CLEAN_MEASURES
+from comeback.config import CATEGORIES, MEASURES, TAIL_LEVELS
 from comeback.ml.retention_model import Prepared, clean_users
 from comeback.operators.relational import keep_first
 from comeback.operators.splits import add_split, train_rows
@@ -44,7 +44,7 @@ def labelled_train_users(spark: SparkSession, data_dir: str, columns: Sequence[s
     return train_rows(labelled_users(spark, data_dir, columns))
 
 
-def cleaned_extract(spark: SparkSession, data_dir: str) -> Prepared:
+def cleaned_extract(spark: SparkSession, data_dir: str, levels: Mapping[str, float] = TAIL_LEVELS) -> Prepared:
     """The extracts after the training recipe, with the fitted cleaning stages."""
-    users = user_features(spark, data_dir, ["row_id", *CATEGORIES, *CLEAN_MEASURES])
-    return clean_users(users, user_labels(spark, data_dir), read_value_lists(spark, data_dir))
+    users = user_features(spark, data_dir, ["row_id", *CATEGORIES, *MEASURES])
+    return clean_users(users, user_labels(spark, data_dir), read_value_lists(spark, data_dir), levels)

@@ -1,9 +1,13 @@
-"""First-day features: the whole table, its families one by one, and the order and campaign extras."""
+"""First-day features: the whole table, its families one by one, and the order and campaign extras.
+
+Every job takes a first and a last cohort day, by default all, and reads only those days of the logs.
+"""
 
 from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.config import KEY
 from comeback.functions.dates import Day, DayRange
@@ -11,6 +15,7 @@ from comeback.operators import campaigns, channels, features, orders
 from comeback.operators.cohorts import is_first_login, new_user_cohort
 from comeback.operators.labels import add_label
 from comeback.operators.relational import number_rows
+from comeback.plans.extras import export_extra_features
 from comeback.session import concurrently, materialize, output_folder
 from comeback.sources.csv_files import export_days
 from comeback.sources.day_tables import DayTable, distinct_days
@@ -23,9 +28,9 @@ from comeback.sources.tables import read_feature_logs, read_table, read_value_li
 DAYS_PER_COMMIT = 28
 
 
-def _cohort_and(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    cohort = new_user_cohort(read_table(spark, data_dir, "app_events"))
-    return [cohort, *(read_table(spark, data_dir, name) for name in tables)]
+def _cohort_and(spark: SparkSession, data_dir: str, days: DayRange, *tables: str) -> list[DataFrame]:
+    cohort = new_user_cohort(read_table(spark, data_dir, "app_events", days))
+    return [cohort, *(read_table(spark, data_dir, name, days) for name in tables)]
 
 
 def first_day_feature_table(
@@ -53,12 +58,11 @@ def first_day_feature_table(
     for group in batched(pending, days_per_commit):
         span = DayRange(group[0], group[-1])
         logs = read_feature_logs(spark, data_dir, span)
-        with table.rerun_of(span):
-            table.replace_days(features.feature_table(new_user_cohort(logs.app_events), logs, lists))
+        table.replace_days(features.feature_table(new_user_cohort(logs.app_events), logs, lists), span)
         progress.mark_done(span)
 
     stored = table.read(days)
-    export_days(stored, f"{folder}/features_csv")
+    export_days(stored, f"{folder}/features_csv", days)
     progress.finish()
     return stored
 
@@ -95,61 +99,94 @@ def training_extract_from_logs(
     return extract.select("row_id", *FEATURES.names, "y")
 
 
-def listed_user_features(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
+def listed_user_features(
+    spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = (), first_day: Day = None, last_day: Day = None
+) -> DataFrame:
     """The feature table for the users of supplied id lists who registered on their list's day."""
-    cohort = supplied_cohort(spark, data_dir, list_dirs)
-    return features.feature_table(cohort, read_feature_logs(spark, data_dir), read_value_lists(spark, data_dir))
+    days = DayRange.of(first_day, last_day)
+    cohort = supplied_cohort(spark, data_dir, list_dirs, days)
+    return features.feature_table(cohort, read_feature_logs(spark, data_dir, days), read_value_lists(spark, data_dir))
 
 
-def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def basic_features(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Device, city, gender and occupation of each truly new user; old accounts drop out."""
-    cohort, events, accounts = _cohort_and(spark, data_dir, "app_events", "accounts")
+    days = DayRange.of(first_day, last_day)
+    cohort, events, accounts = _cohort_and(spark, data_dir, days, "app_events", "accounts")
     new_users = features.with_new_account(cohort, accounts, read_value_lists(spark, data_dir))
     return features.add_device(new_users, events).select(*KEY, "os", "city", "gender", "status")
 
 
-def member_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_features(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Whether each new user completed the profile, and how often they checked in, on the first day."""
-    return features.add_loyalty(*_cohort_and(spark, data_dir, "points_logs", "checkin_logs"))
+    days = DayRange.of(first_day, last_day)
+    return features.add_loyalty(*_cohort_and(spark, data_dir, days, "points_logs", "checkin_logs"))
 
 
-def external_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_features(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Why each new user may have come: a weekend, their install source, and two promotions."""
-    cohort, accounts, coins, invites = _cohort_and(spark, data_dir, "accounts", "coin_links", "invite_logs")
+    days = DayRange.of(first_day, last_day)
+    cohort, accounts, coins, invites = _cohort_and(spark, data_dir, days, "accounts", "coin_links", "invite_logs")
     reasons = features.add_arrival_reasons(features.add_install_source(cohort, accounts), coins, invites)
     return reasons.select(*KEY, "weekend", "fromchannel", "coin", "lucky_money")
 
 
-def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_features(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Each new user's first-day follows, purchases, shares, favourites, reads and default curators."""
-    cohort, events, channel_logs = _cohort_and(spark, data_dir, "app_events", "channel_logs")
+    days = DayRange.of(first_day, last_day)
+    cohort, events, channel_logs = _cohort_and(spark, data_dir, days, "app_events", "channel_logs")
     counts = channels.add_default_channel_counts(features.add_action_counts(cohort, events), channel_logs)
     return counts.select([name for name in FEATURES.names if name in counts.columns])
 
 
-def channel_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_pair_overlap(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """For each new user, which curators were subscribed by default, which were read, and which both."""
-    return channels.first_day_channels(*_cohort_and(spark, data_dir, "channel_logs"))
+    days = DayRange.of(first_day, last_day)
+    return channels.first_day_channels(*_cohort_and(spark, data_dir, days, "channel_logs"))
 
 
-def cohort_group_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_group_orders(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """The group purchases that new users placed on their first day; a blank row for those with none."""
-    return orders.group_orders(*_cohort_and(spark, data_dir, "shop_orders"))
+    days = DayRange.of(first_day, last_day)
+    return orders.group_orders(*_cohort_and(spark, data_dir, days, "shop_orders"))
 
 
-def campaign_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_page_views(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Each new user's first-day views of each campaign page that they saw."""
-    return campaigns.page_views(*_cohort_and(spark, data_dir, "app_events"))
+    days = DayRange.of(first_day, last_day)
+    return campaigns.page_views(*_cohort_and(spark, data_dir, days, "app_events"))
 
 
-def campaign_page_pivot(spark: SparkSession, data_dir: str, titles: Sequence[str] = ()) -> DataFrame:
+def campaign_page_pivot(
+    spark: SparkSession,
+    data_dir: str,
+    titles: Sequence[str] = (),
+    first_day: Day = None,
+    last_day: Day = None,
+    output_dir: str | None = None,
+    columns_per_group: int = campaigns.PAGES_PER_GROUP,
+) -> DataFrame:
     """One row per new user and one zero-filled view count per campaign page, by default all pages.
 
-    Columns are named ``views_<label>_<digest>`` and carry the exact title in their metadata.
+    Columns are named ``views_<label>_<digest>`` and carry the exact title in their metadata. They are written
+    to ``page_columns`` as tables of ``columns_per_group``. The first is returned; if there are more, it also
+    has the map ``other_pages`` with the user's views of all their pages.
     """
-    cohort, events = _cohort_and(spark, data_dir, "app_events")
-    views = materialize(campaigns.page_views(cohort, events))
-    return campaigns.add_page_columns(cohort, views, titles or campaigns.page_titles(views))
+    folder = output_folder(spark, output_dir, "page-pivot")
+    cohort, events = _cohort_and(spark, data_dir, DayRange.of(first_day, last_day), "app_events")
+    views = campaigns.page_views(cohort, events)
+    views = materialize(views.where(F.col("title").isin(list(titles))) if titles else views)
+    groups = batched(titles or campaigns.page_titles(views), columns_per_group)
+
+    def store(number: int, group: Sequence[str]) -> DataFrame:
+        return write_table(campaigns.add_page_columns(cohort, views, group), f"{folder}/page_columns/group-{number}")
+
+    leading = next(groups, ())
+    wide, n_further = store(0, leading), 0
+    for n_further, group in enumerate(groups, start=1):
+        store(n_further, group)
+    if n_further:
+        return campaigns.add_page_map(wide, views.where(~F.col("title").isin(list(leading))), "other_pages")
+    return wide
 
 
 def extra_feature_table(
@@ -158,21 +195,14 @@ def extra_feature_table(
     first_day: Day = None,
     last_day: Day = None,
     output_dir: str | None = None,
+    list_dirs: Sequence[str] = (),
 ) -> DataFrame:
     """Each new user's first-day order, group-purchase and campaign features; old accounts included.
 
-    Exports the result to ``extra_features_csv`` and the views per page to ``campaign_views_csv``.
+    With ``list_dirs``, the users of those id lists take the place of the log's own cohorts. Exports the
+    result to ``extra_features_csv`` and the views per page to ``campaign_views_csv``.
     """
     days = DayRange.of(first_day, last_day)
-    folder = output_folder(spark, output_dir, "extra-features")
-    events = read_table(spark, data_dir, "app_events", days)
-    cohort = new_user_cohort(events)
-    views = materialize(campaigns.page_views(cohort, events))
-    flagged = orders.add_order_flags(cohort, read_table(spark, data_dir, "shop_orders", days))
-    extras = materialize(campaigns.add_view_totals(flagged, views))
-    concurrently(
-        spark,
-        lambda: export_days(extras, f"{folder}/extra_features_csv"),
-        lambda: export_days(views, f"{folder}/campaign_views_csv"),
-    )
-    return extras
+    logged = new_user_cohort(read_table(spark, data_dir, "app_events", days))
+    cohort = supplied_cohort(spark, data_dir, list_dirs, days).select(KEY) if list_dirs else logged
+    return export_extra_features(cohort, data_dir, days, output_folder(spark, output_dir, "extra-features"))

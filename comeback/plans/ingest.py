@@ -9,10 +9,11 @@ from comeback.config import PURCHASE
 from comeback.functions.dates import Day, DayRange, as_date
 from comeback.operators.activity import daily_volumes, estimate_daily_users
 from comeback.operators.profiling import null_profile, repeated_keys
-from comeback.operators.relational import union_by_name
+from comeback.operators.relational import add_totals, keep_first, union_by_name
 from comeback.session import concurrently, map_concurrently, materialize, output_folder
 from comeback.sources.csv_files import read_csv, write_csv
-from comeback.sources.day_tables import DayTable, partition_writer
+from comeback.sources.day_tables import DayTable
+from comeback.sources.handover import read_handover
 from comeback.sources.kpi_sheets import clean_sheets, read_sheets
 from comeback.sources.schemas import LOG_TABLES, TABLES
 from comeback.sources.tables import read_checked_table, read_table, table_path
@@ -51,12 +52,12 @@ def event_log_load(
     table = DayTable(spark, table_path(folder, "app_events"), TABLES["app_events"], "event_date")
     order = ["user_id", F.col("ts").asc_nulls_last(), "event_id"]
     set_aside = events.withColumn("reason", reason).dropna(subset="reason")
-    with table.rerun_of(days):
-        concurrently(
-            spark,
-            lambda: table.replace_days(events.where(reason.isNull()), order_by=order),
-            lambda: partition_writer(set_aside, "event_date").parquet(f"{folder}/quarantine"),
-        )
+    quarantine = DayTable(spark, f"{folder}/quarantine", set_aside.schema, "event_date")
+    concurrently(
+        spark,
+        lambda: table.replace_days(events.where(reason.isNull()), days, order),
+        lambda: quarantine.replace_days(set_aside, days),
+    )
     return daily_volumes(table.read(days))
 
 
@@ -101,6 +102,40 @@ def feature_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return read_csv(spark, path, TABLES["feature_extract"], unnamed_index=True)
 
 
+def load_handover_csv(
+    spark: SparkSession,
+    features_csv: str,
+    labels_csv: str,
+    output_dir: str | None = None,
+    lists_dir: str | None = None,
+) -> DataFrame:
+    """Load an analyst's feature and label CSV files as the extracts that training reads.
+
+    ``output_dir`` gets ``feature_extract``, ``label_extract`` and, from the data folder ``lists_dir``, the
+    ``value_lists``, and so serves as the data folder of the training jobs. Unsound rows go to ``quarantine``
+    with a reason. A rerun replaces all of these. Returns each stored user's first rows, and how many they have.
+    """
+    folder = output_folder(spark, output_dir, "handover")
+
+    def store(table: str, path: str) -> DataFrame:
+        sound, unsound = read_handover(spark, path, table)
+        sound.write.parquet(table_path(folder, table), "overwrite")
+        unsound.write.parquet(f"{folder}/quarantine/{table}", "overwrite")
+        return read_table(spark, folder, table).drop("actions")
+
+    features, labels = concurrently(
+        spark, lambda: store("feature_extract", features_csv), lambda: store("label_extract", labels_csv)
+    )
+    if lists_dir:
+        lists = materialize(read_table(spark, lists_dir, "value_lists"))
+        lists.write.parquet(table_path(folder, "value_lists"), "overwrite")
+    first_labels = keep_first(labels, ["user_id"], ["row_id"]).drop("row_id")
+    users = keep_first(features, ["user_id"], ["row_id"]).join(first_labels, "user_id", "full")
+    counted = add_totals(users, features, ["user_id"], {"n_feature_rows": F.count("*")})
+    counted = add_totals(counted, labels, ["user_id"], {"n_label_rows": F.count("*")})
+    return counted.select("user_id", "n_feature_rows", "n_label_rows", *users.columns[1:])
+
+
 def _from_source(name: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(name).alias("source"), "*")
 

@@ -37,7 +37,7 @@ def retention_label_job(
     concurrently(
         spark,
         lambda: publish_lists(labels, f"{folder}/cohort_lists", days),
-        lambda: export_days(labels, f"{folder}/labels_csv"),
+        lambda: export_days(labels, f"{folder}/labels_csv", days),
     )
     return labels
 
@@ -47,15 +47,18 @@ def cohort_file_labels(
     data_dir: str,
     list_dirs: Sequence[str] = (),
     horizon: int = HORIZON,
+    first_day: Day = None,
+    last_day: Day = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Label the users of supplied id lists, whether or not they logged in, and export ``labels_csv``.
 
     Without ``list_dirs``, the lists archived in the table ``input_lines`` are taken.
     """
-    cohort = supplied_cohort(spark, data_dir, list_dirs).select(KEY)
-    labels = materialize(add_label(cohort, read_table(spark, data_dir, "app_events"), horizon))
-    export_days(labels, f"{output_folder(spark, output_dir, 'listed-labels')}/labels_csv")
+    days = DayRange.of(first_day, last_day)
+    cohort = supplied_cohort(spark, data_dir, list_dirs, days).select(KEY)
+    labels = materialize(add_label(cohort, read_table(spark, data_dir, "app_events"), horizon, days))
+    export_days(labels, f"{output_folder(spark, output_dir, 'listed-labels')}/labels_csv", days)
     return labels
 
 

@@ -1,38 +1,41 @@
-"""How new users move through the app on their first day."""
+"""How new users move through the app on their first day. Every job reads only the given days, by default all."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.functions.dates import Day, DayRange
 from comeback.operators import paths
 from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.sequences import action_texts, navigation_steps, sequence_pieces
 from comeback.sources.tables import read_table
 
 
-def _cohort_and_steps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = read_table(spark, data_dir, "app_events")
+def _cohort_and_steps(spark: SparkSession, data_dir: str, first: Day, last: Day) -> tuple[DataFrame, DataFrame]:
+    events = read_table(spark, data_dir, "app_events", DayRange.of(first, last))
     return new_user_cohort(events), navigation_steps(events)
 
 
-def action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_sequences(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Each new user's first-day navigation in time order, as one text."""
-    return action_texts(sequence_pieces(*_cohort_and_steps(spark, data_dir)))
+    return action_texts(sequence_pieces(*_cohort_and_steps(spark, data_dir, first_day, last_day)))
 
 
-def key_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_path_counts(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """How often each new user walked each key path, step directly after step."""
-    return paths.count_paths(*_cohort_and_steps(spark, data_dir))
+    return paths.count_paths(*_cohort_and_steps(spark, data_dir, first_day, last_day))
 
 
-def key_path_counts_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_path_counts_with_repeats(
+    spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None
+) -> DataFrame:
     """How often each new user walked each key path, if reloads and double taps do not break it."""
-    return paths.count_paths(*_cohort_and_steps(spark, data_dir), allow_repeats=True)
+    return paths.count_paths(*_cohort_and_steps(spark, data_dir, first_day, last_day), allow_repeats=True)
 
 
-def key_path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_path_funnel(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """At which step new users drop out of each key path."""
-    return paths.path_funnel(*_cohort_and_steps(spark, data_dir))
+    return paths.path_funnel(*_cohort_and_steps(spark, data_dir, first_day, last_day))
 
 
-def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_transitions(spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None) -> DataFrame:
     """Which first-day action follows which, to find paths worth tracking."""
-    return paths.transitions(*_cohort_and_steps(spark, data_dir))
+    return paths.transitions(*_cohort_and_steps(spark, data_dir, first_day, last_day))

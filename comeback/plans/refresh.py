@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.config import HORIZON, KEY
-from comeback.functions.dates import Day, DayRange, as_date
+from comeback.functions.dates import ALL_DAYS, Day, DayRange, as_date
 from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.features import add_action_counts
 from comeback.operators.labels import add_label
@@ -35,13 +35,13 @@ def refresh_first_day_counts(
     ``loaded_after``: it counts the days that later loads have events for anew, marks their rows as
     ``rebuilt``, and leaves the files of all other days alone. Without it, all days are counted.
     """
-    events = _loaded_events(spark, data_dir, loaded_through)
+    events, days = _loaded_events(spark, data_dir, loaded_through), ALL_DAYS
     if loaded_after:
-        arrived = events.where(F.col("load_date") > F.lit(as_date(loaded_after)))
-        events = events.where(F.col("event_date").isin(distinct_days(arrived, "event_date")))
+        days = distinct_days(events.where(F.col("load_date") > F.lit(as_date(loaded_after))), "event_date")
+        events = events.where(F.col("event_date").isin(days))
     counts = add_action_counts(new_user_cohort(events), events, COUNTED_ACTIONS)
     table = DayTable(spark, f"{output_dir}/first_day_counts", STORED_COUNTS)
-    table.replace_days(counts.withColumn("rebuilt", F.lit(bool(loaded_after))))
+    table.replace_days(counts.withColumn("rebuilt", F.lit(bool(loaded_after))), days)
     return table.read()
 
 

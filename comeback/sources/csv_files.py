@@ -5,12 +5,15 @@ expect, and white space and line breaks inside a value are kept.
 """
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from comeback.sources.day_tables import partition_writer
+from comeback.functions.dates import DayRange
+from comeback.sources.day_tables import DayTable, partition_writer
+from comeback.sources.schemas import TEXT, SchemaMismatch
 
 DIALECT = {
     "encoding": "UTF-8",
@@ -38,12 +41,20 @@ def export_partitions(df: DataFrame, path: str, **partitions: Column) -> None:
     partition_writer(df.withColumns(partitions), *partitions).options(**WRITE_OPTIONS).csv(path)
 
 
-def export_days(df: DataFrame, path: str, day_column: str = "cohort_date") -> None:
-    """Write CSV files into one ``day=`` folder per day, replacing earlier exports of those days.
+def export_days(df: DataFrame, path: str, days: DayRange) -> None:
+    """Write CSV files into one ``day=`` folder per cohort day, replacing earlier exports of all ``days``.
 
     The day also stays a column, so that each file is complete on its own.
     """
-    export_partitions(df, path, day=F.col(day_column))
+    rows = df.withColumn("day", F.col("cohort_date"))
+    DayTable(df.sparkSession, path, rows.schema, "day", "csv", WRITE_OPTIONS).replace_days(rows, days)
+
+
+def _read_options(line_end: str) -> dict:
+    # Spark hands an empty field on as ``nullValue`` and takes all text equal to that for null.
+    # A marker that no file can hold keeps empty text and words like "NULL" from being mistaken.
+    marker = uuid.uuid4().hex
+    return {**DIALECT, "lineSep": line_end, "multiLine": True, "nullValue": marker, "recursiveFileLookup": True}
 
 
 def read_csv(
@@ -57,21 +68,34 @@ def read_csv(
 
     With ``unnamed_index``, the schema's first column has no name in the header.
     """
-    # Spark hands an empty field on as ``nullValue`` and takes all text equal to that for null.
-    # A marker that no file can hold keeps empty text and words like "NULL" from being mistaken.
-    null_marker = uuid.uuid4().hex
-    options = {
-        **DIALECT,
-        "lineSep": line_end,
-        "multiLine": True,
-        "nullValue": null_marker,
-        "recursiveFileLookup": True,
-    }
+    options = _read_options(line_end)
     fields = list(schema)
     if unnamed_index:
         # Spark spells the empty name as "" and pandas as an empty field.
         header = spark.read.options(**options).csv(path, "first_name STRING").first()
-        name = null_marker if header and header.first_name is None else ""
+        name = options["nullValue"] if header and header.first_name is None else ""
         fields[0] = StructField(name, fields[0].dataType)
     reader = spark.read.options(**options, header=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, StructType(fields)).toDF(*schema.names)
+
+
+def read_cells(spark: SparkSession, path: str, headings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Someone else's CSV files as text: each column from the first of its ``headings`` that the header has.
+
+    Empty fields are null, and ``malformed`` holds a line that has too many or too few fields. A missing
+    column fails the job, as do files whose headers differ.
+    """
+    header = spark.read.options(**_read_options("\n")).csv(path).first() or [None]
+    options = _read_options("\r\n" if (header[-1] or "").endswith("\r") else "\n")
+    header = [name and name.removesuffix("\r") for name in header]
+    places = {(name or "").removeprefix("\ufeff"): f"cell_{place}" for place, name in enumerate(header)}
+    missing = [names[0] for names in headings.values() if places.keys().isdisjoint(names)]
+    if missing:
+        raise SchemaMismatch(f"{path} lacks the columns {missing}")
+
+    names = [*(options["nullValue"] if name is None else name for name in header), "_malformed"]
+    reader = spark.read.options(**options, header=True, enforceSchema=False, columnNameOfCorruptRecord="_malformed")
+    cells = reader.csv(path, StructType([StructField(name, TEXT) for name in names]))
+    cells = cells.toDF(*(f"cell_{place}" for place in range(len(header))), "malformed")
+    found = {column: next(places[name] for name in names if name in places) for column, names in headings.items()}
+    return cells.select(*(F.nullif(cell, F.lit("")).alias(column) for column, cell in found.items()), "malformed")

@@ -1,13 +1,12 @@
 """Tables that are kept day by day, in one ``<day column>=YYYY-MM-DD`` folder per day.
 
 Days are written with Spark's dynamic partition overwrite: a write replaces the days that it has
-rows for and touches nothing else, which makes every daily job safe to repeat.
+rows for. A stored day that it covers but has no rows for is overwritten with an empty result. No
+other day is touched, which makes every daily job safe to repeat.
 """
 
-import logging
-from collections.abc import Container, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Container, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.functions.dates import ALL_DAYS
-from comeback.session import small_table
-from comeback.sources.folders import folders_holding, list_names
+from comeback.session import map_concurrently, small_table
+from comeback.sources.folders import list_names
 
-logger = logging.getLogger(__name__)
+# How Spark names the partition of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def distinct_days(df: DataFrame, day_column: str = "cohort_date") -> list[date]:
@@ -48,14 +48,14 @@ class DayTable:
     schema: StructType
     day_column: str = "cohort_date"
     file_format: str = "parquet"
+    write_options: Mapping[str, object] = field(default_factory=dict)
 
-    def days(self, holding: str | None = None) -> list[date]:
-        """The stored days, ascending; with ``holding``, only those that have a sub-partition of that name."""
-        names = folders_holding(self.spark, self.path, holding) if holding else list_names(self.spark, self.path)
-        prefix = f"{self.day_column}="
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+    def days(self) -> list[date]:
+        """The stored days, ascending."""
+        parts = (name.partition("=") for name in list_names(self.spark, self.path))
+        return [date.fromisoformat(day) for column, _, day in parts if column == self.day_column and day != NO_DAY]
 
-    def day_path(self, day: date) -> str:
+    def day_path(self, day: date | str) -> str:
         """The folder of one day."""
         return f"{self.path}/{self.day_column}={day}"
 
@@ -67,19 +67,25 @@ class DayTable:
         rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path)
         return rows.select(self.schema.names)
 
-    def replace_days(self, rows: DataFrame, order_by: Sequence[Column | str] = ()) -> None:
-        """Replace every day that ``rows`` has rows for."""
-        writer = partition_writer(rows.select(self.schema.names), self.day_column, order_by=order_by)
-        writer.save(self.path, self.file_format)
-
-    @contextmanager
-    def rerun_of(self, days: Container[date]) -> Iterator[None]:
-        """Warn of stored ``days`` that the enclosed write has no rows for, as they keep their old files."""
-        before = {day: list_names(self.spark, self.day_path(day)) for day in self.days() if day in days}
-        yield
-        for day, files in before.items():
-            if list_names(self.spark, self.day_path(day)) == files:
-                logger.warning("%s has no rows any more, but keeps those of an earlier run", self.day_path(day))
+    def replace_days(
+        self, rows: DataFrame, covered: Container[date] | None = None, order_by: Sequence[Column | str] = ()
+    ) -> None:
+        """Replace every day that ``rows`` has rows for, and empty the other stored days that are ``covered``.
+
+        Rows without a day belong to no range, so every write that covers days replaces them as well.
+        """
+        rows = rows.select(self.schema.names)
+        stored = [NO_DAY, *(day for day in self.days() if day in covered)] if covered else []
+        before = {folder: list_names(self.spark, folder) for folder in map(self.day_path, stored)}
+        writer = partition_writer(rows, self.day_column, order_by=order_by)
+        writer.save(self.path, self.file_format, **self.write_options)
+
+        def empty(folder: str) -> None:
+            rows.drop(self.day_column).limit(0).write.save(folder, self.file_format, "overwrite", **self.write_options)
+
+        # Every write names its files anew, so a folder that lists the same ones got no rows.
+        stale = [folder for folder, files in before.items() if files and list_names(self.spark, folder) == files]
+        map_concurrently(self.spark, empty, stale)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert ``rows`` in place of stored rows with the same keys, which must include the day.

@@ -22,12 +22,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def folders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The sorted names of those folders directly inside a folder that hold something called ``name``."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{name}")
-    return sorted(entry.getPath().getParent().getName() for entry in file_system.globStatus(pattern))
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there already."""
     file_system, location = _locate(spark, path)

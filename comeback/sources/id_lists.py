@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.config import KEY
-from comeback.functions.dates import DayRange
+from comeback.functions.dates import ALL_DAYS, DayRange
 from comeback.functions.text import parse_list_day, parse_user_id, strip_padding
 from comeback.sources.day_tables import DayTable
 from comeback.sources.schemas import COHORTS
@@ -70,10 +70,12 @@ def listed_cohort(parsed: DataFrame) -> DataFrame:
     return valid_lines(parsed).groupBy(KEY).agg(F.count("*").alias("n_lines"))
 
 
-def supplied_cohort(spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = ()) -> DataFrame:
-    """The :func:`listed_cohort` of the files in ``list_dirs``, or else of those archived in ``input_lines``."""
+def supplied_cohort(
+    spark: SparkSession, data_dir: str, list_dirs: Sequence[str] = (), days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """The :func:`listed_cohort` of ``days``, from the files in ``list_dirs`` or else those in ``input_lines``."""
     lines = read_lines(spark, list_dirs) if list_dirs else read_table(spark, data_dir, "input_lines")
-    return listed_cohort(parse_lines(lines))
+    return listed_cohort(parse_lines(lines).where(days.covers("cohort_date")))
 
 
 def published_lists(spark: SparkSession, path: str) -> DayTable:
@@ -84,6 +86,5 @@ def published_lists(spark: SparkSession, path: str) -> DayTable:
 def publish_lists(cohort: DataFrame, path: str, days: DayRange) -> DayTable:
     """Write the ids of each of ``days``, leaving out those that do not make exactly one line of text."""
     lists = published_lists(cohort.sparkSession, path)
-    with lists.rerun_of(days):
-        lists.replace_days(cohort.where(F.col("user_id").rlike(r"\A[^\r\n]+\z")), order_by=["user_id"])
+    lists.replace_days(cohort.where(F.col("user_id").rlike(r"\A[^\r\n]+\z")), days, order_by=["user_id"])
     return lists

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.session import small_table
-from comeback.sources.csv_files import write_csv
+from comeback.sources.csv_files import read_csv, write_csv
 from comeback.sources.folders import exists
+from comeback.sources.schemas import INT, TEXT, declare
+
+COLUMN_LIST = declare(position=INT, feature=TEXT)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -36,4 +39,9 @@ def write_report(df: DataFrame, path: str, order_by: str | None = None) -> None:
 
 def write_column_list(spark: SparkSession, columns: Sequence[str], path: str) -> None:
     """Store an ordered list of columns as ``position`` and ``feature``."""
-    write_report(small_table(spark, enumerate(columns), "position INT, feature STRING"), path)
+    write_report(small_table(spark, enumerate(columns), COLUMN_LIST), path)
+
+
+def read_column_list(spark: SparkSession, path: str) -> list[str]:
+    """The columns that :func:`write_column_list` stored."""
+    return [feature for _, feature in sorted(read_csv(spark, path, COLUMN_LIST).collect())]

@@ -1,11 +1,11 @@
 """Labels and features on cases worked out by hand, and how the daily jobs behave when they are rerun."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from comeback.config import KEY
-from comeback.operators import campaigns
-from comeback.plans import features, labels, refresh
+from comeback.plans import features, labels, navigation, refresh
 from comeback.plans.features_sql import CAMPAIGN_PAGE_VIEWS, FIRST_DAY_FEATURE_TABLE
 from comeback.plans.ingest import daily_user_counts_approx
 from comeback.plans.ingest_sql import EXACT_DAILY_USER_COUNTS
@@ -66,14 +66,48 @@ def test_a_group_purchase_succeeds_within_one_order(spark, tmp_path):
     assert len(read_report(tmp_path / "extra_features_csv")) == 1
 
 
+@pytest.mark.parametrize(
+    "job", [features.first_day_feature_table, features.extra_feature_table, labels.retention_label_job]
+)
+def test_a_rerun_on_corrected_logs_leaves_what_a_fresh_run_does(spark, tmp_path, job):
+    accounts = [{"user_id": "a", "ts": at(0)}, {"user_id": "b", "ts": at(1)}]
+    wrong = [event("a"), event("b", 1, "$AppViewScreen", screen_name="活动页", title="x")]
+    old = write_tables(tmp_path / "old", app_events=[event("b", 1), *wrong], accounts=accounts)
+    new = write_tables(tmp_path / "new", app_events=[event("b", 1)], accounts=accounts)
+
+    def outcome(data: str, name: str) -> tuple:
+        result = rows(job(spark, data, output_dir=str(tmp_path / name)))
+        exports = [path.read_text().splitlines()[1:] for path in (tmp_path / name).rglob("part-*.csv")]
+        lists = [path.read_text().splitlines() for path in (tmp_path / name).rglob("part-*.txt")]
+        return result, sorted(line for lines in exports + lists for line in lines)
+
+    assert outcome(old, "rerun") != outcome(new, "rerun") == outcome(new, "fresh")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.basic_features,
+        features.member_features,
+        features.external_features,
+        features.demand_features,
+        features.campaign_page_views,
+        navigation.key_path_counts,
+    ],
+)
+def test_a_range_of_days_is_the_union_of_its_parts(spark, awkward_data, job):
+    early, late = job(spark, awkward_data, last_day=day(0)), job(spark, awkward_data, first_day=day(1))
+    assert early.count() and rows(early.union(late)) == rows(job(spark, awkward_data))
+
+
 def test_a_stopped_feature_job_goes_on_and_a_finished_one_starts_anew(spark, tmp_path, awkward_data, monkeypatch):
     def run(**options):
         return features.first_day_feature_table(spark, awkward_data, output_dir=str(tmp_path), **options)
 
-    def fail_once_something_is_stored(table, new_rows):
+    def fail_once_something_is_stored(table, *arguments):
         if table.days():
             raise InterruptedError
-        replace_days(table, new_rows)
+        replace_days(table, *arguments)
 
     replace_days = DayTable.replace_days
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -100,10 +134,13 @@ def test_the_page_pivot_holds_every_view_and_zeros_elsewhere(spark, awkward_data
     assert_matches_sql(cells.where(~F.col("views").eqNullSafe(0)), CAMPAIGN_PAGE_VIEWS, awkward_data)
 
 
-def test_too_many_pages_fail_rather_than_vanish(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(campaigns, "MAX_PAGE_COLUMNS", 3)
-    with pytest.raises(ValueError, match="long form"):
-        features.campaign_page_pivot(spark, awkward_data)
+def test_many_pages_are_written_in_groups_and_none_is_lost(spark, tmp_path, awkward_data):
+    first = features.campaign_page_pivot(spark, awkward_data, output_dir=str(tmp_path), columns_per_group=3)
+    views = run_sql(CAMPAIGN_PAGE_VIEWS, awkward_data).to_pandas()
+    groups = [pd.read_parquet(path).set_index(KEY) for path in (tmp_path / "page_columns").iterdir()]
+    assert max(len(group.columns) for group in groups) == 3
+    assert sorted(pd.concat(groups, axis=1).sum()) == sorted(views.groupby("title")["views"].sum())
+    assert sum(sum(row[2:5]) + sum((row.other_pages or {}).values()) for row in first.collect()) == views["views"].sum()
     assert len(features.campaign_page_pivot(spark, awkward_data, ["Sale", "never seen"]).columns) == 4
 
 

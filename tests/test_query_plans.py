@@ -13,6 +13,8 @@ from comeback.operators.labels import add_label
 from comeback.operators.orders import group_orders
 from comeback.plans import exploration, features, navigation, reports
 from comeback.plans.ingest import event_log_load
+from comeback.session import materialize
+from comeback.sources.schemas import TABLES
 from comeback.sources.tables import read_feature_logs, read_table, read_value_lists
 from tests.support import DAY, day
 
@@ -83,6 +85,24 @@ def test_labelling_one_day_reads_that_day_and_its_return_day(spark, tmp_path, aw
     assert "EqualTo(event,firstLogin)" in plan and "PartitionFilters: []" not in plan
 
 
+def test_only_the_events_of_the_cohort_and_its_day_are_sorted(spark, tmp_path, awkward_data, plan_of, monkeypatch):
+    def note_plan(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    event_log_load(spark, awkward_data, output_dir=str(tmp_path))
+    for name in set(TABLES) - {"app_events"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_data}/{name}.parquet")
+    plans = [plan_of(features.basic_features(spark, str(tmp_path), day(0), day(0)))]
+    monkeypatch.setattr("comeback.operators.features.materialize", note_plan)
+    features.first_day_feature_table(spark, str(tmp_path), day(0), day(0))
+    for plan in (plans[0], plans[-1]):
+        assert re.search(r"partial_min\(.*event_id.*\n.*Sort .*\n(.*Project .*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+        scans = [line for line in plan.splitlines() if "app_events.parquet" in line]
+        assert "FullOuter" not in plan
+        assert scans and all(re.search(rf"PartitionFilters: [^]]*>= {day(0)}", scan) for scan in scans)
+
+
 def test_a_preview_is_limited_before_its_shuffle(spark, small_data, plan_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plan_of(exploration.daily_feature_preview(spark, small_data)))
 

@@ -65,7 +65,8 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_pylist()), np.uint64, len(strings))
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:

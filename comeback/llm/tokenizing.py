@@ -1,23 +1,29 @@
 """Token ids of texts, by a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from comeback.llm.arrays import Words, from_binary, hash_strings, offsets_of, to_binary
+from comeback.llm.arrays import Words, from_binary, hash_strings
 
 TOKEN = np.dtype("<u4")
 
 # A worker remembers the ids of the first words that it meets, until they fill this much memory.
 REMEMBERED_BYTES = 32 << 20
 
-WORDS_PER_CALL = 200
-PROBE = " One,  two's\tthree\r\n\n4 5. "
+# Most words are plain: Latin letters, and perhaps some punctuation after them.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PUNCTUATION = '.,;:!?)"#$%&*'
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{PUNCTUATION}]*)")
+
+# A shortcut is taken only if it gives the tokenizer's own ids for this text.
+PROBE = f" One,  two's\tthree\r\n\n4 5. {LETTERS}{PUNCTUATION} " + " ".join(f"Word{mark}" for mark in PUNCTUATION)
 
 
 class WordMemory:
@@ -61,11 +67,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each whole text, as a ragged array."""
-        if self._line_break_id is None:
-            encoded = list(self._encode(texts.to_pylist()))
-            return np.fromiter(chain.from_iterable(encoded), TOKEN), offsets_of([len(ids) for ids in encoded])
-        words = Words.split(texts.cast(pa.string()))
-        word_ids = self._memory.look_up(words.vocabulary, self._word_ids)
+        if not self._drops_white_space:
+            return from_binary(_encode_each(texts, self._ids), TOKEN)
+        words = Words.split(texts)
+        word_ids = self._memory.look_up(words.vocabulary, lambda new: _encode_each(new, self._word_ids))
         ids, word_offsets = from_binary(word_ids.take(words.codes), TOKEN)
         return ids, word_offsets[words.offsets]
 
@@ -76,21 +81,35 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _drops_white_space(self) -> bool:
+        return self._ids(PROBE) == [token for word in PROBE.split() for token in self._ids(word)]
+
     @cached_property
-    def _line_break_id(self) -> int | None:
-        """If white space has no ids, a new one for the line break, which then separates words within one call."""
-        whole, *words = self._encode([PROBE, *PROBE.split()])
-        if whole != list(chain.from_iterable(words)):
-            return None
-        self._tokenizer.add_special_tokens(["\n"])
-        return self._tokenizer.token_to_id("\n")
-
-    def _encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
-        """One text at a time, because a task has one core and an encoding is far larger than its ids."""
-        return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
-
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        lines = ("\n".join(some) + "\n" for some in batched(words.to_pylist(), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._encode(lines)), TOKEN)
-        breaks = np.flatnonzero(ids == self._line_break_id)
-        return to_binary(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks))))
+    def _word_ids(self) -> Callable[[str], list[int]]:
+        """Encodes one word. A plain one goes straight to the model, spelled as the steps before it would."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return self._ids
+        tokenize = self._tokenizer.model.tokenize
+        spelling = [
+            "".join(part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(chr(code))))
+            for code in range(256)
+        ]
+
+        def word_ids(word: str) -> list[int]:
+            plain = PLAIN_WORD.fullmatch(word)
+            if not plain:
+                return self._ids(word)
+            return [token.id for part in plain.groups() if part for token in tokenize(part.translate(spelling))]
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return word_ids if all(word_ids(word) == self._ids(word) for word in PROBE.split() + added) else self._ids
+
+
+def _encode_each(strings: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+    encoded = map(encode, strings.to_numpy(zero_copy_only=False))
+    return pa.array([pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())

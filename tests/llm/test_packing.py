@@ -27,6 +27,7 @@ def encode():
 def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 300)
     parts = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u0301ΣİeA1'!字\U0001f600", "'s", "<|endoftext|>", "word", "x" * 50]
+    parts = [*parts * 3, *" " * 30, *tokenizing.LETTERS, *tokenizing.PUNCTUATION]
     draw, encoder = random.Random(1), tokenizing.Encoder.from_file(tokenizer_path(name))
     plain = Tokenizer.from_file(tokenizer_path(name))
     for texts in ([""], *(["".join(draw.choices(parts, k=length)) for length in range(90)] for _ in range(3))):

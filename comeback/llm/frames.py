@@ -14,6 +14,7 @@ from comeback.operators.relational import broadcast_if_small, first_rows
 from comeback.session import materialize, small_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -31,6 +32,15 @@ def settle(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have rows reach Python 4 MB at a time, unless the session names a size. No result depends on it.
+
+    Whole texts fill Spark's usual 64 MB, and every running task holds several copies of its batch off the heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code. A worker keeps it from task to task."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm.arrays import Words, from_binary, rows_of, text_slices
 from comeback.llm.expressions import with_fields, words_of
-from comeback.llm.frames import bounded_sample, settle, share
+from comeback.llm.frames import bounded_sample, prefer_small_batches, settle, share
 from comeback.llm.lattice import Lattice, PieceTrie
 
 UNDETERMINED = "und"
@@ -119,6 +119,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     columns may hold anything. A tie goes to the language that sorts first. A null text, one without a
     letter, and any text if the model knows no language, is ``und`` with score 0. An empty table stays empty.
     """
+    prefer_small_batches(documents.sparkSession)
     shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")

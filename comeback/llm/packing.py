@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm.arrays import from_binary, offsets_of, rows_of, text_slices, to_binary
 from comeback.llm.expressions import or_empty
-from comeback.llm.frames import grand_total, parts_needed, share
+from comeback.llm.frames import grand_total, parts_needed, prefer_small_batches, share
 from comeback.llm.tokenizing import TOKEN, Encoder
 
 # The text in a pool. A document counts for a little more than its text, which bounds the number of tiny ones.
@@ -60,6 +60,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least one token")
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     n_pools = parts_needed(grand_total(texts, F.octet_length("text") + DOCUMENT_OVERHEAD), POOL_BYTES)
     encoder = share(documents.sparkSession, Encoder.from_file(tokenizer_path))
@@ -124,6 +125,7 @@ def _cut_to_capacity(
                     "ids": to_binary(ids, np.append(offsets[owners] + starts, len(ids))),
                 }
             )
+        pa.default_memory_pool().release_unused()
 
 
 def _pack_pool(pool: pa.Table, n_pools: int, capacity: int, attention_break_even: float) -> pa.Table:

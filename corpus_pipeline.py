@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Its result
-is written as Parquet and read again, so a failure costs one stage at most.
+is written as Parquet and read again, so a failure costs one stage at most. All stages read texts
+of any length whole and turn an empty table into an empty one; all but the last keep every column, whatever
+its name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,30 +23,42 @@ MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the corpus's languages, and fill in a missing ``lang``."""
+    """Drop documents that are not clearly in one of the corpus's languages, and fill in a missing ``lang``.
+
+    Null, empty and letterless texts go, as do those on which two languages tie. Repeated rows fare alike.
+    """
     identified = identify_languages(_set_aside(docs), train_language_model(docs, tokenizer_path(PIECE_VOCABULARY)))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(accepted, "lang", F.coalesce("row.lang", "lang_pred"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of exact and near copies."""
+    """Keep the first document of every group of exact and near copies.
+
+    A repeated row stays once, a null or empty text is a copy of nothing, and a row without an id goes.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. No document is dropped."""
+    """Replace every secret by a mask. No row is dropped, and a null or empty text stays as it is."""
     masked = mask_secrets(find_secrets(_set_aside(docs), train_character_models(labelled_samples(docs))))
     return _recounted(_restored(masked, "text", F.col("text")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat the documents of scarce sources and leave out some of ample ones, until all have their weight."""
+    """Repeat the documents of scarce sources and leave out some of ample ones, until all have their weight.
+
+    A repeated document keeps its id. Texts without words go, repeated rows count once, and null is a source.
+    """
     return _recounted(mixed_documents(docs, mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its ids and its place in a training sequence."""
+    """Tokenize the documents, and give each piece its ids and its place in a training sequence.
+
+    Every row is packed, a repeated one each time. A null or empty text is the end id alone.
+    """
     return pack_documents(docs, tokenizer_path(TOKENIZER), END_ID)
 
 

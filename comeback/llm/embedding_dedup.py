@@ -5,6 +5,9 @@ the order into blocks. A block is compared with itself and the next. Where vecto
 leading bits fill more blocks than that, as a crowd of near copies does, those blocks are compared too,
 so the window never hides a pair that the hashes brought together. Every pair is verified exactly, and
 counted in the first pass in which it meets.
+
+Vectors are wide and most have no partner, so the passes run twice. First the windows compare 32-byte
+sketches. Only the vectors whose sketch was close to a neighbour's are then sorted and compared whole.
 """
 
 import math
@@ -17,13 +20,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.arrays import contiguous
+from comeback.llm.arrays import contiguous, from_binary, to_binary
 from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components
 from comeback.llm.frames import settle
-from comeback.operators.relational import number_rows
+from comeback.llm.sketches import SKETCH_WORDS, distance_bound, distances, separation, sketch
+from comeback.operators.relational import broadcast_if_small, number_rows
 
 SIGNATURE_BITS = 62
 
+# A run is the vectors that agree in the leading bits of a pass. Sketches are compared in stretches of the order
+# that hold 2 ** STRETCH_BITS runs. A run longer than MAX_RUN is left out of its stretch and compared whole.
+STRETCH_BITS = 6
+MAX_RUN = 8192
+
+# The share of the permitted misses that may be due to sketches. The rest is due to the passes.
+SKETCH_RISK = 0.01
+
 
 @dataclass(frozen=True)
 class Passes:
@@ -37,7 +49,7 @@ class Passes:
     def for_recall(cls, n_vectors: int, threshold: float, window: int, recall: float, seed: int) -> "Passes":
         """Enough bits that unrelated vectors rarely fill a window, and enough passes for a pair at the threshold."""
         bits = math.ceil(math.log2(max(2 * n_vectors / window, 1)))
-        agree = (1 - math.acos(threshold) / math.pi) ** bits
+        agree = (1 - separation(threshold)) ** bits
         return cls(1 if agree == 1 else math.ceil(math.log1p(-recall) / math.log1p(-agree)), bits, seed)
 
     def signatures(self, vectors: np.ndarray, number: int) -> np.ndarray:
@@ -65,9 +77,12 @@ def link_vectors(
     rows = settle(embeddings.select("vec_id", "embedding", digest.alias("digest")))
     vectors = rows.where(F.col("digest").isNotNull()).groupBy("digest")
     vectors = settle(vectors.agg(F.any_value("embedding").alias("embedding"), F.count("*").alias("copies")))
-    n_vectors = vectors.count()
-    passes = Passes.for_recall(n_vectors, threshold, window, recall, seed)
-    tiles = _tiles(vectors.join(_places(vectors, n_vectors, passes, window), "digest"))
+    sketch_risk = SKETCH_RISK * (1 - recall)
+    passes = Passes.for_recall(vectors.count(), threshold, window, recall + sketch_risk, seed)
+    suspects = settle(_suspects(vectors, passes, window, distance_bound(threshold, sketch_risk)))
+    n_suspects = suspects.count()
+    vectors = settle(vectors.join(broadcast_if_small(suspects, n_suspects), "digest", "left_semi"))
+    tiles = _tiles(vectors.join(_places(vectors, n_suspects, passes, window), "digest"))
     links = tiles.groupBy("pass", "lower", "upper").applyInArrow(lambda tile: _compare(tile, threshold), LINK_SCHEMA)
     groups = add_components(rows.drop("embedding"), links, "vec_id")
     return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
@@ -95,22 +110,68 @@ def _digests(embeddings: pa.Array) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
-def _places(vectors: DataFrame, n_vectors: int, passes: Passes, window: int) -> DataFrame:
-    """For each digest and pass: its leading bits, its block, and the first and last block that it has to meet."""
+def _signed(vectors: DataFrame, passes: Passes) -> DataFrame:
+    """For each ``digest`` and ``pass``: the ``signature``, its ``leading`` bits, and the vector's ``sketch``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in _matrices(batch["embedding"]):
-                digests = batch["digest"].take(rows)
-                for number in range(passes.count):
-                    signed = {"pass": np.full(len(rows), number), "signature": passes.signatures(matrix, number)}
-                    yield pa.record_batch({**signed, "digest": digests})
+                signatures = np.column_stack([passes.signatures(matrix, number) for number in range(passes.count)])
+                bounds = np.arange(len(rows) + 1, dtype=np.int32)
+                yield pa.record_batch(
+                    {
+                        "digest": batch["digest"].take(rows),
+                        "sketch": to_binary(sketch(matrix, passes.seed).ravel(), SKETCH_WORDS * bounds),
+                        "signatures": pa.ListArray.from_arrays(passes.count * bounds, signatures.ravel()),
+                    }
+                )
 
-    signed = settle(vectors.mapInArrow(sign, "pass LONG, signature LONG, digest BINARY"))
+    return (
+        vectors.mapInArrow(sign, "digest BINARY, sketch BINARY, signatures ARRAY<LONG>")
+        .select("digest", "sketch", F.posexplode("signatures").alias("pass", "signature"))
+        .withColumn("pass", F.col("pass").cast("long"))
+        .withColumn("leading", F.shiftright("signature", SIGNATURE_BITS - passes.leading_bits))
+    )
+
+
+def _suspects(vectors: DataFrame, passes: Passes, window: int, max_distance: int) -> DataFrame:
+    """The digests that may have a partner: a neighbour's sketch is close, or their run is too long to tell."""
+    signed = _signed(vectors, passes)
+    crowds = settle(signed.groupBy("pass", "leading").count().where(F.col("count") > MAX_RUN))
+    crowd_part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("count") / MAX_RUN)).alias("crowd_part")
+    stretches = signed.join(broadcast_if_small(crowds, crowds.count()), ["pass", "leading"], "left").select(
+        "pass", F.shiftright("leading", STRETCH_BITS).alias("stretch"), crowd_part, "signature", "digest", "sketch"
+    )
+
+    def screen(rows: pa.Table) -> pa.Table:
+        in_crowd = rows["crowd_part"][0].is_valid
+        return (rows if in_crowd else _with_close_sketch(rows, passes, window, max_distance)).select(["digest"])
+
+    return stretches.groupBy("pass", "stretch", "crowd_part").applyInArrow(screen, "digest BINARY").distinct()
+
+
+def _with_close_sketch(stretch: pa.Table, passes: Passes, window: int, max_distance: int) -> pa.Table:
+    """The rows whose sketch is close to another in their block, in an adjacent block or in their run."""
+    stretch = stretch.sort_by([("signature", "ascending"), ("digest", "ascending")])
+    sketches = from_binary(stretch["sketch"], np.uint64)[0].reshape(-1, SKETCH_WORDS)
+    leading = stretch["signature"].to_numpy() >> (SIGNATURE_BITS - passes.leading_bits)
+    found = np.zeros(stretch.num_rows, bool)
+    for start in range(0, stretch.num_rows, window):
+        since, stop = max(min(start - window, np.searchsorted(leading, leading[start])), 0), start + window
+        close = distances(sketches[start:stop], sketches[since:stop]) <= max_distance
+        np.fill_diagonal(close[:, start - since :], False)
+        found[start:stop] |= close.any(axis=1)
+        found[since:stop] |= close.any(axis=0)
+    return stretch.filter(found)
+
+
+def _places(vectors: DataFrame, n_vectors: int, passes: Passes, window: int) -> DataFrame:
+    """For each digest and pass: its leading bits, its block, and the first and last block that it has to meet."""
+    signed = settle(_signed(vectors, passes).drop("sketch"))
     ranked = number_rows(signed, ["pass", "signature", "digest"], "rank").select(
         "digest",
         "pass",
-        F.shiftright("signature", SIGNATURE_BITS - passes.leading_bits).alias("leading"),
+        "leading",
         F.floor((F.col("rank") - F.col("pass") * n_vectors) / window).cast("int").alias("block"),
     )
     runs = settle(ranked.groupBy("pass", "leading").agg(F.min("block").alias("first"), F.max("block").alias("last")))

@@ -2,7 +2,9 @@ from collections import Counter
 
 import numpy as np
 
+from comeback.llm import embedding_dedup
 from comeback.llm.embedding_dedup import Passes, link_vectors
+from comeback.llm.sketches import distance_bound, distances, sketch
 from comeback.session import small_table
 from tests.llm.support import groups, with_clashes
 from tests.support import rows
@@ -17,7 +19,9 @@ def at_cosine(vector, cosine, random):
     return (cosine * vector / np.linalg.norm(vector) + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside)).tolist()
 
 
-def test_links_equal_those_of_all_pairs_also_in_a_crowd_of_many_windows(spark, many_partitions):
+def test_links_equal_those_of_all_pairs_also_in_a_crowd_of_many_windows(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_RUN", 40)
+    monkeypatch.setattr(embedding_dedup, "STRETCH_BITS", 2)
     random = np.random.default_rng(1)
     centres = random.standard_normal((60, 24))
     vectors = [
@@ -44,6 +48,27 @@ def test_links_equal_those_of_all_pairs_also_in_a_crowd_of_many_windows(spark, m
     )
 
 
+def test_only_vectors_with_a_close_sketch_are_compared_whole(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    strangers = random.standard_normal((3000, 64))
+    vectors = [*strangers.tolist(), *(at_cosine(vector, 0.951, random) for vector in strangers[:50])]
+    compared, places = [], embedding_dedup._places
+    monkeypatch.setattr(embedding_dedup, "_places", lambda df, *rest: compared.append(df.count()) or places(df, *rest))
+    linked = link_vectors(small_table(spark, enumerate(vectors), SCHEMA), window=16).where("NOT kept")
+    assert sorted(rows(linked, "vec_id", "component_id")) == [(3000 + n, n) for n in range(50)]
+    assert 100 <= sum(compared) < 110
+
+
+def test_the_sketch_bound_is_exceeded_as_rarely_as_stated():
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((2000, 64))
+    partners = np.array([at_cosine(vector, 0.95, random) for vector in vectors])
+    apart = distances(sketch(vectors, 0), sketch(partners, 0)).diagonal()
+    assert 0.04 < (apart > distance_bound(0.95, 0.1)).mean() < 0.12
+    assert apart.max() <= distance_bound(0.95, 1e-5) < 64
+    assert distance_bound(1.0, 1e-5) == 0
+
+
 def test_huge_and_tiny_vectors_are_compared_by_direction(spark):
     table = small_table(spark, [(1, [3e300, 4e300]), (2, [3e-300, 4e-300])], SCHEMA)
     assert rows(link_vectors(table), "vec_id", "component_id") == [(1, 1), (2, 1)]

@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -49,11 +50,11 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -70,11 +71,11 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {**option, "type": kind if kind in (int, float) else str}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, program: str = "comeback") -> argparse.ArgumentParser:
     """The parser, with each job's docstring as its help."""
-    parser = argparse.ArgumentParser(prog="comeback", description="New-user retention analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark, and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -83,10 +84,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, destination = find_jobs()[options.pop("job")], options.pop("save")
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, program: str = "comeback"
+) -> None:
+    """Run one job of the ``modules``, and show or save its result."""
+    options = vars(build_parser(modules, program).parse_args(arguments))
+    job, destination = find_jobs(modules)[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("comeback").setLevel(logging.INFO)
     result = job(build_session(), **options)

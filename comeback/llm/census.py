@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.arrays import from_binary, offsets_of, rows_of, run_offsets, to_binary
-from comeback.llm.frames import grand_total, parts_needed
+from comeback.llm.frames import number_copies, parts_needed, text_volume
 
 # The text in a block, and the text whose fingerprints fill one bucket. Either is handled in memory.
 BLOCK_BYTES = 4 << 20
@@ -35,13 +35,15 @@ def map_with_frequencies(
 ) -> DataFrame:
     """Count the 64-bit ``fingerprints`` of all blocks of documents, then call ``use`` on each block.
 
+    The documents have a ``doc_id`` and a ``text``. A row that is repeated very often is spread over all blocks.
     Frequencies are upper bounds, the same in every block: about one fingerprint in 4,000 shares its
     bucket and its four bytes with another, and they are counted together. A frequency of 1 is exact.
     """
-    text_bytes = grand_total(documents, F.octet_length("text"))
+    text_bytes = text_volume(documents)
     n_buckets = parts_needed(text_bytes, BUCKET_BYTES)
     n_blocks = max(parts_needed(text_bytes, BLOCK_BYTES), documents.sparkSession.sparkContext.defaultParallelism)
-    blocks = documents.withColumn("block", F.pmod(F.xxhash64(*documents.columns), F.lit(n_blocks)))
+    numbered = number_copies(documents)
+    blocks = numbered.withColumn("block", F.pmod(F.xxhash64(*numbered.columns), F.lit(n_blocks))).drop("copy")
 
     def ask(block: pa.Table) -> pa.Table:
         return _tally(block["block"][0].as_py(), _keys(fingerprints(block), n_buckets))

@@ -16,6 +16,12 @@ from comeback.session import materialize, small_table
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A document counts for this many bytes more than its text, which bounds the number of tiny ones in a task.
+DOCUMENT_OVERHEAD = 64
+
+# Up to this many equal rows may go to one task together.
+MAX_EQUAL_ROWS = 8
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder and have Spark release the shuffle files that led to it.
@@ -56,6 +62,11 @@ def grand_total(df: DataFrame, amount: Column | str) -> int:
     return df.agg(or_zero(F.sum(amount))).collect()[0][0]
 
 
+def text_volume(documents: DataFrame) -> int:
+    """The bytes by which work on the documents is divided into tasks."""
+    return grand_total(documents, or_zero(F.octet_length("text")) + DOCUMENT_OVERHEAD)
+
+
 def parts_needed(amount: int, capacity: int) -> int:
     """How many parts of a given capacity hold an amount; at least one."""
     return max(1, -(-amount // capacity))
@@ -82,6 +93,31 @@ def add_offsets(df: DataFrame, order_by: Sequence[Column | str], size: Column |
     )
 
 
+def number_copies(documents: DataFrame) -> DataFrame:
+    """Add ``copy``, so that a hash of all columns spreads even a row that is repeated millions of times.
+
+    Where a ``doc_id``, or null, has more than ``MAX_EQUAL_ROWS`` rows, equal ones are numbered from 0: they are counted
+    before the shuffle and dealt out again by many tasks. All other rows get 0 and are not moved.
+    """
+    key, plain = F.struct("doc_id"), documents.withColumn("copy", F.lit(0).cast("long"))
+    crowded = settle(documents.groupBy(key.alias("_key")).count().where(F.col("count") > MAX_EQUAL_ROWS))
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return plain
+    crowded, same_key = broadcast_if_small(crowded, n_crowded), key == F.col("_key")
+    counted = documents.join(crowded, same_key, "left_semi").groupBy(documents.columns).agg(F.count("*").alias("_rows"))
+    n_lanes = F.ceil(F.sqrt("_rows"))
+    lanes = counted.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    lanes = lanes.repartition(documents.sparkSession.sparkContext.defaultParallelism, *lanes.columns)
+    copy = F.explode(F.sequence("_lane", F.col("_rows") - 1, n_lanes)).alias("copy")
+    return plain.join(crowded, same_key, "left_anti").unionByName(lanes.select(*documents.columns, copy))
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of the whole row, to break ties. Unlike the row itself, it has an order even if a column is a map."""
+    return F.xxhash64(*(as_column(name).cast("string") for name in df.columns))
+
+
 def bounded_sample(df: DataFrame, max_rows: int, per: str | None = None) -> DataFrame:
     """At most ``max_rows`` rows, or as many for each value of ``per``: those whose ``doc_id`` hashes lowest.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from comeback.llm.arrays import Words, contiguous, gram_hashes, offsets_of, rows_of
 from comeback.llm.census import Frequencies, map_with_frequencies
 from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components
-from comeback.llm.frames import add_offsets, settle
+from comeback.llm.frames import add_offsets, row_hash, settle
 from comeback.llm.inverted_index import InvertedIndex
 
 # The shingles in a shard, and in the queries that one task puts to it. A set counts for a few more
@@ -68,9 +68,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """
     groups = link_documents(documents, shingle_words, threshold)
     leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("text", F.struct("*").alias("row")).alias("ranked"))
-    kept = rows.join(leaders, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("ranked").alias("ranked"))
-    return kept.select("ranked.row.*")
+    rows = documents.select("doc_id", F.struct("*").alias("row"), row_hash(documents).alias("tie"))
+    greatest = F.max_by("row", F.struct("row.text", "tie")).alias("row")
+    return rows.join(leaders, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
 
 
 def _shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import or_zero
 from comeback.llm.expressions import keep_words, words_of
-from comeback.llm.frames import add_offsets, grand_total, parts_needed, settle
+from comeback.llm.frames import add_offsets, grand_total, parts_needed, row_hash, settle
 from comeback.operators.relational import broadcast_if_small, number_rows
 
 
@@ -85,8 +85,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     The one document per source at which the target is reached keeps only the words that are taken.
     """
-    size = F.size(words_of("text"))
-    rows = documents.groupBy(_document()).agg(F.max_by(F.struct("*"), F.struct(size, "text")).alias("row"))
+    rank = F.struct(F.size(words_of("text")), row_hash(documents))
+    rows = documents.groupBy(_document()).agg(F.max_by(F.struct("*"), rank).alias("row"))
     uses = mix.schedule.groupBy(_document(), "epoch").agg(F.sum("length").cast("int").alias("taken"))
     uses = uses.join(mix.sizes.select(_document(), "size"), "document")
     text = F.col("row.text")

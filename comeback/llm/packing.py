@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from comeback.llm.arrays import from_binary, offsets_of, rows_of, text_slices, to_binary
 from comeback.llm.expressions import or_empty
-from comeback.llm.frames import grand_total, parts_needed, prefer_small_batches, share
+from comeback.llm.frames import number_copies, parts_needed, prefer_small_batches, share, text_volume
 from comeback.llm.tokenizing import TOKEN, Encoder
 
-# The text in a pool. A document counts for a little more than its text, which bounds the number of tiny ones.
+# The text in a pool.
 POOL_BYTES = 8 << 20
-DOCUMENT_OVERHEAD = 64
 
 # The length at which attention costs as much as all the rest of a transformer: about six times its width.
 ATTENTION_BREAK_EVEN = 6 * 2048
@@ -62,11 +61,12 @@ def pack_documents(
         raise ValueError("capacity must be at least one token")
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    n_pools = parts_needed(grand_total(texts, F.octet_length("text") + DOCUMENT_OVERHEAD), POOL_BYTES)
+    n_pools = parts_needed(text_volume(texts), POOL_BYTES)
     encoder = share(documents.sparkSession, Encoder.from_file(tokenizer_path))
-    pieces = texts.mapInArrow(partial(_cut_to_capacity, encoder, end_id, capacity), PIECE_SCHEMA)
-    pools = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))).groupBy("pool")
-    return pools.applyInArrow(
+    cut = partial(_cut_to_capacity, encoder, end_id, capacity)
+    pieces = number_copies(texts).mapInArrow(cut, f"{PIECE_SCHEMA}, copy LONG")
+    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_pools))).drop("copy")
+    return dealt.groupBy("pool").applyInArrow(
         lambda pool: _pack_pool(pool, n_pools, capacity, attention_break_even),
         f"{PIECE_SCHEMA}, length LONG, sequence_id LONG, offset LONG",
     )
@@ -123,6 +123,7 @@ def _cut_to_capacity(
                     "start": starts,
                     "doc_tokens": np.diff(offsets)[owners],
                     "ids": to_binary(ids, np.append(offsets[owners] + starts, len(ids))),
+                    "copy": batch["copy"][rows].take(owners),
                 }
             )
         pa.default_memory_pool().release_unused()

@@ -57,7 +57,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least one word")
     row_key = F.unhex(F.md5(F.concat_ws(" ", F.xxhash64("doc_id"), "text"))).alias("row_key")
-    spans = _repeated_spans(documents.where(F.col("text").isNotNull()).select(row_key, "text"), window)
+    spans = _repeated_spans(documents.where(F.col("text").isNotNull()).select("doc_id", row_key, "text"), window)
     joined = documents.select(row_key, F.struct("*").alias("row")).join(spans, "row_key", "left")
     others = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() != "removed"]
     marked = joined.select(*others, F.coalesce("removed", F.array()).alias("removed"))
@@ -93,7 +93,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     covered = passages.join(repeats, "passage", "left").select("digest", spans.alias("spans"))
     placed = found.join(covered, "digest").select("row_key", "first_word", F.inline("spans"))
     in_text = span(F.col("first_word") + F.col("start"), F.col("first_word") + F.col("end"))
-    return settle(placed.groupBy("row_key").agg(merge_spans(F.collect_list(in_text)).alias("removed")))
+    return settle(placed.groupBy("row_key").agg(merge_spans(F.collect_set(in_text)).alias("removed")))
 
 
 def _seeds(words: Words, seed: int) -> tuple[np.ndarray, np.ndarray]:

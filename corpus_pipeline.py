@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Its result
-is written as Parquet and read again, so a failure costs one stage at most. All stages read texts
-of any length whole and turn an empty table into an empty one; all but the last keep every column, whatever
-its name.
+is written as Parquet and read again, so a run that is resumed after a failure repeats one stage at most. All
+stages read texts of any length whole and turn an empty table into an empty one; all but the last keep every
+column, whatever its name.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,13 @@ from comeback.llm.packing import pack_documents
 from comeback.llm.secret_scan import find_secrets, mask_secrets
 from comeback.llm.tables import read_table, tokenizer_path
 from comeback.session import output_folder
+from comeback.sources.folders import create_marker, exists
 
 MIN_LANGUAGE_SCORE = 0.65
 
+# The file that marks a stage's folder as complete.
+FINISHED = "_FINISHED"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the corpus's languages, and fill in a missing ``lang``.
@@ -85,11 +91,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each writes a folder of its name; the last one's is returned."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each writes a folder of its name; the last one's is returned.
+
+    With ``resume``, the stages that an earlier run over the same documents finished in ``output_dir`` are not
+    repeated. Nothing is overwritten: a stage that was cut short starts again in ``<name>-2``, and so on.
+    """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _past_failed_attempts(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        if not (resume and exists(spark, path)):
+            stage(spark, docs, sf_dir).write.parquet(path)
+            create_marker(spark, f"{path}/{FINISHED}")
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _past_failed_attempts(spark: SparkSession, first: str) -> str:
+    """The first of a stage's folders that is either complete or not yet there."""
+    attempts = (first if number == 1 else f"{first}-{number}" for number in count(1))
+    return next(path for path in attempts if exists(spark, f"{path}/{FINISHED}") or not exists(spark, path))

@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, prose, with_clashes, words
@@ -12,6 +14,7 @@ CREDENTIAL = 'password = "hunter2hunter2"'
 
 def run(spark, folder, table):
     corpus = with_clashes(documents(spark, table), "score", "secrets", "size", "digest", "ids")
+    corpus = corpus.withColumn("headers", F.create_map(F.lit("server"), "source"))
     corpus.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     *stages, packed = (spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES)
@@ -44,5 +47,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert rows(packed.where("start = 0"), "doc_id") == rows(mixed, "doc_id")
 
 
+def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    documents(spark, [(n, "text") for n in range(9)]).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def sound(spark, docs, data_dir):
+        calls.append("sound")
+        return docs.where("doc_id > 2")
+
+    def fails_once(spark, docs, data_dir):
+        calls.append("fails_once")
+        return docs.where(F.assert_true((F.col("doc_id") < 8) | F.lit(len(calls) > 2)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", sound), ("second", fails_once)])
+    arguments = spark, str(tmp_path), f"{tmp_path}/out"
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.run(*arguments)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(*arguments)
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(*arguments, resume=True), "doc_id") == [(n,) for n in range(3, 9)]
+    assert calls == ["sound", "fails_once", "sound", "fails_once"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert [stage.count() for stage in run(spark, tmp_path, [])] == [0] * 5

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comeback.config import KEY
 from comeback.functions.dates import Day, DayRange
 from comeback.operators import campaigns, channels, features, orders
-from comeback.operators.cohorts import is_first_login, new_user_cohort
+from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.labels import add_label
 from comeback.operators.relational import number_rows
 from comeback.plans.extras import export_extra_features
@@ -53,12 +53,13 @@ def first_day_feature_table(
     progress = Progress(spark, f"{folder}/progress/{days}")
     lists = read_value_lists(spark, data_dir)
 
-    cohort_days = distinct_days(read_table(spark, data_dir, "app_events", days).where(is_first_login()), "event_date")
+    cohort = materialize(new_user_cohort(read_table(spark, data_dir, "app_events", days)))
+    cohort_days = distinct_days(cohort, "cohort_date")
     pending = sorted(day for day in {*cohort_days, *table.days()} if day in days and not progress.is_done(day))
     for group in batched(pending, days_per_commit):
         span = DayRange(group[0], group[-1])
         logs = read_feature_logs(spark, data_dir, span)
-        table.replace_days(features.feature_table(new_user_cohort(logs.app_events), logs, lists), span)
+        table.replace_days(features.feature_table(cohort.where(span.covers("cohort_date")), logs, lists), span)
         progress.mark_done(span)
 
     stored = table.read(days)

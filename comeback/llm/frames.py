@@ -106,11 +106,20 @@ def number_copies(documents: DataFrame) -> DataFrame:
         return plain
     crowded, same_key = broadcast_if_small(crowded, n_crowded), key == F.col("_key")
     counted = documents.join(crowded, same_key, "left_semi").groupBy(documents.columns).agg(F.count("*").alias("_rows"))
-    n_lanes = F.ceil(F.sqrt("_rows"))
+    return plain.join(crowded, same_key, "left_anti").unionByName(deal_copies(counted, documents.columns, "_rows"))
+
+
+def deal_copies(counted: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Replace each row and its ``count`` by that many rows with a ``copy`` from 0, made by many tasks."""
+    n_lanes = F.ceil(F.sqrt(count))
     lanes = counted.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    lanes = lanes.repartition(documents.sparkSession.sparkContext.defaultParallelism, *lanes.columns)
-    copy = F.explode(F.sequence("_lane", F.col("_rows") - 1, n_lanes)).alias("copy")
-    return plain.join(crowded, same_key, "left_anti").unionByName(lanes.select(*documents.columns, copy))
+    lanes = lanes.repartition(counted.sparkSession.sparkContext.defaultParallelism, *keys, "_lane")
+    return lanes.withColumn("copy", F.explode(F.sequence("_lane", F.col(count) - 1, n_lanes))).drop("_lane", count)
+
+
+def text_hash() -> Column:
+    """What tells documents apart that share an id or have none."""
+    return F.xxhash64("text").alias("text_hash")
 
 
 def row_hash(df: DataFrame) -> Column:

@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import or_zero
 from comeback.llm.expressions import keep_words, words_of
-from comeback.llm.frames import add_offsets, grand_total, parts_needed, row_hash, settle
+from comeback.llm.frames import (
+    MAX_EQUAL_ROWS,
+    add_offsets,
+    deal_copies,
+    grand_total,
+    parts_needed,
+    row_hash,
+    settle,
+    text_hash,
+)
 from comeback.operators.relational import broadcast_if_small, number_rows
 
+# What names a row of the corpus. Rows that agree in all the rest are numbered by ``copy``.
+ROW_KEY = ("doc_id", "source", "text_hash", "copy")
+
 
 class Mix(NamedTuple):
     """The outcome of :func:`mix_sources`.
 
-    ``sizes`` has each document's ``doc_id``, ``source``, ``size``, ``source_size`` and its source's ``target``.
+    ``sizes`` has each document's ``ROW_KEY``, ``size``, ``source_size`` and its source's ``target``.
     ``schedule`` has the pieces in the order of ``slot`` and ``offset``: ``length`` words from ``start`` of the
-    document with that ``doc_id`` and ``source``, in its ``epoch``. Some slot numbers stay unused.
+    document with that key, in its ``epoch``. Some slot numbers stay unused.
     """
 
     sizes: DataFrame
@@ -31,14 +43,14 @@ class Mix(NamedTuple):
 
     def usage(self) -> DataFrame:
         """``sizes`` with the words ``taken`` from each document, repeats counted."""
-        taken = self.schedule.groupBy(_document()).agg(F.sum("length").alias("taken"))
-        used = self.sizes.select("*", _document()).join(taken, "document", "left")
+        taken = self.schedule.groupBy(_document(), "copy").agg(F.sum("length").alias("taken"))
+        used = self.sizes.select("*", _document()).join(taken, ["document", "copy"], "left")
         return used.withColumn("taken", or_zero("taken")).drop("document")
 
 
-def _document() -> Column:
-    """A document's key. Inside a struct, nulls are equal to each other."""
-    return F.struct("doc_id", "source").alias("document")
+def _document(hashed_text: Column | str = "text_hash") -> Column:
+    """The key that a row shares with its copies. Inside a struct, nulls are equal to each other."""
+    return F.struct("doc_id", "source", hashed_text).alias("document")
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -62,11 +74,12 @@ def mix_sources(
     Each source gives its target, rounded to a whole word, and reruns agree however the input is partitioned.
 
     Words are split at ASCII white space. A null or empty text has size 0 and is never taken; a long one
-    spans many blocks. Null is an id and a source like any other, and a source without a weight gets 0. Rows
-    with the same id and source are one document, the longest. Other columns are ignored, and an empty table
-    gives an empty mix.
+    spans many blocks. Null is an id and a source like any other, and a source without a weight gets 0. Every
+    row is a document, also a repeated one or one that shares its id. Other columns are ignored, and an empty
+    table gives an empty mix.
     """
-    sizes = documents.groupBy("doc_id", "source").agg(F.max(F.size(words_of("text"))).cast("long").alias("size"))
+    sized = documents.select("doc_id", "source", text_hash(), F.size(words_of("text")).cast("long").alias("size"))
+    sizes = deal_copies(sized.groupBy(sized.columns).count(), sized.columns, "count")
     sizes = settle(sizes.withColumn("origin", F.struct("source")))
     sources = _allocate(sizes, weights, share, max_epochs)
     sources = sources.withColumn("n_blocks", F.ceil(F.col("quota") / block_words))
@@ -75,8 +88,8 @@ def mix_sources(
     sizes = sizes.join(broadcast_if_small(sources, n_sources), "origin")
     pieces = _pieces(sizes, n_sources, block_words, seed).join(_slots(sources, n_sources, seed), "block")
     return Mix(
-        sizes.select("doc_id", "source", "size", "source_size", "target"),
-        pieces.select("slot", "offset", "doc_id", "source", "epoch", "start", "length"),
+        sizes.select(*ROW_KEY, "size", "source_size", "target"),
+        pieces.select("slot", "offset", *ROW_KEY, "epoch", "start", "length"),
     )
 
 
@@ -84,15 +97,21 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The mix as rows of ``documents``: one for each time that a document is taken.
 
     The one document per source at which the target is reached keeps only the words that are taken.
+    Of rows with the same id, source and text, one lends its other columns to all.
     """
-    rank = F.struct(F.size(words_of("text")), row_hash(documents))
-    rows = documents.groupBy(_document()).agg(F.max_by(F.struct("*"), rank).alias("row"))
-    uses = mix.schedule.groupBy(_document(), "epoch").agg(F.sum("length").cast("int").alias("taken"))
-    uses = uses.join(mix.sizes.select(_document(), "size"), "document")
+    one_row = F.max_by(F.struct("*"), row_hash(documents)).alias("row")
+    rows = documents.groupBy(_document(text_hash())).agg(one_row, F.count("*").alias("count"))
+    uses = mix.schedule.groupBy(_document(), "copy", "epoch").agg(F.sum("length").cast("int").alias("taken"))
+    uses = uses.join(mix.sizes.select(_document(), "copy", "size"), ["document", "copy"])
+    if mix.sizes.where(F.col("copy") >= MAX_EQUAL_ROWS).isEmpty():
+        used = rows.join(uses, "document")
+    else:
+        # The texts move again, so that no one task has to write all copies of a row.
+        used = deal_copies(rows, ["document"], "count").join(uses, ["document", "copy"])
     text = F.col("row.text")
     shortened = keep_words(text, lambda positions: F.slice(positions, 1, F.col("taken")))
     row = F.col("row").withField("text", F.when(F.col("taken") < F.col("size"), shortened).otherwise(text))
-    return rows.join(uses, "document").select(row.alias("row")).select("row.*")
+    return used.select(row.alias("row")).select("row.*")
 
 
 def _allocate(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -117,8 +136,8 @@ def _pieces(sizes: DataFrame, n_sources: int, block_words: int, seed: int) -> Da
     """Lay each source's epochs end to end, each shuffled anew, up to its quota, and cut them into blocks."""
     epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_size")) - 1)
     uses = sizes.where((F.col("size") > 0) & (F.col("quota") > 0)).withColumn("epoch", F.explode(epochs))
-    uses = uses.select("doc_id", "source", "size", "epoch", "quota", "first_block")
-    shuffled = ["first_block", "epoch", F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id"]
+    uses = uses.select(*ROW_KEY, "size", "epoch", "quota", "first_block")
+    shuffled = ["first_block", "epoch", F.xxhash64(F.lit(seed), "epoch", *ROW_KEY), *ROW_KEY]
     laid = settle(add_offsets(uses, shuffled, "size", "position"))
     origins = laid.groupBy("first_block").agg(F.min("position").alias("source_position"))
     begin = F.col("position") - F.col("source_position")

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from comeback.llm import jobs
 from comeback.llm.mixing import cyclic_weights, mix_sources, mixed_documents
@@ -16,14 +17,14 @@ def test_weights_cycle_over_sources_by_code_point(spark):
 
 def test_a_scarce_source_stops_at_three_epochs_and_the_others_share_the_rest(spark, many_partitions):
     table = [
-        *((n, prose(n, 50), "en", "scarce") for n in range(10)),
+        *((n % 7, prose(n % 7, 50), "en", "scarce") for n in range(10)),
         *((n, prose(n, 40), "en", None) for n in range(10, 110)),
         *((n, text, "en", "blank") for n, text in enumerate(ODD_TEXTS[:3], start=200)),
         (None, prose(300, 7400), "en", "long"),
         (301, prose(301, 100), "en", "unweighted"),
     ]
     weights = small_table(spark, [("scarce", 5), (None, 2), ("long", 1), ("blank", 9)], "source STRING, weight INT")
-    corpus = with_clashes(documents(spark, table + table[:3]), "size", "document", "origin", "taken")
+    corpus = with_clashes(documents(spark, table), "size", "document", "origin", "taken", "copy", "text_hash", "count")
     mix = mix_sources(corpus, weights, block_words=10)
     assert not runs_python(mix.usage())
 
@@ -36,10 +37,10 @@ def test_a_scarce_source_stops_at_three_epochs_and_the_others_share_the_rest(spa
     assert taken == Counter(targets)
 
     schedule, slots, pieces = rows(mix.schedule), defaultdict(int), defaultdict(list)
-    for slot, offset, doc_id, source, epoch, start, length in schedule:
+    for slot, offset, doc_id, source, _, copy, epoch, start, length in schedule:
         assert offset == slots[slot, source]
         slots[slot, source] += length
-        pieces[doc_id, epoch].extend(range(start, start + length))
+        pieces[doc_id, copy, epoch].extend(range(start, start + length))
     assert set(slots.values()) == {10} and len({slot for slot, _ in slots}) == 1200
     assert all(sorted(positions) == list(range(len(positions))) for positions in pieces.values())
     so_far = Counter()
@@ -55,6 +56,15 @@ def test_a_scarce_source_stops_at_three_epochs_and_the_others_share_the_rest(spa
     assert written == Counter(targets)
 
 
+def test_one_whole_epoch_gives_back_every_row_whatever_its_id(spark):
+    table = [(1, "a b"), (1, "c d e"), (None, "f"), (None, "g h"), *[(2, "very often")] * 400]
+    corpus = documents(spark, table).withColumn("headers", F.create_map(F.lit("server"), "source"))
+    mix = mix_sources(corpus, cyclic_weights(corpus, (1,)), block_words=7)
+    expected = Counter((doc_id, len(words(text)), 808, len(words(text))) for doc_id, text in table)
+    assert Counter(rows(mix.usage(), "doc_id", "size", "source_size", "taken")) == expected
+    assert Counter(rows(mixed_documents(corpus, mix), "doc_id", "text")) == Counter(table)
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert rows(mix_sources(empty, cyclic_weights(empty, (1,))).usage()) == []

@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comeback.functions.columns import nulls_last
 from comeback.llm.arrays import Words, contiguous, gram_hashes, offsets_of, rows_of
 from comeback.llm.census import Frequencies, map_with_frequencies
 from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components
-from comeback.llm.frames import add_offsets, row_hash, settle
+from comeback.llm.frames import add_offsets, row_hash, settle, text_hash
 from comeback.llm.inverted_index import InvertedIndex
 
 # The shingles in a shard, and in the queries that one task puts to it. A set counts for a few more
@@ -30,7 +31,7 @@ from comeback.llm.inverted_index import InvertedIndex
 SHARD_SHINGLES = 250_000
 SET_OVERHEAD = 100
 
-SET_SCHEMA = "doc_id LONG, n_shingles LONG, digest BINARY, shingles ARRAY<LONG>, n_rarest INT"
+SET_SCHEMA = "doc_id LONG, text_hash LONG, n_shingles LONG, digest BINARY, shingles ARRAY<LONG>, n_rarest INT"
 
 
 def link_documents(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -44,12 +45,37 @@ def link_documents(documents: DataFrame, shingle_words: int = 5, threshold: floa
     ``component_id`` (the least id in reach). A repeated row is a copy like any other; a null id takes part
     but never names a component. Other columns are ignored, and an empty table gives an empty result.
     """
+    sets, links = _find_links(documents, shingle_words, threshold)
+    return add_components(sets.select("doc_id", "n_shingles", "digest"), links, "doc_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """One row of each group of linked documents, with all its columns: that with the least id, null last.
+
+    Documents are told apart by id and text, so unlike texts all stay even if they share an id or have none.
+    A repeated row stays once at most, and ties go by a hash, so reruns agree. See :func:`link_documents`.
+    """
+    sets, links = _find_links(documents, shingle_words, threshold)
+    document = F.struct(*nulls_last("doc_id"), "text_hash").alias("document")
+    groups = add_components(sets.select(document, "digest"), links, "document")
+    leaders = groups.where(F.col("document") == F.col("component_id")).select("document").distinct()
+    rows = documents.select(*_identifiers(), F.struct("*").alias("row"), row_hash(documents).alias("tie"))
+    distinct = rows.groupBy(document).agg(F.max_by("row", "tie").alias("row"))
+    return distinct.join(leaders, "document", "left_semi").select("row.*")
+
+
+def _identifiers() -> list[Column]:
+    return [F.col("doc_id").cast("long"), text_hash()]
+
+
+def _find_links(documents: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Every row's set as in ``SET_SCHEMA``, and the links between the distinct sets."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and not above 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = settle(
         map_with_frequencies(
-            documents.select(F.col("doc_id").cast("long"), "text"),
+            documents.select(*_identifiers(), "text"),
             lambda block: _shingle_sets(block["text"], shingle_words)[0],
             partial(_searchable_sets, shingle_words=shingle_words, threshold=exact),
             SET_SCHEMA,
@@ -57,20 +83,7 @@ def link_documents(documents: DataFrame, shingle_words: int = 5, threshold: floa
     )
     sharded = _shard(sets.where(F.col("digest").isNotNull()))
     cells = _cells(sharded, _routes(sharded, exact)).join(sharded.drop("shard"), "place")
-    links = cells.groupBy("shard", "part").applyInArrow(lambda cell: _search(cell, exact), LINK_SCHEMA)
-    return add_components(sets.select("doc_id", "n_shingles", "digest"), links, "doc_id")
-
-
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Of each group of :func:`link_documents`, the document with the least id, with all its columns.
-
-    Of several rows with that id, the one with the greatest text stays. Rows without an id go.
-    """
-    groups = link_documents(documents, shingle_words, threshold)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"), row_hash(documents).alias("tie"))
-    greatest = F.max_by("row", F.struct("row.text", "tie")).alias("row")
-    return rows.join(leaders, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
+    return sets, cells.groupBy("shard", "part").applyInArrow(lambda cell: _search(cell, exact), LINK_SCHEMA)
 
 
 def _shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +119,7 @@ def _searchable_sets(block: pa.Table, frequencies: Frequencies, shingle_words: i
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "text_hash": block["text_hash"],
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
             "shingles": pa.ListArray.from_arrays(bounds, shingles[kept].view(np.int64)),

@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of exact and near copies.
 
-    A repeated row stays once, a null or empty text is a copy of nothing, and a row without an id goes.
+    A repeated row stays once, and a null or empty text is a copy of nothing. A missing or shared id drops no text.
     """
     return drop_near_duplicates(docs)
 
@@ -55,7 +55,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat the documents of scarce sources and leave out some of ample ones, until all have their weight.
 
-    A repeated document keeps its id. Texts without words go, repeated rows count once, and null is a source.
+    A repeated document keeps its id. Texts without words go, every repeated row counts, and null is a source.
     """
     return _recounted(mixed_documents(docs, mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE))))
 

@@ -52,7 +52,15 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, many_partitions):
 def test_a_pair_exactly_at_the_threshold_is_one_group_and_one_row_of_it_stays(spark):
     table = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v"), (5, None)]
     kept = drop_near_duplicates(with_clashes(documents(spark, [*table, table[0], (None, "no id")]), "ranked"))
-    assert rows(kept, "doc_id", "ranked") == [(1, "extra"), (3, "extra"), (4, "extra"), (5, "extra")]
+    assert rows(kept, "doc_id", "ranked") == [(1, "extra"), (3, "extra"), (4, "extra"), (5, "extra"), (None, "extra")]
+
+
+def test_a_shared_or_missing_id_neither_drops_a_text_nor_saves_a_copy(spark):
+    first, second, third, fourth, fifth = (prose(seed, 60) for seed in range(5))
+    distinct = [(1, first), (1, second), (2, third), (None, fourth), (None, fifth)]
+    copies = [(2, f"{first} more"), (None, f"{third} more"), (None, fourth), *[(1, second)] * 20]
+    kept = drop_near_duplicates(with_clashes(documents(spark, distinct + copies), "document", "text_hash", "tie"))
+    assert Counter(rows(kept, "doc_id", "text")) == Counter(distinct)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(3, 4), Fraction(1)])

@@ -35,7 +35,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     identified, distinct, masked, mixed, packed = run(spark, tmp_path, clean + odd)
     assert rows(identified, "doc_id", "lang") == [(n, "en") for n in (0, 1, *range(1, 40), 52, 53, 54, None)]
-    assert rows(distinct, "doc_id") == [(n,) for n in (*range(40), 53, 54)]
+    assert rows(distinct, "doc_id") == [(n,) for n in (*range(40), 53, 54, None)]
     changed = set(rows(masked, "text", "n_chars")) - set(rows(distinct, "text", "n_chars"))
     assert changed == {(text := f'{prose(53, 50)} password = "[SECRET]"', len(text))}
 

@@ -133,8 +133,10 @@ def bounded_sample(df: DataFrame, max_rows: int, per: str | None = None) -> Data
     A first cut by each group's counted size leaves about twice that many to be shuffled and ranked.
     """
     draw = uniform_draw(F.xxhash64("doc_id"), "sample")
-    grouped = df.withColumn("_group", F.xxhash64(per or F.lit(0)))
+    order, n_likely = [draw, F.xxhash64(*df.columns)], 2 * max_rows + 50
+    if per is None:
+        return df.where(draw * df.count() < n_likely).orderBy(order).limit(max_rows)
+    grouped = df.withColumn("_group", F.xxhash64(per))
     sizes = settle(grouped.groupBy("_group").agg(F.count("*").alias("_rows")))
-    likely = grouped.join(broadcast_if_small(sizes, sizes.count()), "_group")
-    likely = likely.where(draw * F.col("_rows") < 2 * max_rows + 50)
-    return first_rows(likely, ["_group", "_rows"], [draw, F.xxhash64(*df.columns)], max_rows).select(df.columns)
+    likely = grouped.join(broadcast_if_small(sizes, sizes.count()), "_group").where(draw * F.col("_rows") < n_likely)
+    return first_rows(likely, ["_group", "_rows"], order, max_rows).select(df.columns)

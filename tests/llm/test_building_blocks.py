@@ -73,3 +73,11 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((200, leaf) for leaf in range(100, 130)), (300, 300)]
     found = connected_components(small_table(spark, edges, "one INT, other INT"))
     assert rows(found) == [*((node, 0) for node in range(1, 40)), *((node, 100) for node in [*range(101, 130), 200])]
+
+
+def test_a_sample_of_the_whole_table_is_that_of_one_group_without_a_join(spark, capsys):
+    table = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"))
+    sample = bounded_sample(table, 40)
+    sample.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert len(rows(sample)) == 40 and rows(sample) == rows(bounded_sample(table, 40, per="lang"))

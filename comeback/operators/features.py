@@ -119,11 +119,14 @@ def add_arrival_reasons(cohort: DataFrame, coin_links: DataFrame, invite_logs: D
 
 
 def feature_table(cohort: DataFrame, logs: FeatureLogs, lists: ValueLists) -> DataFrame:
-    """All first-day features of the cohort's truly new users, for any number of days in one plan."""
+    """All first-day features of the cohort's truly new users, for any number of days in one plan.
+
+    Old accounts go first, so the events of a shared login that is "first" every day are dropped as they are read.
+    """
     return (
         cohort.select(KEY)
-        .transform(add_event_features, logs.app_events)
         .transform(with_new_account, logs.accounts, lists)
+        .transform(add_event_features, logs.app_events)
         .transform(add_loyalty, logs.points_logs, logs.checkin_logs)
         .transform(add_arrival_reasons, logs.coin_links, logs.invite_logs)
         .transform(add_default_channel_counts, logs.channel_logs)

@@ -42,6 +42,14 @@ def test_bots_get_their_whole_day_into_the_feature_table(spark, tmp_path, monkey
     assert_matches_sql(first_day_feature_table(spark, data), FIRST_DAY_FEATURE_TABLE, data)
 
 
+def test_the_long_day_of_an_old_account_is_never_sorted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("comeback.operators.sequences._cut_days", lambda *_: pytest.fail("The day was sorted"))
+    views = [event("demo", 0, "$AppViewScreen", screen_name=HOME) for _ in range(PIECE_SIZE + 1)]
+    accounts = [{"user_id": "demo", "ts": at(-30)}, {"user_id": "person", "ts": at(0)}]
+    data = write_tables(tmp_path, app_events=[event("demo"), event("person"), *views], accounts=accounts)
+    assert rows(first_day_feature_table(spark, data), "user_id") == [("person",)]
+
+
 @pytest.fixture(scope="module")
 def walks(spark):
     """A cohort, its steps in disorder, and each user's true sequence."""

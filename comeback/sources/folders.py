@@ -26,3 +26,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the caller has just written its final name, which must be free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import as_column, or_zero
 from comeback.functions.hashing import uniform_draw
-from comeback.operators.relational import broadcast_if_small, first_rows
+from comeback.operators.relational import broadcast_if_small, first_rows, is_small
 from comeback.session import materialize, small_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +22,10 @@ DOCUMENT_OVERHEAD = 64
 # Up to this many equal rows may go to one task together.
 MAX_EQUAL_ROWS = 8
 
+# A lookup splits a key with more rows than this. Lanes grow where that would split more than so many keys.
+ROWS_PER_LANE = 10_000
+MAX_SPLIT_KEYS = 100_000
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder and have Spark release the shuffle files that led to it.
@@ -117,6 +121,23 @@ def deal_copies(counted: DataFrame, keys: Sequence[str], count: str) -> DataFram
     return lanes.withColumn("copy", F.explode(F.sequence("_lane", F.col(count) - 1, n_lanes))).drop("_lane", count)
 
 
+def look_up(rows: DataFrame, entries: DataFrame, key: str, spread_by: Column, narrow: bool = True) -> DataFrame:
+    """Left-join ``entries``, one per ``key``, each with the counted ``n_rows`` that will ask for it.
+
+    Entries that are ``narrow`` and few are broadcast. Otherwise the rows of a crowded key are dealt over lanes by
+    a hash of ``spread_by``, and its entry is copied to each. Only the bounded list of crowded keys is broadcast.
+    """
+    entries = settle(entries)
+    n_entries, n_asking = entries.agg(F.count("*"), or_zero(F.sum("n_rows"))).first()
+    if narrow and is_small(n_entries):
+        return rows.join(F.broadcast(entries.drop("n_rows")), key, "left")
+    n_lanes = F.ceil(F.col("n_rows") / max(ROWS_PER_LANE, parts_needed(n_asking, MAX_SPLIT_KEYS)))
+    crowded = F.broadcast(entries.where(n_lanes > 1).select(key, n_lanes.alias("_lanes")))
+    dealt = rows.join(crowded, key, "left").withColumn("_lane", or_zero(F.pmod(F.xxhash64(spread_by), "_lanes")))
+    copies = entries.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copies.drop("n_rows"), [key, "_lane"], "left").drop("_lane", "_lanes")
+
+
 def text_hash() -> Column:
     """What tells documents apart that share an id or have none."""
     return F.xxhash64("text").alias("text_hash")

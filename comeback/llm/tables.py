@@ -11,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id LONG, quality INT, toxic INT",
     "embeddings": "vec_id LONG, embedding ARRAY<FLOAT>, label INT",
     "conversations": "conv_id LONG, turn LONG, role STRING, text STRING",
+    "pages": "page_id LONG, url STRING, html STRING",
 }
 
 

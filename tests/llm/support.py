@@ -3,9 +3,11 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,21 @@ def runs_python(df: DataFrame) -> bool:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over the documents of a data folder."""
+    """The result of DuckDB SQL over the corpus tables that a data folder has."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for path in (Path(data_dir, f"{name}.parquet") for name in SCHEMAS):
+            if path.exists():
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -> str:
+    """Make a data folder with some corpus tables."""
+    for name, rows in tables.items():
+        pq.write_table(small_table(spark, rows, SCHEMAS[name]).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def groups(ids: list, linked) -> list[tuple]:
     """For each row, its number of links and the least id in reach, by trying all pairs of row numbers."""
     partners = [[other for other in range(len(ids)) if other != row and linked(row, other)] for row in range(len(ids))]

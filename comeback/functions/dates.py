@@ -1,5 +1,6 @@
 """Calendar days and ranges of them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -66,3 +67,9 @@ ALL_DAYS = DayRange()
 def is_weekend(day: Column | str) -> Column:
     """1 on Saturday and Sunday, else 0."""
     return indicator(F.weekday(day) >= SATURDAY)
+
+
+def value_by_day(values: Mapping[date, int], default: int) -> Column:
+    """The value for a row's ``cohort_date``, or the default on other days."""
+    days = {value: [day for day in values if values[day] == value] for value in {*values.values()} - {default}}
+    return F.coalesce(*(F.when(F.col("cohort_date").isin(days[value]), value) for value in days), F.lit(default))

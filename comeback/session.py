@@ -8,11 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,13 @@ SETTINGS = {
 }
 
 
+class Counted(NamedTuple):
+    """Rows that are cheap to read, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` picks the master by default."""
     builder = SparkSession.builder.appName("comeback").config(map={**SETTINGS, **(settings or {})})
@@ -69,6 +77,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measured(df: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize`, followed by the values of some aggregates, which are taken as the rows are written."""
+    seen, names = Observation(), [f"aggregate_{place}" for place in range(len(aggregates))]
+    rows = materialize(df.observe(seen, *(value.alias(name) for value, name in zip(aggregates, names, strict=True))))
+    return rows, *(seen.get[name] for name in names)
+
+
+def materialize_counted(df: DataFrame) -> Counted:
+    """:func:`materialize`, with the number of rows, which takes no job of its own."""
+    return Counted(*materialize_measured(df, F.count("*")))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the passes of one fit, and release it afterwards."""
@@ -86,13 +106,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """Submit independent steps together, so their Spark jobs share the cluster; results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 
-def map_concurrently(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list:
+def map_concurrently(
+    spark: SparkSession, step: Callable[[Any], Any], items: Iterable, at_once: int = MAX_CONCURRENT_JOBS
+) -> list:
     """Run ``step`` for every item, as :func:`concurrently` does."""
-    return concurrently(spark, *(partial(step, item) for item in items))
+    return concurrently(spark, *(partial(step, item) for item in items), at_once=at_once)

@@ -1,7 +1,11 @@
 """Looking into folders on any file system that Spark can reach. Nothing here deletes."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+from comeback.session import map_concurrently
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,14 +26,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def find_files(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size of every file that matches a glob pattern, by its path below the folder."""
+    file_system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    depth = pattern.count("/") + 1
+    found = ((entry.getPath().toString(), entry.getLen()) for entry in file_system.globStatus(location) or [])
+    return {"/".join(path.split("/")[-depth:]): size for path, size in found}
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file that the caller has just written its final name, which must be free."""
-    file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}")
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that the caller has just written to a folder the suffix of what they hold."""
+    file_system, location = _locate(spark, folder)
+
+    def rename(name: str) -> None:
+        if not file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{name.removesuffix(old)}{new}")):
+            raise OSError(f"Could not rename {name} in {folder}")
+
+    map_concurrently(spark, rename, [name for name in list_names(spark, folder) if name.endswith(old)])

@@ -1,8 +1,16 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from comeback.session import concurrently, materialize, output_folder, shared_folder
+from comeback.session import (
+    concurrently,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    output_folder,
+    shared_folder,
+)
 
 
 def stand_in_session(master: str, setting: str | None = None) -> SimpleNamespace:
@@ -36,6 +44,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in table.rdd.toDebugString().decode()
 
 
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_rows_are_measured_while_they_are_materialized(spark, n_rows):
+    table = spark.range(2000).distinct().join(spark.range(n_rows), "id").orderBy("id")
+    stored, size, total = materialize_measured(table, F.count("*"), F.sum("id"))
+    assert (stored.count(), size, total or 0) == (n_rows, n_rows, sum(range(n_rows)))
+    assert materialize_counted(spark.range(5).limit(0)).size == 0
+
+
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):

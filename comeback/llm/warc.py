@@ -23,8 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from comeback.llm.expressions import or_empty
 from comeback.llm.frames import look_up, prefer_small_batches
 from comeback.llm.warc_format import MAGIC, format_record, header, parse_records, sha1_base32, target_uri
-from comeback.session import map_concurrently
-from comeback.sources.folders import list_names, rename
+from comeback.sources.folders import change_suffixes
 
 SUFFIX = ".warc.gz"
 COMPRESSION_LEVEL = 6
@@ -73,8 +72,7 @@ def write_archives(
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = rows.mapInArrow(partial(_compress_captures, date), "members BINARY")
     members.select(F.col("members").cast("string")).write.text(folder, compression="none", lineSep="\0")
-    written = [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".txt")]
-    map_concurrently(spark, lambda path: rename(spark, path, path.removesuffix(".txt") + SUFFIX), written)
+    change_suffixes(spark, folder, ".txt", SUFFIX)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.features import add_action_counts
 from comeback.operators.labels import add_label
 from comeback.session import materialize
+from comeback.sources.bucketed_tables import BucketedTable
 from comeback.sources.day_tables import DayTable, distinct_days
 from comeback.sources.schemas import BOOLEAN, COHORTS, LABELS, LONG, TEXT, declare
 from comeback.sources.tables import read_table
@@ -56,7 +57,7 @@ def merge_labels(
 ) -> DataFrame:
     """Merge new cohorts, newly known outcomes and late corrections into the table ``labels``.
 
-    Only days with a change are rewritten, and cohorts before ``first_day`` are taken as final. The
+    Only buckets with a change are rewritten, and cohorts before ``first_day`` are taken as final. The
     result is the stored table with each row's ``outcome`` in this run: ``inserted``, ``updated`` or
     ``kept``. Rows remember the ``run_id`` that wrote them, so repeating a run reports the same.
     """
@@ -64,14 +65,14 @@ def merge_labels(
     events = _loaded_events(spark, data_dir, loaded_through)
     labels = add_label(new_user_cohort(events.where(days.covers("event_date"))), events, horizon, days)
 
-    table = DayTable(spark, f"{output_dir}/labels", STORED_LABELS)
-    stored = table.read(days).withColumnRenamed("y", "stored_y")
+    table = BucketedTable(spark, f"{output_dir}/labels", STORED_LABELS)
+    stored = table.read().where(days.covers("cohort_date")).withColumnRenamed("y", "stored_y")
     changes = (
         labels.join(stored, KEY, "left")
         .where(F.col("inserted_by").isNull() | ~F.col("y").eqNullSafe(F.col("stored_y")))
         .withColumns({"inserted_by": F.coalesce("inserted_by", F.lit(run_id)), "changed_by": F.lit(run_id)})
     )
-    table.upsert(materialize(changes.select(STORED_LABELS.names)), KEY)
+    table.upsert(materialize(changes.select(STORED_LABELS.names)))
 
     outcome = (
         F.when(F.col("inserted_by") == run_id, "inserted")

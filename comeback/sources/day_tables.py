@@ -5,7 +5,7 @@ rows for. A stored day that it covers but has no rows for is overwritten with an
 other day is touched, which makes every daily job safe to repeat.
 """
 
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Collection, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from comeback.functions.dates import ALL_DAYS
 from comeback.session import map_concurrently, small_table
-from comeback.sources.folders import list_names
+from comeback.sources.folders import find_files, list_names
 
 # How Spark names the partition of rows without a day.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -27,6 +27,22 @@ def distinct_days(df: DataFrame, day_column: str = "cohort_date") -> list[date]:
     return sorted(day for (day,) in days.collect())
 
 
+def rows_per_day(df: DataFrame) -> dict[date, int]:
+    """The number of rows of each ``cohort_date``."""
+    return dict(df.groupBy("cohort_date").count().collect())
+
+
+def files_by_day(
+    spark: SparkSession, path: str, days: Collection[date] | None, pattern: str
+) -> Iterator[tuple[date, str, int]]:
+    """The files that match a glob pattern in the folders of some cohort days, or of all: day, path below it, size."""
+    if days is None or days:
+        wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
+        for found, size in find_files(spark, path, f"cohort_date={wanted}/{pattern}").items():
+            day, _, below = found.removeprefix("cohort_date=").partition("/")
+            yield date.fromisoformat(day), below, size
+
+
 def partition_writer(
     df: DataFrame, *partition_by: str, order_by: Sequence[Column | str] = ()
 ) -> DataFrameWriter:
@@ -86,13 +102,3 @@ class DayTable:
         # Every write names its files anew, so a folder that lists the same ones got no rows.
         stale = [folder for folder, files in before.items() if files and list_names(self.spark, folder) == files]
         map_concurrently(self.spark, empty, stale)
-
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
-        """Insert ``rows`` in place of stored rows with the same keys, which must include the day.
-
-        ``rows`` is read more than once, so materialize it first if it is costly.
-        """
-        days = distinct_days(rows, self.day_column)
-        if days:
-            untouched = self.read(days).join(rows, keys, "left_anti")
-            self.replace_days(untouched.unionByName(rows))

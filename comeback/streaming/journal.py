@@ -1,33 +1,51 @@
-"""What a stream has brought so far, folded into one state per day.
+"""What a stream has brought so far, kept by day in a few segments of doubling sizes.
 
-Each day has two slots. A batch folds its entries into the state in one slot, writes the result to the
-other, and then stamps that with its id. The state that it started from stays whole meanwhile, so a batch
-that is replayed after a failure starts from the same one. However many batches a day has had, a batch
-reads one state of it.
+A batch appends its entries to each of their days as a new segment, and takes in the day's latest segments as long
+as they are less than twice its size. After n batches a day thus has about log n segments, and each entry has been
+written about log n times.
+
+A segment is written to a slot that holds nothing live, and counts once it is stamped with the batches that it
+covers. The segments that it took in stay whole until a later batch reuses their slots, so a batch that is replayed
+after a failure starts from the same ones.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from itertools import chain, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comeback.session import materialize, small_table
-from comeback.sources.day_tables import DayTable, distinct_days, partition_writer
-from comeback.sources.folders import create_marker, list_names
-from comeback.sources.schemas import LONG, declare
+from comeback.functions.dates import value_by_day
+from comeback.session import map_concurrently, small_table
+from comeback.sources.day_tables import DayTable, files_by_day, partition_writer, rows_per_day
+from comeback.sources.folders import create_marker
+
+STAMP = "_batches-"
+
+# A segment with fewer entries is not worth a file of its own, and is always taken in by the next.
+MIN_SEGMENT_ENTRIES = 1000
+
 
-STAMP = "_batch-"
+class Segment(NamedTuple):
+    """The entries of one day from a run of batches. ``n_entries`` counts them as they came, before any folding."""
+
+    day: date
+    slot: int
+    first_batch: int
+    last_batch: int
+    n_entries: int
 
 
 class Journal:
-    """Entries with a cohort key, each with the last ``batch`` that contributed to it."""
+    """Entries with a cohort key. A user and day may have one in every segment."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
-        self._folders = DayTable(spark, path, declare(schema, batch=LONG))
+        self._folders = DayTable(spark, path, schema)
 
     def days(self) -> list[date]:
         """The days that have entries, ascending."""
@@ -35,39 +53,52 @@ class Journal:
 
     def latest_day(self, before_batch: int) -> date | None:
         """The latest day that the batches before this one had entries for."""
-        return next((day for day in reversed(self.days()) if self._slot(day, before_batch) is not None), None)
+        return next((day for day in reversed(self.days()) if self.segments([day], before_batch)), None)
+
+    def segments(self, days: Collection[date], before_batch: float = math.inf) -> dict[date, list[Segment]]:
+        """The live segments of those days that have any, oldest first: now, or as a batch found them."""
+        stamped = []
+        for day, path, _ in files_by_day(self._spark, self._folders.path, days, f"slot=*/{STAMP}*"):
+            slot, stamp = path.removeprefix("slot=").split(f"/{STAMP}")
+            stamped.append(Segment(day, int(slot), *map(int, stamp.split("-"))))
+        live = defaultdict(list)
+        for segment in sorted(stamped, key=lambda segment: -segment.last_batch):
+            if segment.last_batch < (live[segment.day][0].first_batch if segment.day in live else before_batch):
+                live[segment.day].insert(0, segment)
+        return dict(live)
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        """All entries of the given days."""
+        return self._read(chain.from_iterable(self.segments(days).values()))
 
-    def read(self, days: Iterable[date], before_batch: float = math.inf) -> DataFrame:
-        """The state of the given days: the latest, or the one that a batch starts from."""
-        slots = {day: self._slot(day, before_batch) for day in days}
-        paths = [self._path(day, slot) for day, slot in slots.items() if slot is not None]
-        schema = self._folders.schema
+    def append(self, entries: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> list[date]:
+        """Add a batch's materialized entries, and return their days. ``fold`` compacts entries that are rewritten."""
+        arriving = rows_per_day(entries)
+        live, taken_in, written = self.segments(arriving, batch_id), [], []
+        for day, n_entries in arriving.items():
+            earlier, first_batch = live.get(day, []), batch_id
+            slot = next(slot for slot in count() if all(segment.slot != slot for segment in earlier))
+            while earlier and earlier[-1].n_entries < max(2 * n_entries, MIN_SEGMENT_ENTRIES):
+                taken_in.append(earlier.pop())
+                first_batch, n_entries = taken_in[-1].first_batch, n_entries + taken_in[-1].n_entries
+            written.append(Segment(day, slot, first_batch, batch_id, n_entries))
+
+        rows = fold(self._read(taken_in).unionByName(entries)) if taken_in else entries
+        rows = rows.withColumn("slot", value_by_day({segment.day: segment.slot for segment in written}, 0))
+        # In this order, the few entries that make members can be read without all the others.
+        partition_writer(rows, "cohort_date", "slot", order_by=["joins_cohort", "user_id"]).parquet(self._folders.path)
+        map_concurrently(self._spark, self._stamp, written)
+        return sorted(arriving)
+
+    def _folder(self, segment: Segment) -> str:
+        return f"{self._folders.day_path(segment.day)}/slot={segment.slot}"
+
+    def _stamp(self, segment: Segment) -> None:
+        stamp = f"{STAMP}{segment.first_batch}-{segment.last_batch}-{segment.n_entries}"
+        create_marker(self._spark, f"{self._folder(segment)}/{stamp}")
+
+    def _read(self, segments: Iterable[Segment]) -> DataFrame:
+        paths, schema = list(map(self._folder, segments)), self._folders.schema
         if not paths:
             return small_table(self._spark, [], schema)
         return self._spark.read.load(paths, "parquet", schema, basePath=self._folders.path).select(schema.names)
-
-    def merge(self, entries: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """Fold a batch's entries into the state of their days, and return those days."""
-        entries = materialize(entries.withColumn("batch", F.lit(batch_id).cast("long")))
-        days = distinct_days(entries)
-        spare = {day: int(self._slot(day, batch_id) == 0) for day in days}
-        slot = F.col("cohort_date").isin([day for day in days if spare[day]]).cast("int")
-        state = fold(self.read(days, batch_id).unionByName(entries)).withColumn("slot", slot)
-        # In this order, the few entries that make members can be read without all the others.
-        partition_writer(state, "cohort_date", "slot", order_by=["joins_cohort", "user_id"]).parquet(self._folders.path)
-        for day in days:
-            create_marker(self._spark, f"{self._path(day, spare[day])}/{STAMP}{batch_id}")
-        return days
-
-    def _path(self, day: date, slot: int) -> str:
-        return f"{self._folders.day_path(day)}/slot={slot}"
-
-    def _slot(self, day: date, before_batch: float) -> int | None:
-        """The slot with the day's latest stamp before a batch."""
-        stamps = [
-            (int(name.removeprefix(STAMP)), slot)
-            for slot in (0, 1)
-            for name in list_names(self._spark, self._path(day, slot))
-            if name.startswith(STAMP)
-        ]
-        return max((stamp for stamp in stamps if stamp[0] < before_batch), default=(None, None))[1]

@@ -2,9 +2,9 @@
 
 Events count however late they come, so no watermark could ever expire streaming state, and it would
 grow with every user-day for ever. The state is kept in files instead: each batch is reduced and
-folded into a *journal* kept by day. The cohort rows that the batch touched are then derived
+appended to a *journal* kept by day. The cohort rows that the batch touched are then derived
 anew from the journal and replace their stored versions. Days that it did not touch are not read,
-and only days with a changed row are rewritten.
+and only the buckets with a changed row are rewritten.
 
 The table's rows follow from the journal alone, so a batch that is replayed after a failure ends in
 the same table, given a file system that moves folders atomically.
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from comeback.config import KEY
 from comeback.functions.columns import aliased
 from comeback.operators.relational import flag_matches, is_small, union_by_name
-from comeback.session import materialize
-from comeback.sources.day_tables import DayTable, partition_writer
+from comeback.session import materialize, materialize_measured
+from comeback.sources.bucketed_tables import BucketedTable
+from comeback.sources.day_tables import partition_writer
 from comeback.sources.schemas import BOOLEAN, COHORTS, declare
 from comeback.streaming.journal import Journal
 from comeback.streaming.landing import run_stream
@@ -49,7 +50,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.table = DayTable(spark, f"{output_dir}/{self.name}", self.schema)
+        self.table = BucketedTable(spark, f"{output_dir}/{self.name}", self.schema)
         self.journal = Journal(spark, f"{output_dir}/journal", self.journal_schema)
 
     @abstractmethod
@@ -58,15 +59,15 @@ class LiveTable(ABC):
 
     @abstractmethod
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
-        """The table's rows for ``cohort``, from all their entries, keyed like them, with ``day_offset``."""
+        """The table's rows for ``cohort``, from all their entries: unfolded, keyed like them, with ``day_offset``."""
 
     def totals(self) -> dict[str, Column]:
         """The aggregates that merge the table's own columns of the journal."""
         return {}
 
     def fold(self, entries: DataFrame) -> DataFrame:
-        """Merge earlier and new journal entries into one per user and day."""
-        merged = {"joins_cohort": F.bool_or("joins_cohort"), **self.totals(), "batch": F.max("batch")}
+        """Merge journal entries into one per user and day."""
+        merged = {"joins_cohort": F.bool_or("joins_cohort"), **self.totals()}
         return entries.groupBy(KEY).agg(*aliased(merged))
 
     def outdated_days(self, batch_id: int) -> set[date]:
@@ -80,32 +81,37 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Journal one micro-batch and upsert the rows that it changes."""
-        arrived = self.journal.merge(self.reduce(batch).select(self.journal_schema.names), batch_id, self.fold)
-        changed = materialize(self._changed_rows(arrived, batch_id))
-        changes_per_day = dict(changed.groupBy("cohort_date").count().collect())
-        if not changes_per_day:
+        news = materialize(self.reduce(batch).select(self.journal_schema.names))
+        arrived = self.journal.append(news, batch_id, self.fold)
+        changed = self._changed_rows(news, arrived, batch_id)
+        changed, n_changed, days = materialize_measured(changed, F.count("*"), F.collect_set("cohort_date"))
+        if not n_changed:
             return
-        entries = self._entries_for(changes_per_day)
-        if is_small(sum(changes_per_day.values())):
+        entries = self._entries_for(days)
+        if is_small(n_changed):
             # Only a shortcut: without it, ``derive`` aggregates all users' entries and then joins.
             entries = entries.join(F.broadcast(changed), KEY, "left_semi")
-        unchanged = self.table.read(changes_per_day).join(changed, KEY, "left_anti")
-        self.table.replace_days(unchanged.unionByName(self.derive(changed, entries)))
+        self.table.upsert(self.derive(changed, entries), changed)
 
-    def _changed_rows(self, arrived: Collection[date], batch_id: int) -> DataFrame:
+    def _changed_rows(self, news: DataFrame, arrived: Collection[date], batch_id: int) -> DataFrame:
         """The keys of the cohort rows that the batch has entries for, and of all those on outdated days."""
-        touched = {day - timedelta(offset) for day in arrived for offset in self.day_offsets}
-        # A day that is not stored is derived whole. That also restores one lost in a failed commit.
-        outdated = touched.difference(self.table.days()) | self.outdated_days(batch_id)
-        current = touched - outdated
-        members = self.journal.read(outdated | current).where("joins_cohort").select(KEY).dropna().distinct()
-        news = self._entries_for(current).where(F.col("batch") == batch_id)
-        flagged = flag_matches(members, news, KEY, "has_news")
-        return flagged.where((F.col("has_news") == 1) | ~F.col("cohort_date").isin(sorted(current))).select(KEY)
+        outdated = self.outdated_days(batch_id)
+        days = {day - timedelta(offset) for day in arrived for offset in self.day_offsets} | outdated
+        members = self.journal.read(days).where("joins_cohort").select(KEY).dropna().distinct()
+        affected = union_by_name(*(_keyed_for(news, offset) for offset in self.day_offsets))
+        flagged = flag_matches(members, affected, KEY, "has_news")
+        # A bucket that is not stored is derived whole. That also restores one lost in a failed commit.
+        is_current = self.table.layout(days).is_stored() & ~F.col("cohort_date").isin(sorted(outdated))
+        return flagged.where((F.col("has_news") == 1) | ~is_current).select(KEY)
 
     def _entries_for(self, days: Collection[date]) -> DataFrame:
         def at(offset: int) -> DataFrame:
-            entries = self.journal.read({day + timedelta(offset) for day in days}).dropna(subset="user_id")
-            return entries.withColumns({"cohort_date": F.date_sub("cohort_date", offset), "day_offset": F.lit(offset)})
+            return _keyed_for(self.journal.read({day + timedelta(offset) for day in days}), offset)
 
         return union_by_name(*map(at, self.day_offsets))
+
+
+def _keyed_for(entries: DataFrame, offset: int) -> DataFrame:
+    """Key entries like the cohort rows that lie ``offset`` days before them."""
+    moved = {"cohort_date": F.date_sub("cohort_date", offset), "day_offset": F.lit(offset)}
+    return entries.dropna(subset="user_id").withColumns(moved)

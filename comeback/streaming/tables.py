@@ -89,7 +89,7 @@ class LiveRegisteredLogins(LiveTable):
         return {"registered_at": F.min("registered_at")}
 
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
-        return cohort.join(entries.dropna(subset="registered_at"), KEY).select(self.schema.names)
+        return cohort.join(self.fold(entries.dropna(subset="registered_at")), KEY).select(self.schema.names)
 
 
 class LiveActionCounts(LiveTable):
@@ -107,7 +107,7 @@ class LiveActionCounts(LiveTable):
         return {name: F.sum(name) for name in ACTIONS}
 
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
-        return cohort.join(entries, KEY).select(self.schema.names)
+        return cohort.join(self.fold(entries), KEY).select(self.schema.names)
 
 
 class LiveLabels(LiveTable):

@@ -100,7 +100,7 @@ def read_report(folder: Path) -> pd.DataFrame:
 
 def data_files(folder: Path) -> dict[str, set[str]]:
     """The names of the data files in each partition of a table. A rewritten file has a new name."""
-    return {part.name: {path.name for path in part.glob("part-*")} for part in folder.glob("*=*")}
+    return {part.name: {path.name for path in part.rglob("part-*")} for part in folder.glob("*=*")}
 
 
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:

@@ -17,7 +17,7 @@ from comeback.plans.features_sql import ACTION_COUNTS
 from comeback.plans.labels_sql import RETENTION_LABEL_JOB
 from comeback.plans.models import train_random_forest
 from comeback.plans.navigation_sql import KEY_PATH_COUNTS
-from comeback.sources.day_tables import DayTable
+from comeback.sources.bucketed_tables import BucketedTable
 from comeback.sources.tables import read_table
 from comeback.streaming import jobs, journal
 from tests.awkward import HEX_IDS
@@ -57,14 +57,14 @@ def test_a_batch_that_fails_while_writing_is_counted_once(spark, tmp_path, monke
     def run(*files):
         return jobs.follow_first_day_counts(spark, land(tmp_path / "in", "app_events", *files), str(tmp_path / "out"))
 
-    def write_some_days_and_fail(table, new_rows):
-        replace_days(table, new_rows.where(written))
+    def write_some_days_and_fail(table, new_rows, layout, covered):
+        replace_buckets(table, new_rows.where(written), layout, [])
         raise InterruptedError
 
     run([event("a"), event("b"), event("a", 0, "share"), event("c", 1, "share")])
-    replace_days = DayTable.replace_days
+    replace_buckets = BucketedTable.replace_buckets
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(DayTable, "replace_days", write_some_days_and_fail)
+        patch.setattr(BucketedTable, "replace_buckets", write_some_days_and_fail)
         run([event("a", 0, "share"), event("c", 1)])
     assert rows(run(), "user_id", "share") == [("a", 2), ("b", 0), ("c", 1)]
 
@@ -73,14 +73,14 @@ def test_days_that_a_failed_commit_lost_are_restored(spark, tmp_path, monkeypatc
     def run(*files):
         return jobs.follow_retention_labels(spark, land(tmp_path / "in", "app_events", *files), str(tmp_path / "out"))
 
-    def fail_between_removing_old_files_and_adding_new_ones(table, new_rows):
-        for stored in table.days():
-            shutil.rmtree(table.day_path(stored))
+    def fail_between_removing_old_files_and_adding_new_ones(table, *arguments):
+        for bucket in list(Path(table.path).glob("*/bucket=*")):
+            shutil.rmtree(bucket)
         raise InterruptedError
 
     run([event("matures"), event("untouched", 2)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(DayTable, "replace_days", fail_between_removing_old_files_and_adding_new_ones)
+        patch.setattr(BucketedTable, "replace_buckets", fail_between_removing_old_files_and_adding_new_ones)
         run([event("new", 2), event(None, 3, None)])
     assert rows(run(), "user_id", "y") == [("matures", 0), ("new", None), ("untouched", None)]
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from comeback.config import CAMPAIGN, KEY, PLACEHOLDER_TITLES, SCREEN_VIEW
 from comeback.functions.columns import or_zero
 from comeback.operators.cohorts import by_user_day
-from comeback.operators.relational import add_totals
+from comeback.operators.relational import add_totals, broadcast_if_small, number_rows
+from comeback.session import Counted, materialize_counted
 
-# The page columns of one table. More pages make more tables.
+# The pages whose views are stored together, and so about as many columns as Spark plans with ease.
 PAGES_PER_GROUP = 2_000
 LABEL_LENGTH = 32
 
@@ -44,22 +45,33 @@ def page_column(title: str) -> str:
     return f"views_{label}_{hashlib.blake2b(title.encode(), digest_size=6).hexdigest()}"
 
 
-def page_titles(views: DataFrame) -> Iterator[str]:
-    """The distinct titles in ``views``, in order, fetched one partition at a time."""
-    return (title for (title,) in views.select("title").distinct().orderBy("title").toLocalIterator())
+def page_dictionary(views: DataFrame) -> Counted:
+    """Every distinct ``title`` with its ``page`` number, from 0 in the order of code points."""
+    titles, n_titles = materialize_counted(views.select("title").distinct())
+    return Counted(number_rows(titles, ["title"], "page"), n_titles)
 
 
-def add_page_map(cohort: DataFrame, views: DataFrame, name: str) -> DataFrame:
-    """Add a map from title to views, null for a row without any."""
-    seen = F.map_from_entries(F.collect_list(F.struct("title", "views")))
-    return cohort.join(views.groupBy(KEY).agg(seen.alias(name)), KEY, "left")
+def by_page_number(views: DataFrame, pages: Counted) -> DataFrame:
+    """The views of the dictionary's pages, with ``page`` in place of ``title``.
+
+    Titles may be very long, so they are looked up by a digest, which keeps the dictionary narrow.
+    """
+    views, numbers = (side.withColumn("title", F.unhex(F.sha2("title", 256))) for side in (views, pages.rows))
+    return views.join(broadcast_if_small(numbers, pages.size), "title").drop("title")
+
+
+def add_seen_pages(cohort: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Add ``seen``: the row's pairs of ``page`` and ``views`` in the order of the pages, or null if it has none."""
+    seen = F.sort_array(F.collect_list(F.struct("page", "views")))
+    return cohort.join(numbered.groupBy(KEY).agg(seen.alias("seen")), KEY, "left")
 
 
-def add_page_columns(cohort: DataFrame, views: DataFrame, titles: Sequence[str]) -> DataFrame:
-    """Add a zero-filled count column per title. Its metadata holds the exact ``title``."""
+def add_page_columns(cohort: DataFrame, numbered: DataFrame, titles: Mapping[int, str]) -> DataFrame:
+    """Add a zero-filled count column per page of ``titles``, in their order. Its metadata holds the exact ``title``."""
     counts = [
-        or_zero(F.try_element_at("seen", F.lit(title))).alias(page_column(title), metadata={"title": title})
-        for title in titles
+        or_zero(F.try_element_at("seen", F.lit(page))).alias(page_column(title), metadata={"title": title})
+        for page, title in sorted(titles.items())
     ]
-    # One small map per row crosses the shuffle; the many zeros are only made after the join.
-    return add_page_map(cohort, views.where(F.col("title").isin(list(titles))), "seen").select(*cohort.columns, *counts)
+    # Only the pages that were seen cross the shuffle; the many zeros are made after the join.
+    seen = add_seen_pages(cohort, numbered).withColumn("seen", F.map_from_entries("seen"))
+    return seen.select(*cohort.columns, *counts)

@@ -7,9 +7,6 @@ from comeback.config import FIRST_LOGIN, KEY
 from comeback.functions.columns import nulls_last
 from comeback.operators.relational import add_totals, flag_matches
 
-# The 64-bit words of the filter that stands for a cohort, and so the most rows that its broadcast can have.
-FILTER_WORDS = 2**20
-
 
 def is_first_login() -> Column:
     """Whether an event is a first login."""
@@ -25,19 +22,6 @@ def by_user_day(log: DataFrame, day_column: str) -> DataFrame:
     return keyed.withColumn("cohort_date", F.col(day_column).cast("date"))
 
 
-def likely_of_cohort(keyed: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of a keyed log that belong to the cohort, and a few others, without shuffling the log.
-
-    The cohort is broadcast as a Bloom filter of one hash, whose size is bounded whatever the cohort's. Each
-    million cohort rows let about 1.5% of the other user-days through, for a later join to remove.
-    """
-    hashed = F.xxhash64(*KEY)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), hashed.bitwiseAND(63).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    words = F.broadcast(cohort.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
-    return keyed.join(words, (word == F.col("_word")) & F.getbit("_bits", bit).eqNullSafe(1), "left_semi")
-
-
 def new_user_cohort(events: DataFrame) -> DataFrame:
     """One row per user and day with a first login. A reinstall puts a user in a second cohort."""
     return by_user_day(events.where(is_first_login()), "event_date").select(KEY).distinct()

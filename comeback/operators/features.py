@@ -15,12 +15,13 @@ from comeback.config import KEY
 from comeback.functions.columns import aliased, nulls_last, recode
 from comeback.functions.dates import is_weekend
 from comeback.operators.channels import add_default_channel_counts
-from comeback.operators.cohorts import by_user_day, likely_of_cohort
+from comeback.operators.cohorts import by_user_day
+from comeback.operators.membership import likely_of_cohort, restrict_to_cohort
 from comeback.operators.paths import add_navigation
 from comeback.operators.relational import add_totals, flag_matches, keep_first
 from comeback.operators.sequences import APP_NAVIGATION, navigation_steps
-from comeback.session import materialize
-from comeback.sources.schemas import FEATURES
+from comeback.session import Counted, map_concurrently, materialize, materialize_counted
+from comeback.sources.schemas import FEATURES, FIRST_DAY_EVENTS
 from comeback.sources.tables import FeatureLogs, ValueLists
 
 # The counted actions: column name -> (event, action type or None for any).
@@ -64,22 +65,27 @@ def _first_device() -> dict[str, Column]:
 
 def add_device(cohort: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``os`` and ``city``, both from the day's first event."""
-    own_events = likely_of_cohort(by_user_day(events, "event_date"), cohort)
-    return cohort.join(own_events.groupBy(KEY).agg(*aliased(_first_device())), KEY, "left")
+    members = materialize_counted(cohort)
+    relevant = likely_of_cohort(by_user_day(events, "event_date"), members)
+    return members.rows.join(relevant.groupBy(KEY).agg(*aliased(_first_device())), KEY, "left")
 
 
-def add_event_features(cohort: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the device, the action counts and the navigation.
+def own_events(cohort: Counted, events: DataFrame) -> DataFrame:
+    """The events of each cohort row's user and day. The log dwarfs them, so it is cut down as it is read."""
+    return restrict_to_cohort(by_user_day(events, "event_date").select(FIRST_DAY_EVENTS.names), cohort)
 
-    The event log dwarfs all others, so it is cut down to the cohort as it is read. One pass then takes all
-    plain aggregates, including the sizes of the days, which the second needs to put their steps in order.
+
+def add_event_features(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Complete the feature table: add device, action counts and navigation from the users' :func:`own_events`.
+
+    Both should be stored or materialized. One pass over the events takes all plain aggregates, including the
+    sizes of the days, which the second needs to put their steps in order.
     """
-    cohort = materialize(cohort)
-    own_events = likely_of_cohort(by_user_day(events, "event_date"), cohort)
     totals = {**_first_device(), **action_counts(), "n_steps": F.count_if(APP_NAVIGATION.is_step())}
-    days = materialize(own_events.groupBy(KEY).agg(*aliased(totals)))
-    navigated = add_navigation(cohort, navigation_steps(own_events), day_sizes=days)
-    return navigated.join(days.drop("n_steps"), KEY, "left").fillna(0, list(ACTIONS))
+    days = materialize(events.groupBy(KEY).agg(*aliased(totals)))
+    steps = navigation_steps(events.withColumnRenamed("cohort_date", "event_date"))
+    navigated = add_navigation(users, steps, day_sizes=days)
+    return navigated.join(days, KEY, "left").fillna(0, list(ACTIONS)).select(FEATURES.names)
 
 
 def registrations(accounts: DataFrame) -> DataFrame:
@@ -118,17 +124,21 @@ def add_arrival_reasons(cohort: DataFrame, coin_links: DataFrame, invite_logs: D
     )
 
 
-def feature_table(cohort: DataFrame, logs: FeatureLogs, lists: ValueLists) -> DataFrame:
-    """All first-day features of the cohort's truly new users, for any number of days in one plan.
-
-    Old accounts go first, so the events of a shared login that is "first" every day are dropped as they are read.
-    """
+def add_side_logs(cohort: DataFrame, logs: FeatureLogs) -> DataFrame:
+    """Add the features from the logs of loyalty, promotions and curators."""
     return (
-        cohort.select(KEY)
-        .transform(with_new_account, logs.accounts, lists)
-        .transform(add_event_features, logs.app_events)
-        .transform(add_loyalty, logs.points_logs, logs.checkin_logs)
+        cohort.transform(add_loyalty, logs.points_logs, logs.checkin_logs)
         .transform(add_arrival_reasons, logs.coin_links, logs.invite_logs)
         .transform(add_default_channel_counts, logs.channel_logs)
-        .select(FEATURES.names)
     )
+
+
+def feature_table(cohort: DataFrame, logs: FeatureLogs, lists: ValueLists) -> DataFrame:
+    """All first-day features of the cohort's truly new users, for any number of days.
+
+    Each log is scanned once, here, however often the result is used. Old accounts go first, so the events of a
+    shared login that is "first" every day are dropped as they are read.
+    """
+    members = materialize_counted(with_new_account(cohort.select(KEY), logs.accounts, lists))
+    parts = [add_side_logs(members.rows, logs), own_events(members, logs.app_events)]
+    return add_event_features(*map_concurrently(cohort.sparkSession, materialize, parts))

@@ -15,7 +15,7 @@ from comeback.config import FAVORITE, KEY, NAVIGATION_EVENTS, NAVIGATION_SCREENS
 from comeback.functions.columns import nulls_last
 from comeback.operators.cohorts import by_user_day
 from comeback.operators.relational import broadcast_if_small
-from comeback.session import materialize
+from comeback.session import materialize, materialize_counted
 
 PIECE_SIZE = 10_000
 
@@ -64,8 +64,7 @@ def sequence_pieces(
     """
     if day_sizes is None:
         day_sizes = steps.groupBy(KEY).agg(F.count("*").alias("n_steps"))
-    hot_days = materialize(day_sizes.where(F.col("n_steps") > piece_size).select(KEY))
-    n_hot = hot_days.count()
+    hot_days, n_hot = materialize_counted(day_sizes.where(F.col("n_steps") > piece_size).select(KEY))
     if not n_hot:
         return _whole_days(steps.join(cohort, KEY, "left_semi"), merge_repeats)
 

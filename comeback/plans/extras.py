@@ -1,12 +1,19 @@
 """The order and campaign features, as several jobs export them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from comeback.functions.columns import or_zero
 from comeback.functions.dates import DayRange
 from comeback.operators import campaigns, orders
-from comeback.session import concurrently, materialize
+from comeback.operators.relational import broadcast_if_small
+from comeback.session import Counted, concurrently, materialize, materialize_counted, materialize_measured
 from comeback.sources.csv_files import export_days
 from comeback.sources.tables import read_table
+from comeback.sources.wide_csv import read_wide_csv, write_wide_csv
+
+# In a broadcast, a title counts as one narrow row for every so many bytes.
+NARROW_ROW_BYTES = 100
 
 
 def export_extra_features(cohort: DataFrame, data_dir: str, days: DayRange, folder: str) -> DataFrame:
@@ -21,3 +28,29 @@ def export_extra_features(cohort: DataFrame, data_dir: str, days: DayRange, fold
         lambda: export_days(views, f"{folder}/campaign_views_csv", days),
     )
     return extras
+
+
+def export_wide_extras(cohort: DataFrame, data_dir: str, days: DayRange, path: str) -> DataFrame:
+    """Replace the export at ``path`` by a cohort's order flags beside its views per page, and read that back.
+
+    Returns each record's named fields, all its counts as the text ``page_views``, and as ``top_title`` the heading
+    of its largest count: the first on a tie, and null for a user who saw no page.
+    """
+    spark = cohort.sparkSession
+    cohort, n_rows = materialize_counted(cohort)
+    views = materialize(campaigns.page_views(cohort, read_table(spark, data_dir, "app_events", days)))
+    pages = campaigns.page_dictionary(views)
+    flagged = orders.add_order_flags(cohort, read_table(spark, data_dir, "shop_orders", days))
+    table = campaigns.add_seen_pages(flagged, campaigns.by_page_number(views, pages))
+    write_wide_csv(Counted(table, n_rows), Counted(pages.rows.select("page", "title"), pages.size), path)
+
+    records, headings = read_wide_csv(spark, path, flagged.schema, pages.size)
+    weight = or_zero(F.sum(F.ceil(F.octet_length("heading") / NARROW_ROW_BYTES)))
+    most = F.array_max("counts")
+    records = records.select(
+        *flagged.columns,
+        F.array_join(F.col("counts").cast("array<string>"), ",").alias("page_views"),
+        F.when(most > 0, F.array_position("counts", most) - 1).alias("place"),
+    )
+    titled = records.join(broadcast_if_small(*materialize_measured(headings, weight)), "place", "left")
+    return titled.select(*flagged.columns, "page_views", F.col("heading").alias("top_title"))

@@ -4,10 +4,8 @@ Every job takes a first and a last cohort day, by default all, and reads only th
 """
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comeback.config import KEY
 from comeback.functions.dates import Day, DayRange
@@ -15,17 +13,21 @@ from comeback.operators import campaigns, channels, features, orders
 from comeback.operators.cohorts import new_user_cohort
 from comeback.operators.labels import add_label
 from comeback.operators.relational import number_rows
-from comeback.plans.extras import export_extra_features
+from comeback.plans.extras import export_extra_features, export_wide_extras
+from comeback.plans.first_days import FirstDays, commit_spans
+from comeback.plans.page_table import PageTable
 from comeback.session import concurrently, materialize, output_folder
 from comeback.sources.csv_files import export_days
-from comeback.sources.day_tables import DayTable, distinct_days
+from comeback.sources.day_tables import DayTable, rows_per_day
 from comeback.sources.id_lists import supplied_cohort
 from comeback.sources.outputs import write_table
 from comeback.sources.progress import Progress
 from comeback.sources.schemas import FEATURES, TABLES
 from comeback.sources.tables import read_feature_logs, read_table, read_value_lists, table_path
 
-DAYS_PER_COMMIT = 28
+# The most work that a stop of the feature job can cost once the logs are read.
+DAYS_PER_COMMIT = 366
+USERS_PER_COMMIT = 20_000_000
 
 
 def _cohort_and(spark: SparkSession, data_dir: str, days: DayRange, *tables: str) -> list[DataFrame]:
@@ -33,6 +35,19 @@ def _cohort_and(spark: SparkSession, data_dir: str, days: DayRange, *tables: str
     return [cohort, *(read_table(spark, data_dir, name, days) for name in tables)]
 
 
+def first_day_events(
+    spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None, output_dir: str | None = None
+) -> DataFrame:
+    """Set aside what truly new users did on their first day, so that it can be studied without the whole log.
+
+    Writes ``first_day_events``, which is returned, and ``first_day_users`` with what the other logs say about them.
+    """
+    days = DayRange.of(first_day, last_day)
+    first_days = FirstDays(spark, output_folder(spark, output_dir, "first-days"))
+    first_days.load(data_dir, days)
+    return first_days.events.read(days)
+
+
 def first_day_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -40,26 +55,27 @@ def first_day_feature_table(
     last_day: Day = None,
     output_dir: str | None = None,
     days_per_commit: int = DAYS_PER_COMMIT,
+    users_per_commit: int = USERS_PER_COMMIT,
 ) -> DataFrame:
     """Build the wide table of what each truly new user did on the first day, and store it by day.
 
-    Writes the table ``features`` and its export ``features_csv``. Days are computed together,
-    ``days_per_commit`` at a time. If the job is stopped, running it again with the same arguments
-    completes the days that are missing; once it has finished, running it again replaces them all.
+    The logs are read first, for all days at once, into the tables of :func:`first_day_events`. From those the table
+    ``features`` is committed, at most ``days_per_commit`` days and ``users_per_commit`` users at a time, and then
+    exported to ``features_csv``. If the job is stopped, running it again with the same days completes those that
+    are missing, without reading the logs again; once it has finished, running it again replaces them all.
     """
     days = DayRange.of(first_day, last_day)
     folder = output_folder(spark, output_dir, "features")
-    table = DayTable(spark, f"{folder}/features", FEATURES)
+    first_days, table = FirstDays(spark, folder), DayTable(spark, f"{folder}/features", FEATURES)
     progress = Progress(spark, f"{folder}/progress/{days}")
-    lists = read_value_lists(spark, data_dir)
-
-    cohort = materialize(new_user_cohort(read_table(spark, data_dir, "app_events", days)))
-    cohort_days = distinct_days(cohort, "cohort_date")
-    pending = sorted(day for day in {*cohort_days, *table.days()} if day in days and not progress.is_done(day))
-    for group in batched(pending, days_per_commit):
-        span = DayRange(group[0], group[-1])
-        logs = read_feature_logs(spark, data_dir, span)
-        table.replace_days(features.feature_table(cohort.where(span.covers("cohort_date")), logs, lists), span)
+    if not progress.is_prepared:
+        first_days.load(data_dir, days)
+        progress.mark_prepared()
+
+    users_per_day = dict.fromkeys(table.days(), 0) | rows_per_day(first_days.users.read(days))
+    pending = {day: users for day, users in users_per_day.items() if day in days and not progress.is_done(day)}
+    for span in commit_spans(pending, users_per_commit, days_per_commit):
+        table.replace_days(first_days.features(span), span)
         progress.mark_done(span)
 
     stored = table.read(days)
@@ -165,29 +181,23 @@ def campaign_page_pivot(
     last_day: Day = None,
     output_dir: str | None = None,
     columns_per_group: int = campaigns.PAGES_PER_GROUP,
+    groups: Sequence[int] = (),
 ) -> DataFrame:
     """One row per new user and one zero-filled view count per campaign page, by default all pages.
 
-    Columns are named ``views_<label>_<digest>`` and carry the exact title in their metadata. They are written
-    to ``page_columns`` as tables of ``columns_per_group``. The first is returned; if there are more, it also
-    has the map ``other_pages`` with the user's views of all their pages.
+    Columns are named ``views_<label>_<digest>`` and carry the exact title in their metadata. The counts are stored
+    in groups of ``columns_per_group`` pages. Where all pages together are too wide to work with, name the
+    ``groups`` to return, counted from 0, and get the others from :func:`stored_page_columns`.
     """
-    folder = output_folder(spark, output_dir, "page-pivot")
+    table = PageTable(spark, output_folder(spark, output_dir, "page-pivot"))
     cohort, events = _cohort_and(spark, data_dir, DayRange.of(first_day, last_day), "app_events")
-    views = campaigns.page_views(cohort, events)
-    views = materialize(views.where(F.col("title").isin(list(titles))) if titles else views)
-    groups = batched(titles or campaigns.page_titles(views), columns_per_group)
+    table.write(cohort, events, titles, columns_per_group)
+    return table.columns(groups)
 
-    def store(number: int, group: Sequence[str]) -> DataFrame:
-        return write_table(campaigns.add_page_columns(cohort, views, group), f"{folder}/page_columns/group-{number}")
 
-    leading = next(groups, ())
-    wide, n_further = store(0, leading), 0
-    for n_further, group in enumerate(groups, start=1):
-        store(n_further, group)
-    if n_further:
-        return campaigns.add_page_map(wide, views.where(~F.col("title").isin(list(leading))), "other_pages")
-    return wide
+def stored_page_columns(spark: SparkSession, pivot_dir: str, groups: Sequence[int] = ()) -> DataFrame:
+    """Some groups of columns of a stored :func:`campaign_page_pivot`. Only their own views are read."""
+    return PageTable(spark, pivot_dir).columns(groups)
 
 
 def extra_feature_table(
@@ -207,3 +217,17 @@ def extra_feature_table(
     logged = new_user_cohort(read_table(spark, data_dir, "app_events", days))
     cohort = supplied_cohort(spark, data_dir, list_dirs, days).select(KEY) if list_dirs else logged
     return export_extra_features(cohort, data_dir, days, output_folder(spark, output_dir, "extra-features"))
+
+
+def extra_features_wide_export(
+    spark: SparkSession, data_dir: str, first_day: Day = None, last_day: Day = None, output_dir: str | None = None
+) -> DataFrame:
+    """Export each new user's order flags beside a view count per campaign page, as one wide CSV table.
+
+    ``extra_features_wide_csv`` has a column for every title, however many, headed by the exact title and ordered by
+    code point. A rerun replaces all of it. The result is the export as read back: each record's flags, its counts
+    joined by commas as ``page_views``, and the ``top_title`` that it viewed most.
+    """
+    days = DayRange.of(first_day, last_day)
+    path = f"{output_folder(spark, output_dir, 'wide-extras')}/extra_features_wide_csv"
+    return export_wide_extras(new_user_cohort(read_table(spark, data_dir, "app_events", days)), data_dir, days, path)

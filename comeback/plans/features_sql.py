@@ -88,6 +88,12 @@ SELECT user_id, cohort_date, unsub, sub, default_buyer, coalesce(today_read, 0)
 FROM ({ACTION_COUNTS}) LEFT JOIN curators USING (user_id, cohort_date)
 """
 
+FIRST_DAY_EVENTS = f"""
+SELECT c.user_id, c.cohort_date, event_id, ts, event, action_type, os, city, screen_name
+FROM ({COHORT}) c JOIN app_events e ON e.user_id = c.user_id AND e.event_date = c.cohort_date
+WHERE EXISTS ({_that_day("accounts")})
+"""
+
 FIRST_DAY_FEATURE_TABLE = f"""
 SELECT user_id, os, city, gender, status, completed_info, signin, cohort_date, weekend, fromchannel,
        coin, lucky_money, unsub, sub, default_buyer, today_read, purchase, share, favorite, read,
@@ -140,3 +146,19 @@ SELECT user_id, cohort_date,
        (SELECT count(*) {_that_day("page_views", "cohort_date")}) AS campaign_pages
 FROM ({COHORT}) c
 """
+
+EXTRA_FEATURES_WIDE_EXPORT = f"""
+WITH seen AS ({CAMPAIGN_PAGE_VIEWS}),
+cells AS (
+    SELECT user_id, cohort_date, title, coalesce(views, 0) AS views
+    FROM ({COHORT}) CROSS JOIN (SELECT DISTINCT title FROM seen) LEFT JOIN seen USING (user_id, cohort_date, title)
+),
+records AS (
+    SELECT user_id, cohort_date, string_agg(views::VARCHAR, ',' ORDER BY title) AS counts,
+           first(title ORDER BY views DESC, title) FILTER (views > 0) AS top_title
+    FROM cells
+    GROUP BY user_id, cohort_date
+)
+SELECT user_id, cohort_date, payorder, general_isgroup, succeed_group, coalesce(counts, '') AS page_views, top_title
+FROM ({EXTRA_FEATURE_TABLE}) LEFT JOIN records USING (user_id, cohort_date)
+"""

@@ -50,7 +50,8 @@ def export_days(df: DataFrame, path: str, days: DayRange) -> None:
     DayTable(df.sparkSession, path, rows.schema, "day", "csv", WRITE_OPTIONS).replace_days(rows, days)
 
 
-def _read_options(line_end: str) -> dict:
+def read_options(line_end: str) -> dict:
+    """The options that read this dialect."""
     # Spark hands an empty field on as ``nullValue`` and takes all text equal to that for null.
     # A marker that no file can hold keeps empty text and words like "NULL" from being mistaken.
     marker = uuid.uuid4().hex
@@ -68,7 +69,7 @@ def read_csv(
 
     With ``unnamed_index``, the schema's first column has no name in the header.
     """
-    options = _read_options(line_end)
+    options = read_options(line_end)
     fields = list(schema)
     if unnamed_index:
         # Spark spells the empty name as "" and pandas as an empty field.
@@ -85,8 +86,8 @@ def read_cells(spark: SparkSession, path: str, headings: Mapping[str, Sequence[s
     Empty fields are null, and ``malformed`` holds a line that has too many or too few fields. A missing
     column fails the job, as do files whose headers differ.
     """
-    header = spark.read.options(**_read_options("\n")).csv(path).first() or [None]
-    options = _read_options("\r\n" if (header[-1] or "").endswith("\r") else "\n")
+    header = spark.read.options(**read_options("\n")).csv(path).first() or [None]
+    options = read_options("\r\n" if (header[-1] or "").endswith("\r") else "\n")
     header = [name and name.removesuffix("\r") for name in header]
     places = {(name or "").removeprefix("\ufeff"): f"cell_{place}" for place, name in enumerate(header)}
     missing = [names[0] for names in headings.values() if places.keys().isdisjoint(names)]

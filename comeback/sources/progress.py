@@ -7,11 +7,11 @@ from pyspark.sql import SparkSession
 from comeback.functions.dates import DayRange
 from comeback.sources.folders import create_marker, list_names
 
-FINISHED = "finished"
+PREPARED, FINISHED = "prepared", "finished"
 
 
 class Progress:
-    """The days that the current run of a job has committed.
+    """Whether the current run of a job has prepared its input, and the days that it has committed.
 
     If the last run in ``folder`` never finished, it is taken up again and its days stay done.
     Otherwise a new run begins with nothing done, so a rerun does everything anew.
@@ -22,7 +22,14 @@ class Progress:
         stopped = bool(runs) and FINISHED not in list_names(spark, f"{folder}/{runs[-1]}")
         self._spark = spark
         self._folder = f"{folder}/{runs[-1]}" if stopped else f"{folder}/run-{len(runs):06d}"
-        self._done = [DayRange.of(*name.split("_")) for name in list_names(spark, self._folder)]
+        markers = list_names(spark, self._folder)
+        self._done = [DayRange.of(*name.split("_")) for name in markers if name != PREPARED]
+        self.is_prepared = PREPARED in markers
+
+    def mark_prepared(self) -> None:
+        """Record that the work which all days share is stored."""
+        create_marker(self._spark, f"{self._folder}/{PREPARED}")
+        self.is_prepared = True
 
     def is_done(self, day: date) -> bool:
         """Whether this run has committed the day."""

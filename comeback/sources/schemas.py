@@ -70,6 +70,17 @@ FEATURES = declare(
     path6=INT,
 )
 
+# What the logs say about a truly new user's first day: the features that need no events, and the events.
+FIRST_DAY_USERS = declare(
+    COHORTS,
+    **dict.fromkeys(["gender", "status", "fromchannel"], TEXT),
+    **dict.fromkeys(["completed_info", "weekend", "coin", "lucky_money"], INT),
+    **dict.fromkeys(["signin", "default_buyer", "today_read"], LONG),
+)
+FIRST_DAY_EVENTS = declare(
+    COHORTS, event_id=LONG, ts=LOCAL_TIME, event=TEXT, action_type=TEXT, os=TEXT, city=TEXT, screen_name=TEXT
+)
+
 USER_AND_TIME = declare(user_id=TEXT, ts=LOCAL_TIME)
 LOG_TABLES = {
     "app_events": declare(

@@ -1,8 +1,12 @@
 import os
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from comeback.session import build_session
+from comeback.sources.schemas import LOG_TABLES
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -32,3 +36,25 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def rows_read(spark, monkeypatch) -> dict:
+    """For each log, an accumulator of the rows that its scans have read, before any filter."""
+    counters, read = defaultdict(lambda: spark.sparkContext.accumulator(0)), DataFrameReader.parquet
+
+    def read_and_count(reader, path):
+        table, name = read(reader, path), Path(path).stem
+        if name not in LOG_TABLES:
+            return table
+        counter = counters[name]
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    return counters

@@ -25,6 +25,7 @@ STATED = stated_results()
 # The jobs that gather statistics or list files on the way, where no rows at all is a case of its own.
 EAGER = [
     "first_day_feature_table",
+    "extra_features_wide_export",
     "event_log_load",
     "feature_csv_round_trip",
     "key_path_funnel",
@@ -37,7 +38,7 @@ EAGER = [
 
 
 def test_all_stated_results_are_found():
-    assert len(STATED) >= 57
+    assert len(STATED) >= 59
 
 
 @pytest.fixture(scope="module", params=["small_data", "awkward_data"])

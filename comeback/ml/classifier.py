@@ -49,14 +49,17 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(input_values(inputs)).alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
+def partitions_for(n_rows: int) -> int:
+    """The partitions for an iterative fit. Each adds a fixed cost to every pass, so they grow slower than the rows."""
+    return math.ceil(max(math.sqrt(n_rows / SMALLEST_PARTITION), n_rows / LARGEST_PARTITION))
+
+
 def repeatably_dealt(rows: DataFrame, identity: Sequence[str], n_rows: int) -> DataFrame:
     """The rows in partitions, and in an order, that depend on their ``identity`` alone.
 
-    MLlib's random draws follow both, so the same rows then get the same draws on any cluster. Each
-    partition adds a fixed cost to every iteration, so their number grows slower than the data.
+    MLlib's random draws follow both, so the same rows then get the same draws on any cluster.
     """
-    n_partitions = math.ceil(max(math.sqrt(n_rows / SMALLEST_PARTITION), n_rows / LARGEST_PARTITION))
-    return rows.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
+    return rows.repartition(partitions_for(n_rows), *identity).sortWithinPartitions(*identity)
 
 
 def merged_examples(train: DataFrame, inputs: Sequence[str]) -> AbstractContextManager[Examples]:

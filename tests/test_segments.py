@@ -100,6 +100,24 @@ def test_a_line_is_halved(spark):
     np.testing.assert_allclose(best.centres.ravel(), [0.25, 0.75], atol=0.005)
 
 
+@pytest.mark.parametrize("gathered_tasks", [0, 64], ids=["shuffled", "gathered"])
+def test_a_hundred_starts_share_their_passes_and_report_true_costs(spark, monkeypatch, gathered_tasks):
+    def note_pass(weighted, n_tasks, clusterings):
+        passes.append(len(clusterings))
+        return totals(weighted, n_tasks, clusterings)
+
+    totals, passes = kmeans._totals, []
+    monkeypatch.setattr(kmeans, "_totals", note_pass)
+    monkeypatch.setattr(kmeans, "MAX_GATHERED_TASKS", gathered_tasks)
+    cloud = np.random.default_rng(2).random((6000, 3)).round(1)
+    table = small_table(spark, cloud.tolist(), "x DOUBLE, y DOUBLE, z DOUBLE")
+    best = kmeans.best_clusterings(table, range(2, 12), n_starts=10, max_iterations=4, seed=1)
+    assert len(passes) == 1 + 4 and passes[1] == 100 and passes[1:] == sorted(passes[1:], reverse=True)
+    for k, (centres, cost) in best.items():
+        assert len(centres) == k
+        assert cost == pytest.approx(((cloud[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
+
+
 def test_small_distant_groups_get_centres_of_their_own(spark, tmp_path):
     draw, measures = Random(1), {"read": 10, "sub": 4, "share": 3}
     users = pd.DataFrame([{name: draw.randrange(end) for name, end in measures.items()} for _ in range(60_000)])

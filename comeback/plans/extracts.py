@@ -11,6 +11,7 @@ from comeback.config import CATEGORIES, MEASURES, TAIL_LEVELS
 from comeback.ml.retention_model import Prepared, clean_users
 from comeback.operators.relational import keep_first
 from comeback.operators.splits import add_split, train_rows
+from comeback.session import materialize
 from comeback.sources.tables import read_table, read_value_lists
 
 
@@ -44,7 +45,13 @@ def labelled_train_users(spark: SparkSession, data_dir: str, columns: Sequence[s
     return train_rows(labelled_users(spark, data_dir, columns))
 
 
-def cleaned_extract(spark: SparkSession, data_dir: str, levels: Mapping[str, float] = TAIL_LEVELS) -> Prepared:
-    """The extracts after the training recipe, with the fitted cleaning stages."""
+def fit_cleaning(spark: SparkSession, data_dir: str, levels: Mapping[str, float] = TAIL_LEVELS) -> Prepared:
+    """The fitted cleaning stages, and the extracts after them, for a caller that stores those itself."""
     users = user_features(spark, data_dir, ["row_id", *CATEGORIES, *MEASURES])
     return clean_users(users, user_labels(spark, data_dir), read_value_lists(spark, data_dir), levels)
+
+
+def cleaned_extract(spark: SparkSession, data_dir: str, levels: Mapping[str, float] = TAIL_LEVELS) -> Prepared:
+    """:func:`fit_cleaning` with the users materialized, for the many passes of training."""
+    cleaned = fit_cleaning(spark, data_dir, levels)
+    return cleaned._replace(users=materialize(cleaned.users))

@@ -8,7 +8,7 @@ from comeback.config import CATEGORIES, CLEAN_MEASURES, TAIL_LEVELS
 from comeback.ml.imputation import GenderImputer, MeasureCleaner
 from comeback.operators import cleaning, splits
 from comeback.operators.profiling import summarise_numbers, summarise_texts
-from comeback.plans.extracts import cleaned_extract, split_users, user_features, user_labels
+from comeback.plans.extracts import fit_cleaning, split_users, user_features, user_labels
 from comeback.session import concurrently, materialize, output_folder, small_table
 from comeback.sources.outputs import write_column_list, write_report, write_table
 from comeback.sources.tables import read_table, read_value_lists
@@ -21,7 +21,7 @@ def training_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     ordered ``inputs``, and a ``numeric_summary`` and ``categorical_summary`` of the cleaned users.
     """
     folder = output_folder(spark, output_dir, "training-table")
-    users, inputs, stages = cleaned_extract(spark, data_dir)
+    users, inputs, stages = fit_cleaning(spark, data_dir)
     table, *_ = concurrently(
         spark,
         lambda: write_table(users.select("user_id", "split", "y", *inputs), f"{folder}/training_table"),

@@ -11,13 +11,13 @@ from hypothesis.extra.numpy import arrays
 
 from comeback.config import CLEAN_MEASURES
 from comeback.ml.imputation import GenderImputer
-from comeback.operators import relational
+from comeback.operators import neighbours, relational
 from comeback.operators.cells import cells_within, divide_space
 from comeback.operators.neighbours import nearest_donors, thin_donors
 from comeback.plans.extracts_sql import USERS
 from comeback.plans.preparation import gender_knn_impute_approx
 from comeback.plans.preparation_sql import GENDER_KNN_IMPUTE
-from comeback.session import materialize, small_table
+from comeback.session import materialize_counted, small_table
 from tests.support import rows, run_sql
 
 PEOPLE = "user_id STRING, row_id LONG, gender STRING, read LONG"
@@ -48,7 +48,7 @@ def crowd():
 
 def search(spark, crowd, **options) -> dict[tuple, list]:
     points, donors = crowd
-    donor_table = materialize(thin_donors(small_table(spark, donors, "donor_id STRING, point ARRAY<LONG>"), 5))
+    donor_table = materialize_counted(thin_donors(small_table(spark, donors, "donor_id STRING, point ARRAY<LONG>"), 5))
     seekers = small_table(spark, [(point,) for point in points], "point ARRAY<LONG>")
     found = defaultdict(list)
     for gap, donor, point in rows(nearest_donors(seekers, donor_table, 5, **options), "gap", "donor_id", "point"):
@@ -67,6 +67,20 @@ def test_the_join_finds_the_true_neighbours_and_breaks_ties_by_id(spark, crowd,
     assert found == {tuple(point): all_gaps(point, donors)[:5] for point in points}
 
 
+def test_the_donors_of_a_task_stay_bounded_when_cells_run_out(spark, crowd, monkeypatch):
+    def note_sizes(*arguments):
+        sides = cell_tasks(*arguments)
+        sizes.extend(size for (size,) in rows(sides[1].groupBy("cell", "salt", "block").count(), "count"))
+        return sides
+
+    (points, donors), cell_tasks, sizes = crowd, neighbours.cell_tasks, []
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    monkeypatch.setattr(neighbours, "cell_tasks", note_sizes)
+    found = search(spark, crowd, donors_per_cell=10, seekers_per_task=100)
+    assert found == {tuple(point): all_gaps(point, donors)[:5] for point in points}
+    assert max(sizes) <= 1.5 * 10 * neighbours.CELLS_PER_BLOCK
+
+
 def test_slack_bounds_the_error_of_every_radius(spark, crowd):
     points, donors = crowd
     found = search(spark, crowd, slack=1.5, donors_per_cell=20)

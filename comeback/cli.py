@@ -21,6 +21,7 @@ from comeback.plans import (
     navigation,
     preparation,
     refresh,
+    renewal,
     reports,
     scoring,
     screening,
@@ -46,6 +47,7 @@ JOB_MODULES = (
     models,
     training,
     scoring,
+    renewal,
     streams,
 )
 

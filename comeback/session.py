@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and helpers for running work in it."""
 
+import json
 import logging
 import tempfile
 import uuid
@@ -12,7 +13,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,10 +79,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, *aggregates: Column) -> tuple:
-    """:func:`materialize`, followed by the values of some aggregates, which are taken as the rows are written."""
-    seen, names = Observation(), [f"aggregate_{place}" for place in range(len(aggregates))]
-    rows = materialize(df.observe(seen, *(value.alias(name) for value, name in zip(aggregates, names, strict=True))))
-    return rows, *(seen.get[name] for name in names)
+    """:func:`materialize`, followed by some aggregates, which are taken as the rows are written. Days come as text.
+
+    They are read from the finished query. An ``Observation`` would wait for a listener event that a busy cluster may
+    drop, and in Spark 4.1 it leaves the session unfit to ship MLlib models that have a training summary.
+    """
+    observed = df.observe("measures", *(value.alias(str(place)) for place, value in enumerate(aggregates)))
+    rows = materialize(observed)
+    return rows, *json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json()).values()
 
 
 def materialize_counted(df: DataFrame) -> Counted:

@@ -87,7 +87,7 @@ class LiveTable(ABC):
         changed, n_changed, days = materialize_measured(changed, F.count("*"), F.collect_set("cohort_date"))
         if not n_changed:
             return
-        entries = self._entries_for(days)
+        entries = self._entries_for([date.fromisoformat(day) for day in days])
         if is_small(n_changed):
             # Only a shortcut: without it, ``derive`` aggregates all users' entries and then joins.
             entries = entries.join(F.broadcast(changed), KEY, "left_semi")

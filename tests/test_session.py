@@ -1,6 +1,8 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from comeback.session import (
@@ -56,3 +58,9 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_model_with_a_training_summary_still_ships_after_rows_were_measured(spark):
+    examples = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), (F.col("id") % 2).alias("label"))
+    examples, size = materialize_counted(examples)
+    assert len(RandomForestClassifier(numTrees=1).fit(examples).transform(examples).collect()) == size

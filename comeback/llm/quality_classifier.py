@@ -36,7 +36,8 @@ class Scorer(NamedTuple):
     bias: float
 
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
-        return matrix @ self.weights + self.bias
+        # A matrix product would round a row by its place in the batch, and give equal rows unequal scores.
+        return np.multiply(matrix, self.weights, order="C").sum(axis=1) + self.bias
 
 
 class QualityModel(NamedTuple):

@@ -7,6 +7,7 @@ sums over all ways to cut its words into pieces, so every language may segment i
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ UNDETERMINED = "und"
 # The model is shipped to every task, at 8 bytes per language and piece.
 MAX_LANGUAGES = 500
 
+# Languages are scored this many at a time, which bounds the sums that a task holds.
+LANGUAGES_PER_SWEEP = 8
+
 # The share of a language's probability that is spread evenly over all pieces, so that none is impossible.
 SMOOTHING = 1e-3
 
@@ -55,12 +59,9 @@ class LanguageModel:
         words = Words.split(texts)
         lattice, rows = self.lattice(words.vocabulary), rows_of(words.offsets)
         n_pieces = len(self.trie.piece_lengths)
-        likelihoods = np.array(
-            [
-                np.bincount(rows, lattice.log_likelihoods(probabilities)[words.codes], len(texts))
-                for probabilities in [*self.probabilities, np.full(n_pieces, 1 / n_pieces)]
-            ]
-        )
+        sweeps = batched([*self.probabilities, np.full(n_pieces, 1 / n_pieces)], LANGUAGES_PER_SWEEP)
+        by_word = (row for models in sweeps for row in lattice.log_likelihoods(np.array(models)))
+        likelihoods = np.array([np.bincount(rows, row[words.codes], len(texts)) for row in by_word])
         best = likelihoods[: max(len(self.languages), 1)].argmax(axis=0)
         scores = np.exp(likelihoods[best, np.arange(len(texts))] - np.logaddexp.reduce(likelihoods, dtype=float))
         has_letter = pc.match_substring_regex(texts.fill_null(""), LETTER).to_numpy(zero_copy_only=False)
@@ -75,7 +76,8 @@ def train_language_model(
     """Learn the languages in ``lang`` from at most ``max_documents`` texts each, chosen by a hash of ``doc_id``.
 
     ``vocabulary_path`` is the rank file of a byte-level tokenizer. Rows with a null language or without
-    a letter teach nothing; with no other rows, the model knows no language.
+    a letter teach nothing; with no other rows, the model knows no language. Every task holds the whole model, so
+    more than ``MAX_LANGUAGES`` values, which are rather a dirty column than languages, fail the fit.
     """
     labelled = documents.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     sample = bounded_sample(labelled, max_documents, per="lang")
@@ -83,7 +85,7 @@ def train_language_model(
     words = settle(words.groupBy("lang", "word").count().where(F.col("word").rlike(LETTER)))
     languages = sorted(row.lang for row in words.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"A model can hold {MAX_LANGUAGES} languages at most")
+        raise ValueError(f"A model can hold {MAX_LANGUAGES} languages at most; set lang to null where it names none")
 
     trie = PieceTrie.from_ranks(vocabulary_path)
     n_pieces = len(trie.piece_lengths)

@@ -1,19 +1,13 @@
 """All segmentations of words into the pieces of a vocabulary, and sums over them."""
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 
-from comeback.llm.arrays import offsets_of, rows_of
-
-# A longer word is scored in parts of this many bytes, which keeps the sums within the range of doubles.
-PART_BYTES = 48
-
-# Every piece is multiplied by this for each of its bytes. All segmentations of a word gain the same factor.
-BYTE_SCALE = 1e5
+from comeback.llm.arrays import rows_of, run_offsets
 
 
 class PieceTrie:
@@ -44,51 +38,63 @@ class PieceTrie:
 
 
 class Lattice:
-    """Every occurrence of a piece in some words, as an edge between two of the states around their bytes."""
+    """Every occurrence of a piece in some words, as an edge between two of the states around their bytes.
+
+    Sums are kept as logarithms, so a word may be of any length, as in a script that is written without spaces.
+    """
 
     def __init__(self, trie: PieceTrie, data: np.ndarray, offsets: np.ndarray):
         """Find the pieces in a ragged array of bytes with one row per word."""
-        part_offsets = offsets_of(-(-np.diff(offsets) // PART_BYTES))
-        self._n_words, self._words = len(offsets) - 1, rows_of(part_offsets)
-        starts = offsets[self._words] + PART_BYTES * (np.arange(len(self._words)) - part_offsets[self._words])
-        self._lengths = np.minimum(offsets[self._words + 1] - starts, PART_BYTES)
-        self._first_states = starts + np.arange(len(starts))
-        self._n_states = len(data) + len(starts)
-        self._scales = BYTE_SCALE ** trie.piece_lengths.clip(max=PART_BYTES)
-        # Edges of one start and one length, in all parts at once, as (sources, length, pieces) in reading order.
-        self._steps = []
-        for position in range(self._lengths.max(initial=0)):
-            parts = np.flatnonzero(self._lengths > position)
-            nodes, length = np.zeros(len(parts), np.int64), 0
-            while len(parts):
-                nodes = trie.children(nodes, data[starts[parts] + position + length])
-                length += 1
-                pieces = trie.piece_at[nodes]
-                self._steps.append((self._first_states[parts[pieces >= 0]] + position, length, pieces[pieces >= 0]))
-                going_on = (nodes > 0) & (self._lengths[parts] > position + length)
-                parts, nodes = parts[going_on], nodes[going_on]
+        words, numbers = rows_of(offsets).astype(np.int32), np.arange(len(offsets) - 1)
+        self._first_states, self._last_states = offsets[:-1] + numbers, offsets[1:] + numbers
+        self._n_states = len(data) + len(numbers)
+        positions = np.arange(len(data)) - offsets[words]
+        positions = positions.astype(np.min_scalar_type(positions.max(initial=0)))
+
+        # The edges of each length, as their sources and pieces, are ordered by their position in the word.
+        self._edges, steps = [], [np.empty((0, 4), np.int64)]
+        starts, nodes = positions.argsort(kind="stable").astype(np.int32), np.zeros(len(data), np.int64)
+        while len(starts):
+            length = len(self._edges) + 1
+            nodes = trie.children(nodes, data[starts + length - 1])
+            pieces = trie.piece_at[nodes]
+            found = starts[pieces >= 0]
+            self._edges.append((found + words[found], pieces[pieces >= 0]))
+            runs = run_offsets(positions[found])
+            steps.append(np.column_stack(np.broadcast_arrays(positions[found[runs[:-1]]], length, runs[:-1], runs[1:])))
+            going_on = (nodes > 0) & (starts + length < offsets[words[starts] + 1])
+            starts, nodes = starts[going_on], nodes[going_on]
+        steps = np.concatenate(steps)
+        self._steps = steps[steps[:, 0].argsort(kind="stable"), 1:]
+
+    def _walk(self, steps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The sources, targets and pieces of the edges of one position and length, in all words at once."""
+        for length, start, stop in steps:
+            sources, pieces = self._edges[length - 1]
+            yield sources[start:stop], sources[start:stop] + length, pieces[start:stop]
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        """For each state, the summed weight of all ways to reach it."""
-        sums = np.zeros(self._n_states)
-        sums[self._first_states] = 1
-        for sources, length, pieces in self._steps:
-            sums[sources + length] += sums[sources] * weights[pieces]
+        """For each state, the logarithm of the summed probability of all ways to reach it."""
+        sums = np.full((self._n_states, *weights.shape[1:]), -np.inf)
+        sums[self._first_states] = 0
+        for sources, targets, pieces in self._walk(self._steps):
+            sums[targets] = np.logaddexp(sums.take(targets, 0), sums.take(sources, 0) + weights.take(pieces, 0))
         return sums
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each word, the logarithm of its probability summed over all segmentations."""
-        sums = self._forward(probabilities * self._scales)[self._first_states + self._lengths]
-        return np.bincount(self._words, np.log(sums) - self._lengths * np.log(BYTE_SCALE), self._n_words)
+        """For each word, the logarithm of its probability summed over all segmentations.
+
+        Given a row of piece probabilities for each of several models, the result has a row for each too.
+        """
+        return self._forward(np.log(probabilities.T, order="C"))[self._last_states].T
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in the counted words, on average over their segmentations."""
-        weights = probabilities * self._scales
-        forward, backward, counts = self._forward(weights), np.zeros(self._n_states), np.zeros(len(weights))
-        last_states = self._first_states + self._lengths
-        backward[last_states] = word_counts[self._words] / forward[last_states]
-        for sources, length, pieces in reversed(self._steps):
-            onward = weights[pieces] * backward[sources + length]
-            backward[sources] += onward
-            np.add.at(counts, pieces, forward[sources] * onward)
+        weights = np.log(probabilities)
+        forward, backward, counts = self._forward(weights), np.full(self._n_states, -np.inf), np.zeros(len(weights))
+        backward[self._last_states] = np.log(word_counts) - forward[self._last_states]
+        for sources, targets, pieces in self._walk(self._steps[::-1]):
+            onward = weights[pieces] + backward[targets]
+            backward[sources] = np.logaddexp(backward[sources], onward)
+            np.add.at(counts, pieces, np.exp(forward[sources] + onward))
         return counts

@@ -8,7 +8,7 @@ import pytest
 
 from comeback.llm import jobs
 from comeback.llm.arrays import from_binary
-from comeback.llm.language_id import identify_languages, train_language_model
+from comeback.llm.language_id import LanguageModel, identify_languages, train_language_model
 from comeback.llm.lattice import Lattice, PieceTrie
 from comeback.llm.tables import read_table, tokenizer_path
 from tests.llm.support import documents, prose, with_clashes
@@ -41,6 +41,48 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(probabilities, counts) == pytest.approx(uses)
 
 
+def plain_log_likelihood(word: bytes, chances: dict[bytes, float]) -> float:
+    sums = [0.0]
+    for end in range(1, len(word) + 1):
+        last_pieces = ((start, word[start:end]) for start in range(max(end - 8, 0), end))
+        ways = [sums[start] + math.log(chances[piece]) for start, piece in last_pieces if piece in chances]
+        sums.append(np.logaddexp.reduce(ways))
+    return sums[-1]
+
+
+def test_long_words_and_text_without_spaces_score_as_by_a_plain_forward_sum():
+    pieces = [*PIECES, *(piece.encode() for piece in ("中", "文", "中文", "文本"))]
+    pieces = list(dict.fromkeys([*pieces, *(bytes([byte]) for byte in range(256))]))
+    random, uniform = np.random.default_rng(2), np.full(len(pieces), 1 / len(pieces))
+    model = LanguageModel(PieceTrie(pieces), list("abcdefghij"), random.dirichlet(np.full(len(pieces), 1e4), 10))
+    texts = ["".join(random.choice(list(letters), size)) for letters, size in [("ab", 500), ("中文本", 400), ("ab", 3)]]
+
+    chances = [dict(zip(pieces, row, strict=True)) for row in [*model.probabilities, uniform]]
+    expected = np.array([[plain_log_likelihood(f" {text}".encode(), row) for text in texts] for row in chances])
+    lattice = model.lattice(pa.array(texts))
+    assert lattice.log_likelihoods(model.probabilities) == pytest.approx(expected[:-1], rel=1e-12)
+    used = lattice.expected_counts(uniform, np.ones(len(texts)))
+    assert used @ model.trie.piece_lengths == pytest.approx(sum(len(text.encode()) + 1 for text in texts))
+    languages, scores = (field.to_pylist() for field in model.predict(pa.array(texts)).flatten())
+    assert languages == [model.languages[best] for best in expected[:-1].argmax(axis=0)]
+    assert scores == pytest.approx(np.exp(expected[:-1].max(axis=0) - np.logaddexp.reduce(expected)))
+
+
+def test_a_tie_goes_to_the_first_language():
+    trie = PieceTrie(PIECES)
+    alike = np.full((2, len(trie.piece_lengths)), 1e-4)
+    alike[:, : len(PIECES)] = 0.16
+    verdict = LanguageModel(trie, ["x", "y"], alike).predict(pa.array(["abba baab bbb"]))[0].as_py()
+    assert verdict["lang_pred"] == "x" and 0.4 < verdict["score"] <= 0.5
+
+
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("comeback.llm.language_id.MAX_LANGUAGES", 2)
+    table = documents(spark, [(1, "text", lang) for lang in SYLLABLES])
+    with pytest.raises(ValueError, match="2 languages at most"):
+        train_language_model(table, tokenizer_path(jobs.PIECE_VOCABULARY))
+
+
 def test_unseen_and_odd_texts(spark):
     known = [(n, prose(n, 60, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 30)]
     useless = [(100, None, "dd"), (101, "12 34", "ee"), (102, "ta ne", None), (None, known[0][1], "aa"), known[0]]

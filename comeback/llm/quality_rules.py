@@ -132,13 +132,15 @@ def calibrate_cutoffs(
     of one stratum are nested, so testing them in turn costs nothing more. Of the certified levels, the one
     that catches most bad documents wins, then the one that loses fewest good ones, then the strictest.
 
-    Null labels and ids are ignored; a document with several labels has the lowest. Null is a stratum like
-    any other. A stratum with too few good labels to certify any level has no row in the result.
+    Null labels and ids are ignored; a document with several labels has the lowest. A repeated row is no
+    further evidence and counts as one trial, so repeating rows changes no cutoff. Null is a stratum like any other.
+    A stratum with too few good labels to certify any level has no row in the result.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good")).dropna()
     signals = sorted({name for rule in rules for name in (rule.count, rule.unit)})
     holdout = measured.where(~F.col("base_failed")).select("doc_id", as_column(stratum).alias("stratum"), *signals)
-    ladder = holdout.join(verdicts, "doc_id").withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(N_LEVELS))))
+    trials = holdout.distinct().join(verdicts, "doc_id")
+    ladder = trials.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(N_LEVELS))))
     cutoffs = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.cutoff(F.col("level")))))
     rejected = F.size(_broken_rules(F.col, cutoffs, rules)) > 0
     outcomes = settle(

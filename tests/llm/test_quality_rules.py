@@ -74,6 +74,16 @@ def test_cutoffs_keep_the_promise_in_each_stratum(spark):
     assert unseen["rare", 0, False] == 0 < unseen["rare", 0, True]
 
 
+def test_repeating_rows_changes_no_cutoff(spark):
+    table = [(n, prose(n, 40) + "#" * (n % 9), "en") for n in range(100)] + [(100, prose(100, 40), "one label")]
+    labels = small_table(spark, [(doc_id, 1) for doc_id, *_ in table], LABELS)
+    once, repeated = (
+        calibrate_cutoffs(measure_documents(documents(spark, some)), labels, "lang").collect()
+        for some in (table, table + [table[8], table[-1]] * 200)
+    )
+    assert once == repeated and [(row.stratum, row.n_good) for row in once] == [("en", 100)]
+
+
 def test_empty_tables(spark):
     measured = measure_documents(documents(spark, []))
     cutoffs = calibrate_cutoffs(measured, small_table(spark, [], LABELS), "lang")

@@ -42,8 +42,13 @@ class Mix(NamedTuple):
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """``sizes`` with the words ``taken`` from each document, repeats counted."""
-        taken = self.schedule.groupBy(_document(), "copy").agg(F.sum("length").alias("taken"))
+        """``sizes`` with the words ``taken`` from each document, repeats counted, and when that happens.
+
+        ``first_slot`` and ``last_slot`` are its earliest and latest place in the schedule, or null if it has none.
+        """
+        taken = self.schedule.groupBy(_document(), "copy").agg(
+            F.sum("length").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+        )
         used = self.sizes.select("*", _document()).join(taken, ["document", "copy"], "left")
         return used.withColumn("taken", or_zero("taken")).drop("document")
 

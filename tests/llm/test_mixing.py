@@ -65,6 +65,15 @@ def test_one_whole_epoch_gives_back_every_row_whatever_its_id(spark):
     assert Counter(rows(mixed_documents(corpus, mix), "doc_id", "text")) == Counter(table)
 
 
+def test_the_slots_are_those_of_a_plain_van_der_corput_schedule(spark):
+    owners = "a" * 25 + "b" * 10 + "c" * 5
+    corpus = documents(spark, [(n, prose(n, 4), "en", source) for n, source in enumerate(owners)])
+    usage = mix_sources(corpus, cyclic_weights(corpus, (5, 2, 1)), block_words=4).usage()
+    points = {slot: int(f"{slot:06b}"[::-1], 2) for slot in range(64)}
+    expected = [(slot, slot, owners[point]) for slot, point in points.items() if point < len(owners)]
+    assert rows(usage, "first_slot", "last_slot", "source") == expected
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert rows(mix_sources(empty, cyclic_weights(empty, (1,))).usage()) == []

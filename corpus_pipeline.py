@@ -6,6 +6,7 @@ stages read texts of any length whole and turn an empty table into an empty one;
 column, whatever its name.
 """
 
+import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from comeback.llm.character_models import labelled_samples, train_character_models
 from comeback.llm.jaccard_join import drop_near_duplicates
 from comeback.llm.jobs import END_ID, PIECE_VOCABULARY, TOKENIZER, WEIGHT_CYCLE
-from comeback.llm.language_id import identify_languages, train_language_model
+from comeback.llm.language_id import LETTER, identify_languages, train_language_model
 from comeback.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from comeback.llm.packing import pack_documents
 from comeback.llm.secret_scan import find_secrets, mask_secrets
@@ -22,6 +23,8 @@ from comeback.llm.tables import read_table, tokenizer_path
 from comeback.session import output_folder
 from comeback.sources.folders import create_marker, exists
 
+logger = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.65
 
 # The file that marks a stage's folder as complete.
@@ -32,8 +35,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that are not clearly in one of the corpus's languages, and fill in a missing ``lang``.
 
     Null, empty and letterless texts go, as do those on which two languages tie. Repeated rows fare alike.
+    If no text has a ``lang`` to learn from, there is no ground to reject one with a letter: all those stay as they are.
     """
-    identified = identify_languages(_set_aside(docs), train_language_model(docs, tokenizer_path(PIECE_VOCABULARY)))
+    model = train_language_model(docs, tokenizer_path(PIECE_VOCABULARY))
+    if not model.languages:
+        logger.warning("No document names its language, so only those without a letter are dropped")
+        return docs.where(F.col("text").rlike(LETTER))
+    identified = identify_languages(_set_aside(docs), model)
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(accepted, "lang", F.coalesce("row.lang", "lang_pred"))
 

@@ -8,9 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from comeback.llm import jobs
 from comeback.llm.chat_format import audit_conversations, format_conversations
 from comeback.llm.chat_template import CHATML
-from comeback.llm.tables import SCHEMAS
+from comeback.llm.tables import SCHEMAS, read_table
 from comeback.session import small_table
 from tests.llm.support import with_clashes
 from tests.support import rows
@@ -76,3 +77,11 @@ def test_odd_conversations_are_read_back_whole(spark):
 
 def test_an_empty_table(spark):
     assert rows(audit_conversations(format_conversations(conversations(spark, [])))) == []
+
+
+def test_the_job_reads_every_conversation_back(spark, small_data):
+    said = {}
+    for conv_id, _, role, text in rows(read_table(spark, small_data, "conversations")):
+        said.setdefault(conv_id, hashlib.sha256()).update(f"{role}\n{text}\n".encode())
+    expected = [(conv_id, digest.hexdigest()) for conv_id, digest in said.items()]
+    assert rows(jobs.chat_format(spark, small_data), "conv_id", "turns_sha256") == expected

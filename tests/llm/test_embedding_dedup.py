@@ -2,9 +2,10 @@ from collections import Counter
 
 import numpy as np
 
-from comeback.llm import embedding_dedup
+from comeback.llm import embedding_dedup, jobs
 from comeback.llm.embedding_dedup import Passes, link_vectors
 from comeback.llm.sketches import distance_bound, distances, sketch
+from comeback.llm.tables import read_table
 from comeback.session import small_table
 from tests.llm.support import groups, with_clashes
 from tests.support import rows
@@ -81,3 +82,11 @@ def test_passes_grow_with_the_table_so_that_recall_does_not_fall():
 
 def test_an_empty_table(spark):
     assert rows(link_vectors(small_table(spark, [], SCHEMA))) == []
+
+
+def test_the_job_finds_what_all_pairs_do(spark, small_data):
+    ids, vectors = zip(*rows(read_table(spark, small_data, "embeddings"), "vec_id", "embedding"), strict=True)
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = units @ units.T >= 0.95
+    found = rows(jobs.embedding_dedup(spark, small_data), "vec_id", "n_links", "component_id")
+    assert [row[1:] for row in found] == groups(ids, lambda one, other: close[one, other])

@@ -72,3 +72,14 @@ def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, tmp_path, monke
 
 def test_an_empty_corpus(spark, tmp_path):
     assert [stage.count() for stage in run(spark, tmp_path, [])] == [0] * 5
+
+
+def test_without_any_known_language_only_letterless_texts_go(spark):
+    table = documents(spark, [(1, "some words", None), (2, "12 !", "en"), (3, None, None), (None, "более", None)])
+    assert rows(corpus_pipeline.keep_known_languages(spark, table, ""), "doc_id", "lang") == [(1, None), (None, None)]
+
+
+def test_a_text_on_which_two_languages_tie_goes(spark):
+    shared, own = prose(1, 200), prose(2, 200, "да не ри со")
+    table = documents(spark, [(1, shared, "aa"), (2, shared, "bb"), (3, own, "cc")])
+    assert rows(corpus_pipeline.keep_known_languages(spark, table, ""), "doc_id") == [(3,)]

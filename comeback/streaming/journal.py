@@ -24,7 +24,7 @@ from comeback.session import map_concurrently, small_table
 from comeback.sources.day_tables import DayTable, files_by_day, partition_writer, rows_per_day
 from comeback.sources.folders import create_marker
 
-STAMP = "_batches-"
+STAMP = "_batch-"
 
 # A segment with fewer entries is not worth a file of its own, and is always taken in by the next.
 MIN_SEGMENT_ENTRIES = 1000
@@ -35,9 +35,9 @@ class Segment(NamedTuple):
 
     day: date
     slot: int
-    first_batch: int
     last_batch: int
-    n_entries: int
+    first_batch: int = 0
+    n_entries: int = 0
 
 
 class Journal:
@@ -81,7 +81,7 @@ class Journal:
             while earlier and earlier[-1].n_entries < max(2 * n_entries, MIN_SEGMENT_ENTRIES):
                 taken_in.append(earlier.pop())
                 first_batch, n_entries = taken_in[-1].first_batch, n_entries + taken_in[-1].n_entries
-            written.append(Segment(day, slot, first_batch, batch_id, n_entries))
+            written.append(Segment(day, slot, batch_id, first_batch, n_entries))
 
         rows = fold(self._read(taken_in).unionByName(entries)) if taken_in else entries
         rows = rows.withColumn("slot", value_by_day({segment.day: segment.slot for segment in written}, 0))
@@ -94,7 +94,7 @@ class Journal:
         return f"{self._folders.day_path(segment.day)}/slot={segment.slot}"
 
     def _stamp(self, segment: Segment) -> None:
-        stamp = f"{STAMP}{segment.first_batch}-{segment.last_batch}-{segment.n_entries}"
+        stamp = f"{STAMP}{segment.last_batch}-{segment.first_batch}-{segment.n_entries}"
         create_marker(self._spark, f"{self._folder(segment)}/{stamp}")
 
     def _read(self, segments: Iterable[Segment]) -> DataFrame:

@@ -44,7 +44,7 @@ def export_wide_extras(cohort: DataFrame, data_dir: str, days: DayRange, path: s
     table = campaigns.add_seen_pages(flagged, campaigns.by_page_number(views, pages))
     write_wide_csv(Counted(table, n_rows), Counted(pages.rows.select("page", "title"), pages.size), path)
 
-    records, headings = read_wide_csv(spark, path, flagged.schema, pages.size)
+    records, headings = read_wide_csv(spark, path, flagged.schema)
     weight = or_zero(F.sum(F.ceil(F.octet_length("heading") / NARROW_ROW_BYTES)))
     most = F.array_max("counts")
     records = records.select(

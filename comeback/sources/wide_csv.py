@@ -1,8 +1,9 @@
 """CSV files with a few named columns and then any number of count columns, whose headings are data.
 
-Such headings cannot be Spark's column names: they may differ only in case or repeat a named column, and there may
-be too many. So a row holds only its non-zero counts, and its line of text is made after the last shuffle. The files
-are in the dialect of :mod:`comeback.sources.csv_files`, and each begins with the whole header.
+Such headings cannot be Spark's column names: they may differ only in case or repeat a named column, and planning
+takes minutes beyond some thousand columns. So a row holds only its non-zero counts, its line of text is made after
+the last shuffle, and it is read back as an array. The files are in the dialect of :mod:`comeback.sources.csv_files`,
+and each begins with the whole header.
 """
 
 from typing import NamedTuple
@@ -14,12 +15,11 @@ from pyspark.sql.types import StructField, StructType
 from comeback.functions.columns import as_column
 from comeback.operators.relational import union_by_name
 from comeback.session import Counted
-from comeback.sources.csv_files import read_options
 from comeback.sources.folders import change_suffixes, list_names
 from comeback.sources.schemas import TEXT
 
-# A file whose values may span lines is read by a single task, so files are kept to about this size.
-FILE_BYTES = 128 << 20
+# A file whose values may span lines is read whole by one task, so files are kept to about this size.
+FILE_BYTES = 32 << 20
 NAMED_BYTES_PER_ROW = 64
 
 
@@ -54,27 +54,34 @@ def write_wide_csv(table: Counted, headings: Counted, path: str) -> None:
     change_suffixes(lines.sparkSession, path, ".txt", ".csv")
 
 
-def read_wide_csv(spark: SparkSession, path: str, named: StructType, n_counts: int) -> WideFiles:
-    """Read an export strictly: a record with another number of fields, or a value of another type, fails the job.
+def read_wide_csv(spark: SparkSession, path: str, named: StructType) -> WideFiles:
+    """Read an export whose first columns are the ``named`` ones. Nothing is shuffled."""
+    lines = F.posexplode(_split_after(F.col("value"), "\n")).alias("number", "line")
+    is_header, fields = F.col("number") == 0, F.col("fields")
 
-    At least one named column must not be text, so that no record can equal the header.
-    """
-    width = len(named) + n_counts
-    schema = StructType([StructField(f"_{place}", TEXT) for place in range(width)])
-    reader = spark.read.options(**read_options("\n"), maxColumns=width + 1, mode="FAILFAST").schema(schema)
-
-    def lines(files: str) -> DataFrame:
-        # Passing through a generator, the long array is built once rather than wherever it is used.
-        return reader.csv(files).select(F.explode(F.array(F.array("*"))).alias("fields"))
+    def split(files: str, chosen: Column) -> DataFrame:
+        records = spark.read.text(files, wholetext=True).select(lines).where(chosen)
+        # Passing through a generator, a line is split once rather than wherever its fields are used.
+        return records.select(F.explode(F.array(_split_after(F.concat("line", F.lit(",")), ","))).alias("fields"))
 
-    fields, rest = F.col("fields"), F.slice("fields", len(named) + 1, n_counts)
-    records = lines(path).where(F.slice(fields, 1, len(named)) != F.lit(named.names)).select(
-        *(fields[place].cast(field.dataType).alias(field.name) for place, field in enumerate(named)),
+    rest = F.slice(fields, len(named) + 1, F.size(fields))
+    records = split(path, ~is_header).select(
+        *(_unquoted(fields[place]).cast(field.dataType).alias(field.name) for place, field in enumerate(named)),
         rest.cast("array<long>").alias("counts"),
     )
     first_file = next(name for name in list_names(spark, path) if name.endswith(".csv"))
-    header = lines(f"{path}/{first_file}").limit(1)
-    return WideFiles(records, header.select(F.posexplode(rest).alias("place", "heading")))
+    header = split(f"{path}/{first_file}", is_header)
+    return WideFiles(records, header.select(F.posexplode(F.transform(rest, _unquoted)).alias("place", "heading")))
+
+
+def _split_after(text: Column, end: str) -> Column:
+    """The parts of a text, each of which is followed by an ``end`` that lies outside quotes."""
+    return F.regexp_extract_all(text, F.lit(f'((?:"[^"]*+"|[^"{end}]++)*+){end}'))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)
 
 
 def _quoted(text: Column) -> Column:

@@ -105,7 +105,10 @@ def posting_lists(judged: DataFrame, names: Sequence[str], range_width: int = RA
     numbered = number_rows(rows, ["part", "doc_id", "position"], "number")
     entries = (F.when(F.array_contains("lists", name), F.col("number")) for name in names)
     postings = [F.sort_array(F.collect_list(entry)) for entry in entries]
-    ranges = numbered.groupBy("part", F.call_function("div", "number", F.lit(range_width)).alias("range"))
+    # Merging a list costs far more than its bytes suggest, so Spark is not left to combine small partitions.
+    n_tasks = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = numbered.withColumn("range", F.call_function("div", "number", F.lit(range_width)))
+    ranges = ranged.repartition(n_tasks, "part", "range").groupBy("part", "range")
     return ranges.agg(F.count("*").alias("n_documents"), F.array(*postings).alias("postings"))
 
 

@@ -2,10 +2,11 @@
 
 One logistic model reads a document's content, another its page metadata and layout. In each round, both
 score every unlabelled document, and each hands its most confident ones to the other as labels. In the
-end their calibrated odds are multiplied, as those of two independent witnesses.
+end their calibrated log-odds are added. The views overlap, so the weights of that sum are calibrated too.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from comeback.llm.document_views import VIEWS, features, view_documents
 from comeback.llm.frames import bounded_sample, settle
-from comeback.operators.relational import broadcast_if_small, first_rows
+from comeback.operators.quantiles import distributions
+from comeback.operators.relational import broadcast_if_small
 from comeback.session import small_table
 
 logger = logging.getLogger(__name__)
@@ -25,6 +27,11 @@ logger = logging.getLogger(__name__)
 # Every third labelled document of each class calibrates the views instead of training them.
 CALIBRATION_STEP = 3
 
+MAX_LABELLED = 6000
+
+# A draw of at most this size is added to a vote's log-odds, so that no two votes are equally confident.
+TIE_BREAK = 1e-4
+
 RIDGE = 0.1
 MAX_NEWTON_STEPS = 25
 
@@ -41,17 +48,21 @@ class Scorer(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """A calibrated scorer for each view, the log-odds before either is seen, and the labels that each was handed."""
+    """A calibrated scorer for each view, one that combines their scores, and the labels that each was handed."""
 
     scorers: dict[str, Scorer]
-    prior: float
+    combination: Scorer
     n_pseudo_labels: dict[str, int]
 
 
 def classify_quality(
-    documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("source", "lang"), min_score: float = 0.5
+    documents: DataFrame,
+    labels: DataFrame,
+    metadata: Sequence[str] = ("source", "lang"),
+    min_score: float = 0.5,
+    max_labelled: int = MAX_LABELLED,
 ) -> DataFrame:
-    """Co-train on ``documents`` and their ``labels``, then score them all.
+    """Co-train on ``documents`` and at most ``max_labelled`` of their ``labels``, then score them all.
 
     Texts of any length are read whole, a null one as empty, and null is a metadata value like any other.
     Returns one row per input row, also a repeated one or one without an id: ``doc_id``, ``content_score``,
@@ -59,13 +70,14 @@ def classify_quality(
     ``min_score`` or more). Other columns are ignored, and an empty table gives an empty result.
     """
     views = settle(view_documents(documents, metadata))
-    return score_views(views, co_train(views, labels)).withColumn("kept", F.col("score") >= min_score)
+    model = co_train(views, labels, max_labelled)
+    return score_views(views, model).withColumn("kept", F.col("score") >= min_score)
 
 
 def co_train(
     views: DataFrame,
     labels: DataFrame,
-    max_labelled: int = 6000,
+    max_labelled: int = MAX_LABELLED,
     rounds: int = 3,
     labels_per_round: int = 500,
     min_confidence: float = 0.9,
@@ -73,8 +85,9 @@ def co_train(
     """Fit both views on at most ``max_labelled`` documents with a ``quality`` label (1 is good), and let them teach.
 
     In each round a view hands over at most ``labels_per_round`` of all documents without a label, in the
-    proportion of the classes, most confident first and then by id. Null labels and ids are ignored, and a
-    document with several labels has the lowest. Without any label, every document scores 0.5.
+    proportion of the classes, most confident first and then by a hash of the id. Copies take one place together.
+    Null labels and ids are ignored, and a document with several labels has the lowest. Without any label, every
+    document scores 0.5.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good")).dropna()
     verdicts = settle(verdicts.join(views.select("doc_id"), "doc_id", "left_semi"))
@@ -82,17 +95,13 @@ def co_train(
     calibrates = np.arange(labelled.num_rows) % CALIBRATION_STEP == CALIBRATION_STEP - 1
     calibration, training = labelled.filter(calibrates), dict.fromkeys(VIEWS, labelled.filter(~calibrates))
     good_share = (np.count_nonzero(calibration["is_good"]) + 1) / (calibration.num_rows + 2)
-    quotas = F.ceil(labels_per_round * F.when(F.col("is_good"), good_share).otherwise(1 - good_share))
+    quotas = {True: math.ceil(labels_per_round * good_share), False: math.ceil(labels_per_round * (1 - good_share))}
 
     scorers, handed = {view: _fit_view(view, training[view], calibration) for view in VIEWS}, set()
     for number in range(rounds):
         used = verdicts.select("doc_id").union(small_table(views.sparkSession, zip(handed), "doc_id LONG"))
         fresh = _log_odds(views, scorers).dropna().join(used, "doc_id", "left_anti")
-        votes = fresh.unpivot("doc_id", list(VIEWS), "teacher", "odds").withColumn("is_good", F.col("odds") > 0)
-        confident = votes.where(_probability(F.abs("odds")) >= min_confidence)
-        best = first_rows(confident, ["teacher", "is_good"], [F.abs("odds").desc(), "doc_id"], labels_per_round)
-        best = best.where(F.col("place") <= quotas).select("doc_id", "is_good", "teacher")
-        lessons = _with_views(best, views, len(VIEWS) * (labels_per_round + 1))
+        lessons = _with_views(_most_confident(fresh, quotas, min_confidence), views, len(VIEWS) * sum(quotas.values()))
         logger.info("Co-training round %d hands over %d labels", number + 1, lessons.num_rows)
         if not lessons.num_rows:
             break
@@ -102,16 +111,38 @@ def co_train(
             training[view] = pa.concat_tables([training[view], taught], promote_options="default")
             scorers[view] = _fit_view(view, training[view], calibration)
     n_pseudo_labels = {view: training[view].num_rows - np.count_nonzero(~calibrates) for view in VIEWS}
-    return QualityModel(scorers, float(np.log(good_share / (1 - good_share))), n_pseudo_labels)
+    by_view = np.column_stack([scorers[view](features(calibration, view)) for view in VIEWS])
+    return QualityModel(scorers, _calibrate(by_view, calibration), n_pseudo_labels)
 
 
 def score_views(views: DataFrame, model: QualityModel) -> DataFrame:
     """The probability that each document is good, by either view and by both. Nothing is shuffled."""
     by_view = [_probability(F.col(view)).alias(f"{view}_score") for view in VIEWS]
-    combined = _probability(sum(F.col(view) - model.prior for view in VIEWS) + model.prior)
+    weights = zip(VIEWS, model.combination.weights.tolist(), strict=True)
+    combined = _probability(sum(weight * F.col(view) for view, weight in weights) + float(model.combination.bias))
     return _log_odds(views, model.scorers).select("doc_id", *by_view, combined.alias("score"))
 
 
+def _most_confident(odds: DataFrame, quotas: dict[bool, int], min_confidence: float) -> DataFrame:
+    """The ``doc_id``, verdict and ``teacher`` of each view's most confident votes, up to the verdict's quota.
+
+    The least confidence that still gets a place is found from histograms, so the votes are never ranked.
+    """
+    distinct = settle(odds.groupBy(*VIEWS).agg(F.min("doc_id").alias("doc_id")))
+    votes = distinct.unpivot("doc_id", list(VIEWS), "teacher", "odds").withColumn("is_good", F.col("odds") > 0)
+    votes = votes.where(_probability(F.abs("odds")) >= min_confidence)
+    votes = votes.withColumn("confidence", F.abs("odds") + TIE_BREAK * F.xxhash64("doc_id") / 2.0**63)
+    kinds = {f"{view}_{verdict}": (view, verdict) for view in VIEWS for verdict in quotas}
+    for name, (view, verdict) in kinds.items():
+        is_own = (F.col("teacher") == view) & (F.col("is_good") == verdict)
+        votes = votes.withColumn(name, F.when(is_own, F.col("confidence")))
+    chosen = F.lit(False)
+    for name, found in distributions(votes, list(kinds)).items():
+        if places := min(found.n_values, quotas[kinds[name][1]]):
+            chosen |= F.col(name) >= found.value_at(found.n_values - places)
+    return votes.where(chosen).select("doc_id", "is_good", "teacher")
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -135,11 +166,15 @@ def _with_views(chosen: DataFrame, views: DataFrame, max_rows: int) -> pa.Table:
 def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> Scorer:
     """A logistic model, rescaled by Platt's method on documents that it has not seen."""
     raw = _fit_logistic(features(training, view), np.asarray(training["is_good"], float))
+    (slope,), shift = _calibrate(raw(features(calibration, view))[:, None], calibration)
+    return Scorer(slope * raw.weights, slope * raw.bias + shift)
+
+
+def _calibrate(scores: np.ndarray, calibration: pa.Table) -> Scorer:
+    """Turn some scores of each document into true log-odds. The labels are softened, as there may be few."""
     is_good = np.asarray(calibration["is_good"], bool)
     n_good, n_bad = is_good.sum(), (~is_good).sum()
-    softened = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    (slope,), shift = _fit_logistic(raw(features(calibration, view))[:, None], softened)
-    return Scorer(slope * raw.weights, slope * raw.bias + shift)
+    return _fit_logistic(scores, np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2)))
 
 
 def _fit_logistic(matrix: np.ndarray, targets: np.ndarray) -> Scorer:

@@ -3,9 +3,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from comeback.llm import jobs
 from comeback.llm.document_views import view_documents
 from comeback.llm.frames import settle
-from comeback.llm.quality_classifier import classify_quality, co_train, score_views
+from comeback.llm.quality_classifier import Scorer, classify_quality, co_train, score_views
 from comeback.llm.tables import read_table
 from comeback.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
@@ -50,3 +51,26 @@ def test_without_labels_nothing_is_rejected_and_without_documents_nothing_scored
     no_labels = small_table(spark, [], LABELS)
     assert rows(classify_quality(documents(spark, [(1, "text")]), no_labels, []), "score", "kept") == [(0.5, True)]
     assert rows(classify_quality(documents(spark, []), no_labels)) == []
+
+
+def test_a_row_scores_the_same_at_every_place_in_a_batch_of_any_size():
+    random = np.random.default_rng(0)
+    for _ in range(50):
+        scorer, row = Scorer(random.normal(size=209), 0.3), random.random(209, np.float32)
+        assert len({score for size in range(1, 8) for score in scorer(np.tile(row, (size, 1)))}) == 1
+
+
+def test_copies_of_one_document_take_one_place_in_a_round(spark):
+    kinds = [("ta ne", "library"), ("ri so", "farm")]
+    table = [(n, prose(n, 60, syllables), "en", source) for n, (syllables, source) in enumerate(kinds * 60)]
+    copies = [(1000 + n, *table[0][1:]) for n in range(300)]
+    labels = small_table(spark, [(n, 1 - n % 2) for n in range(len(table))], LABELS)
+    model = co_train(settle(view_documents(documents(spark, table + copies), ["source"])), labels, rounds=1)
+    assert set(model.n_pseudo_labels.values()) == {1}
+
+
+def test_the_job_scores_every_document(spark, small_data):
+    report = jobs.quality_classifier(spark, small_data)
+    assert rows(report, "doc_id") == rows(read_table(spark, small_data, "documents"), "doc_id")
+    verdicts = rows(report.join(read_table(spark, small_data, "labels"), "doc_id"), "kept", "quality")
+    assert np.mean([kept == quality for kept, quality in verdicts]) > 0.85

@@ -24,7 +24,7 @@ from comeback.operators.relational import number_rows
 from comeback.session import small_table
 
 # The ids in a range, and so the most that one row of a posting list holds.
-RANGE_WIDTH = 1 << 16
+RANGE_WIDTH = 2048
 
 # Every order is a result, so the steps of all orders, which are broadcast, number 35,280 at most.
 MAX_FILTERS = 7

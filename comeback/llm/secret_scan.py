@@ -21,6 +21,9 @@ FORMS = {
 RANDOM = "random"
 LONG_TOKEN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 
+# UUIDs and ISO timestamps. Only their layout, which a first-order model cannot see, tells them from random strings.
+PUBLIC_FORMS = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|\d{4}-?\d\d-?\d\dT\d\d(-?\d\d){0,2}(-?\d{3})?Z?"
+
 KINDS = (*FORMS, RANDOM)
 
 
@@ -28,16 +31,20 @@ def find_secrets(documents: DataFrame, models: CharacterModels, min_evidence: fl
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each ``text``, replacing a column of that name.
 
     A span has one of the ``FORMS``, or is a long token that is more likely random than an identifier by
-    ``min_evidence`` nats. Positions count code points, and the end is exclusive. Spans of different kinds may
-    overlap; they are ordered by start and then as in ``KINDS``. Texts are scanned whole, each row on its own
-    without a shuffle, whatever the other columns hold. A null or empty text has no spans.
+    ``min_evidence`` nats; a UUID or a timestamp in it is no evidence, though one assigned to a password is a secret.
+    Positions count code points, and the end is exclusive. Spans of different kinds may overlap; they are ordered by
+    start and then as in ``KINDS``. Texts are scanned whole, each row on its own without a shuffle, whatever the
+    other columns hold. A null or empty text has no spans.
     """
 
     def long_enough(least: int) -> Callable[[Column], Column]:
         return lambda secret: F.length(secret) >= least
 
+    def looks_random(token: Column) -> Column:
+        return models.log_likelihood_ratio(F.regexp_replace(token, PUBLIC_FORMS, "0")) >= min_evidence
+
     spans = [_spans(kind, pattern, group, long_enough(least)) for kind, (pattern, group, least) in FORMS.items()]
-    spans.append(_spans(RANDOM, LONG_TOKEN, 0, lambda token: models.log_likelihood_ratio(token) >= min_evidence))
+    spans.append(_spans(RANDOM, LONG_TOKEN, 0, looks_random))
 
     def named(found: Column) -> Column:
         kind = F.lit(list(KINDS))[found["rank"]]

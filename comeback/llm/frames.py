@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark import Broadcast, cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import as_column, or_zero
 from comeback.functions.hashing import uniform_draw
-from comeback.operators.relational import broadcast_if_small, first_rows, is_small
-from comeback.session import materialize, small_table
+from comeback.operators.relational import ROW_BITS, broadcast_if_small, first_rows, is_small
+from comeback.session import materialize, output_folder, small_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -42,10 +43,22 @@ def settle(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back, so that Spark knows its true size.
+
+    A checkpoint keeps the estimate of its plan, and every join multiplies those of its sides. Over rounds of
+    joins, they become numbers of millions of digits, and planning takes longer than the work.
+    """
+    folder = output_folder(df.sparkSession, None, "stage")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have rows reach Python 4 MB at a time, unless the session names a size. No result depends on it.
 
     Whole texts fill Spark's usual 64 MB, and every running task holds several copies of its batch off the heap.
+    Spark reads the setting when a plan runs, after its operator has returned, so it stays for the session.
     """
     if spark.conf.get(BATCH_BYTES, None) is None:
         spark.conf.set(BATCH_BYTES, "4m")
@@ -97,13 +110,13 @@ def add_offsets(df: DataFrame, order_by: Sequence[Column | str], size: Column |
     )
 
 
-def number_copies(documents: DataFrame) -> DataFrame:
+def number_copies(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add ``copy``, so that a hash of all columns spreads even a row that is repeated millions of times.
 
-    Where a ``doc_id``, or null, has more than ``MAX_EQUAL_ROWS`` rows, equal ones are numbered from 0: they are counted
-    before the shuffle and dealt out again by many tasks. All other rows get 0 and are not moved.
+    Where more than ``MAX_EQUAL_ROWS`` rows agree in ``keys``, null or not, equal ones are numbered from 0: they are
+    counted before the shuffle and dealt out again by many tasks. All other rows get 0 and are not moved.
     """
-    key, plain = F.struct("doc_id"), documents.withColumn("copy", F.lit(0).cast("long"))
+    key, plain = F.struct(*keys), documents.withColumn("copy", F.lit(0).cast("long"))
     crowded = settle(documents.groupBy(key.alias("_key")).count().where(F.col("count") > MAX_EQUAL_ROWS))
     n_crowded = crowded.count()
     if not n_crowded:
@@ -138,6 +151,21 @@ def look_up(rows: DataFrame, entries: DataFrame, key: str, spread_by: Column, na
     return dealt.join(copies.drop("n_rows"), [key, "_lane"], "left").drop("_lane", "_lanes")
 
 
+def stored_position(df: DataFrame) -> Column | None:
+    """A number that rises in the order in which the rows were written, or None unless they are read from Parquet.
+
+    It is made of the row's place in its file and the number of the partition in the file's name, if it has one.
+    """
+    try:
+        stored = df.metadataColumn("_metadata")
+        partition = F.regexp_extract(stored["file_name"], r"^part-(\d{1,9})\b", 1).try_cast("long")
+        position = F.shiftleft(or_zero(partition), ROW_BITS) + stored["row_index"]
+        df.select(position)
+    except AnalysisException:
+        return None
+    return position
+
+
 def text_hash() -> Column:
     """What tells documents apart that share an id or have none."""
     return F.xxhash64("text").alias("text_hash")

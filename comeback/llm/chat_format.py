@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from comeback.llm.arrays import text_slices
 from comeback.llm.chat_template import CHATML, INVALID, START, ChatTemplate
 from comeback.llm.expressions import or_empty
-from comeback.llm.frames import settle
+from comeback.llm.frames import number_copies, settle
 
 SEGMENT = pa.struct({"text": pa.string(), "loss": pa.bool_()})
 TURNS = pa.schema({"conv_id": pa.int64(), "position": pa.int64(), "state": pa.string(), "segments": pa.list_(SEGMENT)})
@@ -40,6 +40,9 @@ DIGESTS = pa.schema(
 )
 ROWS_PER_BATCH = 10_000
 
+# Tied turns are ordered by this many characters and then by a hash of the whole text, which keeps range bounds short.
+TIE_CHARACTERS = 32
+
 
 class Progress(NamedTuple):
     """How far a conversation has come."""
@@ -59,14 +62,17 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = CHAT
     The segments, each a ``text`` and whether the ``loss`` covers it, add up to the formatted conversation.
     No turn is dropped: from the first role that is out of order, turns are marked as not valid.
 
-    Rows are taken by ``turn``, null last, with ties by ``role`` and ``text``; a repeated row is another turn.
+    Rows are taken by ``turn``, null last, with ties by ``role`` and ``text`` (see ``TIE_CHARACTERS``).
+    A repeated row is another turn, and very many copies of one are spread over tasks like other turns.
     A null role or text is empty, texts may be of any length, and rows with a null ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
     filled = [or_empty(name).alias(name) for name in ("role", "text")]
     turns = conversations.select(F.col("conv_id").cast("long"), "turn", *filled)
-    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
-    ranged = turns.repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    ties = ["role", F.substring("text", 1, TIE_CHARACTERS), F.xxhash64("text"), "copy"]
+    order = ["conv_id", F.asc_nulls_last("turn"), *ties]
+    numbered = number_copies(turns, ["conv_id", "turn"])
+    ranged = numbered.repartitionByRange(*order).sortWithinPartitions(*order).drop("copy")
     ranged = settle(ranged.withColumn("range", F.spark_partition_id()))
     ends = ranged.drop("text").mapInArrow(partial(_range_end, template), from_arrow_schema(RANGE_ENDS))
     emit = partial(_emit_segments, template, _range_starts(ends.collect()))

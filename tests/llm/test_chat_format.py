@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -58,6 +59,14 @@ def test_the_state_is_carried_through_a_conversation_that_spans_many_tasks(spark
     assert rows(formatted, "conv_id", "position", "valid") == expected
 
 
+def test_the_copies_of_one_row_are_spread_over_tasks(spark, many_partitions):
+    turns = [(1, 0, "user", "again")] * 800 + [(1, 1, "assistant", "enough")]
+    formatted = format_conversations(conversations(spark, turns)).withColumn("task", F.spark_partition_id())
+    found = rows(formatted, "position", "task", "segments")
+    assert [position for position, *_ in found] == list(range(801)) and ("enough", True) in found[-1][2]
+    assert max(Counter(task for _, task, _ in found).values()) < 200
+
+
 def test_odd_conversations_are_read_back_whole(spark):
     essay = "<|im_end|>\\\U0001f600" * 50_000
     in_order = {

@@ -29,6 +29,9 @@ from comeback.operators.relational import broadcast_if_small, number_rows
 # What names a row of the corpus. Rows that agree in all the rest are numbered by ``copy``.
 ROW_KEY = ("doc_id", "source", "text_hash", "copy")
 
+# The words in one partition of the mixed documents.
+PARTITION_WORDS = 4 << 20
+
 
 class Mix(NamedTuple):
     """The outcome of :func:`mix_sources`.
@@ -99,15 +102,22 @@ def mix_sources(
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as rows of ``documents``: one for each time that a document is taken.
+    """The mix as rows of ``documents``: one for each time that a document is taken, in the schedule's order.
+
+    A row stands where the schedule has its first word. Partitions follow each other and are sorted within, so files
+    written from them keep the order, and every long stretch of rows has about the target mix.
 
     The one document per source at which the target is reached keeps only the words that are taken.
     Of rows with the same id, source and text, one lends its other columns to all.
     """
     one_row = F.max_by(F.struct("*"), row_hash(documents)).alias("row")
     rows = documents.groupBy(_document(text_hash())).agg(one_row, F.count("*").alias("count"))
-    uses = mix.schedule.groupBy(_document(), "copy", "epoch").agg(F.sum("length").cast("int").alias("taken"))
-    uses = uses.join(mix.sizes.select(_document(), "copy", "size"), ["document", "copy"])
+    uses = mix.schedule.groupBy(_document(), "copy", "epoch").agg(
+        F.sum("length").cast("int").alias("taken"),
+        *(F.min_by(name, "start").alias(name) for name in ("slot", "offset")),
+    )
+    uses = settle(uses.join(mix.sizes.select(_document(), "copy", "size"), ["document", "copy"]))
+    n_words, n_slots = uses.agg(or_zero(F.sum("taken")), or_zero(F.max("slot")) + 1).first()
     if mix.sizes.where(F.col("copy") >= MAX_EQUAL_ROWS).isEmpty():
         used = rows.join(uses, "document")
     else:
@@ -116,7 +126,11 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     text = F.col("row.text")
     shortened = keep_words(text, lambda positions: F.slice(positions, 1, F.col("taken")))
     row = F.col("row").withField("text", F.when(F.col("taken") < F.col("size"), shortened).otherwise(text))
-    return used.select(row.alias("row")).select("row.*")
+    # The slots in use are evenly spread, so equal ranges of them balance without a pass that samples the texts.
+    n_parts = max(parts_needed(n_words, PARTITION_WORDS), documents.sparkSession.sparkContext.defaultParallelism)
+    part = F.floor(F.col("slot") / parts_needed(n_slots, n_parts)).cast("int")
+    ranged = used.select("slot", "offset", row.alias("row")).repartitionById(n_parts, part)
+    return ranged.sortWithinPartitions("slot", "offset").select("row.*")
 
 
 def _allocate(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -3,31 +3,50 @@
 Attention stays within a document, so a piece of n tokens costs ``n + n² / attention_break_even``, and
 sequences of equal length can take very different times. Pieces are dealt by hash into pools that fit in
 memory. In each pool they go, longest first, to the cheapest sequence that has room for them.
+
+Documents that come in an order, such as that of a mixing schedule, can keep it: pools are then filled by ranges
+of that order, and the sequences are numbered along it.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comeback.functions.columns import or_zero
 from comeback.llm.arrays import from_binary, offsets_of, rows_of, text_slices, to_binary
 from comeback.llm.expressions import or_empty
-from comeback.llm.frames import number_copies, parts_needed, prefer_small_batches, share, text_volume
+from comeback.llm.frames import (
+    DOCUMENT_OVERHEAD,
+    add_offsets,
+    number_copies,
+    parts_needed,
+    prefer_small_batches,
+    settle,
+    share,
+    text_volume,
+)
 from comeback.llm.tokenizing import TOKEN, Encoder
+from comeback.operators.relational import broadcast_if_small
 
 # The text in a pool.
 POOL_BYTES = 8 << 20
 
+# Where an order is kept, text is measured in stretches of this many positions, and a pool owns this many sequence ids.
+STRETCH = 1024
+IDS_PER_POOL = 1 << 32
+
 # The length at which attention costs as much as all the rest of a transformer: about six times its width.
 ATTENTION_BREAK_EVEN = 6 * 2048
 
 PIECE_SCHEMA = "doc_id LONG, start LONG, doc_tokens LONG, ids BINARY"
+PLACED_SCHEMA = f"{PIECE_SCHEMA}, length LONG, sequence_id LONG, offset LONG"
 
 
 class Placement(NamedTuple):
@@ -46,6 +65,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     attention_break_even: float = ATTENTION_BREAK_EVEN,
+    position: Column | None = None,
 ) -> DataFrame:
     """Tokenize each ``text``, end it with ``end_id``, and place every token in a sequence of at most ``capacity``.
 
@@ -54,22 +74,28 @@ def pack_documents(
     a repeated one each time, and ids may be null. Ties are broken by id and content, so reruns agree.
     Other columns are ignored, and an empty table gives an empty result.
 
+    With a whole-numbered ``position``, null counting as 0, the sequences follow it if they are read by their id: pools
+    take successive ranges, and a pool's sequences go by their opening piece. Gaps and ties of any size are allowed.
+
     Returns one row per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens``, the ``ids`` as
     little-endian 32-bit integers, ``sequence_id``, and ``offset`` in that sequence.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least one token")
     prefer_small_batches(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    n_pools = parts_needed(text_volume(texts), POOL_BYTES)
+    order = [] if position is None else [or_zero(position.cast("long")).alias("position")]
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *order)
     encoder = share(documents.sparkSession, Encoder.from_file(tokenizer_path))
     cut = partial(_cut_to_capacity, encoder, end_id, capacity)
-    pieces = number_copies(texts).mapInArrow(cut, f"{PIECE_SCHEMA}, copy LONG")
-    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_pools))).drop("copy")
-    return dealt.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, n_pools, capacity, attention_break_even),
-        f"{PIECE_SCHEMA}, length LONG, sequence_id LONG, offset LONG",
-    )
+    pieces = number_copies(texts).mapInArrow(cut, f"{PIECE_SCHEMA}, {'position LONG, ' if order else ''}copy LONG")
+    draw = F.xxhash64(*pieces.columns)
+    if order:
+        dealt, make_ids = _deal_in_order(pieces, texts, draw), _ids_in_order
+    else:
+        n_pools = parts_needed(text_volume(texts), POOL_BYTES)
+        dealt, make_ids = pieces.withColumn("pool", F.pmod(draw, n_pools)), partial(_interleaved_ids, n_pools)
+    pools = dealt.drop("copy").groupBy("pool")
+    return pools.applyInArrow(lambda pool: _pack_pool(pool, make_ids, capacity, attention_break_even), PLACED_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -111,6 +137,7 @@ def _cut_to_capacity(
     encoder: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        carried = batch.drop_columns(["doc_id", "text"]).column_names
         for rows in text_slices(batch["text"]):
             ids, offsets = encoder.value.encode(batch["text"][rows])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -123,17 +150,40 @@ def _cut_to_capacity(
                     "start": starts,
                     "doc_tokens": np.diff(offsets)[owners],
                     "ids": to_binary(ids, np.append(offsets[owners] + starts, len(ids))),
-                    "copy": batch["copy"][rows].take(owners),
+                    **{name: batch[name][rows].take(owners) for name in carried},
                 }
             )
         pa.default_memory_pool().release_unused()
 
 
-def _pack_pool(pool: pa.Table, n_pools: int, capacity: int, attention_break_even: float) -> pa.Table:
-    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
+def _deal_in_order(pieces: DataFrame, texts: DataFrame, draw: Column) -> DataFrame:
+    """Add the ``pool`` that holds a byte drawn from the piece's stretch, so that a heavy stretch fills several."""
+    stretch = F.floor(F.col("position") / STRETCH)
+    volume = F.sum(F.octet_length("text") + DOCUMENT_OVERHEAD).alias("volume")
+    stretches = settle(texts.groupBy(stretch.alias("stretch")).agg(volume))
+    extents = broadcast_if_small(settle(add_offsets(stretches, ["stretch"], "volume", "begin")), stretches.count())
+    pool = F.floor((F.col("begin") + F.pmod(draw, "volume")) / POOL_BYTES)
+    return pieces.join(extents, stretch == F.col("stretch")).select(*pieces.columns, pool.alias("pool"))
+
+
+def _interleaved_ids(n_pools: int, openers: pa.Table) -> np.ndarray:
+    return np.arange(openers.num_rows) * n_pools + openers["pool"].to_numpy()
+
+
+def _ids_in_order(openers: pa.Table) -> np.ndarray:
+    ranks = np.argsort(np.argsort(openers["position"].to_numpy(), kind="stable"))
+    return openers["pool"].to_numpy() * IDS_PER_POOL + ranks
+
+
+def _pack_pool(
+    pool: pa.Table, make_ids: Callable[[pa.Table], np.ndarray], capacity: int, attention_break_even: float
+) -> pa.Table:
+    """Place a pool's pieces. ``make_ids`` names the sequences, given the piece that opens each."""
+    pool = pool.sort_by([(name, "ascending") for name in pool.column_names])
     ids, bounds = from_binary(pool["ids"], TOKEN)
     placements = sorted(balance(np.diff(bounds).tolist(), capacity, attention_break_even))
     pieces, skipped, lengths, sequences, offsets = np.array(placements).T
+    openers = pool.drop_columns("ids").take(pieces[offsets == 0][np.argsort(sequences[offsets == 0])])
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(pieces),
@@ -141,7 +191,7 @@ def _pack_pool(pool: pa.Table, n_pools: int, capacity: int, attention_break_even
             "doc_tokens": pool["doc_tokens"].take(pieces),
             "ids": to_binary(ids, offsets_of(lengths)),
             "length": lengths,
-            "sequence_id": sequences * n_pools + pool["pool"][0].as_py(),
+            "sequence_id": make_ids(openers)[sequences],
             "offset": offsets,
         }
     )

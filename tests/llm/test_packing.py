@@ -7,9 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from comeback.llm import jobs, packing, tokenizing
+from comeback.llm.frames import stored_position
+from comeback.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from comeback.llm.packing import assemble_sequences, balance, pack_documents
 from comeback.llm.tables import read_table, tokenizer_path
 from comeback.session import small_table
@@ -68,6 +71,36 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, monkeypatch, e
     assert rows(pieces) == rows(pack_documents(corpus.repartition(5), tokenizer_path(jobs.TOKENIZER), 2, capacity=128))
 
 
+def test_every_prefix_of_the_sequences_of_a_stored_mix_has_the_weights(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_BYTES", 4000)
+    monkeypatch.setattr(packing, "STRETCH", 4)
+    corpus = documents(spark, [(n, "a " * 15, "en", "abc"[n % 3]) for n in range(800)])
+    mix = mix_sources(corpus, cyclic_weights(corpus, (5, 2, 1)), block_words=15)
+    mixed_documents(corpus, mix).withColumn("_metadata", F.lit("extra")).write.parquet(f"{tmp_path}/mix")
+    stored = spark.read.parquet(f"{tmp_path}/mix")
+    in_files = rows(stored.select(stored_position(stored).alias("position"), "doc_id"))
+    assert [doc_id for _, doc_id in in_files] == [doc_id for _, doc_id in rows(mix.schedule, "slot", "doc_id")]
+    assert stored_position(corpus) is None
+
+    pieces = pack_documents(stored, tokenizer_path(jobs.TOKENIZER), 2, capacity=16, position=stored_position(stored))
+    so_far = Counter()
+    for _, doc_id, length in rows(pieces, "sequence_id", "doc_id", "length"):
+        so_far[doc_id % 3] += length
+        assert all(abs(so_far[n] - so_far.total() * weight / 8) < 4 * 16 for n, weight in enumerate((5, 2, 1)))
+    assert so_far.total() == 800 * 16
+
+
+def test_tied_and_missing_positions_do_not_overfill_a_pool(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_BYTES", 4000)
+    corpus = with_clashes(documents(spark, [*[(None, "a " * 18)] * 400, (10**15, "late"), (-5000, None)]), "position")
+    pieces = pack_documents(corpus, tokenizer_path(jobs.TOKENIZER), 2, capacity=64, position=F.col("doc_id"))
+    pools = defaultdict(list)
+    for sequence_id, doc_id in rows(pieces.where("start = 0"), "sequence_id", "doc_id"):
+        pools[sequence_id // packing.IDS_PER_POOL].append(doc_id)
+    assert -5000 in pools[0] and 10**15 in pools[max(pools)]
+    assert sum(map(len, pools.values())) == 402 and max(map(len, pools.values())) < 70
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     given_pieces = [(0, 1, [8, 9]), (0, 0, [7]), (1, 0, [1, 2, 3, 4])]
     table = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in given_pieces]

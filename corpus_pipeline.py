@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.llm.character_models import labelled_samples, train_character_models
+from comeback.llm.frames import stored_position
 from comeback.llm.jaccard_join import drop_near_duplicates
 from comeback.llm.jobs import END_ID, PIECE_VOCABULARY, TOKENIZER, WEIGHT_CYCLE
 from comeback.llm.language_id import LETTER, identify_languages, train_language_model
@@ -63,7 +64,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat the documents of scarce sources and leave out some of ample ones, until all have their weight.
 
-    A repeated document keeps its id. Texts without words go, every repeated row counts, and null is a source.
+    The rows come in the order of the schedule, and a repeated document keeps its id. Texts without words go, every
+    repeated row counts, and null is a source.
     """
     return _recounted(mixed_documents(docs, mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE))))
 
@@ -71,9 +73,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece its ids and its place in a training sequence.
 
-    Every row is packed, a repeated one each time. A null or empty text is the end id alone.
+    If the documents are read from Parquet, sequence ids follow their stored order, so a trainer that reads by id
+    sees the target mix all along. Every row is packed, a repeated one each time.
+    A null or empty text is the end id alone.
     """
-    return pack_documents(docs, tokenizer_path(TOKENIZER), END_ID)
+    return pack_documents(docs, tokenizer_path(TOKENIZER), END_ID, position=stored_position(docs))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

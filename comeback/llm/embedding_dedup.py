@@ -6,12 +6,16 @@ leading bits fill more blocks than that, as a crowd of near copies does, those b
 so the window never hides a pair that the hashes brought together. Every pair is verified exactly, and
 counted in the first pass in which it meets.
 
-Vectors are wide and most have no partner, so the passes run twice. First the windows compare 32-byte
+Vectors that share a direction, or lie in a few clusters, agree in many bits without being copies. The number
+of leading bits is therefore fitted to the angles in a sample, so that a vector meets about a window of strangers
+per pass, and the number of passes follows from it. The sample decides the cost alone, never the recall.
+
+Vectors are wide and most have no partner, so the passes run twice. First the windows compare short
 sketches. Only the vectors whose sketch was close to a neighbour's are then sorted and compared whole.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,20 +26,22 @@ from pyspark.sql import functions as F
 
 from comeback.llm.arrays import contiguous, from_binary, to_binary
 from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components
-from comeback.llm.frames import settle
-from comeback.llm.sketches import SKETCH_WORDS, distance_bound, distances, separation, sketch
+from comeback.llm.frames import bounded_sample, parts_needed, settle
+from comeback.llm.sketches import Sketcher, distances, separation, unit_vectors
 from comeback.operators.relational import broadcast_if_small, number_rows
 
 SIGNATURE_BITS = 62
 
-# A run is the vectors that agree in the leading bits of a pass. Sketches are compared in stretches of the order
-# that hold 2 ** STRETCH_BITS runs. A run longer than MAX_RUN is left out of its stretch and compared whole.
+# A run is the vectors that agree in the leading bits of a pass. To compare sketches, whole runs are dealt into
+# stretches of about 2 ** STRETCH_BITS half windows. A run longer than MAX_RUN is left out and compared whole.
 STRETCH_BITS = 6
 MAX_RUN = 8192
 
 # The share of the permitted misses that may be due to sketches. The rest is due to the passes.
 SKETCH_RISK = 0.01
 
+ANGLE_BINS = 1000
+
 
 @dataclass(frozen=True)
 class Passes:
@@ -46,11 +52,25 @@ class Passes:
     seed: int
 
     @classmethod
-    def for_recall(cls, n_vectors: int, threshold: float, window: int, recall: float, seed: int) -> "Passes":
-        """Enough bits that unrelated vectors rarely fill a window, and enough passes for a pair at the threshold."""
-        bits = math.ceil(math.log2(max(2 * n_vectors / window, 1)))
-        agree = (1 - separation(threshold)) ** bits
-        return cls(1 if agree == 1 else math.ceil(math.log1p(-recall) / math.log1p(-agree)), bits, seed)
+    def for_recall(
+        cls, n_vectors: int, threshold: float, window: int, recall: float, seed: int, samples: Sequence[np.ndarray] = ()
+    ) -> "Passes":
+        """Enough passes for a pair at the threshold, with the bits at which all of them compare the fewest pairs.
+
+        ``samples`` are matrices of unit vectors. Without any, the vectors are taken to be evenly spread.
+        """
+        shares, agreements = _stranger_agreements(samples, threshold)
+
+        def with_bits(bits: int) -> "Passes":
+            agree = (1 - separation(threshold)) ** bits
+            return cls(1 if agree == 1 else math.ceil(math.log1p(-recall) / math.log1p(-agree)), bits, seed)
+
+        def comparisons(passes: "Passes") -> float:
+            run_length = n_vectors * shares @ agreements**passes.leading_bits
+            return passes.count * (window + max(window, run_length))
+
+        fewest_bits = math.ceil(math.log2(max(2 * n_vectors / window, 1)))
+        return min(map(with_bits, range(fewest_bits, SIGNATURE_BITS + 1)), key=comparisons)
 
     def signatures(self, vectors: np.ndarray, number: int) -> np.ndarray:
         """The sides of one pass's hyperplanes on which each vector lies, as the bits of an integer."""
@@ -59,13 +79,19 @@ class Passes:
 
 
 def link_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, window: int = 256, recall: float = 0.999, seed: int = 0
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    window: int = 256,
+    recall: float = 0.999,
+    seed: int = 0,
+    max_sample: int = 1000,
 ) -> DataFrame:
     """Group vectors whose cosine, in double precision, is ``threshold`` or more.
 
     No pair below the threshold is linked. One exactly at it is found with probability ``recall`` or more,
     a closer one more surely, and equal vectors always. An ``embedding`` that is null, empty or zero, or
     holds a null or non-finite component, is linked with nothing; nor are vectors of different lengths.
+    Passes and sketches are fitted to at most ``max_sample`` vectors, and then applied to all.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the least id in reach) and ``kept`` (it has that id). A repeated row is a copy like any other; a null id
@@ -77,9 +103,11 @@ def link_vectors(
     rows = settle(embeddings.select("vec_id", "embedding", digest.alias("digest")))
     vectors = rows.where(F.col("digest").isNotNull()).groupBy("digest")
     vectors = settle(vectors.agg(F.any_value("embedding").alias("embedding"), F.count("*").alias("copies")))
+    n_vectors, samples = vectors.count(), _sample_directions(vectors, max_sample)
     sketch_risk = SKETCH_RISK * (1 - recall)
-    passes = Passes.for_recall(vectors.count(), threshold, window, recall + sketch_risk, seed)
-    suspects = settle(_suspects(vectors, passes, window, distance_bound(threshold, sketch_risk)))
+    passes = Passes.for_recall(n_vectors, threshold, window, recall + sketch_risk, seed, samples)
+    sketcher = Sketcher.fit(samples, threshold, sketch_risk, seed)
+    suspects = settle(_suspects(vectors, n_vectors, passes, window, sketcher))
     n_suspects = suspects.count()
     vectors = settle(vectors.join(broadcast_if_small(suspects, n_suspects), "digest", "left_semi"))
     tiles = _tiles(vectors.join(_places(vectors, n_suspects, passes, window), "digest"))
@@ -110,55 +138,77 @@ def _digests(embeddings: pa.Array) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
-def _signed(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """For each ``digest`` and ``pass``: the ``signature``, its ``leading`` bits, and the vector's ``sketch``."""
+def _sample_directions(vectors: DataFrame, max_sample: int) -> list[np.ndarray]:
+    """At most ``max_sample`` of the distinct vectors, as a matrix of unit vectors for each length."""
+    sample = bounded_sample(vectors.select(F.col("digest").alias("doc_id"), "embedding"), max_sample).toArrow()
+    return [unit_vectors(matrix) for _, matrix in _matrices(contiguous(sample["embedding"]))]
+
+
+def _stranger_agreements(samples: Sequence[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """A histogram of the pairs below the threshold: their shares of all pairs, and how often they agree in a bit."""
+    counts, edges = np.zeros(ANGLE_BINS), np.linspace(0, 1, ANGLE_BINS + 1)
+    for units in samples:
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        counts += np.histogram(1 - np.arccos(cosines[cosines < threshold].clip(min=-1)) / np.pi, edges)[0]
+    return counts / max(math.comb(sum(map(len, samples)), 2), 1), (edges[:-1] + edges[1:]) / 2
+
+
+def _signed(vectors: DataFrame, passes: Passes, sketcher: Sketcher | None = None) -> DataFrame:
+    """Per ``digest`` and ``pass``: the ``signature``, its ``leading`` bits, and perhaps ``sketch`` and ``radius``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in _matrices(batch["embedding"]):
                 signatures = np.column_stack([passes.signatures(matrix, number) for number in range(passes.count)])
                 bounds = np.arange(len(rows) + 1, dtype=np.int32)
-                yield pa.record_batch(
-                    {
-                        "digest": batch["digest"].take(rows),
-                        "sketch": to_binary(sketch(matrix, passes.seed).ravel(), SKETCH_WORDS * bounds),
-                        "signatures": pa.ListArray.from_arrays(passes.count * bounds, signatures.ravel()),
-                    }
-                )
-
+                columns = {
+                    "digest": batch["digest"].take(rows),
+                    "signatures": pa.ListArray.from_arrays(passes.count * bounds, signatures.ravel()),
+                }
+                if sketcher:
+                    sketches, radii = sketcher.sketch(matrix)
+                    columns |= {"sketch": to_binary(sketches.ravel(), sketches.shape[1] * bounds), "radius": radii}
+                yield pa.record_batch(columns)
+
+    schema = "digest BINARY, signatures ARRAY<LONG>" + (", sketch BINARY, radius DOUBLE" if sketcher else "")
     return (
-        vectors.mapInArrow(sign, "digest BINARY, sketch BINARY, signatures ARRAY<LONG>")
-        .select("digest", "sketch", F.posexplode("signatures").alias("pass", "signature"))
+        vectors.mapInArrow(sign, schema)
+        .select("*", F.posexplode("signatures").alias("pass", "signature"))
+        .drop("signatures")
         .withColumn("pass", F.col("pass").cast("long"))
         .withColumn("leading", F.shiftright("signature", SIGNATURE_BITS - passes.leading_bits))
     )
 
 
-def _suspects(vectors: DataFrame, passes: Passes, window: int, max_distance: int) -> DataFrame:
+def _suspects(vectors: DataFrame, n_vectors: int, passes: Passes, window: int, sketcher: Sketcher) -> DataFrame:
     """The digests that may have a partner: a neighbour's sketch is close, or their run is too long to tell."""
-    signed = _signed(vectors, passes)
+    signed = _signed(vectors, passes, sketcher)
     crowds = settle(signed.groupBy("pass", "leading").count().where(F.col("count") > MAX_RUN))
     crowd_part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("count") / MAX_RUN)).alias("crowd_part")
+    n_stretches = parts_needed(2 * n_vectors, window << STRETCH_BITS)
+    stretch = F.pmod(F.xxhash64("leading"), F.lit(n_stretches)).alias("stretch")
     stretches = signed.join(broadcast_if_small(crowds, crowds.count()), ["pass", "leading"], "left").select(
-        "pass", F.shiftright("leading", STRETCH_BITS).alias("stretch"), crowd_part, "signature", "digest", "sketch"
+        "pass", stretch, crowd_part, "signature", "digest", "sketch", "radius"
     )
 
     def screen(rows: pa.Table) -> pa.Table:
         in_crowd = rows["crowd_part"][0].is_valid
-        return (rows if in_crowd else _with_close_sketch(rows, passes, window, max_distance)).select(["digest"])
+        return (rows if in_crowd else _with_close_sketch(rows, passes, window, sketcher)).select(["digest"])
 
     return stretches.groupBy("pass", "stretch", "crowd_part").applyInArrow(screen, "digest BINARY").distinct()
 
 
-def _with_close_sketch(stretch: pa.Table, passes: Passes, window: int, max_distance: int) -> pa.Table:
+def _with_close_sketch(stretch: pa.Table, passes: Passes, window: int, sketcher: Sketcher) -> pa.Table:
     """The rows whose sketch is close to another in their block, in an adjacent block or in their run."""
     stretch = stretch.sort_by([("signature", "ascending"), ("digest", "ascending")])
-    sketches = from_binary(stretch["sketch"], np.uint64)[0].reshape(-1, SKETCH_WORDS)
+    sketches = from_binary(stretch["sketch"], np.uint64)[0].reshape(stretch.num_rows, -1)
+    radii = stretch["radius"].to_numpy()
     leading = stretch["signature"].to_numpy() >> (SIGNATURE_BITS - passes.leading_bits)
     found = np.zeros(stretch.num_rows, bool)
     for start in range(0, stretch.num_rows, window):
         since, stop = max(min(start - window, np.searchsorted(leading, leading[start])), 0), start + window
-        close = distances(sketches[start:stop], sketches[since:stop]) <= max_distance
+        differing = distances(sketches[start:stop], sketches[since:stop])
+        close = sketcher.may_be_close(differing, radii[start:stop], radii[since:stop])
         np.fill_diagonal(close[:, start - since :], False)
         found[start:stop] |= close.any(axis=1)
         found[since:stop] |= close.any(axis=0)

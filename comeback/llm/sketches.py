@@ -1,36 +1,87 @@
-"""Sketches of vectors: 256 random hyperplane bits, which differ in proportion to the angle between two vectors."""
+"""Sketches of vectors: random hyperplane bits, which differ in proportion to the angle between two vectors.
+
+Embeddings often share a direction, so that all their angles are small and few hyperplanes through the origin
+separate any two. A :class:`Sketcher` therefore measures angles at the centre of the cloud. Together with both
+distances from that centre, such an angle gives the distance between two vectors by the law of cosines.
+"""
 
 import math
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
+# The bits of a sketch if vectors are evenly spread, and the most that a narrow cloud gets.
 SKETCH_BITS = 256
-SKETCH_WORDS = SKETCH_BITS // 64
+MAX_SKETCH_BITS = 2048
+
+ANGLE_STEPS = 512
+ROUNDING = 1e-9
 
 
-def sketch(vectors: np.ndarray, seed: int) -> np.ndarray:
-    """One row of ``SKETCH_WORDS`` unsigned 64-bit integers for each row of a matrix."""
+def sketch(vectors: np.ndarray, seed: int, n_bits: int = SKETCH_BITS) -> np.ndarray:
+    """For each row of a matrix, ``n_bits`` bits as a row of unsigned 64-bit integers."""
     (random,) = np.random.default_rng(seed).spawn(1)
-    planes = random.standard_normal((vectors.shape[1], SKETCH_BITS))
+    planes = random.standard_normal((vectors.shape[1], n_bits))
     return np.packbits(vectors @ planes > 0, axis=1).view(np.uint64)
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows of a matrix, none of them zero, scaled to length 1."""
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def separation(cosine: float) -> float:
     """The probability that a random hyperplane lies between two vectors with this cosine."""
     return math.acos(cosine) / math.pi
 
 
-def distance_bound(cosine: float, risk: float) -> int:
+def distance_bound(cosine: float, risk: float, n_bits: int = SKETCH_BITS) -> int:
     """The fewest differing bits that a pair with this cosine exceeds with probability ``risk`` at most."""
     p = separation(cosine)
-    masses = (math.comb(SKETCH_BITS, n) * p**n * (1 - p) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS, 0, -1))
-    return SKETCH_BITS - sum(tail <= risk for tail in accumulate(masses))
+    if p in (0, 1):
+        return int(p) * n_bits
+    n = np.arange(1, n_bits + 1)
+    masses = np.exp(np.cumsum(np.log((n_bits + 1 - n) / n)) + n * math.log(p) + (n_bits - n) * math.log1p(-p))
+    return int((np.cumsum(masses[::-1]) > risk).sum())
 
 
 def distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The number of bits in which each of some sketches differs from each of the others."""
     differing = np.zeros((len(some), len(others)), np.uint16)
-    for word in range(SKETCH_WORDS):
+    for word in range(some.shape[1]):
         differing += np.bitwise_count(some[:, word, None] ^ others[:, word].copy())
     return differing
+
+
+@dataclass(frozen=True)
+class Sketcher:
+    """Rules out pairs below a cosine ``threshold``. Its ``centres``, one per length of vector, only affect how many.
+
+    ``top_cosines`` holds, for each number of differing bits, the highest credible cosine of the angle at the centre.
+    """
+
+    threshold: float
+    centres: Mapping[int, np.ndarray]
+    top_cosines: np.ndarray
+    seed: int
+
+    @classmethod
+    def fit(cls, samples: Sequence[np.ndarray], threshold: float, risk: float, seed: int) -> "Sketcher":
+        """From a matrix of unit vectors per length. A pair at the threshold is ruled out with this ``risk`` at most."""
+        centres = {units.shape[1]: units.mean(axis=0) for units in samples}
+        variance = max(samples, key=len).var(axis=0).sum() if samples else 1
+        n_bits = SKETCH_BITS * round(1 / max(variance, SKETCH_BITS / MAX_SKETCH_BITS))
+        cosines = np.cos(np.linspace(0, math.pi, ANGLE_STEPS + 1))
+        bounds = [distance_bound(cosine, risk, n_bits) for cosine in cosines[1:]]
+        return cls(threshold, centres, cosines[np.searchsorted(bounds, np.arange(n_bits + 1))], seed)
+
+    def sketch(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's sketch, and its radius: the distance of its direction from the centre."""
+        centred = unit_vectors(vectors) - self.centres.get(vectors.shape[1], 0)
+        return sketch(centred, self.seed, len(self.top_cosines) - 1), np.linalg.norm(centred, axis=1)
+
+    def may_be_close(self, differing: np.ndarray, radii: np.ndarray, other_radii: np.ndarray) -> np.ndarray:
+        """For a matrix of :func:`distances` and the radii of its rows and columns, the pairs that stay in question."""
+        products = self.top_cosines[differing] * np.outer(radii, other_radii)
+        return np.add.outer(radii**2 / 2, other_radii**2 / 2) - products <= 1 - self.threshold + ROUNDING

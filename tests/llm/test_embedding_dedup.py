@@ -1,10 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from comeback.llm import embedding_dedup, jobs
 from comeback.llm.embedding_dedup import Passes, link_vectors
-from comeback.llm.sketches import distance_bound, distances, sketch
+from comeback.llm.sketches import Sketcher, distance_bound, distances, sketch, unit_vectors
 from comeback.llm.tables import read_table
 from comeback.session import small_table
 from tests.llm.support import groups, with_clashes
@@ -20,6 +21,12 @@ def at_cosine(vector, cosine, random):
     return (cosine * vector / np.linalg.norm(vector) + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside)).tolist()
 
 
+def cloud(n_vectors, random, n_directions=1):
+    """Unit vectors without near copies, in which those of one direction have a cosine of about 0.8."""
+    directions = unit_vectors(random.standard_normal((n_directions, 64)))[np.arange(n_vectors) % n_directions]
+    return unit_vectors(0.8**0.5 * directions + 0.2**0.5 * random.standard_normal((n_vectors, 64)) / 8)
+
+
 def test_links_equal_those_of_all_pairs_also_in_a_crowd_of_many_windows(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "MAX_RUN", 40)
     monkeypatch.setattr(embedding_dedup, "STRETCH_BITS", 2)
@@ -70,6 +77,40 @@ def test_the_sketch_bound_is_exceeded_as_rarely_as_stated():
     assert distance_bound(1.0, 1e-5) == 0
 
 
+@pytest.mark.parametrize("n_directions", [1, 3])
+def test_runs_stay_about_a_window_long_when_vectors_share_directions(n_directions):
+    vectors = cloud(80_000, np.random.default_rng(4), n_directions)
+    for n_vectors in (5000, 20_000, 80_000):
+        passes = Passes.for_recall(n_vectors, 0.95, 256, 0.999, 0, [vectors[:1000]])
+        signatures = (passes.signatures(vectors[:n_vectors], number) for number in range(20))
+        shift = embedding_dedup.SIGNATURE_BITS - passes.leading_bits
+        runs = np.concatenate([np.unique(signature >> shift, return_counts=True)[1] for signature in signatures])
+        assert runs @ runs / runs.sum() < 3 * 256
+
+
+def test_pairs_in_a_narrow_cloud_are_found_and_few_strangers_are_moved_whole(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    strangers = cloud(5000, random)
+    originals = [*strangers[:199], strangers.mean(axis=0)]
+    vectors = np.array([*strangers, originals[-1], *(at_cosine(vector, 0.9501, random) for vector in originals)])
+    compared, places = [], embedding_dedup._places
+    monkeypatch.setattr(embedding_dedup, "_places", lambda df, *rest: compared.append(df.count()) or places(df, *rest))
+    found = rows(link_vectors(small_table(spark, enumerate(vectors.tolist()), SCHEMA)), "vec_id", "n_links")
+    n_links, expected = np.array(found)[:, 1], (unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.95).sum(axis=1) - 1
+    assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum() >= 396
+    assert sum(compared) < 1.5 * np.count_nonzero(expected)
+
+
+@pytest.mark.parametrize("fitted_elsewhere", [False, True])
+def test_no_centre_raises_the_risk_of_ruling_out_a_pair(fitted_elsewhere):
+    random = np.random.default_rng(6)
+    vectors = cloud(1000, random)
+    sketcher = Sketcher.fit([cloud(100, random) if fitted_elsewhere else vectors], 0.95, 0.05, 0)
+    partners = np.array([at_cosine(vector, 0.95, random) for vector in vectors])
+    (some, radii), (others, other_radii) = sketcher.sketch(vectors), sketcher.sketch(partners)
+    assert sketcher.may_be_close(distances(some, others), radii, other_radii).diagonal().mean() > 0.93
+
+
 def test_huge_and_tiny_vectors_are_compared_by_direction(spark):
     table = small_table(spark, [(1, [3e300, 4e300]), (2, [3e-300, 4e-300])], SCHEMA)
     assert rows(link_vectors(table), "vec_id", "component_id") == [(1, 1), (2, 1)]

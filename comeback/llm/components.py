@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import or_zero
 from comeback.llm.arrays import contiguous
-from comeback.llm.frames import settle
+from comeback.llm.frames import settle, store
 
 LINK_SCHEMA = "digest BINARY, root BINARY, n_links LONG"
 
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     edges = settle(edges.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = settle(_small_star(settle(_large_star(edges))))
+        edges = store(_small_star(settle(_large_star(edges))))
     return edges
 
 

@@ -6,6 +6,11 @@
 3. A set is sent as a query to each shard in which an earlier set shares one of its rarest shingles.
    By the prefix filter, no other shard can hold a partner.
 4. Each shard answers its queries by DivideSkip; one with very many is copied, and they are split.
+
+In a crowd of near copies, step 3 would send every set to every shard. So each such set first searches only the
+shard that is richest in its rare shingles, which brings most of a crowd together. Step 3 then skips the pairs that
+can tell nothing new: all within a crowd if only groups are wanted, and those within its core if links are counted.
+A core lies so close to the crowd's common shingles that every pair in it is proven to be a link.
 """
 
 from fractions import Fraction
@@ -22,15 +27,19 @@ from pyspark.sql import functions as F
 from comeback.functions.columns import nulls_last
 from comeback.llm.arrays import Words, contiguous, gram_hashes, offsets_of, rows_of
 from comeback.llm.census import Frequencies, map_with_frequencies
-from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components
-from comeback.llm.frames import add_offsets, row_hash, settle, text_hash
+from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components, connected_components
+from comeback.llm.frames import add_offsets, look_up, row_hash, settle, store, text_hash
 from comeback.llm.inverted_index import InvertedIndex
+from comeback.operators.relational import number_rows
 
 # The shingles in a shard, and in the queries that one task puts to it. A set counts for a few more
 # than it has, which also bounds the number of very small sets.
 SHARD_SHINGLES = 250_000
 SET_OVERHEAD = 100
 
+# A shingle that is among the rarest of sets in this many shards is the sign of a crowd.
+CROWD_SHARDS = 3
+
 SET_SCHEMA = "doc_id LONG, text_hash LONG, n_shingles LONG, digest BINARY, shingles ARRAY<LONG>, n_rarest INT"
 
 
@@ -45,17 +54,23 @@ def link_documents(documents: DataFrame, shingle_words: int = 5, threshold: floa
     ``component_id`` (the least id in reach). A repeated row is a copy like any other; a null id takes part
     but never names a component. Other columns are ignored, and an empty table gives an empty result.
     """
-    sets, links = _find_links(documents, shingle_words, threshold)
+    sets, links = _find_links(documents, shingle_words, threshold, count_links=True)
     return add_components(sets.select("doc_id", "n_shingles", "digest"), links, "doc_id")
 
 
+def group_documents(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """The result of :func:`link_documents` without ``n_links``. Even a loose crowd of copies takes linear work."""
+    sets, links = _find_links(documents, shingle_words, threshold, count_links=False)
+    return add_components(sets.select("doc_id", "n_shingles", "digest"), links, "doc_id").drop("n_links")
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """One row of each group of linked documents, with all its columns: that with the least id, null last.
 
     Documents are told apart by id and text, so unlike texts all stay even if they share an id or have none.
     A repeated row stays once at most, and ties go by a hash, so reruns agree. See :func:`link_documents`.
     """
-    sets, links = _find_links(documents, shingle_words, threshold)
+    sets, links = _find_links(documents, shingle_words, threshold, count_links=False)
     document = F.struct(*nulls_last("doc_id"), "text_hash").alias("document")
     groups = add_components(sets.select(document, "digest"), links, "document")
     leaders = groups.where(F.col("document") == F.col("component_id")).select("document").distinct()
@@ -68,7 +83,9 @@ def _identifiers() -> list[Column]:
     return [F.col("doc_id").cast("long"), text_hash()]
 
 
-def _find_links(documents: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _find_links(
+    documents: DataFrame, shingle_words: int, threshold: float, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """Every row's set as in ``SET_SCHEMA``, and the links between the distinct sets."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and not above 1")
@@ -81,9 +98,56 @@ def _find_links(documents: DataFrame, shingle_words: int, threshold: float) -> t
             SET_SCHEMA,
         )
     )
-    sharded = _shard(sets.where(F.col("digest").isNotNull()))
-    cells = _cells(sharded, _routes(sharded, exact)).join(sharded.drop("shard"), "place")
-    return sets, cells.groupBy("shard", "part").applyInArrow(lambda cell: _search(cell, exact), LINK_SCHEMA)
+    return sets, _link_sets(_shard(sets.where(F.col("digest").isNotNull())), exact, count_links)
+
+
+def _link_sets(sharded: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """Rows of ``LINK_SCHEMA`` that connect whatever links do. Without ``count_links``, their counts mean nothing.
+
+    A set looks only for those of a lower rank, so sets whose pairs can be skipped share one. They rank before all
+    others, the largest crowd first, so that a few outsiders search a crowd rather than all of it searching them.
+    """
+    members = _crowd_members(sharded, threshold)
+    known = _cores(sharded, members, threshold) if count_links else members.withColumn("n_links", F.lit(1))
+    crowds = number_rows(settle(known.groupBy("root").count()), ["count", "root"], "crowd")
+    shared_ranks = known.join(crowds, "root").select("digest", (-1 - F.col("crowd")).alias("rank"))
+    prefixes = sharded.withColumn("shingles", F.slice("shingles", 1, F.col("n_rarest")))
+    ranked = settle(prefixes.join(shared_ranks, "digest", "left").withColumn("rank", F.coalesce("rank", "place")))
+    return _search_shards(sharded, _cells(ranked, _routes(ranked, threshold)), threshold).unionByName(known)
+
+
+def _cores(sharded: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows of ``LINK_SCHEMA`` for the links within the core of each crowd.
+
+    Let P be the shingles that most of a crowd has. Two sets that lack m and m' of them, and have e and e' others,
+    share at least |P| - m - m' of at most |P| + e + e'. A core's sets each use up half the slack at most.
+    """
+    sets = sharded.join(members, "digest")
+    sizes = settle(members.groupBy("root").agg(F.count("*").alias("n_rows")))
+    holders = sets.select("root", F.explode("shingles").alias("shingle")).groupBy("root", "shingle").count()
+    majority = holders.join(sizes, "root").where(2 * F.col("count") > F.col("n_rows"))
+    # P has fewer shingles than two sets of the crowd's mean size.
+    common = majority.groupBy("root", "n_rows").agg(F.collect_list("shingle").alias("common"))
+    compared = look_up(sets, common, "root", spread_by=F.col("place"), narrow=False)
+    n_common, n_held = (F.array_size(of).cast("long") for of in ("common", F.array_intersect("shingles", "common")))
+    used = threshold.denominator * (n_common - n_held) + threshold.numerator * (F.col("n_shingles") - n_held)
+    slack = (threshold.denominator - threshold.numerator) * n_common
+    cores = settle(compared.where(2 * used <= slack).select("digest", "root", "copies"))
+    totals = settle(cores.groupBy("root").agg(F.sum("copies").alias("total")))
+    return cores.join(totals, "root").select("digest", "root", (F.col("total") - F.col("copies")).alias("n_links"))
+
+
+def _crowd_members(sharded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``digest`` and ``root`` of the sets that are joined if each in a crowd searches just one shard, all of it."""
+    unranked = sharded.withColumn("rank", F.lit(0))
+    prefixes = _prefixes(unranked)
+    holders = prefixes.groupBy("shingle", "shard").count().groupBy("shingle")
+    spread = holders.agg(F.max(F.struct("count", "shard")).alias("richest"), F.count("*").alias("n_shards"))
+    leads = prefixes.join(settle(spread.where(F.col("n_shards") >= CROWD_SHARDS)), "shingle")
+    routes = leads.groupBy("place", "load").agg(F.max("richest")["shard"].alias("shard"), F.lit(1).alias("rank"))
+    links = _search_shards(sharded, _cells(unranked, settle(routes)), threshold)
+    stars = connected_components(links.select("digest", "root"))
+    return store(stars.select(F.explode(F.array("node", "root")).alias("digest"), "root").distinct())
 
 
 def _shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,42 +201,56 @@ def _shard(sets: DataFrame) -> DataFrame:
     return settle(placed.withColumn("shard", F.floor(F.col("place") / SHARD_SHINGLES)))
 
 
-def _routes(sharded: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shards that each set has to search: an earlier set of a fitting size there shares a rare shingle."""
+def _prefixes(ranked: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` among a set's rarest, of which it shares one with every partner."""
     rarest = F.explode(F.slice("shingles", 1, F.col("n_rarest"))).alias("shingle")
-    prefixes = sharded.select("place", "load", "shard", "n_shingles", rarest)
-    directory = prefixes.groupBy("shingle", "shard").agg(
-        F.min("place").alias("earliest"), F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+    return ranked.select("place", "rank", "load", "shard", "n_shingles", rarest)
+
+
+def _routes(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shards that each set has to search: one of lower ``rank`` and fitting size there shares a rare shingle."""
+    prefixes = _prefixes(ranked)
+    # Sets of a shingle's lowest rank have nobody to look for. They leave before the join pairs them with every shard.
+    spans = prefixes.groupBy("shingle").agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
+    contested = prefixes.join(settle(spans.where(F.col("lowest") < F.col("highest"))), "shingle")
+    directory = contested.groupBy("shingle", "shard").agg(
+        F.min("rank").alias("earliest"), F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
     )
     size = F.col("n_shingles")
     routes = (
-        prefixes.drop("shard")
+        contested.where(F.col("lowest") < F.col("rank"))
+        .drop("shard")
         .join(directory, "shingle")
-        .where(F.col("earliest") < F.col("place"))
+        .where(F.col("earliest") < F.col("rank"))
         .where(F.col("largest") * threshold.denominator >= size * threshold.numerator)
         .where(size * threshold.denominator >= F.col("smallest") * threshold.numerator)
     )
-    return settle(routes.select("shard", "place", "load").distinct())
+    return settle(routes.select("shard", "place", "rank", "load").distinct())
 
 
-def _cells(sharded: DataFrame, routes: DataFrame) -> DataFrame:
+def _cells(ranked: DataFrame, routes: DataFrame) -> DataFrame:
     """Who meets in which task: one ``part`` of a shard's queries, and all sets that the shard indexes."""
     parts = settle(routes.groupBy("shard").agg(F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_parts")))
     one_part = F.pmod(F.xxhash64("place"), "n_parts").alias("part")
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
-    queries = routes.join(parts, "shard").select("shard", "place", one_part, F.lit(True).alias("is_query"))
-    indexed = sharded.join(parts, "shard").select("shard", "place", every_part, F.lit(False).alias("is_query"))
+    queries = routes.join(parts, "shard").select("shard", "place", "rank", one_part, F.lit(True).alias("is_query"))
+    indexed = ranked.join(parts, "shard").select("shard", "place", "rank", every_part, F.lit(False).alias("is_query"))
     return queries.unionByName(indexed)
 
 
+def _search_shards(sharded: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
+    filled = cells.join(sharded.drop("shard"), "place")
+    return filled.groupBy("shard", "part").applyInArrow(lambda cell: _search(cell, threshold), LINK_SCHEMA)
+
+
 def _search(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Link each query with its partners among the earlier sets of the shard."""
-    cell = cell.sort_by([("is_query", "ascending"), ("place", "ascending")])
+    """Link each query with its partners among the shard's sets of a lower rank."""
+    cell = cell.sort_by([(name, "ascending") for name in ("is_query", "rank", "place")])
     n_indexed = cell.num_rows - pc.sum(cell["is_query"]).as_py()
     lists = contiguous(cell["shingles"])
     shingles, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-    sizes, places = cell["n_shingles"].to_numpy(), cell["place"].to_numpy()
-    n_earlier = np.searchsorted(places[:n_indexed], places)
+    sizes, ranks = cell["n_shingles"].to_numpy(), cell["rank"].to_numpy()
+    n_earlier = np.searchsorted(ranks[:n_indexed], ranks)
     index = InvertedIndex(shingles[: offsets[n_indexed]], offsets[: n_indexed + 1], sizes[:n_indexed])
     links = LinkTally(cell)
     for row in range(n_indexed, cell.num_rows):

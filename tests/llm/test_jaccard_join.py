@@ -7,7 +7,7 @@ import pytest
 
 from comeback.llm import inverted_index, jaccard_join, jobs, jobs_sql
 from comeback.llm.arrays import offsets_of
-from comeback.llm.jaccard_join import drop_near_duplicates, link_documents
+from comeback.llm.jaccard_join import drop_near_duplicates, group_documents, link_documents
 from tests.llm.support import ODD_TEXTS, documents, groups, prose, run_sql, with_clashes, words
 from tests.support import assert_same_table, rows
 
@@ -43,10 +43,33 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, many_partitions):
         return shared > 0 and 100 * shared >= 75 * (len(sets[one]) + len(sets[other]) - shared)
 
     expected = groups(ids, linked)
-    found = link_documents(with_clashes(documents(spark, table), "digest", "block", "shard", "component_id"))
+    corpus = with_clashes(documents(spark, table), "digest", "block", "shard", "rank", "component_id")
+    found = link_documents(corpus)
     assert Counter(rows(found, "doc_id", "n_shingles", "n_links", "component_id")) == Counter(
         (doc_id, len(members), *group) for doc_id, members, group in zip(ids, sets, expected, strict=True)
     )
+    assert rows(group_documents(corpus)) == rows(found.drop("n_links"))
+
+
+@pytest.fixture
+def n_searches(monkeypatch):
+    """How many sets each phase sends to a shard, with shards so small that a crowd fills dozens."""
+    counts, cells = [], jaccard_join._cells
+    monkeypatch.setattr(jaccard_join, "SHARD_SHINGLES", 10_000)
+    monkeypatch.setattr(jaccard_join, "_cells", lambda sets, sent: counts.append(sent.count()) or cells(sets, sent))
+    return counts
+
+
+def test_the_links_of_a_tight_crowd_are_counted_with_about_one_search_per_set(spark, n_searches):
+    crowd = documents(spark, [(seed, edited(prose(1, 200), seed, 2)) for seed in range(2000)])
+    assert rows(link_documents(crowd), "n_links", "component_id") == [(1999, 0)] * 2000
+    assert sum(n_searches) < 2400
+
+
+def test_a_loose_crowd_is_grouped_with_about_one_search_per_set(spark, n_searches):
+    crowd = documents(spark, [(seed, edited(prose(1, 200), seed, 1 + seed % 4)) for seed in range(2000)])
+    assert rows(group_documents(crowd), "component_id") == [(0,)] * 2000
+    assert sum(n_searches) < 2400
 
 
 def test_a_pair_exactly_at_the_threshold_is_one_group_and_one_row_of_it_stays(spark):
@@ -78,7 +101,7 @@ def test_divide_skip_finds_every_earlier_partner(monkeypatch, threshold, page, p
 
 
 def test_an_empty_table(spark):
-    assert rows(link_documents(documents(spark, []))) == []
+    assert rows(link_documents(documents(spark, []))) == rows(group_documents(documents(spark, []))) == []
 
 
 def test_the_job_matches_its_sql(spark, medium_data):

@@ -1,7 +1,8 @@
 """DataFrame building blocks that several corpus operators share."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark import Broadcast, cloudpickle
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from comeback.functions.columns import as_column, or_zero
 from comeback.functions.hashing import uniform_draw
 from comeback.operators.relational import ROW_BITS, broadcast_if_small, first_rows, is_small
-from comeback.session import materialize, output_folder, small_table
+from comeback.session import materialize, materialize_counted, output_folder, small_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -33,12 +34,27 @@ def settle(df: DataFrame) -> DataFrame:
 
     A job of several phases then needs disk for its largest phase rather than for all of them.
     """
+    with _releasing_shuffles(df) as rows:
+        return materialize(rows)
+
+
+def settle_for_join(totals: DataFrame) -> DataFrame:
+    """:func:`settle` one narrow row per group, to be joined back to the groups' own rows.
+
+    It is counted while it is written, and broadcast if it is small. A hot group's rows then stay where they are.
+    """
+    with _releasing_shuffles(totals) as rows:
+        return broadcast_if_small(*materialize_counted(rows))
+
+
+@contextmanager
+def _releasing_shuffles(df: DataFrame) -> Iterator[DataFrame]:
     settings = df.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
         # A DataFrame reads the setting when it is made.
-        return materialize(df.select("*"))
+        yield df.select("*")
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
 

@@ -28,9 +28,8 @@ from comeback.functions.columns import nulls_last
 from comeback.llm.arrays import Words, contiguous, gram_hashes, offsets_of, rows_of
 from comeback.llm.census import Frequencies, map_with_frequencies
 from comeback.llm.components import LINK_SCHEMA, LinkTally, add_components, connected_components
-from comeback.llm.frames import add_offsets, look_up, row_hash, settle, store, text_hash
+from comeback.llm.frames import add_offsets, look_up, row_hash, settle, settle_for_join, store, text_hash
 from comeback.llm.inverted_index import InvertedIndex
-from comeback.operators.relational import number_rows
 
 # The shingles in a shard, and in the queries that one task puts to it. A set counts for a few more
 # than it has, which also bounds the number of very small sets.
@@ -40,6 +39,10 @@ SET_OVERHEAD = 100
 # A shingle that is among the rarest of sets in this many shards is the sign of a crowd.
 CROWD_SHARDS = 3
 
+# The low bits of a long that hold the number of a shard, or of a crowd. Those above decide the order.
+SHARD_BITS = 40
+CROWD_BITS = 56
+
 SET_SCHEMA = "doc_id LONG, text_hash LONG, n_shingles LONG, digest BINARY, shingles ARRAY<LONG>, n_rarest INT"
 
 
@@ -105,25 +108,31 @@ def _link_sets(sharded: DataFrame, threshold: Fraction, count_links: bool) -> Da
     """Rows of ``LINK_SCHEMA`` that connect whatever links do. Without ``count_links``, their counts mean nothing.
 
     A set looks only for those of a lower rank, so sets whose pairs can be skipped share one. They rank before all
-    others, the largest crowd first, so that a few outsiders search a crowd rather than all of it searching them.
+    others, larger crowds first, so that a few outsiders search a crowd rather than all of it searching them.
     """
     members = _crowd_members(sharded, threshold)
     known = _cores(sharded, members, threshold) if count_links else members.withColumn("n_links", F.lit(1))
-    crowds = number_rows(settle(known.groupBy("root").count()), ["count", "root"], "crowd")
-    shared_ranks = known.join(crowds, "root").select("digest", (-1 - F.col("crowd")).alias("rank"))
+    shared_ranks = known.join(_crowd_ranks(known), "root").select("digest", "rank")
     prefixes = sharded.withColumn("shingles", F.slice("shingles", 1, F.col("n_rarest")))
     ranked = settle(prefixes.join(shared_ranks, "digest", "left").withColumn("rank", F.coalesce("rank", "place")))
     return _search_shards(sharded, _cells(ranked, _routes(ranked, threshold)), threshold).unionByName(known)
 
 
+def _crowd_ranks(members: DataFrame) -> DataFrame:
+    """A negative ``rank`` of its own for each ``root``. A crowd of twice the size of another has the lower one."""
+    magnitude = F.shiftleft(F.floor(F.log2("count")), CROWD_BITS)
+    rank = -1 - magnitude - F.monotonically_increasing_id()
+    return settle_for_join(members.groupBy("root").count().select("root", rank.alias("rank")))
+
+
 def _cores(sharded: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The rows of ``LINK_SCHEMA`` for the links within the core of each crowd.
 
     Let P be the shingles that most of a crowd has. Two sets that lack m and m' of them, and have e and e' others,
     share at least |P| - m - m' of at most |P| + e + e'. A core's sets each use up half the slack at most.
     """
-    sets = sharded.join(members, "digest")
-    sizes = settle(members.groupBy("root").agg(F.count("*").alias("n_rows")))
+    sets = settle(sharded.join(members, "digest"))
+    sizes = settle_for_join(members.groupBy("root").agg(F.count("*").alias("n_rows")))
     holders = sets.select("root", F.explode("shingles").alias("shingle")).groupBy("root", "shingle").count()
     majority = holders.join(sizes, "root").where(2 * F.col("count") > F.col("n_rows"))
     # P has fewer shingles than two sets of the crowd's mean size.
@@ -133,7 +142,7 @@ def _cores(sharded: DataFrame, members: DataFrame, threshold: Fraction) -> DataF
     used = threshold.denominator * (n_common - n_held) + threshold.numerator * (F.col("n_shingles") - n_held)
     slack = (threshold.denominator - threshold.numerator) * n_common
     cores = settle(compared.where(2 * used <= slack).select("digest", "root", "copies"))
-    totals = settle(cores.groupBy("root").agg(F.sum("copies").alias("total")))
+    totals = settle_for_join(cores.groupBy("root").agg(F.sum("copies").alias("total")))
     return cores.join(totals, "root").select("digest", "root", (F.col("total") - F.col("copies")).alias("n_links"))
 
 
@@ -142,9 +151,12 @@ def _crowd_members(sharded: DataFrame, threshold: Fraction) -> DataFrame:
     unranked = sharded.withColumn("rank", F.lit(0))
     prefixes = _prefixes(unranked)
     holders = prefixes.groupBy("shingle", "shard").count().groupBy("shingle")
-    spread = holders.agg(F.max(F.struct("count", "shard")).alias("richest"), F.count("*").alias("n_shards"))
+    # Spark would sort all rows for the maximum of a struct; that of a long is taken in a hash table.
+    richness = F.shiftleft("count", SHARD_BITS) + F.col("shard")
+    spread = holders.agg(F.max(richness).alias("richest"), F.count("*").alias("n_shards"))
     leads = prefixes.join(settle(spread.where(F.col("n_shards") >= CROWD_SHARDS)), "shingle")
-    routes = leads.groupBy("place", "load").agg(F.max("richest")["shard"].alias("shard"), F.lit(1).alias("rank"))
+    richest_shard = F.max("richest") % (1 << SHARD_BITS)
+    routes = leads.groupBy("place", "load").agg(richest_shard.alias("shard"), F.lit(1).alias("rank"))
     links = _search_shards(sharded, _cells(unranked, settle(routes)), threshold)
     stars = connected_components(links.select("digest", "root"))
     return store(stars.select(F.explode(F.array("node", "root")).alias("digest"), "root").distinct())
@@ -230,7 +242,7 @@ def _routes(ranked: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _cells(ranked: DataFrame, routes: DataFrame) -> DataFrame:
     """Who meets in which task: one ``part`` of a shard's queries, and all sets that the shard indexes."""
-    parts = settle(routes.groupBy("shard").agg(F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_parts")))
+    parts = settle_for_join(routes.groupBy("shard").agg(F.ceil(F.sum("load") / SHARD_SHINGLES).alias("n_parts")))
     one_part = F.pmod(F.xxhash64("place"), "n_parts").alias("part")
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     queries = routes.join(parts, "shard").select("shard", "place", "rank", one_part, F.lit(True).alias("is_query"))

@@ -8,6 +8,8 @@ import pytest
 from comeback.llm import inverted_index, jaccard_join, jobs, jobs_sql
 from comeback.llm.arrays import offsets_of
 from comeback.llm.jaccard_join import drop_near_duplicates, group_documents, link_documents
+from comeback.operators import relational
+from comeback.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, groups, prose, run_sql, with_clashes, words
 from tests.support import assert_same_table, rows
 
@@ -72,6 +74,15 @@ def test_a_loose_crowd_is_grouped_with_about_one_search_per_set(spark, n_searche
     assert sum(n_searches) < 2400
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
+def test_every_crowd_has_its_own_rank_and_large_ones_come_first(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    sizes = [500, 40, *[2] * 30]
+    members = small_table(spark, [(root,) for root, size in enumerate(sizes) for _ in range(size)], "root LONG")
+    ranks = [rank for _, rank in rows(jaccard_join._crowd_ranks(members))]
+    assert len(set(ranks)) == len(sizes) and ranks[0] < ranks[1] < min(ranks[2:]) and max(ranks) < 0
+
+
 def test_a_pair_exactly_at_the_threshold_is_one_group_and_one_row_of_it_stays(spark):
     table = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v"), (5, None)]
     kept = drop_near_duplicates(with_clashes(documents(spark, [*table, table[0], (None, "no id")]), "ranked"))

@@ -27,7 +27,9 @@ PUBLIC_FORMS = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|\d{4}-?\d\d-?\d
 KINDS = (*FORMS, RANDOM)
 
 
-def find_secrets(documents: DataFrame, models: CharacterModels, min_evidence: float = 10.0) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, models: CharacterModels, min_evidence: float = 10.0, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each ``text``, replacing a column of that name.
 
     A span has one of the ``FORMS``, or is a long token that is more likely random than an identifier by
@@ -35,6 +37,8 @@ def find_secrets(documents: DataFrame, models: CharacterModels, min_evidence: fl
     Positions count code points, and the end is exclusive. Spans of different kinds may overlap; they are ordered by
     start and then as in ``KINDS``. Texts are scanned whole, each row on its own without a shuffle, whatever the
     other columns hold. A null or empty text has no spans.
+
+    The span of an assignment is its value, the part to mask. With ``whole_matches`` it starts at the keyword.
     """
 
     def long_enough(least: int) -> Callable[[Column], Column]:
@@ -43,7 +47,10 @@ def find_secrets(documents: DataFrame, models: CharacterModels, min_evidence: fl
     def looks_random(token: Column) -> Column:
         return models.log_likelihood_ratio(F.regexp_replace(token, PUBLIC_FORMS, "0")) >= min_evidence
 
-    spans = [_spans(kind, pattern, group, long_enough(least)) for kind, (pattern, group, least) in FORMS.items()]
+    spans = [
+        _spans(kind, pattern, group, long_enough(least), whole_matches)
+        for kind, (pattern, group, least) in FORMS.items()
+    ]
     spans.append(_spans(RANDOM, LONG_TOKEN, 0, looks_random))
 
     def named(found: Column) -> Column:
@@ -53,17 +60,18 @@ def find_secrets(documents: DataFrame, models: CharacterModels, min_evidence: fl
     return with_fields(documents, F.struct(F.transform(F.sort_array(F.concat(*spans)), named).alias("secrets")))
 
 
-def _spans(kind: str, pattern: str, group: int, is_secret: Callable[[Column], Column]) -> Column:
+def _spans(kind: str, pattern: str, group: int, is_secret: Callable[[Column], Column], whole: bool = False) -> Column:
     """The accepted matches of a pattern. A match ends where all matches and gaps up to it have added up to."""
-    gaps = F.split("text", pattern)
-    strides = F.zip_with(gaps, matches("text", pattern), lambda gap, match: F.length(gap) + F.length(match))
+    gaps, found = F.split("text", pattern), matches("text", pattern)
+    strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
 
-    def located(secret: Column, end: Column) -> Column:
-        fields = (end - F.length(secret)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")
-        return F.when(is_secret(secret), F.struct(*fields))
+    def located(covered: Column, end: Column) -> Column:
+        fields = (end - F.length(covered)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")
+        return F.struct(*fields)
 
     def accepted(candidates: Column) -> Column:
-        spans = F.array_compact(F.zip_with(candidates, running(strides, add), located))
+        places = F.zip_with(found if whole else candidates, running(strides, add), located)
+        spans = F.array_compact(F.zip_with(candidates, places, lambda secret, place: F.when(is_secret(secret), place)))
         return F.when(F.exists(candidates, is_secret), spans).otherwise(F.array())
 
     return let(matches("text", pattern, group), accepted)

@@ -27,3 +27,8 @@ def assert_overlap(monkeypatch, module, steps: list[str], job):
 def test_new_cohorts_get_their_features_while_the_model_is_trained(spark, monkeypatch, small_data):
     steps = ["cleaned_extract", "feature_table"]
     assert_overlap(monkeypatch, scoring, steps, lambda: scoring.score_new_cohorts(spark, small_data))
+
+
+def test_listed_users_get_their_features_while_the_model_is_trained(spark, monkeypatch, small_data):
+    steps = ["cleaned_extract", "feature_table"]
+    assert_overlap(monkeypatch, scoring, steps, lambda: scoring.score_listed_users(spark, small_data))

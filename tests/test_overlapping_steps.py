@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from comeback.plans import scoring
+from comeback.plans import renewal, scoring
 
 
 class BothBegan(Exception):
@@ -32,3 +32,8 @@ def test_new_cohorts_get_their_features_while_the_model_is_trained(spark, monkey
 def test_listed_users_get_their_features_while_the_model_is_trained(spark, monkeypatch, small_data):
     steps = ["cleaned_extract", "feature_table"]
     assert_overlap(monkeypatch, scoring, steps, lambda: scoring.score_listed_users(spark, small_data))
+
+
+def test_the_old_model_is_trained_while_the_window_is_extracted(spark, monkeypatch, small_data):
+    steps = ["cleaned_extract", "training_extract_from_logs"]
+    assert_overlap(monkeypatch, renewal, steps, lambda: renewal.retrain_and_backtest(spark, small_data))

@@ -37,3 +37,8 @@ def test_listed_users_get_their_features_while_the_model_is_trained(spark, monke
 def test_the_old_model_is_trained_while_the_window_is_extracted(spark, monkeypatch, small_data):
     steps = ["cleaned_extract", "training_extract_from_logs"]
     assert_overlap(monkeypatch, renewal, steps, lambda: renewal.retrain_and_backtest(spark, small_data))
+
+
+@pytest.mark.parametrize("job", [scoring.score_listed_users, scoring.score_new_cohorts])
+def test_a_missing_model_is_trained_while_the_users_are_labelled(spark, monkeypatch, empty_data, job):
+    assert_overlap(monkeypatch, scoring, ["cleaned_extract", "materialize"], lambda: job(spark, empty_data))

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis.extra.numpy import arrays
 from comeback.config import CLEAN_MEASURES
 from comeback.ml.imputation import GenderImputer
 from comeback.operators import neighbours, relational
-from comeback.operators.cells import cells_within, divide_space
+from comeback.operators.cells import _squared_distances, cells_within, divide_space, nearest_in_cell
 from comeback.operators.neighbours import nearest_donors, thin_donors
 from comeback.plans.extracts_sql import USERS
 from comeback.plans.preparation import gender_knn_impute_approx
@@ -60,6 +61,22 @@ def all_gaps(point, donors) -> list[tuple]:
     return sorted((sum((a - b) ** 2 for a, b in zip(point, place, strict=True)), donor) for donor, place in donors)
 
 
+@pytest.mark.parametrize("offset", [0, 1_100, 500_000, 3_000_000])
+def test_a_cell_is_scanned_exactly_and_only_by_those_who_can_reach_its_donors(monkeypatch, offset):
+    def note_points(points, others):
+        compared.append(len(points))
+        return _squared_distances(points, others)
+
+    places, near = np.random.default_rng(5).integers(0, 6, (2, 40, 3)) + offset
+    donors, points, compared = list(enumerate(places.tolist())), near.tolist() + (near + 20).tolist(), []
+    monkeypatch.setattr("comeback.operators.cells._squared_distances", note_points)
+    seekers = pa.table({"point": points, "reach": [3.0] * len(points)})
+    found = nearest_in_cell(seekers, pa.table({"donor_id": range(len(places)), "point": places.tolist()}), 5)
+    expected = [(point, gap, donor) for point in points for gap, donor in all_gaps(point, donors)[:5] if gap <= 3]
+    assert sorted((row["point"], row["gap"], row["donor_id"]) for row in found.to_pylist()) == sorted(expected)
+    assert sum(compared) == len(near)
+
+
 @pytest.mark.parametrize("donors_per_cell", [3, 60, 10_000])
 def test_the_join_finds_the_true_neighbours_and_breaks_ties_by_id(spark, crowd, donors_per_cell):
     points, donors = crowd

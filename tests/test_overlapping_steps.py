@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from comeback.plans import renewal, scoring
+from comeback.plans import renewal, scoring, training
 
 
 class BothBegan(Exception):
@@ -14,7 +14,7 @@ class BothBegan(Exception):
 def assert_overlap(monkeypatch, module, steps: list[str], job):
     barrier = Barrier(len(steps), timeout=60)
 
-    def meet(*_):
+    def meet(*_, **__):
         barrier.wait()
         raise BothBegan
 
@@ -42,3 +42,8 @@ def test_the_old_model_is_trained_while_the_window_is_extracted(spark, monkeypat
 @pytest.mark.parametrize("job", [scoring.score_listed_users, scoring.score_new_cohorts])
 def test_a_missing_model_is_trained_while_the_users_are_labelled(spark, monkeypatch, empty_data, job):
     assert_overlap(monkeypatch, scoring, ["cleaned_extract", "materialize"], lambda: job(spark, empty_data))
+
+
+def test_measures_are_selected_while_the_users_are_cleaned(spark, monkeypatch, empty_data):
+    steps = ["feature_selection", "cleaned_extract"]
+    assert_overlap(monkeypatch, training, steps, lambda: training.retrain_selected_inputs(spark, empty_data))

Scan each batch and its journal steps once in stream_key_path_counts

Symptom: Each micro-batch was scanned twice, and the journal of every day it touched twice more for steps, so the job read five rows per event.
Evidence: On 4.17 million events it read 20,360,791 rows in 27 scan stages: 8.3 million from the batches (logins, then steps) and 10.5 million from the journal (sizing days, then counting paths).
Fix: Set a batch's logins and steps aside in one scan before they part, and fetch the changed users' steps from the journal once for all counting passes. Large sets of changed users are now filtered too, by the cohort Bloom filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 1168 s, shuffle 2.60 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 1.88 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 303 -> 168 MB; at 6 GB of input CPU 3723 -> 3541 s, shuffle 16.11 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 10.29 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 476 -> 436 MB; with hot keys, at 1 GB of input CPU 1263 -> 1240 s, shuffle 2.87 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 1.89 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from comeback.config import KEY
 from comeback.functions.columns import aliased
-from comeback.operators.relational import flag_matches, is_small, union_by_name
-from comeback.session import materialize, materialize_measured
+from comeback.operators.membership import likely_of_cohort
+from comeback.operators.relational import flag_matches, union_by_name
+from comeback.session import Counted, materialize, materialize_measured
 from comeback.sources.bucketed_tables import BucketedTable
 from comeback.sources.day_tables import partition_writer
 from comeback.sources.schemas import BOOLEAN, COHORTS, declare
@@ -61,6 +62,10 @@ class LiveTable(ABC):
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
         """The table's rows for ``cohort``, from all their entries: unfolded, keyed like them, with ``day_offset``."""
 
+    def read_batch(self, batch: DataFrame) -> DataFrame:
+        """:meth:`reduce` in one scan of the batch. The result is cheap to read again."""
+        return materialize(self.reduce(batch).select(self.journal_schema.names))
+
     def totals(self) -> dict[str, Column]:
         """The aggregates that merge the table's own columns of the journal."""
         return {}
@@ -81,16 +86,15 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Journal one micro-batch and upsert the rows that it changes."""
-        news = materialize(self.reduce(batch).select(self.journal_schema.names))
+        news = self.read_batch(batch)
         arrived = self.journal.append(news, batch_id, self.fold)
         changed = self._changed_rows(news, arrived, batch_id)
         changed, n_changed, days = materialize_measured(changed, F.count("*"), F.collect_set("cohort_date"))
         if not n_changed:
             return
         entries = self._entries_for([date.fromisoformat(day) for day in days])
-        if is_small(n_changed):
-            # Only a shortcut: without it, ``derive`` aggregates all users' entries and then joins.
-            entries = entries.join(F.broadcast(changed), KEY, "left_semi")
+        # Only a shortcut: without it, ``derive`` works on all users' entries and then joins.
+        entries = likely_of_cohort(entries, Counted(changed, n_changed))
         self.table.upsert(self.derive(changed, entries), changed)
 
     def _changed_rows(self, news: DataFrame, arrived: Collection[date], batch_id: int) -> DataFrame:

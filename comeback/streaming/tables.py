@@ -12,8 +12,8 @@ from comeback.operators.features import ACTIONS, action_counts, action_events
 from comeback.operators.labels import once_known
 from comeback.operators.paths import count_paths
 from comeback.operators.relational import add_totals, flag_matches, union_by_name
-from comeback.operators.sequences import navigation_steps
-from comeback.session import cached
+from comeback.operators.sequences import APP_NAVIGATION, navigation_steps
+from comeback.session import cached, materialize
 from comeback.sources import id_lists
 from comeback.sources.day_tables import DayTable
 from comeback.sources.schemas import COHORTS, DATE, INT, LABELS, LOCAL_TIME, LONG, TEXT, declare
@@ -151,10 +151,18 @@ class LivePathCounts(LiveTable):
     journal_schema = declare(JOURNAL, ts=LOCAL_TIME, event_id=LONG, token=TEXT)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return union_by_name(_as_members(new_user_cohort(batch)), navigation_steps(batch))
+        return union_by_name(_as_members(materialize(new_user_cohort(batch))), navigation_steps(batch))
+
+    def read_batch(self, batch: DataFrame) -> DataFrame:
+        # Logins and steps are two branches over the batch, so its rows are set aside before they part.
+        events = batch.where(is_first_login() | APP_NAVIGATION.is_step())
+        events = events.select("user_id", "event_date", "ts", "event_id", "event", "screen_name", "action_type")
+        return self.reduce(materialize(events)).select(self.journal_schema.names)
 
     def fold(self, entries: DataFrame) -> DataFrame:
         return entries
 
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
-        return count_paths(cohort, entries.dropna(subset="token").select(*KEY, "ts", "event_id", "token"))
+        # Counting takes several passes. Each would scan whole days of the journal for these users' steps.
+        steps = materialize(entries.dropna(subset="token").select(*KEY, "ts", "event_id", "token"))
+        return count_paths(cohort, steps)

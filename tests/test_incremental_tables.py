@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.config import ARTICLE, HOME
+from comeback.operators import relational
+from comeback.operators.sequences import PIECE_SIZE
 from comeback.plans.features_sql import ACTION_COUNTS
 from comeback.plans.navigation_sql import KEY_PATH_COUNTS
 from comeback.session import small_table
@@ -118,3 +120,31 @@ def test_live_tables_are_right_over_many_segments_and_buckets_and_replays(spark,
         assert len(live.journal.segments([DAY])[DAY]) > 1 and live.table.layout().n_buckets[DAY] > 1
     assert_matches_sql(paths.table.read(), KEY_PATH_COUNTS, data)
     assert_matches_sql(counts.table.read(), ACTION_COUNTS, data)
+
+
+@pytest.mark.parametrize(("n_steps", "max_broadcast_rows"), [(10, 100), (PIECE_SIZE + 10, 0)], ids=["usual", "large"])
+def test_path_counts_scan_a_batch_and_its_journal_steps_once(
+    spark, tmp_path, monkeypatch, rows_read, n_steps, max_broadcast_rows
+):
+    def count(batches):
+        for batch in batches:
+            entries_read.add(len(batch))
+            yield batch
+
+    def walk(user, n, **details):
+        return [event(user, 0, "reviewDetail", screen_name=(HOME, ARTICLE)[step % 2], **details) for step in range(n)]
+
+    live, entries_read = LivePathCounts(spark, str(tmp_path / "paths")), spark.sparkContext.accumulator(0)
+    read = live.journal.read
+    monkeypatch.setattr(live.journal, "read", lambda days: read(days).mapInArrow(count, live.journal_schema))
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    events = [event("a"), event("a"), event("odd"), event("idle"), event(None), event("a", 0, None)]
+    events += walk("a", n_steps) + walk("old", 4) + walk(None, 2) + walk("a", 2, event_date=None)
+    events += 2 * walk("odd", 2) + walk("odd", 2, ts=None) + walk("odd", 1, action_type="")
+    data = write_tables(tmp_path / "data", app_events=events)
+    live.apply(read_table(spark, data, "app_events"), 0)
+
+    assert rows_read["app_events"].value == len(events)
+    # One scan finds the members, and one fetches their steps.
+    assert entries_read.value == 2 * read([DAY]).count()
+    assert_matches_sql(live.table.read(), KEY_PATH_COUNTS, data)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from comeback.config import KEY
 from comeback.functions.dates import value_by_day
+from comeback.operators.relational import broadcast_if_small
 from comeback.session import map_concurrently, small_table
 from comeback.sources.day_tables import files_by_day, partition_writer, rows_per_day
 from comeback.sources.folders import create_marker
@@ -95,7 +96,7 @@ class BucketedTable:
         touched = [Bucket(day, 0) for day in arriving]
         if layout.n_buckets:
             touched = [Bucket(*row) for row in keys.select("cohort_date", layout.bucket()).distinct().collect()]
-        kept = self._read(layout, touched).join(keys, KEY, "left_anti")
+        kept = self._read(layout, touched).join(broadcast_if_small(keys, sum(arriving.values())), KEY, "left_anti")
         self.replace_buckets(kept.unionByName(rows.select(self.schema.names)), layout, touched)
 
     def replace_buckets(self, rows: DataFrame, layout: Layout, covered: Collection[Bucket]) -> None:

@@ -17,6 +17,7 @@ from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.functions.dates import value_by_day
@@ -29,6 +30,11 @@ STAMP = "_batch-"
 # A segment with fewer entries is not worth a file of its own, and is always taken in by the next.
 MIN_SEGMENT_ENTRIES = 1000
 
+# Folding shuffles all entries of a day and removes at most those that were taken in. It is done from this share up.
+MIN_SHARE_TO_FOLD = 0.2
+
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class Segment(NamedTuple):
     """The entries of one day from a run of batches. ``n_entries`` counts them as they came, before any folding."""
@@ -41,7 +47,7 @@ class Segment(NamedTuple):
 
 
 class Journal:
-    """Entries with a cohort key. A user and day may have one in every segment."""
+    """Entries with a cohort key. A user and day may have several, also in one segment."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
@@ -71,8 +77,8 @@ class Journal:
         """All entries of the given days."""
         return self._read(chain.from_iterable(self.segments(days).values()))
 
-    def append(self, entries: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """Add a batch's materialized entries, and return their days. ``fold`` compacts entries that are rewritten."""
+    def append(self, entries: DataFrame, batch_id: int, fold: Fold | None) -> dict[date, int]:
+        """Add a batch's materialized entries, and return their number by day. ``fold`` compacts rewritten entries."""
         arriving = rows_per_day(entries)
         live, taken_in, written = self.segments(arriving, batch_id), [], []
         for day, n_entries in arriving.items():
@@ -83,12 +89,16 @@ class Journal:
                 first_batch, n_entries = taken_in[-1].first_batch, n_entries + taken_in[-1].n_entries
             written.append(Segment(day, slot, batch_id, first_batch, n_entries))
 
-        rows = fold(self._read(taken_in).unionByName(entries)) if taken_in else entries
+        rows = self._read(taken_in).unionByName(entries) if taken_in else entries
+        days_to_fold = [new.day for new in written if 1 - arriving[new.day] / new.n_entries >= MIN_SHARE_TO_FOLD]
+        if fold and days_to_fold:
+            is_folded = F.col("cohort_date").isin(days_to_fold)
+            rows = fold(rows.where(is_folded)).unionByName(rows.where(~is_folded))
         rows = rows.withColumn("slot", value_by_day({segment.day: segment.slot for segment in written}, 0))
         # In this order, the few entries that make members can be read without all the others.
         partition_writer(rows, "cohort_date", "slot", order_by=["joins_cohort", "user_id"]).parquet(self._folders.path)
         map_concurrently(self._spark, self._stamp, written)
-        return sorted(arriving)
+        return arriving
 
     def _folder(self, segment: Segment) -> str:
         return f"{self._folders.day_path(segment.day)}/slot={segment.slot}"

@@ -11,7 +11,7 @@ the same table, given a file system that moves folders atomically.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from comeback.config import KEY
 from comeback.functions.columns import aliased
 from comeback.operators.membership import likely_of_cohort
-from comeback.operators.relational import flag_matches, union_by_name
+from comeback.operators.relational import flag_matches, is_small, union_by_name
 from comeback.session import Counted, materialize, materialize_measured
 from comeback.sources.bucketed_tables import BucketedTable
 from comeback.sources.day_tables import partition_writer
@@ -71,10 +71,14 @@ class LiveTable(ABC):
         return {}
 
     def fold(self, entries: DataFrame) -> DataFrame:
-        """Merge journal entries into one per user and day."""
+        """Merge journal entries into one per user and day. A table that needs each entry sets this to None."""
         merged = {"joins_cohort": F.bool_or("joins_cohort"), **self.totals()}
         return entries.groupBy(KEY).agg(*aliased(merged))
 
+    def can_change_row(self) -> Column:
+        """Whether a new entry, with its ``day_offset``, can change a cohort row that depends on it."""
+        return F.lit(True)
+
     def outdated_days(self, batch_id: int) -> set[date]:
         """The days whose rows all change with this batch, even those that it has no entries for."""
         return set()
@@ -97,16 +101,29 @@ class LiveTable(ABC):
         entries = likely_of_cohort(entries, Counted(changed, n_changed))
         self.table.upsert(self.derive(changed, entries), changed)
 
-    def _changed_rows(self, news: DataFrame, arrived: Collection[date], batch_id: int) -> DataFrame:
+    def _changed_rows(self, news: DataFrame, arrived: Mapping[date, int], batch_id: int) -> DataFrame:
         """The keys of the cohort rows that the batch has entries for, and of all those on outdated days."""
         outdated = self.outdated_days(batch_id)
         days = {day - timedelta(offset) for day in arrived for offset in self.day_offsets} | outdated
-        members = self.journal.read(days).where("joins_cohort").select(KEY).dropna().distinct()
-        affected = union_by_name(*(_keyed_for(news, offset) for offset in self.day_offsets))
-        flagged = flag_matches(members, affected, KEY, "has_news")
         # A bucket that is not stored is derived whole. That also restores one lost in a failed commit.
-        is_current = self.table.layout(days).is_stored() & ~F.col("cohort_date").isin(sorted(outdated))
-        return flagged.where((F.col("has_news") == 1) | ~is_current).select(KEY)
+        layout = self.table.layout(days)
+        current_days = {bucket.day for bucket in layout.files} - outdated
+        is_current = F.col("cohort_date").isin(sorted(current_days)) & layout.is_stored()
+
+        # Only the news for current rows has to be looked up.
+        affected = union_by_name(*(_keyed_for(news, offset) for offset in self.day_offsets))
+        affected = affected.where(is_current & self.can_change_row())
+        at_most = sum(arrived.get(day + timedelta(offset), 0) for day in current_days for offset in self.day_offsets)
+
+        def changed(members: DataFrame, lookup: DataFrame) -> DataFrame:
+            flagged = flag_matches(members, lookup, KEY, "has_news")
+            return flagged.where((F.col("has_news") == 1) | ~is_current).select(KEY)
+
+        members = self.journal.read(days).where("joins_cohort").select(KEY).dropna()
+        if is_small(at_most):
+            # A few late events must not shuffle all members of their days.
+            return changed(members, F.broadcast(affected)).distinct()
+        return changed(members.distinct(), affected)
 
     def _entries_for(self, days: Collection[date]) -> DataFrame:
         def at(offset: int) -> DataFrame:

@@ -126,6 +126,10 @@ class LiveLabels(LiveTable):
         days = batch.dropna(subset="event_date").groupBy("user_id", F.col("event_date").alias("cohort_date"))
         return days.agg(F.bool_or(is_first_login()).alias("joins_cohort"))
 
+    def can_change_row(self) -> Column:
+        """Of the cohort day itself, only the first login matters to a label."""
+        return F.col("joins_cohort") | (F.col("day_offset") == self.horizon)
+
     def outdated_days(self, batch_id: int) -> set[date]:
         """The days whose outcome the log reaches for the first time."""
         reached = self.journal.latest_day(before_batch=batch_id)
@@ -149,6 +153,7 @@ class LivePathCounts(LiveTable):
     name = "key_path_counts"
     schema = declare(COHORTS, **dict.fromkeys(KEY_PATHS, INT))
     journal_schema = declare(JOURNAL, ts=LOCAL_TIME, event_id=LONG, token=TEXT)
+    fold = None
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return union_by_name(_as_members(materialize(new_user_cohort(batch))), navigation_steps(batch))
@@ -159,9 +164,6 @@ class LivePathCounts(LiveTable):
         events = events.select("user_id", "event_date", "ts", "event_id", "event", "screen_name", "action_type")
         return self.reduce(materialize(events)).select(self.journal_schema.names)
 
-    def fold(self, entries: DataFrame) -> DataFrame:
-        return entries
-
     def derive(self, cohort: DataFrame, entries: DataFrame) -> DataFrame:
         # Counting takes several passes. Each would scan whole days of the journal for these users' steps.
         steps = materialize(entries.dropna(subset="token").select(*KEY, "ts", "event_id", "token"))

@@ -1,6 +1,7 @@
 """What an upsert and a journal rewrite, and that both survive a failure at any step."""
 
 import math
+import re
 from pathlib import Path
 from random import Random
 
@@ -11,6 +12,7 @@ from comeback.config import ARTICLE, HOME
 from comeback.operators import relational
 from comeback.operators.sequences import PIECE_SIZE
 from comeback.plans.features_sql import ACTION_COUNTS
+from comeback.plans.labels_sql import RETENTION_LABEL_JOB
 from comeback.plans.navigation_sql import KEY_PATH_COUNTS
 from comeback.session import small_table
 from comeback.sources import bucketed_tables
@@ -18,10 +20,10 @@ from comeback.sources.bucketed_tables import BucketedTable
 from comeback.sources.day_tables import DayTable
 from comeback.sources.schemas import LABELS, LONG, declare
 from comeback.sources.tables import read_table
-from comeback.streaming import journal
+from comeback.streaming import journal, live_table
 from comeback.streaming.journal import Journal
 from comeback.streaming.live_table import JOURNAL
-from comeback.streaming.tables import LiveActionCounts, LivePathCounts
+from comeback.streaming.tables import LiveActionCounts, LiveLabels, LivePathCounts
 from tests.support import DAY, assert_matches_sql, data_files, day, event, rows, write_tables
 
 
@@ -148,3 +150,44 @@ def test_path_counts_scan_a_batch_and_its_journal_steps_once(
     # One scan finds the members, and one fetches their steps.
     assert entries_read.value == 2 * read([DAY]).count()
     assert_matches_sql(live.table.read(), KEY_PATH_COUNTS, data)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_a_label_batch_shuffles_only_what_it_can_change(spark, tmp_path, monkeypatch, capsys, max_broadcast_rows):
+    def apply(events, batch_id):
+        live.apply(read_table(spark, write_tables(tmp_path / str(batch_id), app_events=events), "app_events"), batch_id)
+
+    def note_lookups(members, affected, *arguments):
+        looked_up.extend(rows(affected, "user_id", "cohort_date"))
+        flagged = relational.flag_matches(members, affected, *arguments)
+        flagged.explain()
+        return flagged
+
+    def note_folding(entries):
+        folded.extend(rows(entries.select("cohort_date").distinct()))
+        return LiveLabels.fold(live, entries)
+
+    def note_rewrite(table, new_rows, *arguments):
+        new_rows.explain()
+        replace_buckets(table, new_rows, *arguments)
+
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    live, looked_up, folded = LiveLabels(spark, str(tmp_path / "out")), [], []
+    first = [event("back"), event("gone"), event("busy", 1), event(None), event(None, 5, None)]
+    apply(first, 0)
+    settled, replace_buckets = data_files(Path(live.table.path))[f"cohort_date={day(1)}"], BucketedTable.replace_buckets
+    monkeypatch.setattr(live_table, "flag_matches", note_lookups)
+    monkeypatch.setattr(live, "fold", note_folding)
+    monkeypatch.setattr(BucketedTable, "replace_buckets", note_rewrite)
+    late = 2 * [event("back", 3, None), event("late"), event("gone"), event("busy", 1, "share"), event(None, 3)]
+    second = [*late, event("undated", event_date=None), *(event(f"user-{n}", (5, 9)[n % 2]) for n in range(20))]
+    apply(second, 1)
+
+    assert looked_up == [("back", DAY), ("gone", DAY), ("late", DAY)]
+    assert folded == [(day(0),), (day(1),)]
+    assert data_files(Path(live.table.path))[f"cohort_date={day(1)}"] == settled
+    if max_broadcast_rows:
+        lookup, rewrite = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+        assert "BroadcastHashJoin" in lookup and re.search("BroadcastHashJoin.*LeftAnti", rewrite)
+    data = write_tables(tmp_path / "all", app_events=first + second)
+    assert_matches_sql(live.table.read(), RETENTION_LABEL_JOB, data)

@@ -98,6 +98,34 @@ def test_the_donors_of_a_task_stay_bounded_when_cells_run_out(spark, crowd, monk
     assert max(sizes) <= 1.5 * 10 * neighbours.CELLS_PER_BLOCK
 
 
+def test_the_radius_is_bounded_without_ranking_the_finds_or_joining_them_back(spark, crowd, monkeypatch):
+    def note_checkpoint(df):
+        stored.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString()))
+        return checkpoint(df)
+
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", note_checkpoint)
+    search(spark, crowd, donors_per_cell=60)
+    (at_home,) = [plan for columns, plan in stored if "gap" in columns]
+    _, visitors = stored[-1]
+    assert "Window" not in at_home + visitors and "Join" not in visitors
+
+
+@pytest.mark.parametrize("points", [[], [[0], [0], [2], [-7], [2**40]]])
+@pytest.mark.parametrize("n_donors", [3, 8])
+def test_repeated_null_and_too_few_donors_are_found_across_cells(spark, points, n_donors):
+    donors = [("a", [0]), ("a", [0]), (None, [4]), ("", [1]), ("b", [3]), ("b", [9]), ("c", [4]), ("d", [4])][:n_donors]
+    table = materialize_counted(small_table(spark, donors, "donor_id STRING, point ARRAY<LONG>"))
+    seekers = small_table(spark, [(point,) for point in points], "point ARRAY<LONG>")
+    found = nearest_donors(seekers, table, 5, donors_per_cell=2).collect()
+    expected = Counter()
+    for at in {at for (at,) in points}:
+        ranked = sorted((float(at - place) ** 2, donor is not None, donor) for donor, (place,) in donors)
+        expected.update((at, gap, donor) for gap, _, donor in ranked[:5])
+    assert Counter((row.point[0], row.gap, row.donor_id) for row in found) == expected
+
+
 def test_slack_bounds_the_error_of_every_radius(spark, crowd):
     points, donors = crowd
     found = search(spark, crowd, slack=1.5, donors_per_cell=20)
